@@ -1,0 +1,163 @@
+"""Parquet tables that change portion by portion and survive a stop at any moment.
+
+Each portion is one ordinary Spark write into a new folder, ``<number>_<name>``, and counts only once
+Spark has put its ``_SUCCESS`` marker there. Applying a name that the table already has does nothing,
+which makes retries and replayed micro-batches harmless. Nothing is ever overwritten or removed.
+A table has one writer at a time.
+
+Rows are spread over ``slot=<n>`` folders by a locality that the caller names, such as the week or a
+block of ids, so that a portion reads and writes only the slots it has rows for.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Callable, Sequence
+from posixpath import basename, dirname
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from modelyard.session import checkpoint
+from modelyard.sources.filesystem import escape_glob, matching_paths
+from modelyard.sources.tables import small_frame
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+SLOTS = 256
+
+
+def by_week(column: str) -> Column:
+    """Locality for rows that arrive roughly in time order."""
+    return F.floor(F.unix_date(F.to_date(column)) / 7)
+
+
+def by_id_block(column: str) -> Column:
+    """Locality for rising ids: about four million consecutive ones share a slot."""
+    return F.shiftright(column, 22)
+
+
+def by_hash(column: str, slots: int = 8) -> Column:
+    """Locality for a table of modest size in which rows with one value tend to change together."""
+    return F.pmod(F.xxhash64(column), F.lit(slots))
+
+
+class _PortionedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, locality: Column):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._slot = F.pmod(locality, F.lit(SLOTS)).alias("slot")
+
+    def portions(self) -> list[str]:
+        """The names of the portions that were applied in full, oldest first."""
+        return list(self._finished())
+
+    def has(self, portion: str) -> bool:
+        """Whether a portion of this name was applied in full."""
+        return portion in self._finished()
+
+    def slots_of(self, rows: DataFrame) -> list[int]:
+        """The slots, at most ``SLOTS`` of them, that these rows belong to."""
+        return [row.slot for row in rows.select(self._slot).distinct().collect()]
+
+    def _finished(self) -> dict[str, str]:
+        """The folder of each finished portion by name, oldest first."""
+        folders = map(dirname, matching_paths(self.spark, self.path, "*/_SUCCESS"))
+        return {basename(folder).partition("_")[2]: folder for folder in folders}
+
+    def _slot_folders(self, portions: Sequence[str], slots: Sequence[int] | None) -> list[str]:
+        """The folders that these portions have for these slots, oldest first."""
+        wanted = "*" if slots is None else "{" + ",".join(map(str, slots)) + "}"
+        parents = set(portions)
+        found = matching_paths(self.spark, self.path, f"*/slot={wanted}")
+        return [folder for folder in found if dirname(folder) in parents]
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(escape_glob, folders))
+
+    def _write(self, rows: DataFrame, portion: str) -> None:
+        if not re.fullmatch(r"[\w.-]+", portion):
+            raise ValueError(f"A portion name holds only letters, digits, '_', '.' and '-': {portion!r}")
+        begun = matching_paths(self.spark, self.path, "[0-9]*")
+        number = int(basename(begun[-1]).partition("_")[0]) + 1 if begun else 1
+        slotted = rows.select(*self.schema.names, self._slot).hint("rebalance", "slot")
+        writer = slotted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy("slot").parquet(f"{self.path}/{number:010d}_{portion}")
+
+
+class AppendTable(_PortionedTable):
+    """A table that only grows. Its rows are those of all finished portions."""
+
+    def read(self, slots: Sequence[int] | None = None, without: str | None = None) -> DataFrame:
+        """The rows of all slots or of some, optionally leaving one portion out."""
+        portions = [folder for name, folder in self._finished().items() if name != without]
+        return self._load(self._slot_folders(portions, slots))
+
+    def read_portion(self, portion: str) -> DataFrame:
+        """The rows that one portion added."""
+        return self._load(self._slot_folders([self._finished()[portion]], None))
+
+    def append(self, rows: DataFrame, portion: str) -> None:
+        """Add all of the rows or, if stopped, none."""
+        if not self.has(portion):
+            self._write(rows, portion)
+
+    def append_new(self, rows: DataFrame, key: Sequence[str], portion: str) -> DataFrame:
+        """Add one copy of each row whose key the table lacks, and return what was added.
+
+        Rows with one key must be equal. The table itself remembers the keys, so a repeat is
+        recognised however late it comes, without holding every key in streaming state.
+        """
+        if not self.has(portion):
+            arrived = checkpoint(rows.select(*self.schema.names).distinct())
+            known = self.read(self.slots_of(arrived)).select(*key)
+            self._write(arrived.join(known, list(key), "left_anti"), portion)
+        return self.read_portion(portion)
+
+
+class KeyedTable(_PortionedTable):
+    """A table with one current row per key. A portion holds new editions of the slots it changes.
+
+    The locality must be the same for all editions of a row.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str], locality: Column
+    ):
+        super().__init__(spark, path, schema, locality)
+        self.key = list(key)
+
+    def read(self, slots: Sequence[int] | None = None) -> DataFrame:
+        """The current rows of all slots or of some."""
+        editions = self._slot_folders(list(self._finished().values()), slots)
+        return self._load(list({basename(folder): folder for folder in editions}.values()))
+
+    def merge(self, changes: DataFrame, combine: Merge, portion: str | None = None) -> None:
+        """Set the slots that ``changes`` touch to ``combine(their stored rows, changes)``.
+
+        Name the portion unless applying it twice is harmless. A nameless one without rows writes nothing.
+        """
+        if portion and self.has(portion):
+            return
+        changes = checkpoint(changes)
+        slots = self.slots_of(changes)
+        if slots or portion:
+            self._write(combine(self.read(slots), changes), portion or uuid.uuid4().hex)
+
+    def upsert(self, rows: DataFrame, portion: str | None = None) -> None:
+        """Store rows in place of those with the same keys."""
+        self.merge(rows, lambda old, new: old.join(new, self.key, "left_anti").unionByName(new), portion)
+
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Store the rows whose keys the table lacks, and leave the others as they are."""
+        self.merge(rows.join(self.read(), self.key, "left_anti"), DataFrame.unionByName)
+
+    def add(self, amounts: DataFrame, portion: str) -> None:
+        """Add amounts to the stored ones, in every column outside the key."""
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
+        self.merge(amounts, lambda old, new: old.unionByName(new).groupBy(*self.key).agg(*sums), portion)
