@@ -67,6 +67,11 @@ def shift_month(month: Column, months: int) -> Column:
     return F.date_format(F.add_months(F.to_date(month, "yyyy-MM"), months), "yyyy-MM")
 
 
+def format_stamp(moment: Column) -> Column:
+    """A moment as batch ids and model timestamps spell it."""
+    return F.date_format(moment, STAMP_PATTERN)
+
+
 def parse_stamp(stamp: Column) -> Column:
     """The moment that a batch id or a model's timestamp spells."""
     return F.to_timestamp_ntz(stamp, F.lit(STAMP_PATTERN))

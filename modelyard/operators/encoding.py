@@ -11,10 +11,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.operators.joins import Lookup
+from modelyard.operators.joins import Lookup, join_null_safe
 from modelyard.operators.ordering import row_numbers
 from modelyard.operators.profiling import describe
 from modelyard.operators.reshape import one_row_each
+from modelyard.sources.tables import small_frame
 
 UNKNOWN = "Unknown"
 
@@ -139,6 +140,12 @@ class CategoryCodes:
         return list(accumulate((max(size - 1, 0) for size in self.sizes.values()), initial=0))
 
 
+def unseen_categories(train: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The combinations of values that ``new`` has, ``n`` times, and an encoder fitted on ``train`` lacks."""
+    counts = new.groupBy(*columns).agg(F.count("*").alias("n"))
+    return join_null_safe(counts, train.select(*columns).distinct(), columns, "left_anti")
+
+
 def number_features(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``feature_index``, which numbers each group's ``feature`` names from 0 in code point order."""
     numbered = row_numbers(features, by, ["feature"], "feature_index")
@@ -150,8 +157,9 @@ def fit_vocabulary(train: DataFrame, categories: Sequence[Column], numbers: Sequ
 
     ``categories`` give the names of each row's one-hot features; ``numbers`` are fixed names.
     """
-    names = F.explode(F.array(*categories, *map(F.lit, numbers))).alias("feature")
-    return number_features(train.select(names).dropna().distinct())
+    seen = train.select(F.explode(F.array(*categories).cast("array<string>")).alias("feature")).dropna()
+    fixed = small_frame(train.sparkSession, ([name] for name in numbers), "feature string")
+    return number_features(seen.unionByName(fixed).distinct())
 
 
 def vectorize(

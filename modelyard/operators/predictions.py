@@ -49,6 +49,13 @@ def daily_volume(predictions: DataFrame) -> DataFrame:
     )
 
 
+def batch_stats(predictions: DataFrame) -> DataFrame:
+    """Each batch's size, when it was last saved, and the spread of its predictions."""
+    return predictions.groupBy("batch_id").agg(
+        F.count("*").alias("prediction_count"), F.max(SAVED_AT).alias("saved_at"), *duration_statistics()
+    )
+
+
 def duration_distribution(
     predictions: DataFrame, as_of: datetime | str | None = None, days: int = 7
 ) -> DataFrame:

@@ -58,6 +58,22 @@ def current_versions(events: DataFrame) -> DataFrame:
     )
 
 
+def registered_models(events: DataFrame) -> DataFrame:
+    """One row per model: its versions, the newest, and the greatest in Production and in Staging."""
+
+    def greatest_where(condition: Column) -> Column:
+        return F.max(F.when(condition, F.col("model_version")))
+
+    versions = current_versions(events)
+    return versions.groupBy("model_name").agg(
+        F.count("*").alias("version_count"),
+        F.min("created_at").alias("registered_at"),
+        greatest_where(F.col("is_latest")).alias("latest_version"),
+        greatest_where(F.col("stage") == "Production").alias("production_version"),
+        greatest_where(F.col("stage") == "Staging").alias("staging_version"),
+    )
+
+
 def alias_events(events: DataFrame) -> DataFrame:
     """The events that point an alias at a version, repeats included."""
     pointing = events.where((F.col("event_type") == "alias") & F.col("alias_name").isNotNull())

@@ -93,8 +93,13 @@ def status_counts() -> list[Column]:
     ]
 
 
-def service_rates(seconds: int) -> list[Column]:
+def service_rates(seconds: int) -> dict[str, Column]:
     """The ``status_counts`` of a period of this length, with the request rate and the error rate."""
     requests, client, server = map(F.col, ("request_count", "client_errors", "server_errors"))
-    per_second = (requests / seconds).alias("requests_per_second")
-    return [requests, per_second, client, server, ((client + server) / requests).alias("error_rate")]
+    return {
+        "request_count": requests,
+        "requests_per_second": requests / seconds,
+        "client_errors": client,
+        "server_errors": server,
+        "error_rate": (client + server) / requests,
+    }

@@ -61,6 +61,20 @@ def search_runs(
     )
 
 
+def experiment_catalog(runs: DataFrame) -> DataFrame:
+    """One row per experiment: its runs by outcome, its trials and studies, and when it was active."""
+    status = F.col("run_status")
+    return runs.groupBy("experiment").agg(
+        F.count("*").alias("run_count"),
+        F.count_if(_is_finished()).alias("finished_count"),
+        F.count_if(status.isin("FAILED", "KILLED")).alias("aborted_count"),
+        F.count("parent_run_id").alias("trial_count"),
+        F.count_distinct("parent_run_id").alias("study_count"),
+        F.min("start_time").alias("first_started"),
+        F.max("start_time").alias("last_started"),
+    )
+
+
 def best_runs(runs: DataFrame) -> DataFrame:
     """The finished run with the least ``rmse`` of each experiment that has one."""
     return search_runs(runs.where(_is_finished()), ["rmse"], 1).select("experiment", "run_id", "rmse")

@@ -6,7 +6,8 @@ route, and scoring is a join and a little arithmetic however many trees there ar
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from dataclasses import dataclass, fields
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -40,15 +41,34 @@ def model_catalog(saved_models: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class SavedModel:
-    """One exported model: a base value plus route weights and a slope, or plus the leaves of trees."""
+class TripScorer(ABC):
+    """A duration model that is ready to serve, with the details that its predictions are traced by."""
 
-    model_dir: str
-    kind: str
     model_name: str | None
     model_version: str | None
     run_id: str
     rmse: float | None
+
+    @abstractmethod
+    def score(self, trips: DataFrame) -> DataFrame:
+        """Add ``predicted_duration_minutes`` to trips that have all model inputs."""
+
+    def stamp(self) -> dict[str, Column]:
+        """The columns that trace a stored prediction to this model."""
+        return {
+            "model_name": F.lit("unknown" if self.model_name is None else self.model_name),
+            "model_version": F.lit("unknown" if self.model_version is None else self.model_version),
+            "model_stage": F.lit("Production"),
+            "run_id": F.lit(self.run_id),
+        }
+
+
+@dataclass(frozen=True)
+class SavedModel(TripScorer):
+    """One exported model: a base value plus route weights and a slope, or plus the leaves of trees."""
+
+    model_dir: str
+    kind: str
     base_value: float
     weights: list[Row]
     nodes: list[Row]
@@ -60,17 +80,8 @@ class SavedModel:
         """
         scored, minutes = self._boosted(trips) if self.kind == "boosted" else self._linear(trips)
         added = {name: minutes, **({known_flag: F.col("_entry").isNotNull()} if known_flag else {})}
-        complete = has_model_inputs()
-        return scored.select(*trips.columns, *(F.when(complete, value).alias(key) for key, value in added.items()))
-
-    def stamp(self) -> dict[str, Column]:
-        """The columns that trace a stored prediction to this model."""
-        return {
-            "model_name": F.lit("unknown" if self.model_name is None else self.model_name),
-            "model_version": F.lit("unknown" if self.model_version is None else self.model_version),
-            "model_stage": F.lit("Production"),
-            "run_id": F.lit(self.run_id),
-        }
+        outputs = (F.when(has_model_inputs(), value).alias(key) for key, value in added.items())
+        return scored.select(*trips.columns, *outputs)
 
     def _linear(self, trips: DataFrame) -> tuple[DataFrame, Column]:
         weights = {row.feature: row.weight or 0.0 for row in self.weights}
@@ -118,7 +129,7 @@ def load_models(saved_models: DataFrame, which: Column | None = None) -> list[Sa
     """The models, or those whose ``model_catalog`` row meets a condition, oldest first."""
     catalog = model_catalog(saved_models)
     chosen = catalog if which is None else catalog.where(which)
-    rows = chosen.select("modified_at", *SavedModel.__dataclass_fields__).collect()
+    rows = chosen.select("modified_at", *(field.name for field in fields(SavedModel))).collect()
     return [SavedModel(*row[1:]) for row in sorted(rows, key=lambda row: (row.modified_at, row.model_dir))]
 
 

@@ -8,6 +8,7 @@ from modelyard.plans.monitoring.drift import (
     drift_moment_shift,
     drift_psi,
     drift_serving_report,
+    drift_unseen_routes,
     drift_zone_shift,
     prediction_drift_by_version,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "drift_moment_shift",
     "drift_psi",
     "drift_serving_report",
+    "drift_unseen_routes",
     "drift_zone_shift",
     "live_error_by_day",
     "live_error_by_version",

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from modelyard.functions.trips import MODEL_INPUTS, ZONES, route_key
 from modelyard.operators import drift
 from modelyard.operators.binning import with_step
+from modelyard.operators.encoding import unseen_categories
 from modelyard.operators.joins import Lookup
 from modelyard.operators.predictions import PREDICTED, SAVED_AT, VERSION, prediction_date
 from modelyard.operators.reshape import value_counts
-from modelyard.operators.trips import TRAIN_MONTH, kept_trips, months_of, of_month
+from modelyard.operators.trips import TRAIN_MONTH, kept_trips, months_of, of_month, usable_trips
 from modelyard.session import checkpoint, output_folder
 from modelyard.sources.files import publish
 from modelyard.sources.tables import read_table, small_frame
@@ -82,6 +83,13 @@ def drift_zone_shift(spark: SparkSession, data_dir: str, train_month: str = TRAI
     )
 
 
+def drift_unseen_routes(spark: SparkSession, data_dir: str, train_month: str = TRAIN_MONTH) -> DataFrame:
+    """List the scored routes that the training month lacks, for which the model has only the distance."""
+    trained_on = of_month(usable_trips(read_table(spark, data_dir, "trips")), train_month)
+    unseen = unseen_categories(trained_on, read_table(spark, data_dir, "predictions"), ZONES)
+    return unseen.withColumnRenamed("n", "prediction_count")
+
+
 def drift_serving_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, train_month: str = TRAIN_MONTH
 ) -> DataFrame:

@@ -20,7 +20,7 @@ def service_hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         _requests(spark, data_dir)
         .groupBy(F.window("received_at", "1 hour").start.alias("hour_start"), "endpoint")
         .agg(*status_counts(), *named(latency))
-        .select("hour_start", "endpoint", *service_rates(3600), *latency)
+        .select("hour_start", "endpoint", *named(service_rates(3600)), *latency)
     )
 
 

@@ -4,6 +4,7 @@ from modelyard.plans.predictions.reports import (
     approx_distinct_routes,
     prediction_anomalies,
     prediction_batch_lookup,
+    prediction_batch_stats,
     prediction_daily_volume,
     prediction_duration_distribution,
     prediction_filtered_recent,
@@ -18,6 +19,7 @@ __all__ = [
     "approx_distinct_routes",
     "prediction_anomalies",
     "prediction_batch_lookup",
+    "prediction_batch_stats",
     "prediction_daily_volume",
     "prediction_duration_distribution",
     "prediction_filtered_recent",

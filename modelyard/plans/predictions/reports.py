@@ -14,6 +14,11 @@ def prediction_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.daily_volume(read_table(spark, data_dir, "predictions"))
 
 
+def prediction_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise every stored batch as the scoring job does a new one, to spot a batch that is off."""
+    return predictions.batch_stats(read_table(spark, data_dir, "predictions"))
+
+
 def prediction_duration_distribution(
     spark: SparkSession, data_dir: str, as_of: str | None = None, days: int = 7
 ) -> DataFrame:

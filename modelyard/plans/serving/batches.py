@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.trips import ZONES, has_model_inputs, route_key
+from modelyard.ml.serving import serving_model
 from modelyard.operators.joins import Lookup
 from modelyard.operators.predictions import duration_statistics, latest_batch_id, of_batch, store_stats
-from modelyard.operators.saved_models import deployed_model
 from modelyard.plans.serving.prediction_store import PredictionStore
 from modelyard.session import checkpoint, output_folder
-from modelyard.sources.files import read_dataset, replace_partitions
+from modelyard.sources.files import read_dataset, regrouped, replace_partitions
 from modelyard.sources.schemas import BATCH_INPUTS
 from modelyard.sources.tables import read_table, small_frame
 
@@ -34,7 +34,7 @@ def batch_drop_files(spark: SparkSession, data_dir: str, output_dir: str | None
     path = f"{output_folder(spark, output_dir)}/batch_drops"
     trips = read_table(spark, data_dir, "batch_inputs").distinct()
     name = F.concat(F.lit(DROP_PREFIX), "batch_id")
-    replace_partitions(trips.withColumn("drop_name", name), path, "drop_name")
+    replace_partitions(regrouped(trips, "batch_id").withColumn("drop_name", name), path, "drop_name")
     stored = read_dataset(spark, path, f"{BATCH_INPUTS}, drop_name string")
     pickup, dropoff = map(F.col, ZONES)
     drops = checkpoint(
@@ -49,14 +49,18 @@ def batch_drop_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def batch_scoring_flow(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_id: str | None = None,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Score one batch, by default the newest, add it to a copy of the prediction store, and summarise.
 
     Rows without all model inputs are set aside. A retry leaves one copy of the batch.
     """
     folder = output_folder(spark, output_dir)
-    model = deployed_model(read_table(spark, data_dir, "saved_models"))
+    model = serving_model(spark, data_dir, registry_dir)
     waiting = read_table(spark, data_dir, "batch_inputs")
     batch_id = batch_id or latest_batch_id(waiting, "modified_at")
     batch = checkpoint(of_batch(waiting, batch_id).distinct())
@@ -79,14 +83,16 @@ def batch_scoring_flow(
     return summary
 
 
-def batch_scoring_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def batch_scoring_backlog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_dir: str | None = None
+) -> DataFrame:
     """Score every batch that is new or was written again, all in one pass, and return the whole store.
 
     A batch is recorded as finished only after its rows are stored, and storing it again replaces it.
     So a restart redoes just the unfinished batches, and a run with nothing new writes nothing.
     """
     folder = output_folder(spark, output_dir)
-    model = deployed_model(read_table(spark, data_dir, "saved_models"))
+    model = serving_model(spark, data_dir, registry_dir)
     waiting = read_table(spark, data_dir, "batch_inputs")
     dropped = waiting.groupBy("batch_id").agg(F.max("modified_at").alias("modified_at"))
     finished = read_dataset(spark, f"{folder}/finished_batches", _FINISHED)
@@ -96,7 +102,8 @@ def batch_scoring_backlog(spark: SparkSession, data_dir: str, output_dir: str |
     complete = trips.where(has_model_inputs()).drop("modified_at").withColumn("route", route_key())
     scored = model.score(complete).withColumns(model.stamp())
     if pending.row_count:
-        replace_partitions(scored, f"{folder}/scored_trips", "batch_id")
-        replace_partitions(trips.where(~has_model_inputs()), f"{folder}/rejected_trips", "batch_id")
+        replace_partitions(regrouped(scored, "batch_id"), f"{folder}/scored_trips", "batch_id")
+        rejected = regrouped(trips.where(~has_model_inputs()), "batch_id")
+        replace_partitions(rejected, f"{folder}/rejected_trips", "batch_id")
         pending.table.write.parquet(f"{folder}/finished_batches", mode="append")
     return read_dataset(spark, f"{folder}/scored_trips", scored.schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.dates import clock_value, utc_now
 from modelyard.operators.ordering import row_numbers
 from modelyard.operators.predictions import SAVED_AT
-from modelyard.sources.files import read_dataset, replace_partitions, write_dataset
+from modelyard.sources.files import read_dataset, regrouped, replace_partitions, write_dataset
 from modelyard.sources.filesystem import exists
 from modelyard.sources.schemas import PREDICTIONS
 from modelyard.sources.tables import small_frame
@@ -22,7 +22,7 @@ class PredictionStore:
         self.path = path
         receipt = f"{path}/_history"
         if history is not None and not exists(spark, f"{receipt}/_SUCCESS"):
-            replace_partitions(history, path, "batch_id")
+            replace_partitions(regrouped(history, "batch_id"), path, "batch_id")
             write_dataset(small_frame(spark, [(utc_now(),)], "copied_at timestamp_ntz"), receipt, "json")
 
     def read(self) -> DataFrame:
@@ -43,7 +43,4 @@ class PredictionStore:
             SAVED_AT: clock_value(utc_now()),
         }
         rows = row_numbers(scored, [], ["row_id"], "_place").withColumns(stamps).select(*stored.columns)
-        if rows.isEmpty():
-            write_dataset(rows.drop("batch_id"), f"{self.path}/batch_id={batch_id}")
-        else:
-            replace_partitions(rows, self.path, "batch_id")
+        replace_partitions(rows, self.path, "batch_id", covering=[batch_id])

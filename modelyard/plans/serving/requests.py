@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.trips import has_model_inputs, route_key
+from modelyard.ml.serving import serving_model
 from modelyard.operators.documents import with_number_at
 from modelyard.operators.requests import (
     SINGLE_ENDPOINT,
@@ -32,13 +33,15 @@ def request_validation(spark: SparkSession, data_dir: str, output_dir: str | Non
     return requests.select("request_id", "trip_count", "bad_trips", "reasons", "is_valid")
 
 
-def request_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def request_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_dir: str | None = None
+) -> DataFrame:
     """Answer each valid request with the deployed model, and write its response as a line of JSON.
 
     Any fault rejects a whole request, which goes to the quarantine.
     """
     folder = output_folder(spark, output_dir)
-    model = deployed_model(read_table(spark, data_dir, "saved_models"))
+    model = serving_model(spark, data_dir, registry_dir)
     trips = requested_trips(_validate_and_quarantine(spark, data_dir, folder))
     responses = gather_responses(model.score(trips)).withColumns(model.stamp())
     columns = ("request_id", "total", "model_name", "model_version", "predictions")
@@ -70,6 +73,8 @@ def weather_first_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validate_and_quarantine(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    requests = checkpoint(validate_requests(parse_requests(read_table(spark, data_dir, "api_requests"))))
+    """Parse every body once. Only the bodies of rejected requests are needed again."""
+    validated = validate_requests(parse_requests(read_table(spark, data_dir, "api_requests")))
+    requests = checkpoint(validated.withColumn("body", F.when(~F.col("is_valid"), F.col("body"))))
     write_dataset(rejected_requests(requests), f"{folder}/quarantined_requests")
     return requests

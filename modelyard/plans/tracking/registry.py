@@ -16,6 +16,7 @@ from modelyard.operators.registry import (
     created_versions,
     current_versions,
     merge_aliases,
+    registered_models,
     with_training_run,
 )
 from modelyard.operators.reshape import time_portions
@@ -51,6 +52,11 @@ class AliasTable:
         return self._aliases.read().drop("event_id")
 
 
+def registry_model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the registered models with the version that each stage resolves to, to see what is served."""
+    return registered_models(read_table(spark, data_dir, "registry_events"))
+
+
 def registry_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every model version with its stage, whether it is the newest, and the run that made it."""
     versions = current_versions(read_table(spark, data_dir, "registry_events"))

@@ -10,6 +10,7 @@ from modelyard.ml.run_log import RunLog
 from modelyard.operators.runs import (
     BEST_TRIAL_TAGS,
     compare_with_baseline,
+    experiment_catalog,
     rank_trials,
     search_runs,
     study_summary,
@@ -18,6 +19,11 @@ from modelyard.session import output_folder
 from modelyard.sources.tables import read_table
 
 
+def run_experiment_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the experiments with their size and their activity, to know where to search for runs."""
+    return experiment_catalog(read_table(spark, data_dir, "experiment_runs"))
+
+
 def run_search_top(
     spark: SparkSession,
     data_dir: str,

@@ -48,20 +48,29 @@ def write_dataset(
     writer.save(path, mode="overwrite", partitionBy=list(partition_by) or None)
 
 
-def replace_partitions(df: DataFrame, path: str, column: str, file_format: str = "parquet") -> None:
+def replace_partitions(
+    df: DataFrame, path: str, column: str, file_format: str = "parquet", covering: Sequence[str] = ()
+) -> None:
     """Write one folder per value of ``column``, leaving the folders of all other values alone.
 
-    A folder appears only once all its files are written, so a retry leaves one whole copy.
-    Rebalancing splits a large partition over many tasks and gives a small one a single file.
+    A folder appears only once all its files are written, so a retry leaves one whole copy. ``covering``
+    names values that ``df`` stands for even if it has no rows of them; their folders are emptied.
+    """
+    folders = {value: f"{path}/{column}={value}" for value in covering}
+    stored = [value for value, folder in folders.items() if exists(df.sparkSession, folder)]
+    writer = df.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    writer.save(path, mode="overwrite", partitionBy=column, partitionOverwriteMode="dynamic")
+    for value in stored:
+        if df.where(F.col(column) == value).isEmpty():
+            write_dataset(df.drop(column).where(F.lit(False)), folders[value], file_format)
+
+
+def regrouped(df: DataFrame, column: str) -> DataFrame:
+    """Bring rows that are mixed over all tasks together for writing, so that files don't multiply.
+
+    A value with few rows gets one file, and one with many is split over as many tasks as it needs.
     """
-    (
-        df.hint("rebalance", column)
-        .write.format(file_format)
-        .options(**_WRITE_OPTIONS[file_format], partitionOverwriteMode="dynamic")
-        .partitionBy(column)
-        .mode("overwrite")
-        .save(path)
-    )
+    return df.hint("rebalance", column)
 
 
 def read_dataset(

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.session import checkpoint
+from modelyard.sources.files import regrouped
 from modelyard.sources.filesystem import escape_glob, matching_paths
 from modelyard.sources.tables import small_frame
 
@@ -85,7 +86,7 @@ class _PortionedTable:
             raise ValueError(f"A portion name holds only letters, digits, '_', '.' and '-': {portion!r}")
         begun = matching_paths(self.spark, self.path, "[0-9]*")
         number = int(basename(begun[-1]).partition("_")[0]) + 1 if begun else 1
-        slotted = rows.select(*self.schema.names, self._slot).hint("rebalance", "slot")
+        slotted = regrouped(rows.select(*self.schema.names, self._slot), "slot")
         writer = slotted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy("slot").parquet(f"{self.path}/{number:010d}_{portion}")
 
@@ -157,7 +158,12 @@ class KeyedTable(_PortionedTable):
         """Store the rows whose keys the table lacks, and leave the others as they are."""
         self.merge(rows.join(self.read(), self.key, "left_anti"), DataFrame.unionByName)
 
-    def add(self, amounts: DataFrame, portion: str) -> None:
-        """Add amounts to the stored ones, in every column outside the key."""
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
-        self.merge(amounts, lambda old, new: old.unionByName(new).groupBy(*self.key).agg(*sums), portion)
+    def add(self, amounts: DataFrame, portion: str, derived: Mapping[str, Column] | None = None) -> None:
+        """Add amounts to the stored ones. ``derived`` gives the table's other columns from the new sums."""
+        sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.key]
+
+        def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+            both = old.select(*new.columns).unionByName(new)
+            return both.groupBy(*self.key).agg(*sums).withColumns(dict(derived or {}))
+
+        self.merge(amounts, combine, portion)

@@ -25,7 +25,13 @@ from modelyard.sources.files import read_dataset, write_dataset
 from modelyard.sources.filesystem import exists
 from modelyard.sources.incremental import AppendTable, KeyedTable, by_id_block, by_week
 from modelyard.sources.tables import read_table, stream_table
-from modelyard.streaming.runner import as_clock_value, run_deliveries, run_stream, with_event_time
+from modelyard.streaming.runner import (
+    as_clock_value,
+    run_aggregation,
+    run_deliveries,
+    run_stream,
+    with_event_time,
+)
 
 _BATCH_HOURS = "window_start timestamp_ntz, batch_id string, predictions bigint, minutes double"
 _VOLUME = """
@@ -33,8 +39,14 @@ _VOLUME = """
     total_predictions bigint, total_batches bigint, avg_duration double
 """
 _DRIFT = "prediction_date date, row_count bigint, psi double"
-_QUALITY = "window_start timestamp_ntz, feature string, row_count bigint, nulls bigint, out_of_range bigint"
-_ERRORS = "window_start timestamp_ntz, request_count bigint, client_errors bigint, server_errors bigint"
+_QUALITY = """
+    window_start timestamp_ntz, feature string, row_count bigint, nulls bigint, out_of_range bigint,
+    null_pct double, out_of_range_pct double, high_nulls boolean
+"""
+_ERRORS = """
+    window_start timestamp_ntz, request_count bigint, requests_per_second double,
+    client_errors bigint, server_errors bigint, error_rate double
+"""
 
 
 def stream_prediction_volume(
@@ -73,7 +85,7 @@ def stream_prediction_volume(
         .agg(F.count("*").alias("predictions"), F.sum(PREDICTED).alias("minutes"))
         .select(_window_start(), "batch_id", "predictions", "minutes")
     )
-    run_deliveries(running, store, folder, interval)
+    run_aggregation(running, store, folder, interval)
     return hours.read()
 
 
@@ -104,7 +116,7 @@ def stream_distance_drift(
         .select(F.to_date(_window_start()).alias("prediction_date"), "row_count", psi.alias("psi"))
     )
     days = KeyedTable(spark, f"{folder}/days", _DRIFT, ["prediction_date"], by_week("prediction_date"))
-    run_deliveries(running, days.upsert, folder, interval)
+    run_aggregation(running, days.upsert, folder, interval)
     return days.read()
 
 
@@ -154,20 +166,20 @@ def stream_input_quality(
         out_of_range = F.count_if(~INPUT_RULES[name](value))
         return {"row_count": F.count("*"), "nulls": F.count_if(value.isNull()), "out_of_range": out_of_range}
 
+    null_pct = percent(F.col("nulls"), F.col("row_count"))
+    shares = {
+        "null_pct": null_pct,
+        "out_of_range_pct": percent(F.col("out_of_range"), F.col("row_count")),
+        "high_nulls": null_pct > MAX_NULL_PCT,
+    }
+
     def store(trips: DataFrame, delivery: str) -> None:
         new = seen.append_new(trips, ["row_id"], delivery)
         timed = new.withColumn("window_start", F.window("modified_at", "1 hour").start)
-        hours.add(aggregate_columns(timed, MODEL_INPUTS, faults, ["window_start"]), delivery)
+        hours.add(aggregate_columns(timed, MODEL_INPUTS, faults, ["window_start"]), delivery, shares)
 
     run_deliveries(arriving, store, folder, interval)
-    null_pct = percent(F.col("nulls"), F.col("row_count"))
-    return hours.read().select(
-        *key,
-        "row_count",
-        null_pct.alias("null_pct"),
-        percent(F.col("out_of_range"), F.col("row_count")).alias("out_of_range_pct"),
-        (null_pct > MAX_NULL_PCT).alias("high_nulls"),
-    )
+    return hours.read().drop("nulls", "out_of_range")
 
 
 def stream_service_errors(
@@ -189,10 +201,11 @@ def stream_service_errors(
     def store(requests: DataFrame, delivery: str) -> None:
         window = F.window("received_at", f"{window_minutes} minutes", f"{slide_minutes} minutes")
         new = seen.append_new(requests, ["request_id"], delivery)
-        windows.add(new.groupBy(window.start.alias("window_start")).agg(*status_counts()), delivery)
+        counts = new.groupBy(window.start.alias("window_start")).agg(*status_counts())
+        windows.add(counts, delivery, service_rates(60 * window_minutes))
 
     run_deliveries(arriving, store, folder, interval)
-    return windows.read().select("window_start", *service_rates(60 * window_minutes))
+    return windows.read()
 
 
 def _window_start() -> Column:

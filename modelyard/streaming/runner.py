@@ -12,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from modelyard.functions.dates import clock_value
 from modelyard.session import checkpoint
 
+Handler = Callable[[DataFrame, str], None]
+
 _EPOCH = "1970-01-01"
 
 
@@ -29,20 +31,20 @@ def run_stream(writer: DataStreamWriter, folder: str, interval: str | None) -> N
         query.stop()
 
 
-def run_deliveries(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], folder: str, interval: str | None
-) -> None:
-    """Call ``handle(rows, delivery)`` for each micro-batch; for an aggregation, with the changed groups.
+def run_deliveries(stream: DataFrame, handle: Handler, folder: str, interval: str | None) -> None:
+    """Call ``handle(rows, delivery)`` for each micro-batch.
 
     A micro-batch that is replayed after a stop has the same rows and the same ``delivery`` name. Used
     as the name of a table's portion, it makes every write happen exactly once.
     """
+    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"delivery-{number}"))
+    run_stream(writer.outputMode("update"), folder, interval)
 
-    def on_batch(rows: DataFrame, number: int) -> None:
-        # Computing the rows also commits the stream's state, even if the handler has nothing left to do.
-        handle(checkpoint(rows), f"delivery-{number}")
 
-    run_stream(stream.writeStream.outputMode("update").foreachBatch(on_batch), folder, interval)
+def run_aggregation(running: DataFrame, handle: Handler, folder: str, interval: str | None) -> None:
+    """Like ``run_deliveries`` for a streaming aggregation: the rows are the groups that changed."""
+    # Computing the rows is what commits the state, so it must happen even if the handler skips them.
+    run_deliveries(running, lambda changed, delivery: handle(checkpoint(changed), delivery), folder, interval)
 
 
 def side_by_side(**streams: DataFrame) -> DataFrame:

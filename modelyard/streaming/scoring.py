@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.trips import has_model_inputs
+from modelyard.ml.serving import serving_model
 from modelyard.operators.predictions import PREDICTED, duration_statistics
-from modelyard.operators.saved_models import deployed_model
 from modelyard.session import output_folder
 from modelyard.sources.incremental import AppendTable, by_id_block
 from modelyard.sources.schemas import BATCH_INPUTS
-from modelyard.sources.tables import read_table, stream_table
+from modelyard.sources.tables import stream_table
 from modelyard.streaming.runner import run_deliveries
 
 _SCORED = f"""
@@ -26,13 +26,14 @@ def stream_batch_scoring(
     output_dir: str | None = None,
     interval: str | None = None,
     files_per_trigger: int | None = None,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Score arriving trips into a stored table exactly once, and summarise each batch from that table.
 
     Rows without all model inputs are set aside. A row that is delivered again is recognised by its id.
     """
     folder = f"{output_folder(spark, output_dir)}/stream_scoring"
-    model = deployed_model(read_table(spark, data_dir, "saved_models"))
+    model = serving_model(spark, data_dir, registry_dir)
     scored = AppendTable(spark, f"{folder}/scored", _SCORED, by_id_block("row_id"))
     rejected = AppendTable(spark, f"{folder}/rejected", BATCH_INPUTS, by_id_block("row_id"))
 

@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from modelyard.operators import joins
 from modelyard.session import build_session
-from tests.support import settings
+from tests.odd_tables import write_odd_tables
+from tests.support import large_input_paths
 
 
 @pytest.fixture(scope="session")
@@ -36,16 +36,12 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: many slices, and no table small enough to broadcast."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    with settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "4",
-        },
-    ):
+def as_if_large(spark):
+    with large_input_paths(spark):
         yield

@@ -1,31 +1,68 @@
 """Helpers for building input tables and comparing results."""
 
+import itertools
 import math
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelyard import catalog
+from modelyard.operators import joins
 from modelyard.sources.schemas import TABLES
 
 
 @contextmanager
 def settings(spark, values):
     """Change session settings for a while."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def large_input_paths(spark):
+    """Make small inputs take the paths of large ones: several slices, and no table fit to broadcast."""
+    values = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "4",
+    }
+    with settings(spark, values), mock.patch.object(joins, "BROADCAST_BYTES", -1):
+        yield
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner, name, call=1):
+    """Kill the job in the block when it reaches the given call of a function, and expect it to fail."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == call:
+            raise Stop("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, stopping), pytest.raises(Exception, match="stopped on purpose"):
+        yield
 
 
 def add_file(data_dir, table, rows):
