@@ -20,6 +20,8 @@ DAILY_GROWTH = Decimal("0.15")
 WEEKDAY_EFFECTS = (-20, -10, 0, 10, 30, 40, 15)
 MONTH_EFFECTS = (-30, -15, 0, 5, 15, -10, -15, -5, 10, 15, 30, 50)
 
+MICROSECONDS_PER_MINUTE = 60_000_000
+
 # How batches and model folders spell a moment, for Spark and for Python.
 STAMP_PATTERN = "yyyyMMdd_HHmmss"
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
@@ -62,6 +64,11 @@ def normal_temperature(day: Column) -> Column:
     return 22 - 10 * F.cos(2 * math.pi * (F.dayofyear(day) - 15) / 365)
 
 
+def microseconds_between(start: Column, end: Column) -> Column:
+    """The exact time between two clock values, whatever the session's time zone."""
+    return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
+
+
 def shift_month(month: Column, months: int) -> Column:
     """The ``yyyy-MM`` that lies a number of months after another."""
     return F.date_format(F.add_months(F.to_date(month, "yyyy-MM"), months), "yyyy-MM")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from modelyard.functions.dates import MICROSECONDS_PER_MINUTE, microseconds_between
+
 # Plausible values: duration in minutes, zone ids, and distance in miles.
 MIN_DURATION, MAX_DURATION = 1, 60
 MIN_ZONE, MAX_ZONE = 1, 265
@@ -18,14 +20,9 @@ ROUTE_PREFIX = "PU_DO="
 ZONE_NAMES = {"pu_location_id": "PULocationID", "do_location_id": "DOLocationID"}
 
 
-def minutes_between(start: Column, end: Column) -> Column:
-    """Fractional minutes between two clock values, whatever the session's time zone."""
-    return (end - start).cast("decimal(18, 6)").cast("double") / 60
-
-
 def trip_duration() -> Column:
-    """The minutes from pickup to dropoff."""
-    return minutes_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    """The fractional minutes from pickup to dropoff."""
+    return microseconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime")) / MICROSECONDS_PER_MINUTE
 
 
 def route_key() -> Column:

@@ -43,18 +43,22 @@ def ks_test(
     one. So the baseline's distribution function is needed only at the samples' values.
     """
     sample = [*by, *on]
-    weight = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
+    weight, zero = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0), F.lit(0)
     points = (
-        baseline.select(*on, "value", weight.alias("base"))
-        .unionByName(current.select(*on, "value", F.lit(0).alias("base")))
+        baseline.select(*on, "value", weight.alias("base"), zero.alias("n"), F.lit(False).alias("own"))
+        .union(current.select(*on, "value", zero, weight, F.lit(True)))
         .groupBy(*on, "value")
-        .agg(F.sum("base").alias("base"))
-    )
-    steps = join_null_safe(
-        running_totals(current.select(*sample, "value", weight.alias("n")), sample, ["value"], "n"),
-        running_totals(points, on, ["value"], "base"),
-        [*on, "value"],
+        .agg(F.sum("base").alias("base"), F.sum("n").alias("n"), F.bool_or("own").alias("own"))
     )
+    if by:
+        steps = join_null_safe(
+            running_totals(current.select(*sample, "value", weight.alias("n")), sample, ["value"], "n"),
+            running_totals(points.drop("n"), on, ["value"], "base").where("own"),
+            [*on, "value"],
+        )
+    else:
+        # With one sample per baseline, one pass over their values accumulates both.
+        steps = running_totals(points, on, ["value"], "base", "n").where("own")
 
     def at(name: str) -> Column:
         return F.try_divide(f"{name}_so_far", f"{name}_total")

@@ -30,10 +30,11 @@ class _Measure(NamedTuple):
     whole_group: bool = False
 
 
-def running_totals(df: DataFrame, by: Sequence[str], order: Order, column: str) -> DataFrame:
+def running_totals(df: DataFrame, by: Sequence[str], order: Order, *columns: str) -> DataFrame:
     """Add ``<column>_so_far``, the sum up to and including each row, and ``<column>_total``."""
-    value = F.col(column)
-    return _accumulate(df, by, order, [_so_far(f"{column}_so_far", value), _total(f"{column}_total", value)])
+    so_far = [_so_far(f"{name}_so_far", F.col(name)) for name in columns]
+    totals = [_total(f"{name}_total", F.col(name)) for name in columns]
+    return _accumulate(df, by, order, [*so_far, *totals])
 
 
 def row_numbers(
@@ -73,14 +74,15 @@ def _total(name: str, value: Column) -> _Measure:
 def _accumulate(df: DataFrame, by: Sequence[str], order: Order, measures: Sequence[_Measure]) -> DataFrame:
     # Range bounds come from a sample. The checkpoint fixes them for both readers below and for retries.
     sliced = checkpoint(df.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
+    slices = max(sliced.rdd.getNumPartitions(), 1)
     within = Window.partitionBy(_SLICE, *by).orderBy(*order)
-    result = sliced.withColumns(
+    result = sliced.repartitionById(slices, F.col(_SLICE)).withColumns(
         {
             m.name: m.aggregate(m.value).over(within.rowsBetween(_FIRST, _LAST if m.whole_group else 0))
             for m in measures
         }
     )
-    if sliced.rdd.getNumPartitions() > 1:
+    if slices > 1:
         carried = F.broadcast(_carried_over(sliced, by, measures))
         result = join_null_safe(result, carried, [_SLICE, *by], "left").withColumns(
             {m.name: m.combine(F.col(m.name), F.col(f"_carried_{m.name}")) for m in measures}

@@ -120,11 +120,11 @@ def prediction_drift_by_version(spark: SparkSession, data_dir: str) -> DataFrame
         .dropna()
     )
     counts = checkpoint(value_counts(predictions, [PREDICTED], VERSION).drop("feature"))
+    as_previous = counts.withColumnRenamed("model_version", "previous_version")
     tests = drift.ks_test(
-        counts.withColumnRenamed("model_version", "previous_version"),
+        succession.attach(as_previous, ["model_name", "previous_version"], "inner"),
         succession.attach(counts, VERSION, "inner"),
-        by=["model_version"],
-        on=["model_name", "previous_version"],
+        on=[*VERSION, "previous_version"],
     )
     sizes = F.col("reference_rows").alias("previous_rows"), "current_rows"
     return tests.select(*VERSION, "previous_version", *sizes, *_VERDICT)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelyard.functions.dates import shift_month
+from modelyard.functions.dates import MICROSECONDS_PER_MINUTE, shift_month
 from modelyard.functions.numeric import percent
 from modelyard.functions.trips import ZONES, trip_duration, valid_distance, valid_duration, valid_zone
 from modelyard.operators.binning import histogram
@@ -21,8 +21,6 @@ CODE_COLUMNS = ("trip_type", "rate_code", "payment_type", "passenger_count")
 # A month fails the volume check below this share of the month before.
 MIN_VOLUME_RATIO = 0.5
 
-_MICROSECONDS_PER_MINUTE = 60_000_000
-
 
 def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each raw month for size, nulls, values out of range and a drop in volume, in one pass."""
@@ -73,9 +71,9 @@ def trip_duration_histogram(spark: SparkSession, data_dir: str, bins: int = 50)
     Binning is done in whole microseconds, so a duration on an edge isn't misplaced by rounding.
     """
     trips = kept_trips(read_table(spark, data_dir, "trips"))
-    exact = trips.select("file_month", F.rint(F.col("duration") * _MICROSECONDS_PER_MINUTE).alias("length"))
-    counts = histogram(exact, ["length"], bins, ["file_month"], padding=_MICROSECONDS_PER_MINUTE / 2)
-    edges = ((F.col(edge) / _MICROSECONDS_PER_MINUTE).alias(edge) for edge in ("lower_edge", "upper_edge"))
+    exact = trips.select("file_month", F.rint(F.col("duration") * MICROSECONDS_PER_MINUTE).alias("length"))
+    counts = histogram(exact, ["length"], bins, ["file_month"], padding=MICROSECONDS_PER_MINUTE / 2)
+    edges = ((F.col(edge) / MICROSECONDS_PER_MINUTE).alias(edge) for edge in ("lower_edge", "upper_edge"))
     return counts.select("file_month", "bin", *edges, F.col("n").alias("trip_count"))
 
 

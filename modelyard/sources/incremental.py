@@ -29,6 +29,9 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 SLOTS = 256
 
+# A task writes a file for each slot it has rows of. Beyond this many, a shuffle is worth its cost.
+_MOST_FILES_PER_TASK = 8
+
 
 def by_week(column: str) -> Column:
     """Locality for rows that arrive roughly in time order."""
@@ -81,12 +84,14 @@ class _PortionedTable:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(escape_glob, folders))
 
-    def _write(self, rows: DataFrame, portion: str) -> None:
+    def _write(self, rows: DataFrame, portion: str, slots: Sequence[int]) -> None:
         if not re.fullmatch(r"[\w.-]+", portion):
             raise ValueError(f"A portion name holds only letters, digits, '_', '.' and '-': {portion!r}")
         begun = matching_paths(self.spark, self.path, "[0-9]*")
         number = int(basename(begun[-1]).partition("_")[0]) + 1 if begun else 1
-        slotted = regrouped(rows.select(*self.schema.names, self._slot), "slot")
+        slotted = rows.select(*self.schema.names, self._slot)
+        if len(slots) > _MOST_FILES_PER_TASK:
+            slotted = regrouped(slotted, "slot")
         writer = slotted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy("slot").parquet(f"{self.path}/{number:010d}_{portion}")
 
@@ -106,7 +111,7 @@ class AppendTable(_PortionedTable):
     def append(self, rows: DataFrame, portion: str) -> None:
         """Add all of the rows or, if stopped, none."""
         if not self.has(portion):
-            self._write(rows, portion)
+            self._write(rows, portion, self.slots_of(rows))
 
     def append_new(self, rows: DataFrame, key: Sequence[str], portion: str) -> DataFrame:
         """Add one copy of each row whose key the table lacks, and return what was added.
@@ -116,8 +121,8 @@ class AppendTable(_PortionedTable):
         """
         if not self.has(portion):
             arrived = checkpoint(rows.select(*self.schema.names).distinct())
-            known = self.read(self.slots_of(arrived)).select(*key)
-            self._write(arrived.join(known, list(key), "left_anti"), portion)
+            slots = self.slots_of(arrived)
+            self._write(arrived.join(self.read(slots), list(key), "left_anti"), portion, slots)
         return self.read_portion(portion)
 
 
@@ -148,7 +153,7 @@ class KeyedTable(_PortionedTable):
         changes = checkpoint(changes)
         slots = self.slots_of(changes)
         if slots or portion:
-            self._write(combine(self.read(slots), changes), portion or uuid.uuid4().hex)
+            self._write(combine(self.read(slots), changes), portion or uuid.uuid4().hex, slots)
 
     def upsert(self, rows: DataFrame, portion: str | None = None) -> None:
         """Store rows in place of those with the same keys."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from modelyard.functions.dates import clock_value
+from modelyard.functions.dates import clock_value, microseconds_between
 from modelyard.session import checkpoint
 
 Handler = Callable[[DataFrame, str], None]
@@ -66,8 +66,8 @@ def with_event_time(
     With a ``lateness``, such as '3 days', Spark forgets older state and drops rows that come later than
     that. Without one every row counts, however late.
     """
-    seconds = (F.col(column) - clock_value(_EPOCH)).cast("decimal(18, 6)")
-    timed = stream.withColumn(name, F.timestamp_seconds(seconds))
+    micros = microseconds_between(clock_value(_EPOCH), F.col(column))
+    timed = stream.withColumn(name, F.timestamp_micros(micros))
     return timed if lateness is None else timed.withWatermark(name, lateness)
 
 

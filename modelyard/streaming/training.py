@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.trips import MODEL_INPUTS, ZONES, valid_distance, valid_duration
+from modelyard.ml.learners import with_prediction
 from modelyard.ml.route_regression import MOMENTS, pool_moments, route_moments, solve, withdrawn
 from modelyard.operators.actuals import ACTUAL, REPORT, latest_actuals
-from modelyard.operators.metrics import regression_metrics
+from modelyard.operators.metrics import regression_measures
 from modelyard.operators.predictions import PREDICTED
 from modelyard.operators.reshape import time_portions
 from modelyard.session import checkpoint, output_folder
@@ -80,18 +81,17 @@ class IncrementalTrainer:
         training_rows = moments.agg(F.sum("trips")).first()[0]
         if self._versions.has(step) or not training_rows:
             return
-        version, learned = len(self._versions.portions()) + 1, _plausible(changed)
-        model = solve(moments)
+        version, model = len(self._versions.portions()) + 1, solve(moments)
         model.write().overwrite().save(self._path_of(version))
-        entry = {
-            "model_version": version,
-            "reported_until": changed.agg(F.max("reported_at")).first()[0],
-            "new_labels": learned.count(),
-            "training_rows": training_rows,
-            "served_rmse": _rmse(learned, PREDICTED),
-            "previous_rmse": _rmse(self.load(version - 1).transform(learned)) if version > 1 else None,
-            "fitted_rmse": _rmse(model.transform(learned)),
-        }
+        scored = with_prediction(_plausible(changed), model, "fitted").withColumnRenamed(PREDICTED, "served")
+        if version > 1:
+            scored = with_prediction(scored, self.load(version - 1), "previous")
+        errors = (
+            regression_measures(F.col(ACTUAL), F.col(name))["rmse"].alias(f"{name}_rmse")
+            for name in {"served", "previous", "fitted"} & set(scored.columns)
+        )
+        measured = scored.agg(F.max("reported_at").alias("reported_until"), F.count("*").alias("new_labels"), *errors)
+        entry = {"model_version": version, "training_rows": training_rows, **measured.first().asDict()}
         self._versions.append(small_frame(self.spark, [entry], _VERSIONS), step)
 
     def _path_of(self, version: int) -> str:
@@ -130,7 +130,3 @@ def stream_incremental_training(
 def _plausible(labels: DataFrame) -> DataFrame:
     """Least squares follows outliers, so impossible durations and distances aren't learned."""
     return labels.where(valid_duration(F.col(ACTUAL)) & valid_distance(F.col("trip_distance")))
-
-
-def _rmse(scored: DataFrame, predicted: str = "prediction") -> float | None:
-    return regression_metrics(scored, ACTUAL, predicted, metrics=["rmse"]).first().rmse
