@@ -13,10 +13,15 @@ KS_CRITICAL = 1.358
 
 @dataclass(frozen=True)
 class RetrainPolicy:
-    """Retrain a model that is old, whose input has drifted, or whose error has grown by a factor."""
+    """Retrain a model that is old, whose input has drifted, or whose error has grown by a factor.
+
+    With billions of rows any difference is significant. ``least_drift`` is the distance below which
+    drift isn't worth a new model.
+    """
 
     max_age_days: int = 30
     max_error_growth: float = 1.1
+    least_drift: float = 0.0
 
     def decide(self, measures: DataFrame) -> DataFrame:
         """Add a flag per signal, false where its measure is missing, and ``retrain`` if any is set.
@@ -24,9 +29,10 @@ class RetrainPolicy:
         Needs ``age_days``, ``first_rmse``, ``last_rmse``, and a ``ks_statistic`` with its
         ``effective_rows``, which is dropped.
         """
+        distance = F.col("ks_statistic")
         signals = {
             "by_age": F.col("age_days") >= self.max_age_days,
-            "by_drift": F.col("ks_statistic") * F.sqrt("effective_rows") > KS_CRITICAL,
+            "by_drift": (distance * F.sqrt("effective_rows") > KS_CRITICAL) & (distance >= self.least_drift),
             "by_error": F.col("last_rmse") > self.max_error_growth * F.col("first_rmse"),
         }
         flagged = measures.withColumns(signals).fillna(False, list(signals)).drop("effective_rows")

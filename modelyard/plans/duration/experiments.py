@@ -1,4 +1,4 @@
-"""Experiments on trip duration. Each trains on one month and is judged on the next."""
+"""Experiments on trip duration. Each trains on one month and is validated on the next."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from modelyard.ml.duration import (
     TripCells,
     TripEncoder,
     boost_until_stalled,
+    encode_months,
     with_encoder,
 )
 from modelyard.ml.learners import with_prediction
@@ -29,7 +30,7 @@ from modelyard.operators.metrics import regression_metrics
 from modelyard.operators.ordering import top_rows
 from modelyard.operators.trips import TRAIN_MONTH, kept_trips, of_month, usable_trips
 from modelyard.session import checkpoint, output_folder, run_concurrently
-from modelyard.sources.files import write_dataset
+from modelyard.sources.files import save_model, write_dataset
 from modelyard.sources.tables import read_table, small_frame
 
 # The inclusive ranges that the forest search draws from.
@@ -52,7 +53,7 @@ def duration_linear_model(
     """Fit and save the least-squares model of route and distance, and score the next month with it."""
     train, validation = _month_and_next(usable_trips(read_table(spark, data_dir, "trips")), train_month)
     model = solve(route_moments(train))
-    model.write().overwrite().save(f"{output_folder(spark, output_dir)}/duration_linear/model")
+    save_model(spark, model, f"{output_folder(spark, output_dir)}/duration_linear/model")
     return model.transform(validation).select(
         *validation.columns,
         F.col("route_constant_known").alias("route_known"),
@@ -115,8 +116,7 @@ def duration_forest_search(
     """Search random forest settings as one logged study, and save its best trials and settings."""
     folder, started = output_folder(spark, output_dir), utc_now()
     months = _month_and_next(usable_trips(read_table(spark, data_dir, "trips")), train_month)
-    encoder = TripEncoder(BY_ZONE).fit(months[0])
-    train, validation = run_concurrently(spark, lambda trips: TripCells(encoder, trips), months)
+    encoder, train, validation = encode_months(*months, BY_ZONE)
     settings = random_settings(FOREST_SPACE, trials, seed)
     scores = run_concurrently(spark, lambda tried: validation.rmse(train.fit_forest(**tried)), settings)
 
@@ -150,12 +150,10 @@ def duration_early_stopping(
 ) -> DataFrame:
     """Boost until the validation error stalls, give the learning curve, and save the best round's model."""
     months = _month_and_next(usable_trips(read_table(spark, data_dir, "trips")), train_month)
-    encoder = TripEncoder(BY_ROUTE).fit(months[0])
-    train, validation = run_concurrently(spark, lambda trips: TripCells(encoder, trips), months)
-    settings = {"max_depth": max_depth, "learning_rate": learning_rate}
-    curve = boost_until_stalled(train, validation, max_rounds, patience, **settings)
-    best = with_encoder(encoder, train.fit_boosted(rounds=curve.best_round, **settings))
-    best.write().overwrite().save(f"{output_folder(spark, output_dir)}/duration_early_stopping/model")
+    encoder, train, validation = encode_months(*months, BY_ROUTE)
+    curve = boost_until_stalled(train, validation, max_rounds, patience, max_depth, learning_rate)
+    best = with_encoder(encoder, curve.best_model)
+    save_model(spark, best, f"{output_folder(spark, output_dir)}/duration_early_stopping/model")
     baseline = validation.rmse_of_constant(train.mean)
     rounds = enumerate(zip(curve.train_rmse, curve.validation_rmse, strict=True), start=1)
     return small_frame(

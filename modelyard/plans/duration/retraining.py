@@ -28,7 +28,7 @@ from modelyard.sources.tables import read_table, small_frame
 _HISTORY = """
     file_month string, trip_count bigint, serving_version int, trained_on string, age_days int,
     ks_statistic double, expected_rmse double, live_rmse double, by_age boolean, by_drift boolean,
-    by_error boolean, retrained boolean, new_version int, new_rmse double
+    by_error boolean, retrain boolean, new_version int, new_rmse double
 """
 
 
@@ -46,6 +46,8 @@ def retrain_on_signal_loop(
     output_dir: str | None = None,
     max_age_days: int = 90,
     max_error_growth: float = RetrainPolicy.max_error_growth,
+    least_drift: float = 0.05,
+    least_trips: int = 100,
     rounds: int = 15,
     max_depth: int = 5,
     learning_rate: float = 0.3,
@@ -53,8 +55,9 @@ def retrain_on_signal_loop(
     """Walk through the months, and retrain, register and promote the model whenever a signal fires.
 
     The first month trains the first model. Each later one is scored by the serving model, and checked
-    for its age, for drift in distance, and for an error above the one on its own held-out trips. There
-    is one row per month. A rerun finds the versions it registered and trains nothing twice.
+    for its age, for drift in distance, and for an error above the one on its own held-out trips. A month
+    with fewer than ``least_trips`` to train on keeps the serving model. There is one row per month, and
+    a rerun finds the versions it registered and trains nothing twice.
     """
     folder = output_folder(spark, output_dir)
     trips = usable_trips(read_table(spark, data_dir, "trips"))
@@ -62,16 +65,17 @@ def retrain_on_signal_loop(
     sizes = dict(distances.groupBy("file_month").agg(F.sum("n")).collect())
     registry = ModelRegistry(spark, f"{folder}/registry", read_table(spark, data_dir, "registry_events"))
     log = RunLog(spark, f"{folder}/run_log")
-    policy = RetrainPolicy(max_age_days, max_error_growth)
+    policy = RetrainPolicy(max_age_days, max_error_growth, least_drift)
     settings = {"rounds": rounds, "max_depth": max_depth, "learning_rate": learning_rate}
 
     serving, history = None, []
     for month in sorted(sizes):
-        entry = {"file_month": month, "trip_count": sizes[month], "retrained": True}
+        entry = {"file_month": month, "trip_count": sizes[month], "retrain": True}
         if serving is not None:
             entry |= _check(serving, month, of_month(trips, month), distances, policy).asDict()
-        if entry["retrained"]:
-            serving = _promote_new_model(month, of_month(trips, month), settings, registry, log)
+        train, held_out = _split(of_month(trips, month))
+        if entry["retrain"] and train.count() >= least_trips:
+            serving = _promote_new_model(month, train, held_out, settings, registry, log)
             entry |= {"new_version": serving.version, "new_rmse": serving.holdout_rmse}
         history.append(entry)
     result = small_frame(spark, history, _HISTORY)
@@ -92,17 +96,20 @@ def _check(
         F.lit(serving.holdout_rmse).cast("double").alias("first_rmse"),
         F.lit(_rmse(serving.model, trips)).alias("last_rmse"),
     )
-    names = {"first_rmse": "expected_rmse", "last_rmse": "live_rmse", "retrain": "retrained"}
+    names = {"first_rmse": "expected_rmse", "last_rmse": "live_rmse"}
     return policy.decide(measures).withColumnsRenamed(names).first()
 
 
+def _split(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Trips have no key. Splitting by their values keeps the copies of a trip on one side."""
+    side = holdout_split(F.concat_ws(",", *trips.columns))
+    return trips.where(side == "train"), trips.where(side == "test")
+
+
 def _promote_new_model(
-    month: str, trips: DataFrame, settings: dict, registry: ModelRegistry, log: RunLog
+    month: str, train: DataFrame, held_out: DataFrame, settings: dict, registry: ModelRegistry, log: RunLog
 ) -> _Serving:
-    # Trips have no key. Splitting by their values keeps copies of a trip on one side.
-    side = holdout_split(F.concat_ws(",", *trips.columns))
-    train, held_out = trips.where(side == "train"), trips.where(side == "test")
-    run_id, started = run_id_for("retraining", month, fingerprint(trips), settings), utc_now()
+    run_id, started = run_id_for("retraining", month, fingerprint(train), settings), utc_now()
     version = registry.version_of_run(run_id)
     if version is not None:
         model = registry.load(MODEL_NAME, version=version)

@@ -30,7 +30,7 @@ from modelyard.operators.metrics import (
 from modelyard.operators.profiling import fingerprint
 from modelyard.operators.splits import random_folds
 from modelyard.session import checkpoint, output_folder, run_concurrently
-from modelyard.sources.files import write_dataset
+from modelyard.sources.files import save_model, write_dataset
 from modelyard.sources.tables import read_table
 
 DEVICE_MODEL = "device-classifier"
@@ -51,7 +51,7 @@ def promo_classifier_training(spark: SparkSession, data_dir: str, output_dir: st
     train, test = _train_and_test(read_table(spark, data_dir, "promo_users"))
     encoder = TabularEncoder(MEASURES, CATEGORIES, standardize=True).fit(train)
     model = fit_after(encoder, _logistic(train), train)
-    model.write().overwrite().save(f"{folder}/model")
+    save_model(spark, model, f"{folder}/model")
     write_dataset(feature_names(spark, model), f"{folder}/feature_names", "csv")
 
     scored = checkpoint(model.transform(test).select("user_id", LABEL, _probability()))
@@ -101,7 +101,7 @@ def promo_forest_grid_search(
     ranking = checkpoint(rank_candidates(areas, candidates, "auc", greater_is_better=True))
     best = forests[ranking.where("is_best").first().candidate]
     model = fit_after(encoder.fit(users), best, users)
-    model.write().overwrite().save(f"{output_folder(spark, output_dir)}/promo_forest/model")
+    save_model(spark, model, f"{output_folder(spark, output_dir)}/promo_forest/model")
     user_count = F.lit(users.count()).cast("long").alias("user_count")
     return ranking.select(*candidates[0], user_count, "fold_auc", "mean_auc", "std_auc", "is_best")
 
@@ -137,7 +137,7 @@ def device_classifier_runs(
 
     def fit_and_score(family: str) -> tuple[Run, PipelineModel, DataFrame]:
         model = PipelineModel([*fit_after(encoder, learners[family], classes.transform(train)).stages, namer])
-        model.write().overwrite().save(f"{folder}/device_classifiers/{family}")
+        save_model(spark, model, f"{folder}/device_classifiers/{family}")
         scored = model.transform(test).withColumn("model_family", F.lit(family))
         scored = checkpoint(scored.select("model_family", "user_id", "device_type", "predicted"))
         metrics = _macro_metrics(scored)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelyard.sources.filesystem import escape_glob, exists
+from modelyard.sources.filesystem import ensure_replaceable, escape_glob, exists
 from modelyard.sources.schemas import MODEL_METADATA
 from modelyard.sources.tables import small_frame
 
+# What Spark puts into a dataset's folder: markers, part files and partitions.
+_DATASET_ENTRIES = r"_SUCCESS|_temporary|\..*\.crc|part-.*|\w+=.*"
+
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV = {
     "header": "true",
@@ -43,7 +48,8 @@ _READ_OPTIONS = {
 def write_dataset(
     df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:
-    """Write ``df`` as the dataset at ``path``, in place of an earlier edition of it."""
+    """Write ``df`` as the dataset at ``path``, in place of an earlier edition of it but of nothing else."""
+    ensure_replaceable(df.sparkSession, path, _DATASET_ENTRIES)
     writer = df.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
     writer.save(path, mode="overwrite", partitionBy=list(partition_by) or None)
 
@@ -56,6 +62,8 @@ def replace_partitions(
     A folder appears only once all its files are written, so a retry leaves one whole copy. ``covering``
     names values that ``df`` stands for even if it has no rows of them; their folders are emptied.
     """
+    if not all(re.fullmatch(r"[\w-]+", value) for value in covering):
+        raise ValueError(f"A covered value holds only letters, digits, '_' and '-': {covering!r}")
     folders = {value: f"{path}/{column}={value}" for value in covering}
     stored = [value for value, folder in folders.items() if exists(df.sparkSession, folder)]
     writer = df.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
@@ -92,6 +100,12 @@ def publish(
     return read_dataset(df.sparkSession, path, df.schema, file_format)
 
 
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a fitted pipeline at ``path``, in place of an earlier one but of nothing else."""
+    ensure_replaceable(spark, path, "metadata|stages")
+    model.write().overwrite().save(path)
+
+
 def read_model_metadata(spark: SparkSession, path: str) -> DataFrame:
     """One row per metadata document at ``path``, which may be a glob pattern."""
     return spark.read.schema(MODEL_METADATA).json(path, multiLine=True, mode="FAILFAST")

@@ -24,6 +24,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def ensure_replaceable(spark: SparkSession, path: str, own_entries: str) -> None:
+    """Refuse to go on if ``path`` is a file, or holds anything whose name doesn't match ``own_entries``."""
+    file_system, location = _locate(spark, path)
+    for status in file_system.listStatus(location) if file_system.exists(location) else []:
+        if not re.fullmatch(own_entries, status.getPath().getName()):
+            raise FileExistsError(f"{path} isn't an earlier result, so it won't be replaced.")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -161,7 +161,10 @@ class KeyedTable(_PortionedTable):
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Store the rows whose keys the table lacks, and leave the others as they are."""
-        self.merge(rows.join(self.read(), self.key, "left_anti"), DataFrame.unionByName)
+        if self.portions():
+            self.merge(rows.join(self.read(), self.key, "left_anti"), DataFrame.unionByName)
+        else:
+            self._write(rows, "first", self.slots_of(rows))
 
     def add(self, amounts: DataFrame, portion: str, derived: Mapping[str, Column] | None = None) -> None:
         """Add amounts to the stored ones. ``derived`` gives the table's other columns from the new sums."""

@@ -18,6 +18,7 @@ from modelyard.operators.metrics import regression_measures
 from modelyard.operators.predictions import PREDICTED
 from modelyard.operators.reshape import time_portions
 from modelyard.session import checkpoint, output_folder
+from modelyard.sources.files import save_model
 from modelyard.sources.incremental import AppendTable, KeyedTable, by_hash, by_id_block
 from modelyard.sources.schemas import TRIP_ACTUALS
 from modelyard.sources.tables import small_frame, stream_table
@@ -82,7 +83,7 @@ class IncrementalTrainer:
         if self._versions.has(step) or not training_rows:
             return
         version, model = len(self._versions.portions()) + 1, solve(moments)
-        model.write().overwrite().save(self._path_of(version))
+        save_model(self.spark, model, self._path_of(version))
         scored = with_prediction(_plausible(changed), model, "fitted").withColumnRenamed(PREDICTED, "served")
         if version > 1:
             scored = with_prediction(scored, self.load(version - 1), "previous")

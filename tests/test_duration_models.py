@@ -88,6 +88,7 @@ def test_early_stopping_keeps_the_best_round(spark, small_dir, baseline_rmse, tm
     [best] = curve[curve.is_best].itertuples()
     assert list(curve.round_no) == list(range(1, best.round_no + 4))
     assert curve.train_rmse.is_monotonic_decreasing
+    assert 0.7 * baseline_rmse < curve.validation_rmse[0] < baseline_rmse
     assert best.validation_rmse == curve.validation_rmse.min() < 0.85 * baseline_rmse
     assert best.baseline_rmse == pytest.approx(baseline_rmse)
     saved = PipelineModel.load(f"{tmp_path}/duration_early_stopping/model")
@@ -177,16 +178,17 @@ def test_the_loop_retrains_only_when_a_signal_fires(spark, tmp_path):
 
     months = [("2025-01", 120), ("2025-02", 120), ("2025-03", 200), ("2025-04", 200), ("2025-07", 200)]
     data = add_file(tmp_path / "data", "trips", [row for name, pace in months for row in trips_of(name, pace)])
+    add_file(data, "trips", [trip("2025-08", 1800, miles=40.0)] * 20)
     add_file(data, "registry_events", [])
 
     def run():
         return records(duration.retrain_on_signal_loop(spark, data, f"{tmp_path}/out", rounds=2), "file_month")
 
     history = run()
-    assert [row["new_version"] for row in history] == [1, None, 2, None, 3]
-    assert [row["serving_version"] for row in history] == [None, 1, 1, 2, 2]
+    assert [row["new_version"] for row in history] == [1, None, 2, None, 3, None]
+    assert [row["serving_version"] for row in history] == [None, 1, 1, 2, 2, 3]
     signals = [[name for name in ("by_age", "by_drift", "by_error") if row[name]] for row in history]
-    assert signals == [[], [], ["by_error"], [], ["by_age"]]
+    assert signals == [[], [], ["by_error"], [], ["by_age"], ["by_drift"]]
     registered = files_below(tmp_path / "out" / "registry")
     assert_same_rows(run(), history)
     assert files_below(tmp_path / "out" / "registry") == registered

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from modelyard.session import shared_folder
@@ -45,6 +46,19 @@ def test_replacing_partitions_touches_only_those_given(spark, tmp_path):
     assert sorted(files.read_dataset(spark, path, schema).collect()) == [("01", 1), ("02", 20)]
 
 
+def test_a_write_never_replaces_files_that_are_no_earlier_result(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    rows = small_frame(spark, [(1, 1)], PAIR)
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            files.write_dataset(rows, str(path))
+        with pytest.raises(FileExistsError):
+            files.save_model(spark, PipelineModel([]), str(path))
+    with pytest.raises(ValueError, match="covered value"):
+        files.replace_partitions(rows, f"{tmp_path}/table", "id", covering=["x/../.."])
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_failed_write_leaves_partitions_as_they_were(spark, tmp_path):
     path = f"{tmp_path}/table"
     files.replace_partitions(small_frame(spark, [(1, 1), (2, 2)], PAIR), path, "id")
