@@ -35,9 +35,14 @@ def lay_out(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*key))
 
 
+def encoded(encoder: PipelineModel, rows: DataFrame, label: str) -> DataFrame:
+    """The stored ``features`` and label. A learner reads its input several times, and ships its plan to every job."""
+    return checkpoint(encoder.transform(rows).select("features", label))
+
+
 def fit_after(encoder: PipelineModel, learner: Estimator, train: DataFrame) -> PipelineModel:
     """Fit a learner on what a fitted encoder makes of the rows, and join both into one unit."""
-    return PipelineModel([*encoder.stages, learner.fit(encoder.transform(train))])
+    return PipelineModel([*encoder.stages, learner.fit(encoded(encoder, train, learner.getLabelCol()))])
 
 
 def with_prediction(df: DataFrame, model: PipelineModel, name: str) -> DataFrame:

@@ -64,7 +64,8 @@ def salted_join(df: DataFrame, table: DataFrame, on: list[str], how: str) -> Dat
     def with_salts(side: DataFrame) -> DataFrame:
         return side.select("*", digest).join(spread, "_digest", "left").fillna({"_salts": 1})
 
-    salt = F.pmod(F.xxhash64(*df.columns), F.col("_salts")).cast("int")
+    # The partition number tells apart copies of one row, and is the same when a task runs again.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), F.col("_salts")).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     left = with_salts(df).select(*df.columns, salt.alias("_salt"))
     right = with_salts(table).select(*table.columns, every_salt.alias("_salt"))

@@ -5,7 +5,7 @@ Spark has put its ``_SUCCESS`` marker there. Applying a name that the table alre
 which makes retries and replayed micro-batches harmless. Nothing is ever overwritten or removed.
 A table has one writer at a time.
 
-Rows are spread over ``slot=<n>`` folders by a locality that the caller names, such as the week or a
+Rows are spread over up to 256 ``slot=<n>`` folders by a locality that the caller names, such as the week or a
 block of ids, so that a portion reads and writes only the slots it has rows for.
 """
 
@@ -99,10 +99,18 @@ class _PortionedTable:
 class AppendTable(_PortionedTable):
     """A table that only grows. Its rows are those of all finished portions."""
 
-    def read(self, slots: Sequence[int] | None = None, without: str | None = None) -> DataFrame:
-        """The rows of all slots or of some, optionally leaving one portion out."""
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._load(self._slot_folders(list(self._finished().values()), None))
+
+    def read_near(self, rows: DataFrame, id_column: str, without: str | None = None) -> DataFrame:
+        """The stored rows that may share an id with ``rows``, optionally leaving one portion out.
+
+        Only the slots of those rows are opened, and Parquet skips the row groups outside their ids' range.
+        """
+        slots, least, greatest = rows.agg(F.collect_set(self._slot), F.min(id_column), F.max(id_column)).first()
         portions = [folder for name, folder in self._finished().items() if name != without]
-        return self._load(self._slot_folders(portions, slots))
+        return self._load(self._slot_folders(portions, slots)).where(F.col(id_column).between(least, greatest))
 
     def read_portion(self, portion: str) -> DataFrame:
         """The rows that one portion added."""
@@ -116,13 +124,13 @@ class AppendTable(_PortionedTable):
     def append_new(self, rows: DataFrame, key: Sequence[str], portion: str) -> DataFrame:
         """Add one copy of each row whose key the table lacks, and return what was added.
 
-        Rows with one key must be equal. The table itself remembers the keys, so a repeat is
-        recognised however late it comes, without holding every key in streaming state.
+        The key begins with an id, and rows with one key must be equal. The table itself remembers the keys,
+        so a repeat is recognised however late it comes, without holding every key in streaming state.
         """
         if not self.has(portion):
             arrived = checkpoint(rows.select(*self.schema.names).distinct())
-            slots = self.slots_of(arrived)
-            self._write(arrived.join(self.read(slots), list(key), "left_anti"), portion, slots)
+            new = arrived.join(self.read_near(arrived, key[0]), list(key), "left_anti")
+            self._write(new, portion, self.slots_of(arrived))
         return self.read_portion(portion)
 
 

@@ -22,7 +22,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(TABLES[name])
+    # By default Spark skips a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # A file stream takes a plain path only if it is a folder; a pattern also matches a single file.

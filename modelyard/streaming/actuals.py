@@ -39,8 +39,8 @@ class ArrivalJoin:
         self._predictions.append(side(rows, "prediction"), delivery)
         predictions = self._predictions.read_portion(delivery)
         reports = self._reports.append_new(side(rows, "report"), REPORT, delivery)
-        waiting = self._reports.read(self._predictions.slots_of(predictions), without=delivery)
-        answered = self._predictions.read(self._reports.slots_of(reports))
+        waiting = self._reports.read_near(predictions, "prediction_id", without=delivery)
+        answered = self._predictions.read_near(reports, "prediction_id")
         return reports.join(answered, "prediction_id").unionByName(waiting.join(predictions, "prediction_id"))
 
 

@@ -5,9 +5,12 @@ import os
 import pytest
 
 from modelyard.session import build_session
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_learnable_tables, write_odd_tables
 from tests.support import large_input_paths
 
+# Thousands of tiny queries never repay the JVM's optimising compiler.
+QUICK_START_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +19,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_START_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -41,6 +45,11 @@ def odd_dir(spark, tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(spark, tmp_path_factory):
+    return write_learnable_tables(tmp_path_factory.mktemp("learnable"))
+
+
 @pytest.fixture
 def as_if_large(spark):
     with large_input_paths(spark):

@@ -30,6 +30,20 @@ def write_odd_tables(data_dir):
     return str(data_dir)
 
 
+def write_learnable_tables(data_dir):
+    """Write the odd rows together with enough regular ones for a model to find a planted pattern."""
+    draw = random.Random(8)
+    planted = {
+        "trips": _regular_trips,
+        "promo_users": _regular_users,
+        "daily_demand": _regular_demand,
+        "registry_events": _duration_versions,
+    }
+    for table, build in planted.items():
+        add_file(data_dir, table, build(draw))
+    return write_odd_tables(data_dir)
+
+
 def trip(month="2025-01", seconds=600, pickup=1, dropoff=2, miles=2.5, **others):
     """One trip."""
     return {
@@ -286,6 +300,46 @@ def _registry_events(draw):
     return _with_copies(draw, rows)
 
 
+def _regular_trips(draw):
+    def row(month):
+        pickup, dropoff, miles = draw.choice(ZONES), draw.choice([2, draw.randrange(300)]), draw.randrange(1500) / 100
+        minutes = 4 + 3 * miles + 5 * (pickup == 7) + draw.gauss(0, 1)
+        return trip(month, round(60 * minutes), pickup, dropoff, miles)
+
+    return [row(month) for month in ("2024-12", "2025-01", "2025-02") for _ in range(1500)]
+
+
+def _regular_users(draw):
+    def row(user, copy):
+        device, minutes = draw.choice([("Mobile", 20), ("Mobile", 20), ("mobile", 60), ("", 100)])
+        return {
+            **user,
+            "user_id": f"{user['user_id']}-{copy}",
+            "device_type": device,
+            "time_on_site_minutes": _maybe(draw, draw.gauss(minutes, 10)),
+            "give_promotion": int(user["sessions_last_30_days"] + draw.gauss(0, 7) > 17),
+        }
+
+    return [row(user, copy) for copy in range(5) for user in _promo_users(draw)]
+
+
+def _regular_demand(draw):
+    def row(series, day):
+        units = round(series * (1 + day % 7) + draw.gauss(0, 10))
+        sale_date = date(2024, 1, 1) + timedelta(days=day)
+        return {"series_id": series, "sale_date": sale_date, "units_sold": units, "has_campaign": 0}
+
+    return [row(series, day) for series in range(50, 110, 10) for day in range(300)]
+
+
+def _duration_versions(draw):
+    version = {"event_time": CLOCK_CHANGE, "model_name": "trip-duration", "model_version": draw.randrange(9, 20)}
+    return [
+        {**version, "event_id": 1, "event_type": "create"},
+        {**version, "event_id": 2, "event_type": "stage", "stage": "Production"},
+    ]
+
+
 BUILDERS = {
     "trips": _trips,
     "batch_inputs": _batch_inputs,

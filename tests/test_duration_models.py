@@ -36,8 +36,8 @@ def next_version(data_dir):
 
 
 @pytest.fixture(scope="module")
-def baseline_rmse(spark, small_dir):
-    train, validation = (month(spark, small_dir, name).toPandas() for name in ("2025-01", "2025-02"))
+def baseline_rmse(spark, learnable_dir):
+    train, validation = (month(spark, learnable_dir, name).toPandas() for name in ("2025-01", "2025-02"))
     return rmse(validation.duration, train.duration.mean())
 
 
@@ -83,8 +83,8 @@ def test_the_slope_is_zero_if_no_route_has_two_distances(spark, tmp_path):
     assert (row.slope, row.route_known, row.predicted_duration) == (0, False, 10)
 
 
-def test_early_stopping_keeps_the_best_round(spark, small_dir, baseline_rmse, tmp_path):
-    curve = duration.duration_early_stopping(spark, small_dir, str(tmp_path), patience=3).toPandas()
+def test_early_stopping_keeps_the_best_round(spark, learnable_dir, baseline_rmse, tmp_path):
+    curve = duration.duration_early_stopping(spark, learnable_dir, str(tmp_path), patience=3).toPandas()
     [best] = curve[curve.is_best].itertuples()
     assert list(curve.round_no) == list(range(1, best.round_no + 4))
     assert curve.train_rmse.is_monotonic_decreasing
@@ -92,14 +92,14 @@ def test_early_stopping_keeps_the_best_round(spark, small_dir, baseline_rmse, tm
     assert best.validation_rmse == curve.validation_rmse.min() < 0.85 * baseline_rmse
     assert best.baseline_rmse == pytest.approx(baseline_rmse)
     saved = PipelineModel.load(f"{tmp_path}/duration_early_stopping/model")
-    scored = saved.transform(month(spark, small_dir, "2025-02")).toPandas()
+    scored = saved.transform(month(spark, learnable_dir, "2025-02")).toPandas()
     assert rmse(scored.duration, scored.prediction) == pytest.approx(best.validation_rmse)
 
 
-def test_tracked_runs_log_the_errors_of_the_rows_they_return(spark, small_dir, baseline_rmse, tmp_path):
-    result = duration.duration_tracked_runs(spark, small_dir, str(tmp_path)).toPandas()
+def test_tracked_runs_log_the_errors_of_the_rows_they_return(spark, learnable_dir, baseline_rmse, tmp_path):
+    result = duration.duration_tracked_runs(spark, learnable_dir, str(tmp_path)).toPandas()
     logged = {run.run_name: run.metrics for run in RunLog(spark, f"{tmp_path}/run_log").read().collect()}
-    kept = of_month(kept_trips(read_table(spark, small_dir, "trips")), "2025-02").count()
+    kept = of_month(kept_trips(read_table(spark, learnable_dir, "trips")), "2025-02").count()
     assert sorted(logged) == ["boosted_trees", "random_forest"] and result.trip_distance.isna().any()
     for family, rows in result.groupby("model_family"):
         assert len(rows) == kept and np.isfinite(rows.y_pred).all()
@@ -115,8 +115,8 @@ def test_tracked_runs_log_the_errors_of_the_rows_they_return(spark, small_dir, b
     assert len(errors) == 50 and sum(int(row.n) for row in errors) == kept
 
 
-def test_the_forest_search_logs_a_study_and_saves_its_best(spark, small_dir, baseline_rmse, tmp_path):
-    trials = records(duration.duration_forest_search(spark, small_dir, str(tmp_path), trials=3), "rank")
+def test_the_forest_search_logs_a_study_and_saves_its_best(spark, learnable_dir, baseline_rmse, tmp_path):
+    trials = records(duration.duration_forest_search(spark, learnable_dir, str(tmp_path), trials=3), "rank")
     drawn = random_settings(FOREST_SPACE, 3)
     assert all(drawn[trial["trial_number"]].items() <= trial.items() for trial in trials)
     assert all(low <= tried[name] <= high for tried in drawn for name, (low, high) in FOREST_SPACE.items())
@@ -131,30 +131,30 @@ def test_the_forest_search_logs_a_study_and_saves_its_best(spark, small_dir, bas
     assert best.asDict() == drawn[trials[0]["trial_number"]]
 
 
-def test_a_registered_model_scores_alike_however_it_is_loaded(spark, small_dir, baseline_rmse, tmp_path):
-    rows = duration.duration_register_and_reload(spark, small_dir, str(tmp_path)).toPandas()
+def test_a_registered_model_scores_alike_however_it_is_loaded(spark, learnable_dir, baseline_rmse, tmp_path):
+    rows = duration.duration_register_and_reload(spark, learnable_dir, str(tmp_path)).toPandas()
     assert all(rows[way].equals(rows.predicted_duration) for way in ("by_version", "by_alias", "by_stage"))
     assert rmse(rows.duration, rows.predicted_duration) < 0.85 * baseline_rmse
-    assert set(rows.model_version) == {next_version(small_dir)}
+    assert set(rows.model_version) == {next_version(learnable_dir)}
 
     [folder] = (tmp_path / "registry" / "models" / MODEL_NAME).iterdir()
     [metadata] = (json.loads(file.read_text()) for file in folder.glob("metadata/*.json"))
-    assert re.fullmatch(rf"v{next_version(small_dir)}_\d{{8}}_\d{{6}}", folder.name)
+    assert re.fullmatch(rf"v{next_version(learnable_dir)}_\d{{8}}_\d{{6}}", folder.name)
     assert "trip_distance DOUBLE" in metadata["input_schema"] and "prediction" in metadata["output_schema"]
     assert spark.read.parquet(f"{folder}/example").count() == 50
 
 
-def test_the_training_flow_promotes_once_and_its_model_scores_batches(spark, small_dir, baseline_rmse, tmp_path):
+def test_the_training_flow_promotes_once_and_its_model_scores_batches(spark, learnable_dir, baseline_rmse, tmp_path):
     def run():
         budget = {"trials": 3, "max_rounds": 5, "patience": 1, "final_rounds": 4}
-        return duration.duration_training_flow(spark, small_dir, str(tmp_path), 2024, 12, **budget)
+        return duration.duration_training_flow(spark, learnable_dir, str(tmp_path), 2024, 12, **budget)
 
     with stopped_at(training_flow, "with_prediction"):
         run()
     before_retry = files_below(tmp_path)
-    rows, version = run().toPandas(), next_version(small_dir)
+    rows, version = run().toPandas(), next_version(learnable_dir)
     assert before_retry.items() <= files_below(tmp_path).items()
-    assert len(rows) == month(spark, small_dir, "2025-01").count() and set(rows.model_version) == {version}
+    assert len(rows) == month(spark, learnable_dir, "2025-01").count() and set(rows.model_version) == {version}
     assert rows.rmse[0] == pytest.approx(rmse(rows.duration, rows.predicted_duration))
     assert rows.rmse[0] < 0.85 * baseline_rmse
 
@@ -164,10 +164,10 @@ def test_the_training_flow_promotes_once_and_its_model_scores_batches(spark, sma
     trials = sorted((run for run in runs if run.parent_run_id), key=lambda run: run.metrics["rmse"])
     assert len(runs) == 5 and [run.tags.get("best_trial") for run in trials] == ["true", None, None]
     summary = spark.read.json(f"{tmp_path}/training_runs/*/summary").first()
-    routes = month(spark, small_dir, "2024-12").select("pu_location_id", "do_location_id").distinct().count()
+    routes = month(spark, learnable_dir, "2024-12").select("pu_location_id", "do_location_id").distinct().count()
     assert (summary.validation_month, summary.feature_count) == ("2025-01", routes + 1)
 
-    batch = serving.batch_scoring_flow(spark, small_dir, registry_dir=f"{tmp_path}/registry").first()
+    batch = serving.batch_scoring_flow(spark, learnable_dir, registry_dir=f"{tmp_path}/registry").first()
     assert (batch.model_version, batch.model_rmse) == (str(version), pytest.approx(rows.rmse[0]))
     assert 1 <= batch.avg_duration <= 60
 
@@ -178,7 +178,7 @@ def test_the_loop_retrains_only_when_a_signal_fires(spark, tmp_path):
 
     months = [("2025-01", 120), ("2025-02", 120), ("2025-03", 200), ("2025-04", 200), ("2025-07", 200)]
     data = add_file(tmp_path / "data", "trips", [row for name, pace in months for row in trips_of(name, pace)])
-    add_file(data, "trips", [trip("2025-08", 1800, miles=40.0)] * 20)
+    add_file(data, "trips", [trip("2025-08", 3000, miles=40.0)] * 20)
     add_file(data, "registry_events", [])
 
     def run():
@@ -188,7 +188,7 @@ def test_the_loop_retrains_only_when_a_signal_fires(spark, tmp_path):
     assert [row["new_version"] for row in history] == [1, None, 2, None, 3, None]
     assert [row["serving_version"] for row in history] == [None, 1, 1, 2, 2, 3]
     signals = [[name for name in ("by_age", "by_drift", "by_error") if row[name]] for row in history]
-    assert signals == [[], [], ["by_error"], [], ["by_age"], ["by_drift"]]
+    assert signals == [[], [], ["by_error"], [], ["by_age"], ["by_drift", "by_error"]]
     registered = files_below(tmp_path / "out" / "registry")
     assert_same_rows(run(), history)
     assert files_below(tmp_path / "out" / "registry") == registered

@@ -91,3 +91,9 @@ def test_a_large_lookup_spreads_a_hot_key_and_loses_nothing(spark, as_if_large):
     expected = {-2: 3000, None: 500, **{2 * key: 1 for key in range(3000, 3500)}}
     assert Counter(row["label"] for row in records(joined)) == expected
     assert largest_share(joined) < 0.4
+
+
+def test_a_large_lookup_spreads_copies_of_one_row(spark, as_if_large):
+    copies = spark.range(4000, numPartitions=40).select(F.lit(1).alias("key"))
+    joined = Lookup(copies.groupBy("key").count()).attach(copies, ["key"]).checkpoint()
+    assert joined.count() == 4000 and largest_share(joined) < 0.5

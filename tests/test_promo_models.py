@@ -56,9 +56,9 @@ def test_the_classifier_is_the_exact_penalised_optimum(spark, request, tables, t
     assert [rescored[user][1] for user in rows.user_id] == list(rows.probability)
 
 
-def test_cross_validation_holds_every_user_out_once(spark, small_dir):
-    folds = promo.promo_cross_validation(spark, small_dir).toPandas()
-    labels = arrow_table(small_dir, "promo_users")[LABEL].to_pylist()
+def test_cross_validation_holds_every_user_out_once(spark, learnable_dir):
+    folds = promo.promo_cross_validation(spark, learnable_dir).toPandas()
+    labels = arrow_table(learnable_dir, "promo_users")[LABEL].to_pylist()
     assert sorted(folds.fold) == [1, 2, 3, 4, 5]
     for side, label in (("positives", 1), ("negatives", 0)):
         assert folds[f"test_{side}"].sum() == folds[f"total_{side}"][0] == labels.count(label)
@@ -67,8 +67,8 @@ def test_cross_validation_holds_every_user_out_once(spark, small_dir):
     assert 0.65 <= folds.mean_auc[0] <= 0.92
 
 
-def test_the_grid_search_saves_its_best_forest(spark, small_dir, tmp_path):
-    grid = records(promo.promo_forest_grid_search(spark, small_dir, str(tmp_path), [5, 15], [1, 5], folds=2))
+def test_the_grid_search_saves_its_best_forest(spark, learnable_dir, tmp_path):
+    grid = records(promo.promo_forest_grid_search(spark, learnable_dir, str(tmp_path), [5, 15], [1, 5], folds=2))
     [best] = [row for row in grid if row["is_best"]]
     assert len(grid) == 4 and 0.62 <= best["mean_auc"] == max(row["mean_auc"] for row in grid) <= 0.92
     assert all(row["mean_auc"] == pytest.approx(np.mean(row["fold_auc"])) for row in grid)
@@ -76,8 +76,8 @@ def test_the_grid_search_saves_its_best_forest(spark, small_dir, tmp_path):
     assert (len(forest.treeWeights), forest.getMaxDepth()) == (best["n_estimators"], best["max_depth"])
 
 
-def test_device_metrics_follow_from_the_rows_and_beat_guessing(spark, small_dir, tmp_path):
-    result = promo.device_classifier_runs(spark, small_dir, str(tmp_path), n_estimators=20).toPandas()
+def test_device_metrics_follow_from_the_rows_and_beat_guessing(spark, learnable_dir, tmp_path):
+    result = promo.device_classifier_runs(spark, learnable_dir, str(tmp_path), n_estimators=20).toPandas()
     logged = {run.run_name: run.metrics for run in RunLog(spark, f"{tmp_path}/run_log").read().collect()}
     assert sorted(logged) == ["logistic", "random_forest"]
     for family, rows in result.groupby("model_family"):
@@ -92,7 +92,7 @@ def test_device_metrics_follow_from_the_rows_and_beat_guessing(spark, small_dir,
         assert expected["accuracy"] > support.max() / len(rows)
 
     registered = ModelRegistry(spark, f"{tmp_path}/registry").load(DEVICE_MODEL, version=1)
-    users = read_table(spark, small_dir, "promo_users").select("user_id", *DEVICE_MEASURES)
+    users = read_table(spark, learnable_dir, "promo_users").select("user_id", *DEVICE_MEASURES)
     predicted = dict(registered.transform(users).select("user_id", "predicted").collect())
     logistic = result[result.model_family == "logistic"]
     assert [predicted[user] for user in logistic.user_id] == list(logistic.predicted)

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they are stopped."""
 
+import os
 import random
 import time
 from datetime import datetime, timedelta
@@ -81,6 +82,17 @@ def test_the_anomaly_limit_stays_fixed_across_restarts(spark, tmp_path):
     assert [row.upper_limit for row in alerts.collect()] == [10, 10]
 
 
+def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path):
+    data, out, seen = tmp_path / "data", f"{tmp_path}/out", set()
+    for number, written in enumerate([1.7e9, 1e9]):
+        add_file(data, "api_requests", [{"request_id": number, "received_at": datetime(2025, 3, 1)}])
+        [file] = set(data.rglob("*.parquet/*")) - seen
+        os.utime(file, (written, written))
+        seen.add(file)
+        windows = streaming.stream_service_errors(spark, str(data), out)
+    assert [row.request_count for row in windows.collect()] == [2, 2, 2]
+
+
 def test_a_bound_on_lateness_drops_only_what_comes_later(spark, tmp_path):
     now = datetime(2025, 3, 1)
     for number, days_late in enumerate([0, 0, 1, 9]):
