@@ -16,22 +16,24 @@ from modelyard.functions.sampling import DEFAULT_SEED
 from modelyard.session import checkpoint
 
 # A fit runs hundreds of short jobs, so a task should neither be nearly empty nor outgrow memory.
-_LEAST_ROWS_PER_TASK = 10_000
+_LEAST_ROWS_PER_TASK = 5_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
-def lay_out(df: DataFrame, key: Sequence[str]) -> DataFrame:
+def lay_out(df: DataFrame, key: Sequence[str], concurrent_fits: int = 1) -> DataFrame:
     """Store training rows evenly over a fitting number of tasks, in the order of their unique key.
 
     Learners draw their samples per partition. A layout that follows from the rows alone makes a fit
-    repeatable, whatever files the rows came from and whichever tasks had to run twice.
+    repeatable, whatever files the rows came from and whichever tasks had to run twice. Fits that run
+    side by side keep the cores busy with fewer tasks each.
     """
     rows = checkpoint(df)
     count = rows.count()
     if count == 0:
         raise ValueError("There are no rows to train or to validate on.")
     cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(count / _LEAST_ROWS_PER_TASK)), math.ceil(count / _MOST_ROWS_PER_TASK))
+    worthwhile = math.ceil(count / (_LEAST_ROWS_PER_TASK * concurrent_fits))
+    tasks = max(min(cores, worthwhile), math.ceil(count / _MOST_ROWS_PER_TASK))
     return checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*key))
 
 

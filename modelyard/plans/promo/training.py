@@ -163,7 +163,7 @@ def _train_and_test(users: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _users_in_folds(spark: SparkSession, data_dir: str, folds: int) -> DataFrame:
     users = read_table(spark, data_dir, "promo_users")
-    return lay_out(random_folds(users, ["user_id"], folds, strata=[LABEL]), ["user_id"])
+    return lay_out(random_folds(users, ["user_id"], folds, strata=[LABEL]), ["user_id"], concurrent_fits=folds)
 
 
 def _logistic(train: DataFrame) -> Estimator:

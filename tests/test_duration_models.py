@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 
 from modelyard.functions.trips import MODEL_INPUTS
-from modelyard.ml.duration import BY_ROUTE, MODEL_NAME, TripCells, TripEncoder, with_encoder
+from modelyard.ml.duration import BY_ROUTE, BY_ZONE, MODEL_NAME, TripCells, TripEncoder, with_encoder
 from modelyard.ml.learners import boosted_trees
 from modelyard.ml.model_registry import ModelRegistry
 from modelyard.ml.run_log import RunLog
@@ -54,6 +54,16 @@ def test_cells_give_the_trees_and_the_errors_that_the_trips_would(spark, odd_dir
     assert (cells.rmse(on_cells), cells.rmse_by_round(on_cells)[-1]) == pytest.approx((expected, expected))
 
 
+def test_a_forest_is_the_same_whatever_the_layout_of_its_trips(spark, learnable_dir):
+    def predictions(train):
+        encoder = TripEncoder(BY_ZONE).fit(train)
+        model = with_encoder(encoder, TripCells(encoder, train).fit_forest(5, 12))
+        return sorted(row.prediction for row in model.transform(month(spark, learnable_dir, "2025-02")).collect())
+
+    trips = month(spark, learnable_dir, "2025-01")
+    assert predictions(trips) == predictions(trips.repartition(7))
+
+
 def test_a_round_corrects_the_learning_rates_share_of_the_error(spark):
     rows = [(Vectors.dense(a, b), 10.0 * a + b) for a in (0, 1) for b in (0, 1)]
     table = spark.createDataFrame(rows, ["features", "y"])
