@@ -44,9 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _reader_for(parameter: inspect.Parameter) -> Callable[[str], object]:
-    """Text is taken as it is, and anything else as JSON. ``null`` switches an optional value off."""
-    if parameter.annotation == "str":
-        return str
-    if parameter.annotation == "str | None":
-        return lambda text: None if text == "null" else text
-    return json.loads
+    """Text and numbers are taken as they are, anything else as JSON. ``null`` switches an optional value off."""
+    kind = parameter.annotation.removesuffix(" | None")
+    read = {"str": str, "int": int, "float": float}.get(kind, json.loads)
+
+    def option(text: str) -> object:
+        return None if text == "null" and kind != parameter.annotation else read(text)
+
+    return option

@@ -75,8 +75,8 @@ def shift_month(month: Column, months: int) -> Column:
 
 
 def format_stamp(moment: Column) -> Column:
-    """A moment as batch ids and model timestamps spell it."""
-    return F.date_format(moment, STAMP_PATTERN)
+    """A moment as batch ids and model timestamps spell it. ``date_format`` would shift it at a clock change."""
+    return F.translate(F.substring_index(moment.cast("string"), ".", 1), " -:", "_")
 
 
 def parse_stamp(stamp: Column) -> Column:

@@ -27,7 +27,7 @@ from modelyard.functions.dates import STAMP_FORMAT, clock_value, utc_now
 from modelyard.operators.ordering import row_numbers
 from modelyard.operators.predictions import VERSION
 from modelyard.operators.registry import STAGES, created_versions, current_aliases, current_versions
-from modelyard.sources.files import write_dataset
+from modelyard.sources.files import save_model, write_dataset
 from modelyard.sources.filesystem import matching_paths
 from modelyard.sources.incremental import AppendTable, by_id_block
 from modelyard.sources.schemas import MODEL_METADATA, REGISTRY_EVENTS
@@ -163,7 +163,7 @@ class ModelRegistry:
     ) -> None:
         stamp = utc_now().strftime(STAMP_FORMAT)
         folder = f"{self._models_of(name)}/v{version}_{stamp}"
-        model.save(f"{folder}/model")
+        save_model(self.spark, model, f"{folder}/model")
         write_dataset(example.limit(EXAMPLE_ROWS), f"{folder}/example")
         signature = example.schema.toDDL(), model.transform(example).select("prediction").schema.toDDL()
         document = (name, str(version), run_id, rmse, stamp, f"{folder}/model", *signature)

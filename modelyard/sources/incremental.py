@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from itertools import groupby
 from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -137,7 +138,7 @@ class AppendTable(_PortionedTable):
 class KeyedTable(_PortionedTable):
     """A table with one current row per key. A portion holds new editions of the slots it changes.
 
-    The locality must be the same for all editions of a row.
+    The locality must be the same for all editions of a row. Rows are added and changed, never removed.
     """
 
     def __init__(
@@ -148,8 +149,11 @@ class KeyedTable(_PortionedTable):
 
     def read(self, slots: Sequence[int] | None = None) -> DataFrame:
         """The current rows of all slots or of some."""
-        editions = self._slot_folders(list(self._finished().values()), slots)
-        return self._load(list({basename(folder): folder for folder in editions}.values()))
+        return self._load([editions[-1] for editions in self._editions(slots)])
+
+    def superseded_folders(self) -> list[str]:
+        """The old editions of slots, which a retention job may remove once no reader is using them."""
+        return [folder for editions in self._editions(None) for folder in editions[:-1]]
 
     def merge(self, changes: DataFrame, combine: Merge, portion: str | None = None) -> None:
         """Set the slots that ``changes`` touch to ``combine(their stored rows, changes)``.
@@ -183,3 +187,8 @@ class KeyedTable(_PortionedTable):
             return both.groupBy(*self.key).agg(*sums).withColumns(dict(derived or {}))
 
         self.merge(amounts, combine, portion)
+
+    def _editions(self, slots: Sequence[int] | None) -> list[list[str]]:
+        """For each slot, its folders from the oldest to the current one."""
+        folders = sorted(self._slot_folders(list(self._finished().values()), slots), key=basename)
+        return [list(editions) for _, editions in groupby(folders, key=basename)]

@@ -12,10 +12,12 @@ def test_every_job_is_a_command_with_help(capsys):
 
 
 def test_options_are_read_by_their_types():
-    arguments = "prediction_filtered_recent --data-dir in --start null --model-version 7 --limit 3"
+    arguments = "prediction_filtered_recent --data-dir in --start null --model-version 7 --limit 03"
     options = vars(cli.build_parser().parse_args(arguments.split()))
     assert (options["start"], options["model_version"], options["limit"]) == (None, "7", 3)
     assert "end" not in options
+    search = cli.build_parser().parse_args(["run_search_top", "--data-dir", "in", "--tags", '{"team": "eta"}'])
+    assert search.tags == {"team": "eta"}
 
 
 def test_a_job_runs_and_writes_its_result(spark, tiny_dir, tmp_path):

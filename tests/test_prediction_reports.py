@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.dates import clock_value, format_stamp, parse_stamp
 from modelyard.plans import monitoring, predictions
 from modelyard.sources.incremental import KeyedTable
-from tests.support import add_file, arrow_table, assert_matches_sql, copy_tables, records, stopped_at
+from tests.support import add_file, arrow_table, assert_matches_sql, copy_tables, records, settings, stopped_at
 
 
 def scan_of(df):
@@ -48,9 +48,10 @@ def test_versions_can_be_ordered_as_numbers(spark, tmp_path):
 
 
 def test_batch_ids_spell_their_moment(spark):
-    moment = datetime(2025, 2, 15, 2, 0, 9)
-    spelled = spark.range(1).select(format_stamp(clock_value(moment)).alias("stamp"))
-    assert spelled.select("stamp", parse_stamp(F.col("stamp"))).first() == ("20250215_020009", moment)
+    moment = datetime(2025, 3, 9, 2, 0, 9)
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        spelled = spark.range(1).select(format_stamp(clock_value(moment.replace(microsecond=5))).alias("stamp"))
+        assert spelled.select("stamp", parse_stamp(F.col("stamp"))).first() == ("20250309_020009", moment)
 
 
 def test_actuals_merge_alike_when_stopped_and_when_old_reports_come_last(spark, odd_dir, tmp_path):

@@ -118,6 +118,7 @@ def test_a_keyed_table_rewrites_only_the_slots_that_change(spark, tmp_path):
     for _ in range(2):
         table.add(small_frame(spark, [(1, 5), (3, 5)], PAIR), "bonus")
     assert [slot.name for slot in tmp_path.glob("*_bonus/slot=*")] == ["slot=0"]
+    assert [folder.split("_")[-1] for folder in table.superseded_folders()] == ["first/slot=0"]
     before = files_below(tmp_path)
     table.insert_missing(small_frame(spark, [(1, 0)], PAIR))
     assert files_below(tmp_path) == before
