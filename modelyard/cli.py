@@ -6,17 +6,17 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from modelyard import catalog
 from modelyard.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser with a command per job, whose options are the job's own parameters."""
     parser = argparse.ArgumentParser(prog="modelyard", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in catalog.jobs().items():
+    for name, job in (jobs or catalog.jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data-dir", required=True, help="the folder of the input tables")
@@ -31,12 +31,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run the job that the arguments name, of ``jobs`` or else of the catalog."""
+    jobs = jobs or catalog.jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, result_dir = options.pop("job"), options.pop("result_dir")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = catalog.jobs()[name](build_session(name), **options)
+    result = jobs[name](build_session(name), **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
 
 from modelyard.functions.numeric import total
 from modelyard.session import checkpoint
@@ -65,7 +65,8 @@ def salted_join(df: DataFrame, table: DataFrame, on: list[str], how: str) -> Dat
         return side.select("*", digest).join(spread, "_digest", "left").fillna({"_salts": 1})
 
     # The partition number tells apart copies of one row, and is the same when a task runs again.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), F.col("_salts")).cast("int")
+    plain = [field.name for field in df.schema if isinstance(field.dataType, NumericType | StringType)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), F.col("_salts")).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     left = with_salts(df).select(*df.columns, salt.alias("_salt"))
     right = with_salts(table).select(*table.columns, every_salt.alias("_salt"))

@@ -89,7 +89,7 @@ def read_dataset(
     if not exists(spark, path):
         return small_frame(spark, [], struct)
     reader = spark.read.format(file_format).schema(struct).options(**_READ_OPTIONS[file_format])
-    return reader.load(escape_glob(path)).select(*struct.names)
+    return reader.load(escape_glob(path)).select(*(f"`{name.replace('`', '``')}`" for name in struct.names))
 
 
 def publish(

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI that Spark takes ``path`` to mean, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def ensure_replaceable(spark: SparkSession, path: str, own_entries: str) -> None:
     """Refuse to go on if ``path`` is a file, or holds anything whose name doesn't match ``own_entries``."""
     file_system, location = _locate(spark, path)
