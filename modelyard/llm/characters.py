@@ -65,6 +65,6 @@ def split_words(texts: pa.Array, symbols: bool = False) -> Words:
         kept = np.flatnonzero(classes[runs[:-1]] < (BLANK if symbols else OTHER))
         found.append(ragged.pack(data, runs).take(kept))
         counts.append(np.diff(np.searchsorted(runs[kept], offsets)))
-    coded = pa.chunked_array(found).dictionary_encode().combine_chunks()
+    coded = pa.concat_arrays(found).dictionary_encode()
     distinct = pc.utf8_lower(coded.dictionary.view(pa.large_string()))
     return Words(distinct, coded.indices.to_numpy(), ragged.offsets_of(np.concatenate(counts)))
