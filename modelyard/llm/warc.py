@@ -121,7 +121,9 @@ def _payload() -> Column:
 def _originals(rows: DataFrame, least_bytes: int) -> Lookup:
     """The first page of every payload that several pages have."""
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
-    groups = rows.groupBy("digest", F.length("payload").alias("bytes")).agg(first.alias("original"), F.count("*").alias("pages"))
+    groups = rows.groupBy("digest", F.length("payload").alias("bytes")).agg(
+        first.alias("original"), F.count("*").alias("pages")
+    )
     return Lookup(groups.where((F.col("pages") > 1) & (F.col("bytes") >= least_bytes)).select("digest", "original"))
 
 
