@@ -37,9 +37,3 @@ def with_actuals(predictions: DataFrame, reports: DataFrame, how: str = "left")
     """Add each prediction's true duration, when it was reported, and the ``error``."""
     joined = predictions.join(latest_actuals(reports), "prediction_id", how)
     return joined.withColumn("error", prediction_error())
-
-
-def merge_reports(labelled: DataFrame, reports: DataFrame) -> DataFrame:
-    """Update a result of ``with_actuals`` with more reports. An older report never replaces a newer."""
-    candidates = labelled.select(*REPORT).unionByName(reports.select(*REPORT))
-    return with_actuals(labelled.drop(ACTUAL, "reported_at", "error"), candidates)

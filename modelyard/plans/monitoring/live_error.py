@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelyard.operators.actuals import ACTUAL, latest_actuals, merge_reports, with_actuals
+from modelyard.operators.actuals import ACTUAL, latest_actuals, prediction_error, with_actuals
 from modelyard.operators.binning import histogram
 from modelyard.operators.drift import effective_rows, ks_test
 from modelyard.operators.metrics import regression_measures, regression_metrics
@@ -15,6 +15,7 @@ from modelyard.operators.retraining import RetrainPolicy
 from modelyard.operators.trips import TRAIN_MONTH, of_month
 from modelyard.session import checkpoint, output_folder
 from modelyard.sources.incremental import KeyedTable, by_id_block
+from modelyard.sources.schemas import TRIP_ACTUALS
 from modelyard.sources.tables import read_table
 
 
@@ -23,19 +24,19 @@ def actuals_merge(
 ) -> DataFrame:
     """Merge late and corrected true durations into a stored table with one row per prediction.
 
-    Reports are applied period by period, and each portion rewrites only the id blocks it touches.
-    Their order doesn't matter, and neither does applying some twice.
+    Reports are applied period by period, and each portion writes only the durations that it changes. Their
+    order doesn't matter, and neither does applying some twice. A report whose prediction hasn't arrived is
+    kept, and counts once it has.
     """
-    predictions = read_table(spark, data_dir, "predictions")
-    reports = read_table(spark, data_dir, "trip_actuals")
-    columns = ("prediction_id", "model_version", "batch_id", PREDICTED)
-    unlabelled = with_actuals(predictions.select(*columns), reports.where(F.lit(False)))
     path = f"{output_folder(spark, output_dir)}/labelled_predictions"
-    table = KeyedTable(spark, path, unlabelled.schema, ["prediction_id"], by_id_block("prediction_id"))
-    table.insert_missing(unlabelled)
-    for portion in time_portions(reports, "reported_at", portions):
-        table.merge(latest_actuals(portion), merge_reports)
-    return table.read()
+    key, blocks = ["prediction_id"], by_id_block("prediction_id")
+    arrived = read_table(spark, data_dir, "predictions").select(*key, "model_version", "batch_id", PREDICTED)
+    predictions = KeyedTable(spark, f"{path}/predictions", arrived.schema, key, blocks)
+    predictions.insert_missing(arrived)
+    actuals = KeyedTable(spark, f"{path}/actuals", TRIP_ACTUALS, key, blocks)
+    for portion in time_portions(read_table(spark, data_dir, "trip_actuals"), "reported_at", portions):
+        actuals.merge(latest_actuals(portion), lambda stored, new: latest_actuals(stored.unionByName(new)))
+    return predictions.read().join(actuals.read(), key, "left").withColumn("error", prediction_error())
 
 
 def live_error_by_version(spark: SparkSession, data_dir: str) -> DataFrame:

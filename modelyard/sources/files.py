@@ -15,6 +15,8 @@ from modelyard.sources.filesystem import ensure_replaceable, escape_glob, exists
 from modelyard.sources.schemas import MODEL_METADATA
 from modelyard.sources.tables import small_frame
 
+FILE_LISTING = "path string, modificationTime timestamp, length bigint"
+
 # What Spark puts into a dataset's folder: markers, part files and partitions.
 _DATASET_ENTRIES = r"_SUCCESS|_temporary|\..*\.crc|part-.*|\w+=.*"
 
@@ -68,9 +70,9 @@ def replace_partitions(
     stored = [value for value, folder in folders.items() if exists(df.sparkSession, folder)]
     writer = df.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
     writer.save(path, mode="overwrite", partitionBy=column, partitionOverwriteMode="dynamic")
-    for value in stored:
-        if df.where(F.col(column) == value).isEmpty():
-            write_dataset(df.drop(column).where(F.lit(False)), folders[value], file_format)
+    filled = {row[0] for row in df.where(F.col(column).isin(stored)).select(column).distinct().collect()}
+    for value in set(stored) - filled:
+        write_dataset(df.drop(column).where(F.lit(False)), folders[value], file_format)
 
 
 def regrouped(df: DataFrame, column: str) -> DataFrame:
@@ -92,6 +94,15 @@ def read_dataset(
     return reader.load(escape_glob(path)).select(*(f"`{name.replace('`', '``')}`" for name in struct.names))
 
 
+def read_partitions(spark: SparkSession, path: str, schema: str, column: str, values: Sequence[str]) -> DataFrame:
+    """Read the Parquet folders of some values of ``column``, without even listing those of the others."""
+    struct = StructType.fromDDL(schema)
+    folders = [folder for value in values if exists(spark, folder := f"{path}/{column}={value}")]
+    if not folders:
+        return small_frame(spark, [], struct)
+    return spark.read.schema(struct).option("basePath", path).parquet(*map(escape_glob, folders)).select(*struct.names)
+
+
 def publish(
     df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -111,10 +122,14 @@ def read_model_metadata(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MODEL_METADATA).json(path, multiLine=True, mode="FAILFAST")
 
 
-def latest_file(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> str | None:
-    """The file below ``folder`` that was modified last, or None. No file is opened."""
-    newest = F.max_by("path", F.struct("modificationTime", "path"))
-    return _files(spark, folder, pattern).agg(newest).first()[0]
+def list_files(spark: SparkSession, paths: str | Sequence[str], pattern: str = "*") -> DataFrame:
+    """The ``FILE_LISTING`` of the data files at or below some paths. No file is opened."""
+    return _files(spark, paths, pattern).drop("content")
+
+
+def latest_file(spark: SparkSession, paths: str | Sequence[str], pattern: str = "*.parquet") -> str | None:
+    """The file at or below some paths that was modified last, or None."""
+    return list_files(spark, paths, pattern).agg(F.max_by("path", F.struct("modificationTime", "path"))).first()[0]
 
 
 def file_checksums(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
@@ -122,6 +137,6 @@ def file_checksums(spark: SparkSession, folder: str, pattern: str = "*.parquet")
     return _files(spark, folder, pattern).select("path", "length", F.sha2("content", 256).alias("sha256"))
 
 
-def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def _files(spark: SparkSession, paths: str | Sequence[str], pattern: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup="true")
-    return reader.load(escape_glob(folder))
+    return reader.load([escape_glob(path) for path in ([paths] if isinstance(paths, str) else paths)])

@@ -15,7 +15,11 @@ def escape_glob(path: str) -> str:
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, sorted."""
     file_system, glob = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
+    if not (found := file_system.globStatus(glob)):
+        return []
+    # One call to the JVM for all entries, not several for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -3,24 +3,26 @@
 Each portion is one ordinary Spark write into a new folder, ``<number>_<name>``, and counts only once
 Spark has put its ``_SUCCESS`` marker there. Applying a name that the table already has does nothing,
 which makes retries and replayed micro-batches harmless. Nothing is ever overwritten or removed.
-A table has one writer at a time.
+A table has one writer at a time. An object lists the table once, and then knows its own writes only.
 
 Rows are spread over up to 256 ``slot=<n>`` folders by a locality that the caller names, such as the week or a
-block of ids, so that a portion reads and writes only the slots it has rows for.
+block of ids, so that a portion reads only the slots it has rows for. Eight folders of a slot are compacted
+into one of the next level, so a slot has few folders and a row is copied a logarithmic number of times.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from itertools import groupby
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, NumericType, StructType
 
+from modelyard.operators.joins import join_null_safe
 from modelyard.session import checkpoint
 from modelyard.sources.files import regrouped
 from modelyard.sources.filesystem import escape_glob, matching_paths
@@ -29,6 +31,7 @@ from modelyard.sources.tables import small_frame
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 SLOTS = 256
+FOLDERS_PER_LEVEL = 8
 
 # A task writes a file for each slot it has rows of. Beyond this many, a shuffle is worth its cost.
 _MOST_FILES_PER_TASK = 8
@@ -45,82 +48,115 @@ def by_id_block(column: str) -> Column:
 
 
 def by_hash(column: str, slots: int = 8) -> Column:
-    """Locality for a table of modest size in which rows with one value tend to change together."""
+    """Locality for a table of modest size whose rows change in no particular order."""
     return F.pmod(F.xxhash64(column), F.lit(slots))
 
 
+def _level(slot_folder: str) -> int:
+    """Compactions are named ``+<level>``, which no portion can be."""
+    return int(basename(dirname(slot_folder)).partition("_+")[2] or 0)
+
+
 class _PortionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, locality: Column):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._slot = F.pmod(locality, F.lit(SLOTS)).alias("slot")
+        self._slot = F.pmod(F.coalesce(locality, F.lit(0)), F.lit(SLOTS)).alias("slot")
+        self._portions: dict[str, list[str]] = {}
+        self._current: dict[int, list[str]] = {}
+        self._superseded: list[str] = []
+        self._last_number = 0
+        self._list("[0-9]*")
 
     def portions(self) -> list[str]:
         """The names of the portions that were applied in full, oldest first."""
-        return list(self._finished())
+        return [name for name in self._portions if not name.startswith("+")]
 
     def has(self, portion: str) -> bool:
         """Whether a portion of this name was applied in full."""
-        return portion in self._finished()
+        return portion in self._portions
+
+    def read(self, slots: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all slots or of some."""
+        return self._rows_in(self._folders(self._current if slots is None else slots))
 
     def slots_of(self, rows: DataFrame) -> list[int]:
         """The slots, at most ``SLOTS`` of them, that these rows belong to."""
         return [row.slot for row in rows.select(self._slot).distinct().collect()]
 
-    def _finished(self) -> dict[str, str]:
-        """The folder of each finished portion by name, oldest first."""
-        folders = map(dirname, matching_paths(self.spark, self.path, "*/_SUCCESS"))
-        return {basename(folder).partition("_")[2]: folder for folder in folders}
-
-    def _slot_folders(self, portions: Sequence[str], slots: Sequence[int] | None) -> list[str]:
-        """The folders that these portions have for these slots, oldest first."""
-        wanted = "*" if slots is None else "{" + ",".join(map(str, slots)) + "}"
-        parents = set(portions)
-        found = matching_paths(self.spark, self.path, f"*/slot={wanted}")
-        return [folder for folder in found if dirname(folder) in parents]
+    def superseded_folders(self) -> list[str]:
+        """The compacted folders, which a retention job may remove once no reader is using them."""
+        return list(self._superseded)
+
+    def _list(self, pattern: str) -> None:
+        entries = dict.fromkeys(matching_paths(self.spark, self.path, f"{pattern}/*"))
+        for entry in entries:
+            number, _, name = basename(dirname(entry)).partition("_")
+            self._last_number = int(number)
+            if f"{dirname(entry)}/_SUCCESS" in entries:
+                own = self._portions.setdefault(name, [])
+                if slot := basename(entry).partition("slot=")[2]:
+                    folders = self._current.setdefault(int(slot), [])
+                    while folders and _level(folders[-1]) < _level(entry):
+                        self._superseded.append(folders.pop())
+                    folders.append(entry)
+                    own.append(entry)
+
+    def _folders(self, slots: Iterable[int]) -> list[str]:
+        return [folder for slot in slots for folder in self._current.get(slot, [])]
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_edition", "long")
         if not folders:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(escape_glob, folders))
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(escape_glob, folders))
+
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
+        return self._load(folders).drop("_edition")
 
-    def _write(self, rows: DataFrame, portion: str, slots: Sequence[int]) -> None:
+    def _add_portion(self, rows: DataFrame, portion: str, slots: Sequence[int]) -> None:
+        """Compact first, so that the newest portion can always be told apart from the others."""
         if not re.fullmatch(r"[\w.-]+", portion):
             raise ValueError(f"A portion name holds only letters, digits, '_', '.' and '-': {portion!r}")
-        begun = matching_paths(self.spark, self.path, "[0-9]*")
-        number = int(basename(begun[-1]).partition("_")[0]) + 1 if begun else 1
-        slotted = rows.select(*self.schema.names, self._slot)
-        if len(slots) > _MOST_FILES_PER_TASK:
-            slotted = regrouped(slotted, "slot")
-        writer = slotted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy("slot").parquet(f"{self.path}/{number:010d}_{portion}")
+        counts = Counter((_level(folder), slot) for slot in slots for folder in self._folders([slot]))
+        crowded = [place for place, count in counts.items() if count >= FOLDERS_PER_LEVEL]
+        for level in sorted({level for level, _ in crowded}):
+            folders = self._folders(slot for its_level, slot in crowded if its_level == level)
+            self._write(self._rows_in([f for f in folders if _level(f) <= level]), f"+{level + 1}", regroup=True)
+        self._write(rows, portion, regroup=len(slots) > _MOST_FILES_PER_TASK)
+
+    def _write(self, rows: DataFrame, name: str, regroup: bool) -> None:
+        self._last_number += 1
+        folder = f"{self._last_number:010d}_{name}"
+        slotted = rows.select(*self.schema.names, F.lit(self._last_number).cast("long").alias("_edition"), self._slot)
+        writer = (regrouped(slotted, "slot") if regroup else slotted).write.partitionBy("slot")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        # Only an empty folder, left by a write that failed, can have this number already.
+        writer.parquet(f"{self.path}/{folder}", mode="append")
+        self._list(folder)
 
 
 class AppendTable(_PortionedTable):
     """A table that only grows. Its rows are those of all finished portions."""
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._load(self._slot_folders(list(self._finished().values()), None))
-
     def read_near(self, rows: DataFrame, id_column: str, without: str | None = None) -> DataFrame:
-        """The stored rows that may share an id with ``rows``, optionally leaving one portion out.
+        """The stored rows that may share an id with ``rows``, optionally leaving the newest portion out.
 
         Only the slots of those rows are opened, and Parquet skips the row groups outside their ids' range.
         """
         slots, least, greatest = rows.agg(F.collect_set(self._slot), F.min(id_column), F.max(id_column)).first()
-        portions = [folder for name, folder in self._finished().items() if name != without]
-        return self._load(self._slot_folders(portions, slots)).where(F.col(id_column).between(least, greatest))
+        folders = [folder for folder in self._folders(slots) if folder not in self._portions.get(without, ())]
+        return self._rows_in(folders).where(F.col(id_column).between(least, greatest))
 
     def read_portion(self, portion: str) -> DataFrame:
         """The rows that one portion added."""
-        return self._load(self._slot_folders([self._finished()[portion]], None))
+        return self._rows_in(self._portions[portion])
 
     def append(self, rows: DataFrame, portion: str) -> None:
         """Add all of the rows or, if stopped, none."""
         if not self.has(portion):
-            self._write(rows, portion, self.slots_of(rows))
+            self._add_portion(rows, portion, self.slots_of(rows))
 
     def append_new(self, rows: DataFrame, key: Sequence[str], portion: str) -> DataFrame:
         """Add one copy of each row whose key the table lacks, and return what was added.
@@ -131,14 +167,14 @@ class AppendTable(_PortionedTable):
         if not self.has(portion):
             arrived = checkpoint(rows.select(*self.schema.names).distinct())
             new = arrived.join(self.read_near(arrived, key[0]), list(key), "left_anti")
-            self._write(new, portion, self.slots_of(arrived))
+            self._add_portion(new, portion, self.slots_of(arrived))
         return self.read_portion(portion)
 
 
 class KeyedTable(_PortionedTable):
-    """A table with one current row per key. A portion holds new editions of the slots it changes.
+    """A table with one current row per key. A portion holds only the rows it changes, and the latest wins.
 
-    The locality must be the same for all editions of a row. Rows are added and changed, never removed.
+    The locality must follow from the key. Rows are added and changed, never removed.
     """
 
     def __init__(
@@ -147,36 +183,37 @@ class KeyedTable(_PortionedTable):
         super().__init__(spark, path, schema, locality)
         self.key = list(key)
 
-    def read(self, slots: Sequence[int] | None = None) -> DataFrame:
-        """The current rows of all slots or of some."""
-        return self._load([editions[-1] for editions in self._editions(slots)])
-
-    def superseded_folders(self) -> list[str]:
-        """The old editions of slots, which a retention job may remove once no reader is using them."""
-        return [folder for editions in self._editions(None) for folder in editions[:-1]]
-
     def merge(self, changes: DataFrame, combine: Merge, portion: str | None = None) -> None:
-        """Set the slots that ``changes`` touch to ``combine(their stored rows, changes)``.
+        """Store those rows of ``combine(stored rows with the keys of changes, changes)`` that are different.
 
-        Name the portion unless applying it twice is harmless. A nameless one without rows writes nothing.
+        Name the portion unless applying it twice is harmless. A nameless one that changes nothing writes nothing.
         """
         if portion and self.has(portion):
             return
-        changes = checkpoint(changes)
-        slots = self.slots_of(changes)
+        changes, first = checkpoint(changes), self.key[0]
+        ids = F.col(first) if isinstance(self.schema[first].dataType, NumericType) else F.lit(0)
+        slots, least, greatest = changes.agg(F.collect_set(self._slot), F.min(ids), F.max(ids)).first()
+        if folders := self._folders(slots):
+            near = self._load(folders).where(ids.between(least, greatest) | ids.isNull())
+            stored = checkpoint(self._latest(join_null_safe(near, changes.select(*self.key), self.key, "left_semi")))
+            merged = combine(stored, changes).withColumn("_content", self._content())
+            rows = checkpoint(merged.join(stored.select(self._content().alias("_content")), "_content", "left_anti"))
+            slots = self.slots_of(rows)
+        else:
+            rows = combine(self._rows_in([]), changes)
         if slots or portion:
-            self._write(combine(self.read(slots), changes), portion or uuid.uuid4().hex, slots)
+            self._add_portion(rows, portion or uuid.uuid4().hex, slots)
 
     def upsert(self, rows: DataFrame, portion: str | None = None) -> None:
         """Store rows in place of those with the same keys."""
-        self.merge(rows, lambda old, new: old.join(new, self.key, "left_anti").unionByName(new), portion)
+        self.merge(rows, lambda old, new: new, portion)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Store the rows whose keys the table lacks, and leave the others as they are."""
-        if self.portions():
-            self.merge(rows.join(self.read(), self.key, "left_anti"), DataFrame.unionByName)
+        if self._portions:
+            self.upsert(rows.join(self._load(self._folders(self._current)), self.key, "left_anti"))
         else:
-            self._write(rows, "first", self.slots_of(rows))
+            self._add_portion(rows, "first", self.slots_of(rows))
 
     def add(self, amounts: DataFrame, portion: str, derived: Mapping[str, Column] | None = None) -> None:
         """Add amounts to the stored ones. ``derived`` gives the table's other columns from the new sums."""
@@ -188,7 +225,15 @@ class KeyedTable(_PortionedTable):
 
         self.merge(amounts, combine, portion)
 
-    def _editions(self, slots: Sequence[int] | None) -> list[list[str]]:
-        """For each slot, its folders from the oldest to the current one."""
-        folders = sorted(self._slot_folders(list(self._finished().values()), slots), key=basename)
-        return [list(editions) for _, editions in groupby(folders, key=basename)]
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
+        one_per_slot = len(folders) == len(set(map(basename, folders)))
+        return super()._rows_in(folders) if one_per_slot else self._latest(self._load(folders))
+
+    def _latest(self, editions: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*self.schema.names), "_edition").alias("_row")
+        return editions.groupBy(*self.key).agg(row).select("_row.*")
+
+    def _content(self) -> Column:
+        """A row in a form that can be compared, which maps can't."""
+        maps = [field.name for field in self.schema if isinstance(field.dataType, MapType)]
+        return F.struct(*(F.sort_array(F.map_entries(n)).alias(n) if n in maps else n for n in self.schema.names))

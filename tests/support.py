@@ -97,6 +97,11 @@ def files_below(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def stored_rows(folder):
+    """How many rows all Parquet files below a folder hold together."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def run_sql(statement, data_dir):
     """The result of a DuckDB statement over the input tables in a folder, as an Arrow table."""
     with duckdb.connect() as connection:
