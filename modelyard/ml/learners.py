@@ -9,37 +9,44 @@ import numpy as np
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.sampling import DEFAULT_SEED
 from modelyard.session import checkpoint
+from modelyard.sources.tables import small_frame
 
 # A fit runs hundreds of short jobs, so a task should neither be nearly empty nor outgrow memory.
-_LEAST_ROWS_PER_TASK = 5_000
-_MOST_ROWS_PER_TASK = 2_000_000
+_LEAST_VALUES_PER_TASK = 100_000
+_MOST_VALUES_PER_TASK = 30_000_000
 
 
-def lay_out(df: DataFrame, key: Sequence[str], concurrent_fits: int = 1) -> DataFrame:
-    """Store training rows evenly over a fitting number of tasks, in the order of their unique key.
+def lay_out(rows: DataFrame, concurrent_fits: int = 1) -> DataFrame:
+    """Store rows with assembled ``features`` evenly over a fitting number of tasks, in a fixed order.
 
     Learners draw their samples per partition. A layout that follows from the rows alone makes a fit
-    repeatable, whatever files the rows came from and whichever tasks had to run twice. Fits that run
-    side by side keep the cores busy with fewer tasks each.
+    repeatable, whatever files the rows came from, whichever tasks had to run twice, and however many cores
+    there are. Fits that run side by side need fewer tasks each.
     """
-    rows = checkpoint(df)
-    count = rows.count()
-    if count == 0:
+    values = rows.count() * rows.schema["features"].metadata["ml_attr"]["num_attrs"]
+    if values == 0:
         raise ValueError("There are no rows to train or to validate on.")
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    worthwhile = math.ceil(count / (_LEAST_ROWS_PER_TASK * concurrent_fits))
-    tasks = max(min(cores, worthwhile), math.ceil(count / _MOST_ROWS_PER_TASK))
-    return checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*key))
+    worthwhile = math.sqrt(values / (_LEAST_VALUES_PER_TASK * concurrent_fits))
+    tasks = math.ceil(max(worthwhile, values / _MOST_VALUES_PER_TASK))
 
+    # The copies of a row are counted, dealt to the tasks in turn, and made again there.
+    digest, turn, copies = F.xxhash64(*rows.columns), F.col("_turn"), F.col("_copies")
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    dealt = counted.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(tasks)))))
+    task = ((F.pmod(digest, F.lit(tasks)) + turn) % tasks).cast("int")
+    own_copies = F.explode(F.sequence(turn, copies, F.lit(tasks)))
+    placed = dealt.repartitionById(tasks, task).sortWithinPartitions(digest)
+    return checkpoint(placed.withColumn("_copy", own_copies).select(*rows.columns))
 
-def encoded(encoder: PipelineModel, rows: DataFrame, label: str) -> DataFrame:
-    """The stored ``features`` and label. A learner reads its input several times, and ships its plan to every job."""
-    return checkpoint(encoder.transform(rows).select("features", label))
+
+def encoded(encoder: PipelineModel, rows: DataFrame, label: str, concurrent_fits: int = 1) -> DataFrame:
+    """The ``features`` and the label, stored once: a learner reads them several times, and fits may share them."""
+    return lay_out(encoder.transform(rows).select("features", label), concurrent_fits)
 
 
 def fit_after(encoder: PipelineModel, learner: Estimator, train: DataFrame) -> PipelineModel:
@@ -72,13 +79,17 @@ def boosted_trees(
         maxIter=rounds,
         maxDepth=max_depth,
         stepSize=learning_rate / 2,
-        subsamplingRate=row_share,
-        featureSubsetStrategy="all" if column_share == 1 else str(column_share),
         seed=seed,
+        **sampling(row_share, column_share),
         **spark_params,
     )
 
 
+def sampling(row_share: float = 1.0, column_share: float = 1.0) -> dict[str, float | str]:
+    """Spark's parameters for a tree that sees a share of the rows, and at each split a share of the columns."""
+    return {"subsamplingRate": row_share, "featureSubsetStrategy": "all" if column_share == 1 else str(column_share)}
+
+
 def regression_forest(
     label: str, n_estimators: int, max_depth: int, seed: int = DEFAULT_SEED, **spark_params
 ) -> RandomForestRegressor:
@@ -107,10 +118,18 @@ def logistic_regression(label: str, train_rows: int, inverse_strength: float = 1
         regParam=1 / (inverse_strength * train_rows),
         standardization=False,
         maxIter=1000,
-        tol=1e-12,
+        tol=1e-9,
     )
 
 
+def ranked_importances(spark: SparkSession, forest: PipelineModel, names: Sequence[str]) -> DataFrame:
+    """Each named ``feature`` with its share of the error that a forest's splits removed, and its ``rank``."""
+    shares = zip(names, forest.stages[-1].featureImportances.toArray(), strict=True)
+    best_first = sorted(shares, key=lambda share: (-share[1], share[0]))
+    rows = ((*share, rank) for rank, share in enumerate(best_first, start=1))
+    return small_frame(spark, rows, "feature string, importance double, rank int").coalesce(1)
+
+
 def error_reduction_shares(model: GBTRegressionModel, encoded_train: DataFrame) -> np.ndarray:
     """Each feature's share of the squared error that the model's splits removed on its training rows.
 

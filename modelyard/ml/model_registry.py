@@ -1,4 +1,4 @@
-"""The model registry: a log of version, stage and alias events, and a folder per saved version.
+"""The model registry: a log of version, stage, alias, tag and description events, and a folder per saved version.
 
 ::
 
@@ -14,6 +14,7 @@ registers once.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from datetime import timedelta
 from posixpath import dirname
@@ -27,6 +28,7 @@ from modelyard.functions.dates import STAMP_FORMAT, clock_value, utc_now
 from modelyard.operators.ordering import row_numbers
 from modelyard.operators.predictions import VERSION
 from modelyard.operators.registry import STAGES, created_versions, current_aliases, current_versions
+from modelyard.session import checkpoint
 from modelyard.sources.files import save_model, write_dataset
 from modelyard.sources.filesystem import matching_paths
 from modelyard.sources.incremental import AppendTable, by_id_block
@@ -35,6 +37,9 @@ from modelyard.sources.tables import small_frame
 
 EXAMPLE_ROWS = 50
 
+# The alias of the version that should serve.
+CHAMPION = "champion"
+
 
 def rmse_tag(rmse: Column) -> Column:
     """A version's tags that record its RMSE to four decimals."""
@@ -109,8 +114,9 @@ class ModelRegistry:
 
     def version_of_run(self, run_id: str) -> int | None:
         """The version that ``register`` gave a run, or None if it hasn't."""
-        change = f"run-{run_id}"
-        return self._log.read_portion(change).first().model_version if self._log.has(change) else None
+        if not self._log.has(f"run-{run_id}"):
+            return None
+        return self.events().where(F.col("run_id") == run_id).agg(F.max_by("model_version", "event_id")).first()[0]
 
     def set_stage(self, name: str, version: int, stage: str, change: str, archive_existing: bool = False) -> None:
         """Move a version to a stage, archiving the others there if asked."""
@@ -120,6 +126,35 @@ class ModelRegistry:
         """Point an alias at a version."""
         self._append(self._one_version(name, version), [_event("alias", alias_name=F.lit(alias))], change)
 
+    def annotate(
+        self, name: str, version: int, change: str, description: str | None = None, **tags: str
+    ) -> None:
+        """Describe a version, or set tags on it. Its other tags stay."""
+        events = [_event("tag", tags=F.map_from_arrays(F.lit(list(tags)), F.lit(list(tags.values()))))] if tags else []
+        events += [] if description is None else [_description_event(F.lit(description))]
+        if events:
+            self._append(self._one_version(name, version), events, change)
+
+    def crown(self, name: str, version: int, replacing: int) -> None:
+        """Make a version the champion and the only one in Production, once for each version it replaces."""
+        change = f"crown-{hashlib.sha256(name.encode()).hexdigest()[:16]}-{replacing}-{version}"
+        self._append(self._one_version(name, version), _crowning(), change)
+
+    def roll_back(self, models: DataFrame, change: str) -> None:
+        """Crown each model's ``previous`` version in place of its ``current`` one, and tag and describe both."""
+        restored = models.selectExpr("model_name", "previous AS model_version", "true AS restored", "current AS other")
+        withdrawn = models.selectExpr("model_name", "current", "false", "previous").dropna(subset="current")
+        versions, is_restored = checkpoint(restored.union(withdrawn)), F.col("restored")
+        action = F.when(is_restored, "restored").otherwise("withdrawn")
+        reason = F.when(is_restored, "Restored from version ").otherwise("Withdrawn for version ")
+        events = [
+            *(F.when(is_restored, event) for event in _crowning()),
+            _event("tag", tags=F.create_map(F.lit("rollback"), action)),
+            _description_event(F.concat(reason, F.col("other").cast("string"))),
+        ]
+        if not versions.isEmpty():
+            self._append(versions, events, change)
+
     def resolve(
         self, name: str, version: int | None = None, alias: str | None = None, stage: str | None = None
     ) -> int:
@@ -171,17 +206,17 @@ class ModelRegistry:
         write_dataset(small_frame(self.spark, [document], schema), f"{folder}/metadata", "json")
 
     def _append(self, versions: DataFrame, events: list[Column], change: str) -> None:
-        """Append these events for each version, with ids and a time that put them after all others."""
+        """Append these events, where not null, for each version, with ids and a time that put them after all others."""
         if self._log.has(change):
             return
         last_id, last_time = self.events().agg(F.max("event_id"), F.max("event_time")).first()
         moment = utc_now() if last_time is None else max(utc_now(), last_time + timedelta(seconds=1))
-        rows = row_numbers(versions, [], ["model_name"], "_place").select(
+        rows = row_numbers(versions, [], VERSION, "_place").select(
             *VERSION, "_place", F.posexplode(F.array(*events)).alias("_step", "_event")
         )
         event_id = (last_id or 0) + (F.col("_place") - 1) * len(events) + F.col("_step") + 1
         stamps = event_id.alias("event_id"), clock_value(moment).alias("event_time")
-        self._log.append(rows.select(*stamps, *VERSION, "_event.*"), change)
+        self._log.append(rows.dropna(subset="_event").select(*stamps, *VERSION, "_event.*"), change)
 
 
 def _event(event_type: str, **values: Column) -> Column:
@@ -196,6 +231,14 @@ def _event(event_type: str, **values: Column) -> Column:
     return F.struct(F.lit(event_type).alias("event_type"), *fields)
 
 
+def _description_event(text: Column) -> Column:
+    return _event("describe", tags=F.create_map(F.lit("description"), text))
+
+
+def _crowning() -> list[Column]:
+    return [_stage_event("Production", archive_existing=True), _event("alias", alias_name=F.lit(CHAMPION))]
+
+
 def _stage_event(stage: str, archive_existing: bool) -> Column:
     if stage not in STAGES:
         raise ValueError(f"The stage must be one of {', '.join(STAGES)}: {stage!r}")

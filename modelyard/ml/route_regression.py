@@ -78,7 +78,7 @@ def solve(moments: DataFrame) -> PipelineModel:
     constant = (F.col("mean_duration") - slope * F.col("mean_distance")).alias("route_constant")
     return PipelineModel(
         [
-            ValueLookup.of(moments.select(*ZONES, constant), default=duration - slope * distance),
+            ValueLookup.of(moments.select(*ZONES, constant), ZONES, default=duration - slope * distance),
             add_columns({"slope": f"{slope!r}D", "prediction": f"route_constant + {slope!r}D * trip_distance"}),
         ]
     )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
-from pyspark.ml.param.shared import HasInputCols, HasOutputCol, Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCols, Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,28 +84,30 @@ class TableModel(Model, HasInputCols, MLReadable, MLWritable):
         return _TableReader(cls)
 
 
-class ValueLookup(TableModel, HasOutputCol):
-    """Adds the number that its table holds for a row's key columns, or a default for unseen keys."""
+class ValueLookup(TableModel):
+    """Adds the numbers that its table holds for a row's key columns, or a default for unseen keys.
+
+    ``<first number>_known`` tells which it was.
+    """
 
     default = Param(Params._dummy(), "default", "the value for unseen keys", TypeConverters.toFloat)
 
     @classmethod
-    def of(cls, table: DataFrame, default: float) -> ValueLookup:
-        """From a table whose last column is the value and whose others are the key."""
-        *key, value = table.columns
-        return cls()._set(inputCols=key, outputCol=value, default=default).use(table)
+    def of(cls, table: DataFrame, key: Sequence[str], default: float) -> ValueLookup:
+        """From a table of the key columns and the numbers."""
+        return cls()._set(inputCols=list(key), default=default).use(table)
 
     def use(self, table: DataFrame) -> ValueLookup:
         self._lookup = Lookup(table)
-        self.table, self.size = self._lookup.table, self._lookup.row_count
+        self.table = self._lookup.table
         return self
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        name = self.getOutputCol()
+        names = [name for name in self.table.columns if name not in self.getInputCols()]
         return self._lookup.attach(dataset, self.getInputCols()).select(
             *dataset.columns,
-            F.coalesce(name, F.lit(self.getOrDefault(self.default))).alias(name),
-            F.col(name).isNotNull().alias(f"{name}_known"),
+            *(F.coalesce(name, F.lit(self.getOrDefault(self.default))).alias(name) for name in names),
+            F.col(names[0]).isNotNull().alias(f"{names[0]}_known"),
         )
 
 

@@ -91,6 +91,14 @@ def trials(runs: DataFrame) -> DataFrame:
     )
 
 
+def latest_study(runs: DataFrame, experiment: str, model_family: str) -> str | None:
+    """The id of the latest-started run of this kind that has trials, ties by the least id."""
+    own = runs.where((F.col("experiment") == experiment) & (F.col("tags")["model_family"] == model_family))
+    parents = runs.select(F.col("parent_run_id").alias("run_id")).distinct()
+    found = own.join(parents, "run_id", "left_semi").orderBy(F.desc("start_time"), "run_id").first()
+    return found and found.run_id
+
+
 def rank_trials(runs: DataFrame) -> DataFrame:
     """Each scored trial's ``rank`` in its study, and the best score of the study up to that trial."""
     scored = trials(runs).dropna(subset="rmse").drop("params")

@@ -2,32 +2,24 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.dates import next_month, utc_now
 from modelyard.functions.sampling import DEFAULT_SEED
 from modelyard.functions.trips import MODEL_INPUTS
-from modelyard.ml.duration import (
-    BY_ROUTE,
-    BY_ZONE,
-    MODEL_NAME,
-    TripCells,
-    TripEncoder,
-    boost_until_stalled,
-    encode_months,
-    with_encoder,
-)
-from modelyard.ml.learners import with_prediction
-from modelyard.ml.model_registry import ModelRegistry
+from modelyard.ml.duration import MODEL_NAME, TrainingSet, boost_until_stalled, rmse_of
+from modelyard.ml.learners import encoded, ranked_importances, with_prediction
+from modelyard.ml.model_registry import CHAMPION, ModelRegistry
 from modelyard.ml.route_regression import route_moments, solve
-from modelyard.ml.run_log import Run, RunLog, run_id_for, study_runs
-from modelyard.ml.tuning import random_settings, ranked_trials
+from modelyard.ml.run_log import Run, RunLog, run_id_for
+from modelyard.ml.studies import Study, ranked_trials
+from modelyard.ml.tuning import random_settings
 from modelyard.operators.binning import histogram
 from modelyard.operators.metrics import regression_metrics
-from modelyard.operators.ordering import top_rows
+from modelyard.operators.profiling import fingerprint
+from modelyard.operators.reshape import one_row_each
 from modelyard.operators.trips import TRAIN_MONTH, kept_trips, of_month, usable_trips
 from modelyard.session import checkpoint, output_folder, run_concurrently
 from modelyard.sources.files import save_model, write_dataset
@@ -67,41 +59,36 @@ def duration_tracked_runs(
 ) -> DataFrame:
     """Train a forest and a boosted model as logged runs, and give their errors on every validation trip.
 
-    Trips with missing inputs stay. Saves the predictions, and the forest's top features and errors.
+    Trips with missing inputs stay. Each run keeps its model and its predictions, and the forest's also its
+    top features and a histogram of its errors.
     """
-    folder, started = output_folder(spark, output_dir), utc_now()
-    train, validation = _month_and_next(kept_trips(read_table(spark, data_dir, "trips")), train_month)
-    encoder = TripEncoder(BY_ZONE, fill_distance=True).fit(train)
-    cells = TripCells(encoder, train)
-    fitters = {"random_forest": cells.fit_forest, "boosted_trees": cells.fit_boosted}
+    log, started = RunLog(spark, f"{output_folder(spark, output_dir)}/run_log"), utc_now()
+    trips, validation = _month_and_next(kept_trips(read_table(spark, data_dir, "trips")), train_month)
+    train = TrainingSet.by_zone(trips, fill_distance=True)
+    fitters = {"random_forest": train.fit_forest, "boosted_trees": train.fit_boosted}
     fitted = run_concurrently(spark, lambda family: fitters[family](**TRACKED_MODELS[family]), fitters)
     models = dict(zip(fitters, fitted, strict=True))
 
-    def errors_of(family: str) -> DataFrame:
-        scored = with_prediction(validation, with_encoder(encoder, models[family]), "y_pred")
-        error = (F.col("duration") - F.col("y_pred")).alias("error")
-        labelled = scored.select(F.lit(family).alias("model_family"), "*", error)
-        return labelled.withColumnRenamed("duration", "y_true")
-
-    errors = checkpoint(reduce(DataFrame.unionByName, map(errors_of, models)))
-    importances = zip(cells.feature_names, models["random_forest"].featureImportances.toArray(), strict=True)
-    features = small_frame(spark, importances, "feature string, importance double")
-    reports = {
-        "predictions": errors.drop(*MODEL_INPUTS),
-        "forest_features": top_rows(features, [F.desc("importance"), "feature"], 20),
-        "forest_errors": histogram(errors.where("model_family = 'random_forest'"), ["error"], 50),
-    }
-    for name, report in reports.items():
-        write_dataset(report, f"{folder}/duration_runs/{name}", "csv")
-
-    runs = []
-    for scores in regression_metrics(errors, "y_true", "y_pred", ["model_family"]).collect():
-        metrics = scores.asDict()
-        family = metrics.pop("model_family")
-        tags = {"model_family": family, "train_month": train_month}
-        run_id = run_id_for("tracked", family, started)
-        runs.append(Run(run_id, MODEL_NAME, family, started, TRACKED_MODELS[family], metrics, tags))
-    RunLog(spark, f"{folder}/run_log").log(runs)
+    scored = PipelineModel(train.encoder).transform(validation)
+    for family, model in models.items():
+        scored = with_prediction(scored, model.stages[-1], family)
+    predictions = one_row_each({family: {"y_pred": F.col(family)} for family in models}, "model_family")
+    stacked = scored.select(*MODEL_INPUTS, F.col("duration").alias("y_true"), predictions)
+    error = (F.col("y_true") - F.col("y_pred")).alias("error")
+    errors = checkpoint(stacked.select("model_family", *MODEL_INPUTS, "y_true", "y_pred", error))
+
+    def save(family: str) -> Run:
+        run_id, own = run_id_for("tracked", family, started), errors.where(F.col("model_family") == family)
+        tables = {"predictions": own.select("y_true", "y_pred", "error")}
+        if family == "random_forest":
+            tables["top_features"] = ranked_importances(spark, models[family], train.feature_names).where("rank <= 20")
+            tables["error_histogram"] = histogram(own, ["error"], 50)
+        files = log.save_artifacts(run_id, models[family], **tables)
+        metrics = regression_metrics(own, "y_true", "y_pred").first().asDict()
+        tags = {"model_family": family, "train_month": train_month, **files}
+        return Run(run_id, MODEL_NAME, family, started, TRACKED_MODELS[family], metrics, tags)
+
+    log.log(run_concurrently(spark, save, models))
     return errors
 
 
@@ -113,17 +100,20 @@ def duration_forest_search(
     trials: int = 10,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Search random forest settings as one logged study, and save its best trials and settings."""
-    folder, started = output_folder(spark, output_dir), utc_now()
-    months = _month_and_next(usable_trips(read_table(spark, data_dir, "trips")), train_month)
-    encoder, train, validation = encode_months(*months, BY_ZONE)
-    settings = random_settings(FOREST_SPACE, trials, seed)
-    scores = run_concurrently(spark, lambda tried: validation.rmse(train.fit_forest(**tried)), settings)
+    """Search random forest settings as one logged study, and save its best trials and settings.
 
+    A search of the same data and seed goes on from the trials that the log has.
+    """
+    folder, started = output_folder(spark, output_dir), utc_now()
+    trips, validation = _month_and_next(usable_trips(read_table(spark, data_dir, "trips")), train_month)
+    train, settings = TrainingSet.by_zone(trips, concurrent_fits=10), random_settings(FOREST_SPACE, trials, seed)
+    study_id = run_id_for("forest-search", fingerprint(trips), fingerprint(validation), seed)
     tags = {"model_family": "random_forest", "train_month": train_month}
-    study = Run(run_id_for("forest-search", started), MODEL_NAME, "search", started, tags=tags)
-    RunLog(spark, f"{folder}/run_log").log(study_runs(study, settings, scores))
-    ranking = ranked_trials(spark, settings, scores)
+    run = Run(study_id, MODEL_NAME, "search", started, tags=tags)
+    study = Study(RunLog(spark, f"{folder}/run_log"), run, settings)
+    ended = study.finish(lambda tried: rmse_of(train.fit_forest(**tried).transform(validation)))
+
+    ranking = ranked_trials(spark, settings, ended)
     best_settings = ranking.where("rank = 1").select(*FOREST_SPACE)
     write_dataset(ranking.where("rank <= 5"), f"{folder}/forest_search/best_trials", "json")
     write_dataset(best_settings, f"{folder}/forest_search/best_settings", "json")
@@ -131,9 +121,9 @@ def duration_forest_search(
         "trial_number",
         *FOREST_SPACE,
         F.lit(train.trip_count).cast("long").alias("train_rows"),
-        F.lit(validation.trip_count).cast("long").alias("validation_rows"),
+        F.lit(validation.count()).cast("long").alias("validation_rows"),
         "rmse",
-        F.lit(validation.rmse_of_constant(train.mean)).alias("baseline_rmse"),
+        F.lit(train.baseline_rmse(validation)).alias("baseline_rmse"),
         "rank",
     )
 
@@ -149,12 +139,12 @@ def duration_early_stopping(
     learning_rate: float = 0.3,
 ) -> DataFrame:
     """Boost until the validation error stalls, give the learning curve, and save the best round's model."""
-    months = _month_and_next(usable_trips(read_table(spark, data_dir, "trips")), train_month)
-    encoder, train, validation = encode_months(*months, BY_ROUTE)
+    trips, later = _month_and_next(usable_trips(read_table(spark, data_dir, "trips")), train_month)
+    train = TrainingSet.by_route(trips)
+    validation = encoded(PipelineModel(train.encoder), later, "duration")
     curve = boost_until_stalled(train, validation, max_rounds, patience, max_depth, learning_rate)
-    best = with_encoder(encoder, curve.best_model)
-    save_model(spark, best, f"{output_folder(spark, output_dir)}/duration_early_stopping/model")
-    baseline = validation.rmse_of_constant(train.mean)
+    save_model(spark, curve.best_model, f"{output_folder(spark, output_dir)}/duration_early_stopping/model")
+    baseline = train.baseline_rmse(validation)
     rounds = enumerate(zip(curve.train_rmse, curve.validation_rmse, strict=True), start=1)
     return small_frame(
         spark,
@@ -176,14 +166,13 @@ def duration_register_and_reload(
     Each validation trip is scored before saving, and after loading by version, by alias and by stage.
     """
     train, validation = _month_and_next(usable_trips(read_table(spark, data_dir, "trips")), train_month)
-    encoder = TripEncoder(BY_ZONE).fit(train)
-    model = with_encoder(encoder, TripCells(encoder, train).fit_forest(n_estimators, max_depth))
+    model = TrainingSet.by_zone(train).fit_forest(n_estimators, max_depth)
     history = read_table(spark, data_dir, "registry_events")
     registry = ModelRegistry(spark, f"{output_folder(spark, output_dir)}/registry", history)
     run_id, example = run_id_for("staged-forest", utc_now()), train.select(*MODEL_INPUTS)
-    version = registry.register(MODEL_NAME, model, run_id, example, stage="Staging", alias="champion")
+    version = registry.register(MODEL_NAME, model, run_id, example, stage="Staging", alias=CHAMPION)
 
-    ways = {"version": version, "alias": "champion", "stage": "Staging"}
+    ways = {"version": version, "alias": CHAMPION, "stage": "Staging"}
     loaded = run_concurrently(spark, lambda way: registry.load(MODEL_NAME, **{way: ways[way]}), ways)
     versioned = validation.withColumn("model_version", F.lit(version))
     scored = with_prediction(versioned, model, "predicted_duration")

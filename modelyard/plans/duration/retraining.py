@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from modelyard.functions.dates import utc_now
 from modelyard.functions.sampling import holdout_split
 from modelyard.functions.trips import MODEL_INPUTS
-from modelyard.ml.duration import BY_ROUTE, MODEL_NAME, TripCells, TripEncoder, with_encoder
+from modelyard.ml.duration import MODEL_NAME, TrainingSet, rmse_of
 from modelyard.ml.model_registry import ModelRegistry
 from modelyard.ml.run_log import Run, RunLog, run_id_for
 from modelyard.operators.drift import effective_rows, ks_test
-from modelyard.operators.metrics import regression_metrics
-from modelyard.operators.profiling import fingerprint
+from modelyard.operators.profiling import MIN_ROWS, fingerprint
 from modelyard.operators.reshape import value_counts
 from modelyard.operators.retraining import RetrainPolicy
 from modelyard.operators.trips import of_month, usable_trips
@@ -28,7 +27,7 @@ from modelyard.sources.tables import read_table, small_frame
 _HISTORY = """
     file_month string, trip_count bigint, serving_version int, trained_on string, age_days int,
     ks_statistic double, expected_rmse double, live_rmse double, by_age boolean, by_drift boolean,
-    by_error boolean, retrain boolean, new_version int, new_rmse double
+    by_error boolean, retrain boolean, new_version int, new_rmse double, low_volume boolean
 """
 
 
@@ -47,7 +46,6 @@ def retrain_on_signal_loop(
     max_age_days: int = 90,
     max_error_growth: float = RetrainPolicy.max_error_growth,
     least_drift: float = 0.05,
-    least_trips: int = 100,
     rounds: int = 15,
     max_depth: int = 5,
     learning_rate: float = 0.3,
@@ -55,9 +53,9 @@ def retrain_on_signal_loop(
     """Walk through the months, and retrain, register and promote the model whenever a signal fires.
 
     The first month trains the first model. Each later one is scored by the serving model, and checked
-    for its age, for drift in distance, and for an error above the one on its own held-out trips. A month
-    with fewer than ``least_trips`` to train on keeps the serving model. There is one row per month, and
-    a rerun finds the versions it registered and trains nothing twice.
+    for its age, for drift in distance, and for an error above the one on its own held-out trips. There is
+    one row per month, in which ``low_volume`` warns of few trips. A rerun finds the versions it registered and
+    trains nothing twice.
     """
     folder = output_folder(spark, output_dir)
     trips = usable_trips(read_table(spark, data_dir, "trips"))
@@ -70,12 +68,11 @@ def retrain_on_signal_loop(
 
     serving, history = None, []
     for month in sorted(sizes):
-        entry = {"file_month": month, "trip_count": sizes[month], "retrain": True}
+        entry = {"file_month": month, "trip_count": sizes[month], "low_volume": sizes[month] < MIN_ROWS}
         if serving is not None:
             entry |= _check(serving, month, of_month(trips, month), distances, policy).asDict()
-        train, held_out = _split(of_month(trips, month))
-        if entry["retrain"] and train.count() >= least_trips:
-            serving = _promote_new_model(month, train, held_out, settings, registry, log)
+        if entry.setdefault("retrain", True):
+            serving = _promote_new_model(month, *_split(of_month(trips, month)), settings, registry, log)
             entry |= {"new_version": serving.version, "new_rmse": serving.holdout_rmse}
         history.append(entry)
     result = small_frame(spark, history, _HISTORY)
@@ -94,16 +91,17 @@ def _check(
         F.col("statistic").alias("ks_statistic"),
         effective_rows().alias("effective_rows"),
         F.lit(serving.holdout_rmse).cast("double").alias("first_rmse"),
-        F.lit(_rmse(serving.model, trips)).alias("last_rmse"),
+        F.lit(rmse_of(serving.model.transform(trips))).alias("last_rmse"),
     )
     names = {"first_rmse": "expected_rmse", "last_rmse": "live_rmse"}
     return policy.decide(measures).withColumnsRenamed(names).first()
 
 
 def _split(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Trips have no key. Splitting by their values keeps the copies of a trip on one side."""
+    """Trips have no key. Splitting by their values keeps the copies of a trip on one side. Some always train."""
     side = holdout_split(F.concat_ws(",", *trips.columns))
-    return trips.where(side == "train"), trips.where(side == "test")
+    train, held_out = trips.where(side == "train"), trips.where(side == "test")
+    return (held_out, train) if train.isEmpty() else (train, held_out)
 
 
 def _promote_new_model(
@@ -113,18 +111,13 @@ def _promote_new_model(
     version = registry.version_of_run(run_id)
     if version is not None:
         model = registry.load(MODEL_NAME, version=version)
-        return _Serving(model, version, month, _rmse(model, held_out))
+        return _Serving(model, version, month, rmse_of(model.transform(held_out)))
 
-    encoder = TripEncoder(BY_ROUTE).fit(train)
-    model = with_encoder(encoder, TripCells(encoder, train).fit_boosted(**settings))
-    rmse, tags = _rmse(model, held_out), {"model_family": "boosted_trees", "train_month": month}
+    model = TrainingSet.by_route(train).fit_boosted(**settings)
+    rmse, tags = rmse_of(model.transform(held_out)), {"model_family": "boosted_trees", "train_month": month}
     log.log([Run(run_id, MODEL_NAME, f"retraining_{month}", started, settings, {"rmse": rmse}, tags)])
     example = train.select(*MODEL_INPUTS)
     version = registry.register(
         MODEL_NAME, model, run_id, example, rmse, tags, stage="Production", archive_existing=True
     )
     return _Serving(model, version, month, rmse)
-
-
-def _rmse(model: PipelineModel, trips: DataFrame) -> float | None:
-    return regression_metrics(model.transform(trips), "duration", "prediction", metrics=["rmse"]).first().rmse

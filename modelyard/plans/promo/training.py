@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.dates import utc_now
 from modelyard.functions.sampling import holdout_split
 from modelyard.functions.users import CATEGORIES, LABEL, MEASURES
-from modelyard.ml.learners import classification_forest, fit_after, lay_out, logistic_regression
+from modelyard.ml.learners import classification_forest, encoded, fit_after, logistic_regression
 from modelyard.ml.model_registry import ModelRegistry
 from modelyard.ml.run_log import Run, RunLog, run_id_for
 from modelyard.ml.stages import TabularEncoder, feature_names
@@ -133,10 +133,10 @@ def device_classifier_runs(
         "logistic": logistic_regression("class", train.count(), inverse_strength).setFamily("multinomial"),
         "random_forest": classification_forest("class", n_estimators, max_depth),
     }
-    dataset = fingerprint(users)
+    dataset, rows = fingerprint(users), encoded(encoder, classes.transform(train), "class")
 
     def fit_and_score(family: str) -> tuple[Run, PipelineModel, DataFrame]:
-        model = PipelineModel([*fit_after(encoder, learners[family], classes.transform(train)).stages, namer])
+        model = PipelineModel([*encoder.stages, learners[family].fit(rows), namer])
         save_model(spark, model, f"{folder}/device_classifiers/{family}")
         scored = model.transform(test).withColumn("model_family", F.lit(family))
         scored = checkpoint(scored.select("model_family", "user_id", "device_type", "predicted"))
@@ -157,13 +157,13 @@ def device_classifier_runs(
 
 
 def _train_and_test(users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    train, test = (users.where(holdout_split("user_id") == side) for side in ("train", "test"))
-    return lay_out(train, ["user_id"]), test
+    side = holdout_split("user_id")
+    return users.where(side == "train"), users.where(side == "test")
 
 
 def _users_in_folds(spark: SparkSession, data_dir: str, folds: int) -> DataFrame:
     users = read_table(spark, data_dir, "promo_users")
-    return lay_out(random_folds(users, ["user_id"], folds, strata=[LABEL]), ["user_id"], concurrent_fits=folds)
+    return checkpoint(random_folds(users, ["user_id"], folds, strata=[LABEL]))
 
 
 def _logistic(train: DataFrame) -> Estimator:
@@ -176,7 +176,7 @@ def _probability() -> Column:
 
 
 def _fold_areas(users: DataFrame, folds: int, encoder: Estimator, learners: Sequence[Learner]) -> DataFrame:
-    scored = cross_predict(users, held_out_roles("fold", folds), encoder, learners, [LABEL, _probability()])
+    scored = cross_predict(users, held_out_roles("fold", folds), encoder, LABEL, learners, [LABEL, _probability()])
     return roc_auc(scored, LABEL, "probability", ["candidate", "fold"])
 
 

@@ -14,6 +14,13 @@ from modelyard.session import checkpoint, output_folder
 from modelyard.sources.files import publish
 from modelyard.sources.tables import read_table
 
+# What ``trip_feature_matrices`` saves.
+VOCABULARY = "feature string, feature_index int"
+MATRIX = """
+    split string, pu_location_id bigint, do_location_id bigint, width int, feature_indices array<int>,
+    feature_values array<double>, duration double
+"""
+
 
 def route_feature_counts(trips: DataFrame) -> DataFrame:
     """Per month, each route's ``feature`` and 'trip_distance', with the ``trip_count`` that has it."""

@@ -4,12 +4,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 
 from modelyard.functions.trips import MODEL_INPUTS
-from modelyard.ml.duration import BY_ROUTE, BY_ZONE, MODEL_NAME, TripCells, TripEncoder, with_encoder
-from modelyard.ml.learners import boosted_trees
+from modelyard.ml.duration import MODEL_NAME, TrainingSet, boost_until_stalled, rmse_of
+from modelyard.ml.learners import boosted_trees, encoded
 from modelyard.ml.model_registry import ModelRegistry
 from modelyard.ml.run_log import RunLog
 from modelyard.ml.tuning import random_settings, stopping_point
@@ -17,10 +18,13 @@ from modelyard.operators.trips import kept_trips, of_month, usable_trips
 from modelyard.plans import duration, serving
 from modelyard.plans.duration import training_flow
 from modelyard.plans.duration.experiments import FOREST_SPACE
-from modelyard.sources.tables import read_table
+from modelyard.plans.trips import trip_feature_matrices
+from modelyard.sources.tables import read_table, small_frame
 from tests.odd_tables import trip
 from tests.support import add_file, arrow_table, assert_same_rows, files_below, records, stopped_at
 
+TRIPS = "pu_location_id bigint, do_location_id bigint, trip_distance double, duration double"
+
 
 def rmse(actual, predicted):
     return math.sqrt(np.mean((np.asarray(actual) - np.asarray(predicted)) ** 2))
@@ -41,27 +45,55 @@ def baseline_rmse(spark, learnable_dir):
     return rmse(validation.duration, train.duration.mean())
 
 
-def test_cells_give_the_trees_and_the_errors_that_the_trips_would(spark, odd_dir):
+def predictions(model, trips):
+    return [row["prediction"] for row in records(model.transform(trips)[[*MODEL_INPUTS, "prediction"]], *MODEL_INPUTS)]
+
+
+def test_every_trip_is_a_training_row_with_its_own_distance(spark, odd_dir):
     trips = month(spark, odd_dir, "2025-01")
-    encoder = TripEncoder(BY_ROUTE).fit(trips)
-    cells, settings = TripCells(encoder, trips), {"rounds": 3, "max_depth": 2, "learning_rate": 0.3}
-    on_cells = cells.fit_boosted(**settings)
-    on_trips = boosted_trees("duration", maxBins=128, **settings).fit(encoder.transform(trips))
-    ours, theirs = (with_encoder(encoder, model).transform(trips).toPandas() for model in (on_cells, on_trips))
-    assert cells.rows.count() < cells.trip_count / 3
-    assert list(ours.prediction) == pytest.approx(list(theirs.prediction))
-    expected = rmse(ours.duration, ours.prediction)
-    assert (cells.rmse(on_cells), cells.rmse_by_round(on_cells)[-1]) == pytest.approx((expected, expected))
+    for train in (TrainingSet.by_zone(trips), TrainingSet.by_route(trips)):
+        place = train.feature_names.index("trip_distance")
+        stored = sorted((row.features[place], row.duration) for row in train.rows.collect())
+        assert stored == sorted(trips.select("trip_distance", "duration").collect())
+
+
+def test_a_route_with_three_trips_differs_from_an_unseen_one(spark):
+    rows = [(route, 1, 2.0, 10.0 + 20 * (route % 2) + n / 10) for route in range(80) for n in range(3)]
+    train = TrainingSet.by_route(small_frame(spark, [*rows, (500, 1, 2.0, 22.0)], TRIPS))
+    model = train.fit_boosted(rounds=3, max_depth=3, learning_rate=0.3)
+    quick, slow, unseen = predictions(model, small_frame(spark, [(route, 1, 2.0, None) for route in (0, 1, 99)], TRIPS))
+    assert quick + 5 < unseen < slow - 5
+    # The only trip of its route learns nothing from itself.
+    assert train.rows.where("duration = 22").first().features.toArray().tolist() == [2, 0, 0, 0, 0]
+
 
+def test_the_row_and_the_column_share_change_the_model(spark, learnable_dir):
+    train = TrainingSet.by_route(month(spark, learnable_dir, "2025-01"))
+    validation, settings = month(spark, learnable_dir, "2025-02"), {"rounds": 2, "max_depth": 4, "learning_rate": 0.3}
+    shares = ({}, {"column_share": 0.6}, {"row_share": 0.6})
+    assert len({rmse_of(train.fit_boosted(**settings, **share).transform(validation)) for share in shares}) == 3
 
-def test_a_forest_is_the_same_whatever_the_layout_of_its_trips(spark, learnable_dir):
-    def predictions(train):
-        encoder = TripEncoder(BY_ZONE).fit(train)
-        model = with_encoder(encoder, TripCells(encoder, train).fit_forest(5, 12))
-        return sorted(row.prediction for row in model.transform(month(spark, learnable_dir, "2025-02")).collect())
 
-    trips = month(spark, learnable_dir, "2025-01")
-    assert predictions(trips) == predictions(trips.repartition(7))
+def test_a_trial_boosts_as_the_final_fit_does(spark, learnable_dir):
+    train = TrainingSet.by_route(month(spark, learnable_dir, "2025-01"))
+    later, settings = month(spark, learnable_dir, "2025-02"), {"max_depth": 2, "learning_rate": 0.3}
+    validation = encoded(PipelineModel(train.encoder), later, "duration")
+    curve = boost_until_stalled(train, validation, max_rounds=3, patience=9, first_rate=1.0, **settings)
+    assert curve.validation_rmse[-1] == pytest.approx(rmse_of(train.fit_boosted(rounds=3, **settings).transform(later)))
+
+
+def test_a_forest_depends_neither_on_the_layout_of_its_trips_nor_on_the_cores(spark, learnable_dir, monkeypatch):
+    trips, later = (month(spark, learnable_dir, name) for name in ("2025-01", "2025-02"))
+    expected = predictions(TrainingSet.by_zone(trips).fit_forest(5, 6), later)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    assert predictions(TrainingSet.by_zone(trips.repartition(7)).fit_forest(5, 6), later) == pytest.approx(expected)
+
+
+def test_the_copies_of_one_trip_are_spread_over_the_tasks(spark):
+    rows = [(zone, zone, 1.0, 5.0) for zone in range(200)] + [(1, 1, 2.0, 9.0)] * 3000
+    sizes = TrainingSet.by_zone(small_frame(spark, rows, TRIPS)).rows.selectExpr("spark_partition_id() AS task")
+    counts = [row["count"] for row in sizes.groupBy("task").count().collect()]
+    assert sum(counts) == 3200 and len(counts) > 2 and max(counts) < 1.1 * min(counts)
 
 
 def test_a_round_corrects_the_learning_rates_share_of_the_error(spark):
@@ -106,10 +138,12 @@ def test_early_stopping_keeps_the_best_round(spark, learnable_dir, baseline_rmse
     assert rmse(scored.duration, scored.prediction) == pytest.approx(best.validation_rmse)
 
 
-def test_tracked_runs_log_the_errors_of_the_rows_they_return(spark, learnable_dir, baseline_rmse, tmp_path):
-    result = duration.duration_tracked_runs(spark, learnable_dir, str(tmp_path)).toPandas()
-    logged = {run.run_name: run.metrics for run in RunLog(spark, f"{tmp_path}/run_log").read().collect()}
-    kept = of_month(kept_trips(read_table(spark, learnable_dir, "trips")), "2025-02").count()
+def test_tracked_runs_log_their_errors_and_keep_their_own_files(spark, small_dir, tmp_path):
+    result = duration.duration_tracked_runs(spark, small_dir, str(tmp_path)).toPandas()
+    log, trips = RunLog(spark, f"{tmp_path}/run_log"), kept_trips(read_table(spark, small_dir, "trips"))
+    logged, run_ids = (dict(log.read().select("run_name", column).collect()) for column in ("metrics", "run_id"))
+    kept = of_month(trips, "2025-02").count()
+    baseline_rmse = rmse(result.y_true, of_month(trips, "2025-01").selectExpr("avg(duration)").first()[0])
     assert sorted(logged) == ["boosted_trees", "random_forest"] and result.trip_distance.isna().any()
     for family, rows in result.groupby("model_family"):
         assert len(rows) == kept and np.isfinite(rows.y_pred).all()
@@ -117,11 +151,12 @@ def test_tracked_runs_log_the_errors_of_the_rows_they_return(spark, learnable_di
         assert logged[family]["rmse"] == pytest.approx(rmse(rows.y_true, rows.y_pred))
         assert logged[family]["mae"] == pytest.approx(rows.error.abs().mean())
         assert logged[family]["rmse"] < 0.85 * baseline_rmse
-    features, errors = (
-        spark.read.csv(f"{tmp_path}/duration_runs/{name}", header=True).collect()
-        for name in ("forest_features", "forest_errors")
-    )
-    assert features[0].feature == "distance_step"
+        reloaded = log.load_model(run_ids[family]).transform(of_month(trips, "2025-02"))
+        assert rmse_of(reloaded) == pytest.approx(logged[family]["rmse"])
+    files = log.artifacts(run_ids["random_forest"])
+    features, errors = (spark.read.csv(files[n], header=True).collect() for n in ("top_features", "error_histogram"))
+    assert len(features) == 20 and features[0].feature == "trip_distance" and float(features[-1].importance) > 0
+    assert all(re.fullmatch(r"(PU|DO)LocationID=\d+", row.feature) for row in features[1:])
     assert len(errors) == 50 and sum(int(row.n) for row in errors) == kept
 
 
@@ -174,8 +209,8 @@ def test_the_training_flow_promotes_once_and_its_model_scores_batches(spark, lea
     trials = sorted((run for run in runs if run.parent_run_id), key=lambda run: run.metrics["rmse"])
     assert len(runs) == 5 and [run.tags.get("best_trial") for run in trials] == ["true", None, None]
     summary = spark.read.json(f"{tmp_path}/training_runs/*/summary").first()
-    routes = month(spark, learnable_dir, "2024-12").select("pu_location_id", "do_location_id").distinct().count()
-    assert (summary.validation_month, summary.feature_count) == ("2025-01", routes + 1)
+    width = ModelRegistry(spark, f"{tmp_path}/registry").load(MODEL_NAME, version=version).stages[-1].numFeatures
+    assert (summary.validation_month, summary.feature_count) == ("2025-01", width)
 
     batch = serving.batch_scoring_flow(spark, learnable_dir, registry_dir=f"{tmp_path}/registry").first()
     assert (batch.model_version, batch.model_rmse) == (str(version), pytest.approx(rows.rmse[0]))
@@ -195,10 +230,43 @@ def test_the_loop_retrains_only_when_a_signal_fires(spark, tmp_path):
         return records(duration.retrain_on_signal_loop(spark, data, f"{tmp_path}/out", rounds=2), "file_month")
 
     history = run()
-    assert [row["new_version"] for row in history] == [1, None, 2, None, 3, None]
+    assert [row["new_version"] for row in history] == [1, None, 2, None, 3, 4] and history[-1]["low_volume"]
     assert [row["serving_version"] for row in history] == [None, 1, 1, 2, 2, 3]
     signals = [[name for name in ("by_age", "by_drift", "by_error") if row[name]] for row in history]
     assert signals == [[], [], ["by_error"], [], ["by_age"], ["by_drift", "by_error"]]
     registered = files_below(tmp_path / "out" / "registry")
     assert_same_rows(run(), history)
     assert files_below(tmp_path / "out" / "registry") == registered
+
+
+def test_the_matrix_forest_reads_only_saved_matrices_and_ranks_every_column(spark, small_dir, tmp_path):
+    matrix = trip_feature_matrices(spark, small_dir, f"{tmp_path}/matrices").where("split = 'train'").collect()
+    ranked = duration.duration_matrix_training(spark, "no tables", f"{tmp_path}/out", f"{tmp_path}/matrices")
+    rows = records(ranked, "rank")
+    assert sorted(row["feature_index"] for row in rows) == list(range(matrix[0].width))
+    assert rows == sorted(rows, key=lambda row: (-row["importance"], row["feature_index"]))
+    assert sum(row["importance"] for row in rows) == pytest.approx(1) and rows[19]["importance"] > 0
+    assert (rows[0]["feature"], rows[0]["trip_count"]) == ("trip_distance", len(matrix))
+    assert sum(row["trip_count"] for row in rows) == 3 * len(matrix)
+    assert rows[0]["rmse"] < 0.85 * rows[0]["baseline_rmse"]
+    log = RunLog(spark, f"{tmp_path}/out/run_log")
+    [run] = log.read().collect()
+    saved = spark.read.csv(log.artifacts(run.run_id)["top_features"], header=True).collect()
+    assert [row.feature for row in saved] == [row["feature"] for row in rows[:20]]
+    with pytest.raises(LookupError, match="no saved model"):
+        log.load_model(run.run_id)
+
+
+def test_each_month_s_run_is_verified_by_its_id_and_trained_once(spark, small_dir, tmp_path):
+    runs = records(duration.run_artifacts_reload(spark, small_dir, str(tmp_path)), "train_month")
+    assert [run["train_month"] for run in runs] == ["2024-12", "2025-01", "2025-02"]
+    assert runs[1]["prediction_rows"] == month(spark, small_dir, "2025-02").count()
+    for run in runs:
+        assert run["artifacts"] == ["model", "predictions", "preprocessor"]
+        assert [run["artifact_rmse"], run["reloaded_rmse"]] == pytest.approx([run["logged_rmse"]] * 2)
+        assert run["logged_rmse"] < 0.85 * run["baseline_rmse"]
+    written = files_below(tmp_path)
+    assert_same_rows(records(duration.run_artifacts_reload(spark, small_dir, str(tmp_path))), runs)
+    assert files_below(tmp_path) == written
+    with pytest.raises(LookupError, match="no run"):
+        RunLog(spark, f"{tmp_path}/run_log").artifacts("unknown")
