@@ -7,7 +7,7 @@ route, and scoring is a join and a little arithmetic however many trees there ar
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -23,6 +23,9 @@ from modelyard.sources.tables import small_frame
 
 DISTANCE = "trip_distance"
 
+# The most that a table of minutes by route and distance may take.
+TABLE_BYTES = 16 * 1024 * 1024
+
 
 def model_catalog(saved_models: DataFrame) -> DataFrame:
     """Add the fields of each model's metadata, and ``is_deployed`` for the newest model of each kind."""
@@ -78,11 +81,34 @@ class SavedModel(TripScorer):
 
         ``known_flag`` names a further column that tells whether the model has the trip's route.
         """
-        scored, minutes = self._boosted(trips) if self.kind == "boosted" else self._linear(trips)
-        added = {name: minutes, **({known_flag: F.col("_entry").isNotNull()} if known_flag else {})}
+        if halves := self._halves_if_too_large():
+            scored, (first, second) = trips, (f"_{name}_{number}" for number in (1, 2))
+            for half, part in zip(halves, (first, second), strict=True):
+                scored = half.score(scored, part, f"{part}_known")
+            minutes, known = F.col(first) + F.col(second), F.col(f"{first}_known") | F.col(f"{second}_known")
+        else:
+            scored, minutes = self._boosted(trips) if self.kind == "boosted" else self._linear(trips)
+            known = F.col("_entry").isNotNull()
+        added = {name: minutes, **({known_flag: known} if known_flag else {})}
         outputs = (F.when(has_model_inputs(), value).alias(key) for key, value in added.items())
         return scored.select(*trips.columns, *outputs)
 
+    def _routes_and_edges(self) -> tuple[list[str], list[float]]:
+        routes = sorted({node.feature for node in self.nodes} - {None, DISTANCE})
+        return routes, sorted({node.threshold for node in self.nodes if node.feature == DISTANCE})
+
+    def _halves_if_too_large(self) -> list[SavedModel]:
+        """Two models that add up to this one, if its table would be too large to build. Theirs are far smaller."""
+        routes, edges = self._routes_and_edges()
+        trees = sorted({node.tree_no for node in self.nodes})
+        if len(trees) < 2 or 8 * (len(routes) + 1) * (len(edges) + 1) <= TABLE_BYTES:
+            return []
+        middle = trees[len(trees) // 2]
+        return [
+            replace(self, nodes=[node for node in self.nodes if node.tree_no < middle]),
+            replace(self, nodes=[node for node in self.nodes if node.tree_no >= middle], base_value=0.0),
+        ]
+
     def _linear(self, trips: DataFrame) -> tuple[DataFrame, Column]:
         weights = {row.feature: row.weight or 0.0 for row in self.weights}
         slope = weights.pop(DISTANCE, 0.0)
@@ -90,8 +116,7 @@ class SavedModel(TripScorer):
         return joined, self.base_value + F.coalesce("_entry", F.lit(0.0)) + slope * F.col(DISTANCE)
 
     def _boosted(self, trips: DataFrame) -> tuple[DataFrame, Column]:
-        routes = sorted({node.feature for node in self.nodes} - {None, DISTANCE})
-        edges = sorted({node.threshold for node in self.nodes if node.feature == DISTANCE})
+        routes, edges = self._routes_and_edges()
         *known, other = self._minutes_by_route_and_step(routes, edges).tolist()
         stepped = with_step(trips, DISTANCE, edges, "_step")
         entries = dict(zip(routes, known, strict=True))

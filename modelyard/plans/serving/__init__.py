@@ -1,6 +1,7 @@
 """Scoring batches and requests with the saved models."""
 
-from modelyard.plans.serving.batches import batch_drop_files, batch_scoring_backlog, batch_scoring_flow
+from modelyard.plans.serving.batches import batch_scoring_backlog, batch_scoring_flow
+from modelyard.plans.serving.drops import batch_drop_files, batch_drop_scoring
 from modelyard.plans.serving.requests import (
     request_linear_scoring,
     request_scoring,
@@ -11,6 +12,7 @@ from modelyard.plans.serving.saved_models import saved_model_backtest, saved_mod
 
 __all__ = [
     "batch_drop_files",
+    "batch_drop_scoring",
     "batch_scoring_backlog",
     "batch_scoring_flow",
     "request_linear_scoring",

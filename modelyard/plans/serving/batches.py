@@ -1,23 +1,22 @@
-"""Scoring dropped batch files into the prediction store."""
+"""Scoring waiting batches of trips into the prediction store."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.trips import ZONES, has_model_inputs, route_key
+from modelyard.functions.trips import has_model_inputs, route_key
 from modelyard.ml.serving import serving_model
 from modelyard.operators.joins import Lookup
-from modelyard.operators.predictions import duration_statistics, latest_batch_id, of_batch, store_stats
+from modelyard.operators.predictions import duration_statistics, latest_batch_id, of_batch
+from modelyard.operators.profiling import content_checksum
 from modelyard.plans.serving.prediction_store import PredictionStore
 from modelyard.session import checkpoint, output_folder
-from modelyard.sources.files import read_dataset, regrouped, replace_partitions
-from modelyard.sources.schemas import BATCH_INPUTS
+from modelyard.sources.files import FILE_LISTING, list_files, read_dataset, regrouped, replace_partitions
+from modelyard.sources.filesystem import escape_glob
 from modelyard.sources.tables import read_table, small_frame
 
-DROP_PREFIX = "taxi_batch_"
-
-_FINISHED = "batch_id string, modified_at timestamp_ntz"
+_FINISHED = "batch_id string, checksum string"
 _SUMMARY = """
     batch_id string, trips_read bigint, rejected bigint, records_saved bigint,
     model_name string, model_version string, model_rmse double,
@@ -26,28 +25,6 @@ _SUMMARY = """
 """
 
 
-def batch_drop_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lay waiting trips out as one Parquet drop per batch, and list what each drop holds.
-
-    Writing a batch again replaces its drop and no other.
-    """
-    path = f"{output_folder(spark, output_dir)}/batch_drops"
-    trips = read_table(spark, data_dir, "batch_inputs").distinct()
-    name = F.concat(F.lit(DROP_PREFIX), "batch_id")
-    replace_partitions(regrouped(trips, "batch_id").withColumn("drop_name", name), path, "drop_name")
-    stored = read_dataset(spark, path, f"{BATCH_INPUTS}, drop_name string")
-    pickup, dropoff = map(F.col, ZONES)
-    drops = checkpoint(
-        stored.groupBy("batch_id", "drop_name").agg(
-            F.count("*").alias("trip_count"),
-            F.avg("trip_distance").alias("avg_distance"),
-            F.count_if(pickup == dropoff).alias("same_zone_trips"),
-            F.max("modified_at").alias("modified_at"),
-        )
-    )
-    return drops.withColumn("is_newest", F.col("batch_id") == F.lit(latest_batch_id(drops, "modified_at")))
-
-
 def batch_scoring_flow(
     spark: SparkSession,
     data_dir: str,
@@ -57,7 +34,7 @@ def batch_scoring_flow(
 ) -> DataFrame:
     """Score one batch, by default the newest, add it to a copy of the prediction store, and summarise.
 
-    Rows without all model inputs are set aside. A retry leaves one copy of the batch.
+    Rows without all model inputs are set aside. A retry leaves one copy of the batch, with the same ids.
     """
     folder = output_folder(spark, output_dir)
     model = serving_model(spark, data_dir, registry_dir)
@@ -69,15 +46,12 @@ def batch_scoring_flow(
         raise LookupError(f"There are no trips to score in batch {batch_id}.")
 
     replace_partitions(batch.where(~has_model_inputs()), f"{folder}/rejected_trips", "batch_id")
-    history = read_table(spark, data_dir, "predictions")
-    store = PredictionStore(spark, f"{folder}/prediction_store", history)
-    store.save_batch(model.score(batch.where(has_model_inputs())).withColumns(model.stamp()), batch_id)
+    store = PredictionStore(spark, f"{folder}/prediction_store", read_table(spark, data_dir, "predictions"))
+    store.save(batch.where(has_model_inputs()), [batch_id], model)
 
-    stored = store.read()
-    saved, *statistics = of_batch(stored, batch_id).agg(F.count("*"), *duration_statistics()).first()
-    totals = store_stats(stored).select("total_predictions", "unique_batches").first()
+    saved, *statistics = store.read([batch_id]).agg(F.count("*"), *duration_statistics()).first()
     counts = (trips_read, trips_read - saved, saved)
-    row = (batch_id, *counts, model.model_name, model.model_version, model.rmse, *statistics, *totals)
+    row = (batch_id, *counts, model.model_name, model.model_version, model.rmse, *statistics, *store.totals())
     summary = small_frame(spark, [row], _SUMMARY)
     replace_partitions(summary, f"{folder}/batch_summaries", "batch_id", "json")
     return summary
@@ -86,24 +60,32 @@ def batch_scoring_flow(
 def batch_scoring_backlog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_dir: str | None = None
 ) -> DataFrame:
-    """Score every batch that is new or was written again, all in one pass, and return the whole store.
+    """Score every batch that is new or has gained rows, all in one pass, and return the whole store.
 
-    A batch is recorded as finished only after its rows are stored, and storing it again replaces it.
-    So a restart redoes just the unfinished batches, and a run with nothing new writes nothing.
+    Only the batches with rows in files that no run has finished are looked at, and of those only the ones whose
+    row ids have changed are scored. Both are recorded after the rows are stored, and storing a batch again
+    replaces it. So a restart redoes just the unfinished batches, and a run with nothing new writes nothing.
     """
     folder = output_folder(spark, output_dir)
     model = serving_model(spark, data_dir, registry_dir)
     waiting = read_table(spark, data_dir, "batch_inputs")
-    dropped = waiting.groupBy("batch_id").agg(F.max("modified_at").alias("modified_at"))
-    finished = read_dataset(spark, f"{folder}/finished_batches", _FINISHED)
-    pending = Lookup(dropped.join(finished, dropped.columns, "left_anti"))
 
-    trips = pending.attach(waiting, ["batch_id"], "left_semi").select(*waiting.columns).distinct()
-    complete = trips.where(has_model_inputs()).drop("modified_at").withColumn("route", route_key())
-    scored = model.score(complete).withColumns(model.stamp())
-    if pending.row_count:
-        replace_partitions(regrouped(scored, "batch_id"), f"{folder}/scored_trips", "batch_id")
-        rejected = regrouped(trips.where(~has_model_inputs()), "batch_id")
-        replace_partitions(rejected, f"{folder}/rejected_trips", "batch_id")
-        pending.table.write.parquet(f"{folder}/finished_batches", mode="append")
-    return read_dataset(spark, f"{folder}/scored_trips", scored.schema)
+    def scored(trips: DataFrame) -> DataFrame:
+        complete = trips.where(has_model_inputs()).drop("modified_at").withColumn("route", route_key())
+        return model.score(complete).withColumns(model.stamp())
+
+    seen = read_dataset(spark, f"{folder}/finished_files", FILE_LISTING)
+    files = checkpoint(list_files(spark, f"{data_dir}/batch_inputs.parquet").join(seen, seen.columns, "left_anti"))
+    if paths := [escape_glob(file.path) for file in files.select("path").collect()]:
+        touched = spark.read.schema(waiting.schema).parquet(*paths).select("batch_id").distinct().collect()
+        trips = checkpoint(waiting.where(F.col("batch_id").isin([row.batch_id for row in touched])).distinct())
+        contents = trips.groupBy("batch_id").agg(content_checksum(["row_id"]).alias("checksum"))
+        finished = read_dataset(spark, f"{folder}/finished_batches", _FINISHED)
+        pending = Lookup(contents.join(finished, contents.columns, "left_anti"))
+        if pending.row_count:
+            due = regrouped(pending.attach(trips, ["batch_id"], "left_semi"), "batch_id")
+            replace_partitions(scored(due), f"{folder}/scored_trips", "batch_id")
+            replace_partitions(due.where(~has_model_inputs()), f"{folder}/rejected_trips", "batch_id")
+            pending.table.write.parquet(f"{folder}/finished_batches", mode="append")
+        files.write.parquet(f"{folder}/finished_files", mode="append")
+    return read_dataset(spark, f"{folder}/scored_trips", scored(waiting).schema)

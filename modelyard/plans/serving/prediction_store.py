@@ -1,46 +1,83 @@
-"""The prediction store: a Parquet table with one folder per batch."""
+"""The prediction store: a Parquet table with one folder per batch, and a ledger with one row per batch."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.dates import clock_value, utc_now
+from modelyard.functions.trips import MODEL_INPUTS
 from modelyard.operators.ordering import row_numbers
 from modelyard.operators.predictions import SAVED_AT
-from modelyard.sources.files import read_dataset, regrouped, replace_partitions, write_dataset
-from modelyard.sources.filesystem import exists
+from modelyard.operators.profiling import content_checksum
+from modelyard.operators.saved_models import TripScorer
+from modelyard.sources.files import read_dataset, read_partitions, regrouped, replace_partitions
+from modelyard.sources.incremental import KeyedTable, by_hash
 from modelyard.sources.schemas import PREDICTIONS
 from modelyard.sources.tables import small_frame
 
+# A batch's ids are those after ``ids_after`` up to ``last_id``, given to the trips that have this ``checksum``.
+_LEDGER = "batch_id string, stored_rows bigint, checksum string, ids_after bigint, last_id bigint"
+_TRIP = ("row_id", *MODEL_INPUTS)
+
 
 class PredictionStore:
-    """A stored table of predictions. A new one starts as a copy of ``history``, if that is given."""
+    """A stored table of predictions. A new one starts as a copy of ``history``, if that is given.
+
+    The ledger knows each batch's size and ids, so saving a batch opens no other batch's files.
+    """
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
         self.spark = spark
         self.path = path
-        receipt = f"{path}/_history"
-        if history is not None and not exists(spark, f"{receipt}/_SUCCESS"):
-            replace_partitions(regrouped(history, "batch_id"), path, "batch_id")
-            write_dataset(small_frame(spark, [(utc_now(),)], "copied_at timestamp_ntz"), receipt, "json")
+        self._ledger = KeyedTable(spark, f"{path}_ledger", _LEDGER, ["batch_id"], by_hash("batch_id", slots=1))
+        if not self._ledger.portions():
+            if history is not None:
+                replace_partitions(regrouped(history, "batch_id"), path, "batch_id")
+            sizes = F.count("*").alias("stored_rows"), F.max("prediction_id").alias("last_id")
+            batches = self.read().groupBy("batch_id").agg(*sizes)
+            self._ledger.upsert(self._ledger.read().unionByName(batches, allowMissingColumns=True), "history")
 
-    def read(self) -> DataFrame:
-        """All predictions. A filter on ``batch_id`` reads only that batch's files."""
+    def read(self, batch_ids: Sequence[str] | None = None) -> DataFrame:
+        """All predictions, or those of some batches."""
+        if batch_ids is not None:
+            return read_partitions(self.spark, self.path, PREDICTIONS, "batch_id", batch_ids)
         # Spark reads the folder of an empty batch id as null, which the column never is.
         return read_dataset(self.spark, self.path, PREDICTIONS).fillna({"batch_id": ""})
 
-    def save_batch(self, scored: DataFrame, batch_id: str) -> None:
-        """Make these rows, each with its own ``row_id``, the whole batch: all of them or none.
+    def totals(self) -> tuple[int, int]:
+        """How many predictions there are, and in how many batches."""
+        rows, batches = self._ledger.read().agg(F.sum("stored_rows"), F.count_if(F.col("stored_rows") > 0)).first()
+        return rows or 0, batches
 
-        They get one timestamp, and ids above those of all other batches.
+    def save(self, trips: DataFrame, batch_ids: Sequence[str], model: TripScorer) -> None:
+        """Score the trips and make them the whole of these batches: each batch all or nothing.
+
+        True durations are reported by prediction id, so an id never passes to another trip. A batch with the
+        same trips as before keeps its ids. Any other gets ids above all that were ever given, and the ledger
+        has them before the first row is written.
         """
-        stored = self.read()
-        last_id = stored.where(F.col("batch_id") != batch_id).agg(F.max("prediction_id")).first()[0]
-        stamps = {
-            "prediction_id": F.col("_place") + (last_id or 0),
-            "batch_id": F.lit(batch_id),
-            SAVED_AT: clock_value(utc_now()),
-        }
-        rows = row_numbers(scored, [], ["row_id"], "_place").withColumns(stamps).select(*stored.columns)
-        replace_partitions(rows, self.path, "batch_id", covering=[batch_id])
+        counted = trips.groupBy("batch_id").agg(F.count("*"), content_checksum(_TRIP)).collect()
+        contents = dict.fromkeys(batch_ids, (0, "")) | {batch_id: (rows, sum_) for batch_id, rows, sum_ in counted}
+        entries = self._reserve_ids(contents)
+        self._ledger.upsert(small_frame(self.spark, entries, _LEDGER).coalesce(1))
+
+        stored = [{**entry, "stored_rows": entry["last_id"] - entry["ids_after"]} for entry in entries]
+        confirmed = small_frame(self.spark, stored, _LEDGER).coalesce(1)
+        numbered = row_numbers(trips, ["batch_id"], _TRIP, "_place").join(F.broadcast(confirmed), "batch_id")
+        stamps = {"prediction_id": F.col("ids_after") + F.col("_place"), SAVED_AT: clock_value(utc_now())}
+        rows = model.score(numbered).withColumns({**stamps, **model.stamp()})
+        replace_partitions(rows.select(*self.read([]).columns), self.path, "batch_id", covering=batch_ids)
+        self._ledger.upsert(confirmed)
+
+    def _reserve_ids(self, contents: dict[str, tuple[int, str]]) -> list[dict]:
+        own = F.collect_list(F.when(F.col("batch_id").isin(list(contents)), F.struct("*")))
+        last_id, found = self._ledger.read().agg(F.coalesce(F.max("last_id"), F.lit(0)), own).first()
+        entries = {entry.batch_id: entry.asDict() for entry in found}
+        for batch_id, (rows, checksum) in sorted(contents.items()):
+            entry = entries.setdefault(batch_id, {"batch_id": batch_id, "stored_rows": 0})
+            if entry.get("checksum") != checksum:
+                entry |= {"checksum": checksum, "ids_after": last_id, "last_id": (last_id := last_id + rows)}
+        return list(entries.values())

@@ -1,16 +1,36 @@
+import os
+
+import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
-from modelyard.plans import serving
-from modelyard.plans.serving import batches
+from modelyard.functions.trips import MODEL_INPUTS
+from modelyard.plans import monitoring, serving
+from modelyard.plans.serving import batches, prediction_store
 from modelyard.plans.serving.prediction_store import PredictionStore
-from tests.support import add_file, arrow_table, assert_matches_sql, copy_tables, files_below, records, stopped_at
+from tests.odd_tables import CLOCK_CHANGE
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_matches_sql,
+    copy_tables,
+    files_below,
+    records,
+    stopped_at,
+    stored_rows,
+)
 
 STORED_BATCH, ALL_REJECTED_BATCH = "20250302_000000", "20250401_000000"
 
 
+def waiting_trip(row_id, zone, batch_id=STORED_BATCH):
+    inputs = dict(zip(MODEL_INPUTS, (zone, zone, 1.0), strict=True))
+    return {"row_id": row_id, "batch_id": batch_id, "modified_at": CLOCK_CHANGE, **inputs}
+
+
 def test_a_retried_batch_is_stored_once_with_new_ids(spark, odd_dir, tmp_path):
-    with stopped_at(batches, "store_stats"):
+    with stopped_at(PredictionStore, "totals"):
         serving.batch_scoring_flow(spark, odd_dir, str(tmp_path))
     result = serving.batch_scoring_flow(spark, odd_dir, str(tmp_path))
     assert_matches_sql(result, "batch_scoring_flow", odd_dir)
@@ -65,3 +85,73 @@ def test_dropping_a_batch_again_replaces_only_that_drop(spark, odd_dir, tmp_path
     assert sizes(add_file(tmp_path / "data", "batch_inputs", one_row)) == {**before, STORED_BATCH: 1}
     drop = spark.read.parquet(f"{tmp_path}/batch_drops/drop_name=taxi_batch_{STORED_BATCH}")
     assert records(drop) == one_row.to_pylist()
+
+
+def test_a_late_row_with_the_same_time_is_scored_and_a_repeat_is_not(spark, odd_dir, tmp_path):
+    data, out = copy_tables(odd_dir, tmp_path / "data", "saved_models"), f"{tmp_path}/out"
+    for row_id, expected in ((1, [1]), (2, [1, 2]), (2, [1, 2])):
+        before = files_below(f"{out}/scored_trips")
+        add_file(data, "batch_inputs", [waiting_trip(row_id, 7)])
+        assert [row["row_id"] for row in records(serving.batch_scoring_backlog(spark, data, out), "row_id")] == expected
+    assert files_below(f"{out}/scored_trips") == before
+
+
+def test_an_id_never_passes_to_another_trip_and_other_batches_stay_unread(spark, odd_dir, tmp_path):
+    data, out = copy_tables(odd_dir, tmp_path / "data", "saved_models", "predictions"), tmp_path / "out"
+
+    def zones_by_id():
+        serving.batch_scoring_flow(spark, data, str(out))
+        stored = PredictionStore(spark, f"{out}/prediction_store").read([STORED_BATCH])
+        return dict(stored.select("prediction_id", "pu_location_id").collect())
+
+    last = max(arrow_table(odd_dir, "predictions")["prediction_id"].to_pylist())
+    add_file(data, "batch_inputs", [waiting_trip(5, 200)])
+    assert zones_by_id() == zones_by_id() == {last + 1: 200}
+    # The other batches' files are corrupted on purpose, so that reading any of them would fail.
+    for path in out.glob("prediction_store/*/*.parquet"):
+        if path.parent.name != f"batch_id={STORED_BATCH}":
+            path.write_text("corrupted")
+    add_file(data, "batch_inputs", [waiting_trip(4, 1)])
+    with stopped_at(prediction_store, "replace_partitions"):
+        zones_by_id()
+    assert zones_by_id() == {last + 2: 1, last + 3: 200}
+
+
+def test_scoring_the_drops_again_after_a_stop_leaves_one_copy(spark, odd_dir, tmp_path):
+    with stopped_at(PredictionStore, "save", call=2):
+        serving.batch_drop_scoring(spark, odd_dir, str(tmp_path))
+    report = serving.batch_drop_scoring(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(report, "batch_drop_scoring", odd_dir)
+    ids = [row.prediction_id for row in PredictionStore(spark, f"{tmp_path}/drop_predictions").read().collect()]
+    assert sorted(ids) == list(range(1, sum(row.records_saved for row in report.collect()) + 1))
+
+
+def test_plain_dropped_files_are_picked_by_their_own_times(spark, odd_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no drops in"):
+        serving.batch_drop_scoring(spark, odd_dir, f"{tmp_path}/out", str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no drop at"):
+        serving.batch_drop_scoring(spark, odd_dir, f"{tmp_path}/out", paths=[f"{tmp_path}/missing"])
+    assert not list(tmp_path.iterdir())
+
+    late, early = (tmp_path / f"taxi_batch_2025010{day}_000000.parquet" for day in (1, 2))
+    pq.write_table(pa.table(dict(zip(MODEL_INPUTS, ([7, 7, 7], [1, 1, None], [2.0] * 3), strict=True))), late)
+    # Not Parquet, on purpose: a drop that isn't chosen mustn't be opened.
+    early.write_text("corrupted")
+    os.utime(early, (1e9, 1e9))
+    [row] = serving.batch_drop_scoring(spark, odd_dir, f"{tmp_path}/out", str(tmp_path)).collect()
+    assert row[:5] == ("taxi_batch_20250101_000000", "newest", 3, 1, 2)
+
+
+def test_merging_actuals_writes_only_what_changed_and_keeps_early_reports(spark, odd_dir, tmp_path):
+    out, later = str(tmp_path / "out"), tmp_path / "later"
+    monitoring.actuals_merge(spark, odd_dir, out)
+    written, rows = files_below(out), stored_rows(out)
+    assert_matches_sql(monitoring.actuals_merge(spark, odd_dir, out), "actuals_merge", odd_dir)
+    assert files_below(out) == written
+
+    report = {"prediction_id": 77, "actual_duration_minutes": 12.0, "reported_at": CLOCK_CHANGE}
+    monitoring.actuals_merge(spark, add_file(add_file(later / "1", "predictions", []), "trip_actuals", [report]), out)
+    assert stored_rows(out) == rows + 1
+    add_file(later / "2", "predictions", [{"prediction_id": 77, "predicted_duration_minutes": 10.0}])
+    merged = monitoring.actuals_merge(spark, add_file(later / "2", "trip_actuals", []), out)
+    assert merged.where("prediction_id = 77").first().error == 2
