@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.operators.predictions import VERSION
+from modelyard.operators.intervals import greatest_at
+from modelyard.operators.joins import Lookup
+from modelyard.operators.ordering import running_minimum
+from modelyard.operators.predictions import SAVED_AT, VERSION
 from modelyard.operators.runs import metric
+from modelyard.session import checkpoint
 
 STAGES = ("None", "Staging", "Production", "Archived")
 ALIAS = ("model_name", "alias_name")
@@ -45,9 +49,10 @@ def current_versions(events: DataFrame) -> DataFrame:
     )
     sweeps = events.where(is_move & F.col("archive_existing")).groupBy("model_name", "stage")
     creations = events.where(is_creation).groupBy("model_name")
+    swept = Lookup(sweeps.agg(F.max(moment).alias("swept"))).attach(own, ["model_name", "stage"])
     return (
-        own.join(sweeps.agg(F.max(moment).alias("swept")), ["model_name", "stage"], "left")
-        .join(creations.agg(F.max(moment).alias("last_created")), "model_name")
+        Lookup(creations.agg(F.max(moment).alias("last_created")))
+        .attach(swept, ["model_name"], "inner")
         .select(
             *VERSION,
             F.col("created.event_time").alias("created_at"),
@@ -74,6 +79,96 @@ def registered_models(events: DataFrame) -> DataFrame:
     )
 
 
+def last_promotions(events: DataFrame) -> DataFrame:
+    """Per model in Production: the ``current`` version, promoted last of those there, and the ``previous``.
+
+    That is the other version that was promoted last before it, whatever its stage now; null if there is none.
+    """
+    moment = F.struct("event_time", "event_id", "model_version").alias("moment")
+    promotions = events.where("event_type = 'stage' AND stage = 'Production'").select(*VERSION, moment)
+    serving = current_versions(events).where("stage = 'Production'")
+    last = promotions.groupBy(*VERSION).agg(F.max("moment").alias("moment")).join(serving, list(VERSION), "left_semi")
+    current = Lookup(last.groupBy("model_name").agg(F.max("moment").alias("last")))
+    is_earlier = (F.col("moment") < F.col("last")) & (F.col("model_version") != F.col("last.model_version"))
+    return (
+        current.attach(promotions, ["model_name"], "inner")
+        .groupBy("model_name", F.col("last.model_version").alias("current"))
+        .agg(F.max(F.when(is_earlier, F.col("moment")))["model_version"].alias("previous"))
+    )
+
+
+def annotations(events: DataFrame) -> DataFrame:
+    """Each version's ``tags`` and ``description`` as last set, and the ``later_tags`` set after its creation."""
+    kind, moment = F.col("event_type"), F.struct("event_time", "event_id")
+    latest = (
+        events.where(kind.isin("create", "tag", "describe"))
+        .select(*VERSION, "event_type", "event_time", "event_id", F.explode_outer("tags"))
+        .groupBy(*VERSION, (kind == "describe").alias("describes"), "key")
+        .agg(F.max_by("value", moment).alias("value"), F.max(kind == "tag").alias("is_later"))
+    )
+
+    def tags_where(condition: Column) -> Column:
+        is_tag = ~F.col("describes") & F.col("value").isNotNull()
+        return F.map_from_entries(F.collect_list(F.when(is_tag & condition, F.struct("key", "value"))))
+
+    return latest.groupBy(*VERSION).agg(
+        tags_where(F.lit(True)).alias("tags"),
+        tags_where(F.col("is_later")).alias("later_tags"),
+        F.max(F.when(F.col("describes"), F.col("value"))).alias("description"),
+    )
+
+
+def stage_history(events: DataFrame) -> DataFrame:
+    """Every stay of a version in a ``stage``, from ``valid_from`` to ``valid_until``, which is null for the last.
+
+    A stay ends with the version's next event. If a sweep of its stage comes first, it is archived in between.
+    """
+    is_creation = F.col("event_type") == "create"
+    moves = checkpoint(
+        events.where(is_creation | ((F.col("event_type") == "stage") & F.col("stage").isNotNull()))
+        .select(
+            *VERSION,
+            F.when(is_creation, "None").otherwise(F.col("stage")).alias("stage"),
+            F.struct("event_time", "event_id").alias("moment"),
+            (~is_creation & F.col("archive_existing")).alias("sweeps"),
+        )
+        .distinct()
+    )
+
+    def with_next(rows: DataFrame, marks: DataFrame, by: list[str], name: str) -> DataFrame:
+        both = rows.unionByName(marks.withColumn("_mark", F.col("moment")), allowMissingColumns=True)
+        is_mark = F.col("_mark").isNotNull()
+        return running_minimum(both, by, [F.desc("moment"), is_mark], "_mark", name).where(~is_mark).drop("_mark")
+
+    ends = with_next(moves, moves, [*VERSION], "moved")
+    ends = with_next(ends, moves.where("sweeps"), ["model_name", "stage"], "swept")
+    stays = ends.select(*VERSION, "stage", "moment.event_time", F.least("moved", "swept")["event_time"])
+    archived = ends.where(F.col("swept").isNotNull() & (F.col("moved").isNull() | (F.col("swept") < F.col("moved"))))
+    both = stays.union(archived.select(*VERSION, F.lit("Archived"), "swept.event_time", "moved.event_time"))
+    return both.toDF(*VERSION, "stage", "valid_from", "valid_until")
+
+
+def stage_audit(predictions: DataFrame, events: DataFrame) -> DataFrame:
+    """Each prediction with the stage that its version had, and the version in Production, when it was saved."""
+    moments = checkpoint(predictions.select(*VERSION, SAVED_AT).distinct())
+    served = Lookup(moments.select("model_name").distinct()).attach(events, ["model_name"], "left_semi")
+    history = checkpoint(stage_history(served))
+    as_text = history.withColumn("model_version", F.col("model_version").cast("string"))
+    as_text = as_text.withColumnRenamed("stage", "registry_stage")
+    in_production = history.where("stage = 'Production'").withColumnRenamed("model_version", "production_version")
+    stages = Lookup(greatest_at(moments, as_text, VERSION, SAVED_AT, "registry_stage"))
+    production = Lookup(greatest_at(moments, in_production, ["model_name"], SAVED_AT, "production_version"))
+    return production.attach(stages.attach(predictions, [*VERSION, SAVED_AT]), ["model_name", SAVED_AT]).select(
+        "prediction_id",
+        "batch_id",
+        *VERSION,
+        "model_stage",
+        "registry_stage",
+        "production_version",
+        F.coalesce(F.col("registry_stage") == F.col("model_stage"), F.lit(False)).alias("stage_matches"),
+    )
+
+
 def alias_events(events: DataFrame) -> DataFrame:
     """The events that point an alias at a version, repeats included."""
     pointing = events.where((F.col("event_type") == "alias") & F.col("alias_name").isNotNull())
@@ -100,7 +195,7 @@ def current_aliases(events: DataFrame) -> DataFrame:
 def with_training_run(versions: DataFrame, runs: DataFrame) -> DataFrame:
     """Add the ``experiment`` and ``rmse`` of the run in ``run_id``, null if the log lacks it."""
     details = runs.select("run_id", "experiment", metric("rmse").alias("rmse"))
-    return versions.join(details, "run_id", "left").select(*versions.columns, "experiment", "rmse")
+    return Lookup(details).attach(versions, ["run_id"]).select(*versions.columns, "experiment", "rmse")
 
 
 def lineage(predictions: DataFrame, events: DataFrame, runs: DataFrame) -> DataFrame:

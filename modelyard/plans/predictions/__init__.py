@@ -10,6 +10,7 @@ from modelyard.plans.predictions.reports import (
     prediction_filtered_recent,
     prediction_latest_batch,
     prediction_lineage,
+    prediction_stage_audit,
     prediction_store_stats,
     prediction_top_routes,
     prediction_version_stats,
@@ -25,6 +26,7 @@ __all__ = [
     "prediction_filtered_recent",
     "prediction_latest_batch",
     "prediction_lineage",
+    "prediction_stage_audit",
     "prediction_store_stats",
     "prediction_top_routes",
     "prediction_version_stats",

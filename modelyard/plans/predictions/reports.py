@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.operators import predictions
-from modelyard.operators.registry import lineage
+from modelyard.operators.registry import lineage, stage_audit
 from modelyard.sources.tables import read_table
 
 
@@ -83,6 +83,11 @@ def prediction_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage(*(read_table(spark, data_dir, name) for name in tables))
 
 
+def prediction_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each prediction against the registry as it stood then, to find archived or unregistered versions."""
+    return stage_audit(read_table(spark, data_dir, "predictions"), read_table(spark, data_dir, "registry_events"))
+
+
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many routes are scored each day and so far, to watch the feature space grow."""
     return predictions.distinct_route_estimates(read_table(spark, data_dir, "predictions"))

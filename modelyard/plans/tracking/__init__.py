@@ -6,6 +6,7 @@ from modelyard.plans.tracking.registry import (
     registry_current_versions,
     registry_model_catalog,
 )
+from modelyard.plans.tracking.releases import model_promotion_gate, registry_rollback
 from modelyard.plans.tracking.runs import (
     run_baseline_comparison,
     run_experiment_catalog,
@@ -15,10 +16,12 @@ from modelyard.plans.tracking.runs import (
 )
 
 __all__ = [
+    "model_promotion_gate",
     "model_register_and_promote",
     "registry_alias_upsert",
     "registry_current_versions",
     "registry_model_catalog",
+    "registry_rollback",
     "run_baseline_comparison",
     "run_experiment_catalog",
     "run_search_top",

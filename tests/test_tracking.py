@@ -1,15 +1,26 @@
 import math
+from datetime import timedelta
 
 import pytest
 
 from modelyard.ml.model_registry import ModelRegistry
 from modelyard.ml.run_log import RunLog
-from modelyard.operators.registry import current_aliases
-from modelyard.plans import tracking
+from modelyard.operators.registry import annotations, current_aliases
+from modelyard.plans import predictions, tracking
 from modelyard.plans.tracking.registry import AliasTable
 from modelyard.sources.incremental import KeyedTable
 from modelyard.sources.tables import read_table, small_frame
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, files_below, records, stopped_at
+from tests.odd_tables import CLOCK_CHANGE
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    copy_tables,
+    files_below,
+    records,
+    stopped_at,
+)
 
 
 def replay(events):
@@ -38,6 +49,32 @@ def test_stages_equal_a_step_by_step_replay(spark, request, tables):
     assert stages_of(tracking.registry_current_versions(spark, data_dir)) == expected
 
 
+def test_the_audit_equals_a_replay_up_to_each_prediction(spark, odd_dir, tmp_path, as_if_large):
+    moments = [CLOCK_CHANGE + timedelta(minutes=n // 2, microseconds=-(n % 2)) for n in range(124)]
+    cases = [(name, str(n), moment) for name in ("eta", "ETA", "x") for n in [*range(12), "01"] for moment in moments]
+    columns = ("prediction_id", "model_name", "model_version", "prediction_timestamp", "model_stage")
+    rows = [dict(zip(columns, (number, *case, "Production"), strict=True)) for number, case in enumerate(cases)]
+    data = add_file(copy_tables(odd_dir, tmp_path, "registry_events"), "predictions", rows)
+    events = arrow_table(odd_dir, "registry_events").to_pylist()
+    then = {moment: replay(event for event in events if event["event_time"] <= moment) for moment in moments}
+
+    audit = records(predictions.prediction_stage_audit(spark, data), "prediction_id")
+    for row, (name, version, moment) in zip(audit, cases, strict=True):
+        stages = {str(number): stage for (model, number), stage in then[moment].items() if model == name}
+        serving = max((int(number) for number, stage in stages.items() if stage == "Production"), default=None)
+        assert (row["registry_stage"], row["production_version"]) == (stages.get(version), serving)
+        assert row["stage_matches"] is (stages.get(version) == "Production")
+
+
+def test_a_version_is_described_and_tagged_later(spark, tmp_path):
+    registry, schema = ModelRegistry(spark, str(tmp_path)), "model_name string, run_id string, tags map<string, string>"
+    registry.register_all(small_frame(spark, [("eta", "a", {"rmse": "4", "owner": "old"})], schema), "first")
+    registry.annotate("eta", 1, "draft", "A draft", owner="new")
+    registry.annotate("eta", 1, "final", "Trained on January")
+    [row] = annotations(registry.events()).collect()
+    assert (row.tags, row.description) == ({"rmse": "4", "owner": "new"}, "Trained on January")
+
+
 def test_a_retried_promotion_registers_once(spark, odd_dir, tmp_path):
     with stopped_at(KeyedTable, "upsert"):
         tracking.model_register_and_promote(spark, odd_dir, str(tmp_path))
