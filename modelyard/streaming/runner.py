@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from modelyard.functions.dates import clock_value, microseconds_between
 from modelyard.session import checkpoint
 
+logger = logging.getLogger(__name__)
+
 Handler = Callable[[DataFrame, str], None]
 
 _EPOCH = "1970-01-01"
+_REPORT_SECONDS = 10
 
 
 def run_stream(writer: DataStreamWriter, folder: str, interval: str | None) -> None:
@@ -26,11 +30,24 @@ def run_stream(writer: DataStreamWriter, folder: str, interval: str | None) -> N
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
     try:
-        query.awaitTermination()
+        ended, reported = False, -1
+        while not ended:
+            ended = query.awaitTermination(_REPORT_SECONDS)
+            reported = _warn_about_late_rows(query, reported)
     finally:
         query.stop()
 
 
+def _warn_about_late_rows(query: StreamingQuery, reported: int) -> int:
+    """Log what a watermark dropped in the micro-batches after ``reported``, and return the last one logged."""
+    for progress in query.recentProgress:
+        dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        if dropped and progress.batchId > reported:
+            reported = progress.batchId
+            logger.warning("Delivery %d had %d rows or groups of rows that came too late.", reported, dropped)
+    return reported
+
+
 def run_deliveries(stream: DataFrame, handle: Handler, folder: str, interval: str | None) -> None:
     """Call ``handle(rows, delivery)`` for each micro-batch.
 
@@ -64,7 +81,7 @@ def with_event_time(
     """Add the clock value as an instant in UTC, which is what a watermark needs.
 
     With a ``lateness``, such as '3 days', Spark forgets older state and drops rows that come later than
-    that. Without one every row counts, however late.
+    that, with a warning that counts them. Without one every row counts, however late.
     """
     micros = microseconds_between(clock_value(_EPOCH), F.col(column))
     timed = stream.withColumn(name, F.timestamp_micros(micros))

@@ -31,13 +31,14 @@ def stream_batch_scoring(
     """Score arriving trips into a stored table exactly once, and summarise each batch from that table.
 
     Rows without all model inputs are set aside. A row that is delivered again is recognised by its id.
+    Each delivery is scored by the model that is deployed then, so a running stream follows a promotion.
     """
     folder = f"{output_folder(spark, output_dir)}/stream_scoring"
-    model = serving_model(spark, data_dir, registry_dir)
     scored = AppendTable(spark, f"{folder}/scored", _SCORED, by_id_block("row_id"))
     rejected = AppendTable(spark, f"{folder}/rejected", BATCH_INPUTS, by_id_block("row_id"))
 
     def store(trips: DataFrame, delivery: str) -> None:
+        model = serving_model(spark, data_dir, registry_dir)
         predictions = model.score(trips.where(has_model_inputs())).withColumns(model.stamp())
         scored.append_new(predictions, ["row_id"], delivery)
         rejected.append_new(trips.where(~has_model_inputs()), ["row_id"], delivery)

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.trips import MODEL_INPUTS, ZONES, valid_distance, valid_duration
+from modelyard.functions.trips import MAX_DISTANCE, MAX_DURATION, MIN_DURATION, MODEL_INPUTS, ZONES
 from modelyard.ml.learners import with_prediction
 from modelyard.ml.route_regression import MOMENTS, pool_moments, route_moments, solve, withdrawn
 from modelyard.operators.actuals import ACTUAL, REPORT, latest_actuals
@@ -25,23 +25,29 @@ from modelyard.sources.tables import small_frame, stream_table
 from modelyard.streaming.actuals import ArrivalJoin
 from modelyard.streaming.runner import run_deliveries
 
+# Least squares follows outliers, so by default impossible durations and distances aren't learned.
+PLAUSIBLE = (
+    f"{ACTUAL} BETWEEN {MIN_DURATION} AND {MAX_DURATION} AND trip_distance > 0 AND trip_distance <= {MAX_DISTANCE}"
+)
+
 _TRIP = (*MODEL_INPUTS, PREDICTED)
 _LABELS = f"""
     {TRIP_ACTUALS}, pu_location_id bigint, do_location_id bigint, trip_distance double,
     predicted_duration_minutes double
 """
 _VERSIONS = """
-    model_version int, reported_until timestamp_ntz, new_labels bigint, training_rows bigint,
-    served_rmse double, previous_rmse double, fitted_rmse double
+    model_version int, reported_until timestamp_ntz, new_labels bigint, rejected_labels bigint,
+    training_rows bigint, served_rmse double, previous_rmse double, fitted_rmse double
 """
 
 
 class IncrementalTrainer:
     """The labels, the route moments and the saved versions of a model that keeps learning."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, learn_where: str | None = PLAUSIBLE):
         self.spark = spark
         self.folder = folder
+        self._is_learned = F.coalesce(F.expr(learn_where or "true"), F.lit(False))
         blocks = by_id_block("prediction_id")
         self._labels = KeyedTable(spark, f"{folder}/labels", _LABELS, ["prediction_id"], blocks)
         self._moments = KeyedTable(spark, f"{folder}/moments", MOMENTS, ZONES, by_hash(ZONES[0]))
@@ -69,9 +75,9 @@ class IncrementalTrainer:
         before = checkpoint(stored.join(reported, "prediction_id", "left_semi"))
         after = latest_actuals(before.unionByName(arrived), _TRIP)
         changed = checkpoint(after.join(before, list(REPORT), "left_anti"))
-        learned = _plausible(changed)
-        outdated = _plausible(before.join(changed, "prediction_id", "left_semi"))
-        if not (learned.isEmpty() and outdated.isEmpty()):
+        if not changed.isEmpty():
+            learned = changed.where(self._is_learned)
+            outdated = before.join(changed, "prediction_id", "left_semi").where(self._is_learned)
             changes = route_moments(learned, ACTUAL).unionByName(withdrawn(route_moments(outdated, ACTUAL)))
             self._moments.merge(changes, pool_moments, step)
             self._save_version(changed, step)
@@ -84,14 +90,15 @@ class IncrementalTrainer:
             return
         version, model = len(self._versions.portions()) + 1, solve(moments)
         save_model(self.spark, model, self._path_of(version))
-        scored = with_prediction(_plausible(changed), model, "fitted").withColumnRenamed(PREDICTED, "served")
+        scored = with_prediction(changed, model, "fitted").withColumnRenamed(PREDICTED, "served")
         if version > 1:
             scored = with_prediction(scored, self.load(version - 1), "previous")
         errors = (
             regression_measures(F.col(ACTUAL), F.col(name))["rmse"].alias(f"{name}_rmse")
             for name in {"served", "previous", "fitted"} & set(scored.columns)
         )
-        measured = scored.agg(F.max("reported_at").alias("reported_until"), F.count("*").alias("new_labels"), *errors)
+        counts = F.count("*").alias("new_labels"), F.count_if(~self._is_learned).alias("rejected_labels")
+        measured = scored.agg(F.max("reported_at").alias("reported_until"), *counts, *errors)
         entry = {"model_version": version, "training_rows": training_rows, **measured.first().asDict()}
         self._versions.append(small_frame(self.spark, [entry], _VERSIONS), step)
 
@@ -106,18 +113,20 @@ def stream_incremental_training(
     interval: str | None = None,
     files_per_trigger: int | None = None,
     versions_per_delivery: int = 3,
+    learn_where: str | None = PLAUSIBLE,
 ) -> DataFrame:
     """Train the linear duration model further on arriving true durations, saving a version at each step.
 
     A delivery's reports are learned in time order, in up to ``versions_per_delivery`` steps. There is one
-    row per version, with three errors on its new labels: of the predictions that were served, of the
-    version before it, which hadn't learned them, and its own.
+    row per version, with three errors on all its new labels: of the predictions that were served, of the
+    version before it, which hadn't learned them, and its own. Labels that fail the SQL condition
+    ``learn_where`` are measured and counted as ``rejected_labels``, but not fitted.
     """
     folder = f"{output_folder(spark, output_dir)}/stream_training"
     predictions = stream_table(spark, data_dir, "predictions", files_per_trigger)
     reports = stream_table(spark, data_dir, "trip_actuals", files_per_trigger).dropna(subset=ACTUAL)
     join = ArrivalJoin(predictions.select("prediction_id", *_TRIP), reports, folder)
-    trainer = IncrementalTrainer(spark, folder)
+    trainer = IncrementalTrainer(spark, folder, learn_where)
 
     def train(rows: DataFrame, delivery: str) -> None:
         pairs = checkpoint(join.new_pairs(rows, delivery))
@@ -126,8 +135,3 @@ def stream_incremental_training(
 
     run_deliveries(join.stream, train, folder, interval)
     return trainer.versions()
-
-
-def _plausible(labels: DataFrame) -> DataFrame:
-    """Least squares follows outliers, so impossible durations and distances aren't learned."""
-    return labels.where(valid_duration(F.col(ACTUAL)) & valid_distance(F.col("trip_distance")))

@@ -93,7 +93,7 @@ def test_a_file_counts_however_long_ago_it_was_written(spark, tmp_path):
     assert [row.request_count for row in windows.collect()] == [2, 2, 2]
 
 
-def test_a_bound_on_lateness_drops_only_what_comes_later(spark, tmp_path):
+def test_a_bound_on_lateness_drops_only_what_comes_later(spark, tmp_path, caplog):
     now = datetime(2025, 3, 1)
     for number, days_late in enumerate([0, 0, 1, 9]):
         moment = now - timedelta(days=days_late)
@@ -101,6 +101,7 @@ def test_a_bound_on_lateness_drops_only_what_comes_later(spark, tmp_path):
         data = add_file(tmp_path / "data", "predictions", [row])
         hours = streaming.stream_prediction_volume(spark, data, f"{tmp_path}/out", lateness="3 days")
     assert dict(hours.select("window_start", "total_predictions").collect()) == {now: 2, now - timedelta(1): 1}
+    assert caplog.text.count("had 1 rows or groups of rows that came too late") == 1
 
 
 def test_the_watermarked_join_finds_the_same_pairs_within_its_bound(spark, odd_dir):
