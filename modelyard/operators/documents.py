@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_PLAIN_INTEGER = r"\A-?[1-9][0-9]*\z"
+_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
 
 
 def with_document(df: DataFrame, column: str, name: str = "document") -> DataFrame:
@@ -37,7 +38,12 @@ def json_number(text: Column) -> Column:
 
 def json_integer(text: Column) -> Column:
     """The value of a whole JSON number, such as 7, 7.0 or "7"; null for anything else."""
-    return F.when(json_number(text) % 1 == 0, text.try_cast("decimal(38, 0)"))
+    # Decided on the digits, since a double would round 7.00000000000000000001 to a whole number.
+    whole, fraction, exponent = (F.regexp_extract(text, _JSON_NUMBER, group) for group in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    before_point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    is_whole = text.rlike(_PLAIN_INTEGER) | ((whole != "") & (significant <= F.greatest(before_point, F.lit(0))))
+    return F.when(is_whole, text.try_cast("decimal(38, 0)"))
 
 
 def with_number_at(df: DataFrame, column: str, path: str, name: str) -> DataFrame:
