@@ -181,7 +181,8 @@ def _search(trees: DataFrame, probes: DataFrame, percent: int, all_links: bool)
     portions = _parts_needed(probes, key, "portions")
     content = ["component", "size", "items.frequency", "items.element", "items.weight"]
     probing = _deal(probes, portions, key, "portions", "portion").join(trees.drop(*key), "row")
-    stored = portions.attach(trees.join(probes, key, "left_semi"), key).fillna({"portions": 1})
+    probed = trees.join(probes.select(*key).distinct(), key, "left_semi")
+    stored = portions.attach(probed, key).fillna({"portions": 1})
     work = stored.select(*key, _each_below("portions").alias("portion"), *content, F.lit(True).alias("stored")).union(
         probing.select(*key, "portion", *content, F.lit(False))
     )

@@ -25,13 +25,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from modelyard.functions.sampling import DEFAULT_SEED, uniform
 from modelyard.llm import ragged
 from modelyard.llm.corpus import ids_and_texts
-from modelyard.llm.runtime import ship_package, text_batches
+from modelyard.llm.runtime import BATCH_BYTES, ship_package, text_batches
 from modelyard.operators.joins import Lookup
 from modelyard.session import checkpoint
 
 # A bucket, which one task holds in memory, gets as many shingles as this much text has.
 TEXT_BYTES_PER_BUCKET = 8 * 1024 * 1024
 
+# In a very large corpus the blocks grow, so that a shingle that is in all of them has fewer entries.
+_WANTED_BLOCKS = 2**15
+_MOST_BLOCK_BYTES = 32 * 1024 * 1024
+
 _DOCUMENT = pa.struct(
     {"row": pa.int64(), "doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "groups": pa.list_(pa.int64())}
 )
@@ -107,10 +111,11 @@ def _resolve_all(texts: DataFrame, words: int) -> DataFrame:
     ship_package(spark)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), spark.sparkContext.defaultParallelism)
+    block_bytes = min(max(text_bytes // _WANTED_BLOCKS, BATCH_BYTES), _MOST_BLOCK_BYTES)
     tasks = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_batches(batches):
+        for block in text_batches(batches, limit=block_bytes):
             yield from _scan_block(block, words, buckets)
 
     # The sort makes a retried task form the same blocks, whatever order a shuffle delivers its rows in.
@@ -183,12 +188,11 @@ def _resolve_bucket(table: pa.Table) -> pa.Table:
     An element is named by the sum of the keys of all groups that hold the shingle.
     """
     batches = [_batch(_RESOLVED, document=table["document"].drop_null().combine_chunks())]
-    if postings := table["postings"].drop_null().to_pylist():
-        shingles = np.concatenate([np.frombuffer(part["shingles"], np.uint64) for part in postings])
-        numbers = [_group_numbers(part["groups"], len(part["shingles"]) // 8) for part in postings]
-        source = ragged.owners(ragged.offsets_of(list(map(len, numbers))))
-        blocks, documents = (np.array([part[name] for part in postings]) for name in ("block", "documents"))
-        numbers = np.concatenate(numbers)
+    if len(postings := table["postings"].drop_null().combine_chunks()):
+        data, offsets = ragged.unpack(postings.field("shingles"))
+        shingles, source = data.view(np.uint64), ragged.owners(offsets // 8)
+        blocks, documents = (postings.field(name).to_numpy() for name in ("block", "documents"))
+        numbers = _group_numbers(postings.field("groups"), np.diff(offsets) // 8)
 
         order = np.argsort(shingles)
         blocks_holding = np.diff(ragged.run_offsets(shingles[order]))
@@ -201,9 +205,14 @@ def _resolve_bucket(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches(batches)
 
 
-def _group_numbers(packed: bytes, count: int) -> np.ndarray:
-    """A block sends its group numbers in the narrowest type that holds them."""
-    return np.frombuffer(packed, f"u{len(packed) // count}")
+def _group_numbers(packed: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """Each block sends its group numbers in the narrowest type that holds them."""
+    data, offsets = ragged.unpack(packed)
+    widths, numbers = np.diff(offsets) // counts, np.empty(counts.sum(), np.uint32)
+    for width in np.unique(widths):
+        own = widths == width
+        numbers[np.repeat(own, counts)] = data[np.repeat(own, np.diff(offsets))].view(f"u{width}")
+    return numbers
 
 
 def _group_keys(blocks: np.ndarray, numbers: np.ndarray) -> np.ndarray:

@@ -96,6 +96,7 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, size, percent, smal
     if small_trees:
         monkeypatch.setattr(jaccard, "ELEMENTS_PER_TREE", 1500)
         monkeypatch.setattr(jaccard, "LARGE_COMPONENT", 4)
+        monkeypatch.setattr("modelyard.llm.shingles.BATCH_BYTES", 5000)
     texts = tangled_texts()
     sets = {doc_id: shingles(text, size) for doc_id, text in enumerate(texts)}
     labels = least_reachable(sets, all_links(sets, percent))
