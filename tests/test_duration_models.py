@@ -58,10 +58,10 @@ def test_every_trip_is_a_training_row_with_its_own_distance(spark, odd_dir):
 
 
 def test_a_route_with_three_trips_differs_from_an_unseen_one(spark):
-    rows = [(route, 1, 2.0, 10.0 + 20 * (route % 2) + n / 10) for route in range(80) for n in range(3)]
+    rows = [(route, 1, 2.0, 10.0 + 10 * (route % 3) + n / 10) for route in range(90) for n in range(3)]
     train = TrainingSet.by_route(small_frame(spark, [*rows, (500, 1, 2.0, 22.0)], TRIPS))
     model = train.fit_boosted(rounds=3, max_depth=3, learning_rate=0.3)
-    quick, slow, unseen = predictions(model, small_frame(spark, [(route, 1, 2.0, None) for route in (0, 1, 99)], TRIPS))
+    quick, slow, unseen = predictions(model, small_frame(spark, [(route, 1, 2.0, None) for route in (0, 2, 99)], TRIPS))
     assert quick + 5 < unseen < slow - 5
     # The only trip of its route learns nothing from itself.
     assert train.rows.where("duration = 22").first().features.toArray().tolist() == [2, 0, 0, 0, 0]
