@@ -11,11 +11,11 @@ from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm import ragged
-from modelyard.session import shared_folder
+from modelyard.session import checkpoint, shared_folder
 
 # Array code works on this many bytes of text at a time, or on one longer text.
 BATCH_BYTES = 2 * 1024 * 1024
@@ -47,6 +47,13 @@ def ship_package(spark: SparkSession) -> None:
         _served_contexts.add(context)
 
 
+def checkpoint_and_free(df: DataFrame) -> DataFrame:
+    """Checkpoint, and let Spark drop the shuffle files behind it now rather than at some garbage collection."""
+    stored = checkpoint(df)
+    df._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
+
+
 def text_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:

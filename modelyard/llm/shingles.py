@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from modelyard.functions.sampling import DEFAULT_SEED, uniform
 from modelyard.llm import ragged
 from modelyard.llm.corpus import ids_and_texts
-from modelyard.llm.runtime import BATCH_BYTES, ship_package, text_batches
+from modelyard.llm.runtime import BATCH_BYTES, checkpoint_and_free, ship_package, text_batches
 from modelyard.operators.joins import Lookup
 from modelyard.session import checkpoint
 
@@ -60,7 +60,7 @@ class ShingleSets(NamedTuple):
 
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> ShingleSets:
     """The sets of shingles of ``words`` words, reduced for a join at a similarity of ``percent`` or more."""
-    resolved = checkpoint(_resolve_all(ids_and_texts(docs), words))
+    resolved = checkpoint_and_free(_resolve_all(ids_and_texts(docs), words))
     documents = resolved.where(F.col("document").isNotNull()).select("document.*")
     linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     copies = (
