@@ -24,6 +24,10 @@ _NO_RANK = 2**31 - 1
 # Merging in lockstep takes a round per merge, so longer pieces use a heap instead.
 _LOCKSTEP_BYTES = 96
 
+# A task that encodes and decodes has two Python workers, so each keeps little. Merging again is cheap.
+_CACHE_BYTES = 24 * 1024 * 1024
+_BATCH_BYTES = 1024 * 1024
+
 
 class BytePairCodec:
     """Encodes texts and decodes ids by a table of ranks, which must hold all 256 single bytes.
@@ -39,14 +43,13 @@ class BytePairCodec:
 
         Null and empty texts have no tokens. There are no special tokens: their names are ordinary text.
         """
-        vocabulary = self._vocabulary
-        encode = streaming_udf(lambda texts: vocabulary.value.encode(texts), "ids binary, offsets array<int>")
-        return encode(whole_text(text))
+        vocabulary, fields = self._vocabulary, "ids binary, offsets array<int>"
+        return streaming_udf(lambda texts: vocabulary.value.encode(texts), fields, _BATCH_BYTES)(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that packed ids stand for. Null for null, for a cut-off id and for an unknown one."""
         vocabulary = self._vocabulary
-        return streaming_udf(lambda values: vocabulary.value.decode(values), "binary")(ids)
+        return streaming_udf(lambda values: vocabulary.value.decode(values), "binary", _BATCH_BYTES)(ids)
 
 
 def decode_span(text: Column | str, offsets: Column | str, start: Column | int, stop: Column | int) -> Column:
@@ -82,7 +85,7 @@ class Vocabulary:
         }
         self._pairs = pd.Index(list(pairs), dtype=np.int64)
         self._pair_ranks = np.array([*pairs.values(), _NO_RANK])
-        self._cache = PieceCache()
+        self._cache = PieceCache(_CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         data, text_offsets = ragged.unpack(texts)
