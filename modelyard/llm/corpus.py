@@ -23,7 +23,10 @@ TABLES = {
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
+    table = spark.read.schema(TABLES[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    # A file of a few megabytes is usually one row group, which only one of its splits would get.
+    return table.repartition(cores) if len(table.inputFiles()) < table.rdd.getNumPartitions() < cores else table
 
 
 def whole_text(text: Column | str) -> Column:
