@@ -19,7 +19,7 @@ SALTS = 256
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left or anti equi-join in which null equals null, as it does in a grouping."""
+    """An inner, left, semi or anti equi-join in which null equals null, as it does in a grouping."""
     renamed = {name: f"_right_{name}" for name in on}
     same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

@@ -70,8 +70,8 @@ def replace_partitions(
     stored = [value for value, folder in folders.items() if exists(df.sparkSession, folder)]
     writer = df.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
     writer.save(path, mode="overwrite", partitionBy=column, partitionOverwriteMode="dynamic")
-    filled = {row[0] for row in df.where(F.col(column).isin(stored)).select(column).distinct().collect()}
-    for value in set(stored) - filled:
+    filled = df.where(F.col(column).isin(stored)).select(column).distinct().collect() if stored else []
+    for value in set(stored) - {row[0] for row in filled}:
         write_dataset(df.drop(column).where(F.lit(False)), folders[value], file_format)
 
 
