@@ -122,7 +122,9 @@ def _cut(texts: pa.Array, way: int) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     cuts[1:-1] = gaps[1:] & (classes[:-1] != BLANK)
     if way == AT_WORDS:
         word_ends = np.flatnonzero((classes[:-1] == LETTER) & (classes[1:] != LETTER) & ~gaps[1:]) + 1
-        cuts[word_ends] = _PUNCTUATION[data[word_ends]]
+        # Beyond Latin-1, normalising a letter may leave a combining mark, which then joins the punctuation.
+        is_latin_1 = (data[word_ends - 1] < 0x80) | (data[word_ends - 2] == 0xC3)
+        cuts[word_ends] = _PUNCTUATION[data[word_ends]] & is_latin_1
     cuts[offsets] = False
     if way != WITHOUT_SPACES:
         cuts[offsets] = True

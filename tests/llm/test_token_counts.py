@@ -48,6 +48,13 @@ def test_cutting_never_changes_the_ids(name, texts):
     assert own(name).lengths(batch).tolist() == list(map(len, expected))
 
 
+def test_a_letter_that_normalises_to_a_mark_is_not_cut_from_its_punctuation():
+    name, texts = "word_bpe_49k.json", ["ALİ! café, ok", "\u0958, \ufb2a."]
+    assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in own(name).ids(pa.array(texts))] == [
+        library(name)(text) for text in texts
+    ]
+
+
 def test_tokens_that_cross_spaces_rule_out_cuts_and_saved_truncation_is_ignored(tmp_path):
     vocabulary = {token: number for number, token in enumerate(["o", "f", " ", "t", "f ", "f t"])}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("f", " "), ("f ", "t")]))
