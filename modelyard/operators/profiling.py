@@ -16,11 +16,9 @@ MIN_ROWS = 1000
 MAX_NULL_PCT = 10.0
 
 
-def null_cell_pct(columns: Sequence[str], where: Column | None = None) -> Column:
-    """An aggregate: the percentage of null cells in these columns, among the rows that meet ``where``."""
+def null_cell_pct(columns: Sequence[str]) -> Column:
+    """An aggregate: the percentage of null cells in these columns."""
     nulls = total(F.col(name).isNull().cast("int") for name in columns)
-    if where is not None:
-        nulls = F.when(where, nulls)
     return percent(F.sum(nulls), F.count(nulls) * len(columns))
 
 
