@@ -32,13 +32,13 @@ class Words(NamedTuple):
 @cache
 def class_table() -> np.ndarray:
     """The class of every code point: category L, category N, white space, or anything else."""
-    points = np.r_[0:0xD800, 0xE000:0x110000].astype("<u4")
-    data = np.frombuffer(str(points, "utf-32-le").encode(), np.uint8)
-    offsets = np.append(np.flatnonzero(~ragged.continues_character(data)), len(data))
-    characters = ragged.pack(data, offsets).view(pa.large_string())
     table = np.full(0x110000, OTHER, np.uint8)
-    table[points[pc.utf8_is_alpha(characters).to_numpy(zero_copy_only=False)]] = LETTER
-    table[points[pc.utf8_is_numeric(characters).to_numpy(zero_copy_only=False)]] = NUMBER
+    for points in np.array_split(np.r_[0:0xD800, 0xE000:0x110000].astype("<u4"), 17):
+        data = np.frombuffer(str(points, "utf-32-le").encode(), np.uint8)
+        offsets = np.append(np.flatnonzero(~ragged.continues_character(data)), len(data))
+        characters = ragged.pack(data, offsets).view(pa.large_string())
+        table[points[pc.utf8_is_alpha(characters).to_numpy(zero_copy_only=False)]] = LETTER
+        table[points[pc.utf8_is_numeric(characters).to_numpy(zero_copy_only=False)]] = NUMBER
     table[list(WHITE_SPACE)] = BLANK
     return table
 
@@ -54,7 +54,7 @@ def byte_classes(data: np.ndarray) -> np.ndarray:
 
 def split_words(texts: pa.Array, symbols: bool = False) -> Words:
     """The runs of letters and of digits, and if asked those of other visible characters, in lower case."""
-    found, counts = [pa.array([], pa.large_binary())], [np.empty(0, np.int64)]
+    found, counts = [pa.array([], pa.large_binary()).dictionary_encode()], [np.empty(0, np.int64)]
     for rows in ragged.balanced_slices(ragged.unpack(texts)[1], _SPLIT_BYTES):
         data, offsets = ragged.unpack(texts[rows])
         classes = byte_classes(data)
@@ -63,8 +63,8 @@ def split_words(texts: pa.Array, symbols: bool = False) -> Words:
         begins[offsets] = True
         runs = np.flatnonzero(begins)
         kept = np.flatnonzero(classes[runs[:-1]] < (BLANK if symbols else OTHER))
-        found.append(ragged.pack(data, runs).take(kept))
+        found.append(ragged.pack(data, runs).take(kept).dictionary_encode())
         counts.append(np.diff(np.searchsorted(runs[kept], offsets)))
-    coded = pa.concat_arrays(found).dictionary_encode()
+    coded = pa.concat_arrays(found)
     distinct = pc.utf8_lower(coded.dictionary.view(pa.large_string()))
     return Words(distinct, coded.indices.to_numpy(), ragged.offsets_of(np.concatenate(counts)))

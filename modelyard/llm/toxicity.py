@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.sampling import uniform
 from modelyard.llm.corpus import ids_and_texts, whole_text
 from modelyard.llm.runtime import streaming_udf
 from modelyard.llm.toxicity_model import Settings, ToxicityModel
+from modelyard.session import checkpoint
 
 THRESHOLD = 0.7
 
@@ -32,11 +33,13 @@ def fit_toxicity_model(
     drawn = verdicts.join(texts, "doc_id", "left_semi").withColumn("draw", uniform(settings.seed, "toxicity", "doc_id"))
     clean, toxic = (drawn.where(F.col("toxic") == label).orderBy("draw").limit(rows_per_label) for label in (0, 1))
 
-    size = F.octet_length("text")
+    size = F.octet_length("text").cast("long")
     candidates = texts.where(size <= bytes_per_label).join(F.broadcast(clean.union(toxic)), "doc_id")
-    one_per_id = candidates.groupBy("toxic", "draw").agg(F.max("text").alias("text"))
-    so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy("draw"))
-    sample = one_per_id.withColumn("bytes", so_far).where(F.col("bytes") <= bytes_per_label).toArrow().sort_by("draw")
+    one_per_id = checkpoint(candidates.groupBy("toxic", "draw").agg(F.max("text").alias("text")))
+    sizes = one_per_id.select("toxic", "draw", size.alias("bytes")).toArrow().sort_by("draw").to_pandas()
+    fitting = sizes[sizes.groupby("toxic")["bytes"].cumsum() <= bytes_per_label]
+    last_draws = [float(max(fitting.draw[fitting.toxic == label], default=-1)) for label in (0, 1)]
+    sample = one_per_id.where(F.col("draw") <= F.get(F.lit(last_draws), "toxic")).toArrow().sort_by("draw")
     return ToxicityModel(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
 
 

@@ -24,6 +24,7 @@ from modelyard.llm.characters import Words, split_words
 NGRAM_SIZES = (3, 4, 5, 6, 7, 8)
 
 _WINDOWS_PER_PASS = 256
+_WORDS_PER_PASS = 100_000
 _MIN_HASHES = 8
 
 
@@ -145,8 +146,8 @@ class ToxicityModel:
 
         features, windows = self._features(words.distinct), self._windows(words)
         by_word = np.bincount(features.slot // 2, evidence[features.row] * features.share, len(words.distinct))
-        so_far = np.append(0, np.cumsum(by_word[words.index]))
-        odds = so_far[windows.stop] - so_far[windows.start]
+        spans = map(slice, windows.start, windows.stop)
+        odds = np.array([by_word[words.index[span]].sum() for span in spans])
         clean_windows = np.flatnonzero(labels[ragged.owners(windows.offsets)] == 0)
         half = settings.windows_per_step // 2
         for done in range(settings.rounds):
@@ -188,11 +189,14 @@ def _feature_keys(distinct: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
     opening, closing, nothing = (pa.scalar(mark, distinct.type) for mark in ("<", ">", ""))
     data, offsets = ragged.unpack(pc.binary_join_element_wise(opening, distinct, closing, nothing))
     eight_bytes = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
-    word, places = ragged.owners(offsets), np.arange(len(data))
-    room = offsets[1:][word] - places
-    for size in NGRAM_SIZES:
-        places = places[room[places] >= size]
-        yield word[places], (eight_bytes[places] & (256**size - 1)) * 0x9E3779B97F4A7C15
+    lengths, fits = np.diff(offsets), np.ones(len(data), bool)
+    for size in range(2, max(NGRAM_SIZES) + 1):
+        fits[offsets[1:] - np.minimum(lengths, size - 1)] = False
+        if size in NGRAM_SIZES:
+            keys = eight_bytes[fits]
+            keys &= 256**size - 1
+            keys *= 0x9E3779B97F4A7C15
+            yield np.repeat(np.arange(len(lengths), dtype=np.int32), np.maximum(lengths - size + 1, 0)), keys
 
 
 def _fit_vocabularies(words: Words, labels: np.ndarray, settings: Settings) -> tuple[list[pd.Index], np.ndarray]:
@@ -207,8 +211,7 @@ def _fit_vocabularies(words: Words, labels: np.ndarray, settings: Settings) -> t
     share = counts[1].sum() / counts.sum()
     vocabularies, evidence = [], []
     for word, key in _feature_keys(words.distinct):
-        feature, keys = pd.factorize(key)
-        clean, toxic = (np.bincount(feature, by_word[word], len(keys)) for by_word in counts)
+        keys, clean, toxic = _recurring_features(word, key, counts)
         total = clean + toxic
         outcomes = (toxic, total * share), (clean, total * (1 - share))
         surprise = sum(seen * np.log(np.maximum(seen, 1) / expected) for seen, expected in outcomes)
@@ -222,18 +225,30 @@ def _fit_vocabularies(words: Words, labels: np.ndarray, settings: Settings) -> t
     return vocabularies, np.concatenate(evidence)
 
 
+def _recurring_features(word: np.ndarray, key: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The keys that occur more than once, and their counts by label. A sixteenth at a time saves memory."""
+    parts, part_of = [], key.view(np.uint8)[7::8] >> 4
+    for own in (part_of == part for part in range(16)):
+        feature, keys = pd.factorize(key[own])
+        clean, toxic = (np.bincount(feature, by_word[word[own]], len(keys)) for by_word in counts)
+        parts.append([values[clean + toxic > 1] for values in (keys, clean, toxic)])
+    return [np.concatenate(values) for values in zip(*parts, strict=True)]
+
+
 def _distinct_documents(words: Words) -> np.ndarray:
     """The documents that have words and aren't near copies of earlier ones, whose words would all look telling."""
-    triples, offsets = ragged.ngram_hashes(ragged.mix(np.arange(len(words.distinct)))[words.index], words.offsets, 3)
-    filled = np.flatnonzero(np.diff(offsets))
-    seen_before = np.zeros(len(filled), int)
-    for _ in range(_MIN_HASHES):
-        triples *= 0x9E3779B97F4A7C15
-        seen_before += pd.Index(np.minimum.reduceat(triples, offsets[filled])).duplicated()
-    return filled[2 * seen_before < _MIN_HASHES]
+    min_hashes = [[np.empty(0, np.uint64)] for _ in range(_MIN_HASHES)]
+    for documents in ragged.balanced_slices(words.offsets, _WORDS_PER_PASS):
+        bounds = words.offsets[documents.start : documents.stop + 1]
+        triples, offsets = ragged.ngram_hashes(ragged.mix(words.index[bounds[0] : bounds[-1]]), bounds - bounds[0], 3)
+        for found in min_hashes:
+            triples *= 0x9E3779B97F4A7C15
+            found.append(np.minimum.reduceat(triples, offsets[:-1][np.diff(offsets) > 0]))
+    seen_before = sum(pd.Index(np.concatenate(found)).duplicated() for found in min_hashes)
+    return np.flatnonzero(np.diff(words.offsets))[2 * seen_before < _MIN_HASHES]
 
 
 def _select(words: Words, documents: np.ndarray) -> Words:
-    lengths = np.diff(words.offsets)[documents]
-    index, used = pd.factorize(words.index[ragged.ranges(words.offsets[documents], lengths)])
-    return Words(words.distinct.take(used), index.astype(np.int32), ragged.offsets_of(lengths))
+    lengths = np.diff(words.offsets)
+    kept = np.repeat(np.isin(np.arange(len(lengths)), documents), lengths)
+    return Words(words.distinct, words.index[kept], ragged.offsets_of(lengths[documents]))
