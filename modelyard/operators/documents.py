@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.session import under_setting
+
 _PLAIN_INTEGER = r"\A-?[1-9][0-9]*\z"
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
 
 
-def with_document(df: DataFrame, column: str, name: str = "document") -> DataFrame:
-    """Add the text of ``column`` as a variant, null unless all of it is one strict JSON value.
+def with_parsed(df: DataFrame, column: str, name: str, read: Callable[[Column], Column]) -> DataFrame:
+    """Add what ``read`` takes from the variant in ``column``, which is null unless the text is one strict JSON value.
 
-    Of repeated keys the last one wins. Spark offers that only as a session setting, which this
-    turns on; it makes ``parse_json`` accept such documents and affects nothing else.
+    Of repeated keys the last one wins.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value and ignores what follows. So the text is parsed inside
     # an array, followed by its own hash: only a single, whole value leaves that hash in second place.
     seal = F.xxhash64(column)
     wrapped = F.concat(F.lit("["), F.col(column), F.lit(","), seal.cast("string"), F.lit("]"))
     is_whole = F.try_variant_get("_wrapped", "$[1]", "bigint") == seal
-    return df.withColumn("_wrapped", F.try_parse_json(wrapped)).select(
-        *df.columns, F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", "variant")).alias(name)
-    )
+
+    def parse() -> DataFrame:
+        return (
+            df.withColumn("_wrapped", F.try_parse_json(wrapped))
+            .withColumn("_document", F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", "variant")))
+            .select(*df.columns, read(F.col("_document")).alias(name))
+        )
+
+    return under_setting(df.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true", parse)
 
 
 def is_object(document: Column) -> Column:
@@ -48,5 +56,4 @@ def json_integer(text: Column) -> Column:
 
 def with_number_at(df: DataFrame, column: str, path: str, name: str) -> DataFrame:
     """Add the number at a path such as ``$.a.b[0]`` of a JSON column, null if there is none."""
-    text = F.try_variant_get("_document", path, "string")
-    return with_document(df, column, "_document").select(*df.columns, json_number(text).alias(name))
+    return with_parsed(df, column, name, lambda document: json_number(F.try_variant_get(document, path, "string")))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.trips import INPUT_RULES, MODEL_INPUTS, ZONE_NAMES, ZONES
-from modelyard.operators.documents import is_object, json_integer, json_number, with_document
+from modelyard.operators.documents import is_object, json_integer, json_number, with_parsed
 from modelyard.operators.predictions import PREDICTED
 
 SINGLE_ENDPOINT, BATCH_ENDPOINT = "/predict", "/predict/batch"
@@ -26,16 +26,18 @@ def parse_requests(log: DataFrame, endpoints: Sequence[str] = (SINGLE_ENDPOINT,
     A trip's field is null where it is missing or no number of the right kind.
     """
     requests = log.where(F.col("endpoint").isin(*endpoints)).select("request_id", "endpoint", "body").distinct()
-    document = F.col("document")
-    texts = F.when(
-        F.col("endpoint") == BATCH_ENDPOINT, F.try_variant_get(document, "$.trips", f"array<{_TRIP_TEXT}>")
-    ).when(is_object(document), F.array(F.try_variant_get(document, "$", _TRIP_TEXT)))
 
     def typed(trip: Column) -> Column:
         zones = (json_integer(trip[key]).alias(zone) for zone, key in ZONE_NAMES.items())
         return F.struct(*zones, json_number(trip["trip_distance"]).alias("trip_distance"))
 
-    return with_document(requests, "body").select(*requests.columns, F.transform(texts, typed).alias("trips"))
+    def trips_of(document: Column) -> Column:
+        texts = F.when(
+            F.col("endpoint") == BATCH_ENDPOINT, F.try_variant_get(document, "$.trips", f"array<{_TRIP_TEXT}>")
+        ).when(is_object(document), F.array(F.try_variant_get(document, "$", _TRIP_TEXT)))
+        return F.transform(texts, typed)
+
+    return with_parsed(requests, "body", "trips", trips_of)
 
 
 def validate_requests(parsed: DataFrame) -> DataFrame:

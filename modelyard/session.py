@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,9 +21,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 def build_session(
     app_name: str = "modelyard", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -60,6 +64,26 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def under_setting(spark: SparkSession, key: str, value: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``build`` with a session setting, leaving the session as it was.
+
+    Spark may read a setting as late as when the plan runs. So in a session that lacks it, the result is
+    computed at once.
+    """
+    with _changing_settings:
+        before = spark.conf.get(key, None)
+        if before == value:
+            return build()
+        spark.conf.set(key, value)
+        try:
+            return checkpoint(build())
+        finally:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 10
 ) -> list[Result]:

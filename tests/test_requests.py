@@ -8,7 +8,7 @@ from modelyard.operators.documents import with_number_at
 from modelyard.operators.requests import parse_requests, validate_requests
 from modelyard.plans import serving
 from modelyard.sources.tables import small_frame
-from tests.support import add_file, copy_tables, records
+from tests.support import add_file, copy_tables, records, settings
 
 # All bodies here are made up, and most are broken on purpose.
 GOOD = '{"PULocationID": 7, "DOLocationID": 7, "trip_distance": 2.5}'
@@ -90,6 +90,17 @@ def test_the_last_of_repeated_keys_wins_at_every_level(spark):
     assert dict(with_number_at(replies, "body", "$.a.b[0]", "number").collect()) == cases
 
 
+def test_a_session_that_refuses_repeated_keys_is_left_as_it_was(spark):
+    key, replies = "spark.sql.variant.allowDuplicateKeys", small_frame(spark, [['{"a": 1, "a": 2}']], "body string")
+    with settings(spark, {key: "false"}):
+        parsed = with_number_at(replies, "body", "$.a", "number")
+        assert spark.conf.get(key) == "false"
+        assert [row.number for row in parsed.union(parsed).collect()] == [2, 2]
+        spark.conf.unset(key)
+        assert with_number_at(replies, "body", "$.a", "number").first().number == 2
+        assert spark.conf.get(key, None) is None
+
+
 @pytest.fixture
 def log_dir(odd_dir, tmp_path):
     bodies = {1: f'{{"trips": [{OTHER}, {GOOD}, {OTHER}]}}', 2: f'{{"trips": [{GOOD}, {{}}]}}'}
