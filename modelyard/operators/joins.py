@@ -55,11 +55,11 @@ def _row_bytes(df: DataFrame) -> Column:
 
 
 def salted_join(df: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Scatter the rows of each hot key over ``SALTS`` sub-keys, and repeat its table row for each."""
+    """Scatter the rows of each hot key over up to ``SALTS`` sub-keys, and repeat its table row for each."""
     digest = F.xxhash64(*on).alias("_digest")
     counts = checkpoint(df.groupBy(digest).count())
     hot = counts.where(F.col("count") > HOT_SHARE * counts.agg(F.sum("count")).scalar())
-    spread = F.broadcast(hot.select("_digest", F.lit(SALTS).alias("_salts")))
+    spread = F.broadcast(hot.select("_digest", F.least("count", F.lit(SALTS)).cast("int").alias("_salts")))
 
     def with_salts(side: DataFrame) -> DataFrame:
         return side.select("*", digest).join(spread, "_digest", "left").fillna({"_salts": 1})

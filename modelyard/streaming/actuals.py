@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.operators.actuals import ACTUAL, REPORT, prediction_error
+from modelyard.operators.joins import salted_join
 from modelyard.operators.predictions import PREDICTED, SAVED_AT
 from modelyard.session import output_folder
 from modelyard.sources.files import read_dataset
@@ -25,7 +26,7 @@ class ArrivalJoin:
 
     Both sides are kept in Parquet tables by blocks of ids, and a delivery is joined only with the
     blocks it has ids in. Spark's own stream join would have to hold every row in its state store for
-    ever, or drop the late ones.
+    ever, or drop the late ones. The reports of a much-corrected prediction are spread over many tasks.
     """
 
     def __init__(self, predictions: DataFrame, reports: DataFrame, folder: str):
@@ -41,7 +42,8 @@ class ArrivalJoin:
         reports = self._reports.append_new(side(rows, "report"), REPORT, delivery)
         waiting = self._reports.read_near(predictions, "prediction_id", without=delivery)
         answered = self._predictions.read_near(reports, "prediction_id")
-        return reports.join(answered, "prediction_id").unionByName(waiting.join(predictions, "prediction_id"))
+        key = ["prediction_id"]
+        return salted_join(reports, answered, key, "inner").unionByName(salted_join(waiting, predictions, key, "inner"))
 
 
 def stream_match_actuals(

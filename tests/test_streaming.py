@@ -6,6 +6,7 @@ import time
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from modelyard import catalog, streaming
 from modelyard.ml.route_regression import route_moments, solve
@@ -13,6 +14,7 @@ from modelyard.operators.actuals import ACTUAL, with_actuals
 from modelyard.session import run_concurrently
 from modelyard.sources.incremental import AppendTable, KeyedTable
 from modelyard.sources.tables import read_table
+from modelyard.streaming.actuals import ArrivalJoin
 from modelyard.streaming.training import IncrementalTrainer
 from tests.odd_tables import trip
 from tests.support import (
@@ -109,6 +111,15 @@ def test_the_watermarked_join_finds_the_same_pairs_within_its_bound(spark, odd_d
     assert_matches_sql(pairs, "stream_match_actuals", odd_dir)
 
 
+def test_the_reports_of_one_prediction_are_paired_in_many_tasks(spark, tmp_path, as_if_large):
+    add_file(tmp_path, "predictions", [{"prediction_id": number} for number in range(3)])
+    add_file(tmp_path, "trip_actuals", [{"prediction_id": 1, ACTUAL: float(number)} for number in range(2000)])
+    predictions, reports = (read_table(spark, str(tmp_path), table) for table in ("predictions", "trip_actuals"))
+    join = ArrivalJoin(predictions, reports, f"{tmp_path}/out")
+    by_task = [row[1] for row in join.new_pairs(join.stream, "first").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 2000 and max(by_task) < 800
+
+
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, odd_dir):
     def stop_once_caught_up():
         deadline = time.monotonic() + 120
