@@ -1,7 +1,12 @@
 """Trip files: ingesting them, checking them and encoding them."""
 
 from modelyard.plans.trips.features import trip_feature_matrices, trip_period_pairs, trip_route_vocabulary
-from modelyard.plans.trips.ingest import trip_dataset_manifest, trip_dataset_prepare, trip_month_ingest
+from modelyard.plans.trips.ingest import (
+    trip_dataset_manifest,
+    trip_dataset_prepare,
+    trip_dataset_status,
+    trip_month_ingest,
+)
 from modelyard.plans.trips.quality import (
     approx_trip_quantiles,
     trip_distinct_codes,
@@ -14,6 +19,7 @@ __all__ = [
     "approx_trip_quantiles",
     "trip_dataset_manifest",
     "trip_dataset_prepare",
+    "trip_dataset_status",
     "trip_distinct_codes",
     "trip_duration_histogram",
     "trip_feature_matrices",

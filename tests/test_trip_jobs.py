@@ -1,5 +1,7 @@
+import hashlib
 import json
 import re
+import shutil
 
 import pytest
 
@@ -52,6 +54,21 @@ def test_preparing_some_months_again_leaves_the_others(spark, tmp_path):
     assert spark.read.parquet(f"{out}/processed_trips").count() == 3
 
 
+def test_the_status_tells_changed_sources_from_changed_files(spark, tmp_path):
+    data, out = add_file(tmp_path / "data", "trips", map(trip, ["2025-01", "2025-02", "2025-03"])), tmp_path / "out"
+    first = sorted(trips.trip_dataset_status(spark, data, str(out)).collect())
+    assert [row.status for row in first] == ["current"] * 3
+    january, february, _ = sorted(out.glob("processed_trips/*/*.parquet"))
+    file_digest = hashlib.sha256(january.read_bytes()).hexdigest()
+    assert first[0][2:] == (1, 1, 1, 1, january.stat().st_size, hashlib.sha256(file_digest.encode()).hexdigest())
+
+    shutil.copy(february, february.with_name("part-copy.parquet"))
+    add_file(data, "trips", [trip("2025-03"), trip("2025-04")])
+    later = sorted(trips.trip_dataset_status(spark, data, str(out)).collect())
+    assert later[0] == first[0]
+    assert [row[1:5] for row in later[1:]] == [("damaged", 1, 1, 2), ("outdated", 2, 1, 1), ("missing", 1, 0, 0)]
+
+
 def test_the_checksum_follows_content_and_nothing_else(spark, tmp_path):
     a, b = {"pickup": 1}, {"pickup": 3}
     same = [[a, b], [b, {**a, "vendor_id": 9}, {**a, "seconds": 5}]]
