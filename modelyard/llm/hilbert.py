@@ -36,7 +36,7 @@ class Curves:
     """Several orders of all vectors, in each of which near vectors tend to be near.
 
     Neighbours that one curve's grid separates mostly share a cell in another, as each curve has its own
-    projection and its own shift. The ``sample`` only centres and scales the grids.
+    projection and its own shift. The ``sample`` only turns, centres and scales the grids.
     """
 
     def __init__(self, sample: np.ndarray, curves: int, axes: int, seed: int):
@@ -44,7 +44,8 @@ class Curves:
         axes = min(axes, sample.shape[1], _KEY_BITS)
         self._bits = min(_KEY_BITS // axes, _MOST_BITS_PER_AXIS)
         self._centre = np.median(sample, axis=0)
-        self._projections = np.linalg.qr(random.standard_normal((curves, sample.shape[1], axes))).Q
+        directions = random.standard_normal((curves, sample.shape[1], axes))
+        self._projections = _towards_main_axes(directions, sample - self._centre)
         spread = np.quantile(np.abs((sample - self._centre) @ self._projections), 0.68, axis=(1, 2), keepdims=True)
         self._projections /= np.where(spread > 0, spread, 1)
         self._shifts = random.uniform(-0.5, 0.5, (curves, 1, axes))
@@ -54,3 +55,13 @@ class Curves:
         shifted = (vectors - self._centre) @ self._projections + self._shifts
         cells = np.clip(np.nan_to_num(shifted / _EXTENT + 1) * 2 ** (self._bits - 1), 0, 2**self._bits - 1)
         return hilbert_keys(cells.T, self._bits)
+
+
+def _towards_main_axes(directions: np.ndarray, centred: np.ndarray) -> np.ndarray:
+    """Orthonormal axes that lean to where the vectors differ most, so that a key spends few bits on noise.
+
+    One step of subspace iteration does that and leaves the curves different. Outliers count like other vectors.
+    """
+    reach = np.abs(centred).max(axis=1, keepdims=True)
+    levelled = centred / np.where(reach > 0, reach, 1)
+    return np.linalg.qr(levelled.T @ (levelled @ directions)).Q

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from modelyard.llm import neighbours
+from modelyard.llm import hilbert, neighbours
 from modelyard.llm.corpus import TABLES
-from modelyard.llm.hilbert import hilbert_keys
+from modelyard.llm.hilbert import Curves, hilbert_keys
 from modelyard.llm.neighbours import nearest_neighbours
 from modelyard.sources.tables import small_frame
 from tests.llm.samples import with_clashing_columns
@@ -32,6 +32,28 @@ def test_the_curve_visits_every_cell_once_and_only_steps_to_a_neighbour(axes, bi
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_among_much_noise_the_curves_need_half_the_window_of_purely_random_ones(monkeypatch):
+    random = np.random.default_rng(2)
+    matrix = 0.15 * random.standard_normal((5000, 256))
+    matrix[:, :4] += random.standard_normal((5000, 4))
+    matrix[1] *= 1e12
+    nearest = {n: np.argsort(np.linalg.norm(matrix - matrix[n], axis=1))[1:11] for n in range(0, 5000, 50)}
+
+    def window_needed():
+        positions = Curves(matrix[:2048], curves=6, axes=12, seed=1).keys(matrix).argsort(axis=0).argsort(axis=0)
+        gaps = [np.abs(positions[others] - positions[n]).min(axis=1) for n, others in nearest.items()]
+        return np.quantile(gaps, 0.97)
+
+    leaning = window_needed()
+    monkeypatch.setattr(hilbert, "_towards_main_axes", lambda directions, centred: np.linalg.qr(directions).Q)
+    assert 2 * leaning < window_needed()
+
+
+def test_equal_vectors_get_equal_keys():
+    keys = Curves(np.ones((5, 8)), curves=3, axes=4, seed=1).keys(np.ones((2, 8)))
+    assert keys.shape == (2, 3) and (keys[0] == keys[1]).all()
+
+
 @pytest.mark.parametrize(("cluster_spread", "widest_window"), [(8, 150), (0, 3000)])
 def test_recall_holds_for_queries_outside_the_sample(spark, monkeypatch, cluster_spread, widest_window):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 200)
