@@ -120,11 +120,7 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
     It is the share of positive-negative pairs in the right order. The pairs are counted, never
     formed: each distinct score's positives beat the running total of negatives below it.
     """
-    tallies = (
-        df.dropna(subset=[label, score])
-        .groupBy(*by, score)
-        .agg(F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros"))
-    )
+    tallies = _tallies(df, label, score, by)
     wins = F.sum(F.col("ones") * (F.col("zeros_so_far") - F.col("zeros") / 2))
     return (
         running_totals(tallies, by, [score], "zeros")
@@ -137,9 +133,61 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
     )
 
 
+def best_threshold(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """Of all scores that occur, the ``threshold`` with the best F1, ties to the greatest, and how it does.
+
+    ``average_precision`` is the area under the whole precision-recall curve; null without positives.
+    """
+    curve = running_totals(_tallies(df, label, score, by), by, [F.desc(score)], "ones", "zeros")
+    hits, positives = F.col("ones_so_far"), F.col("ones_total")
+    selected = hits + F.col("zeros_so_far")
+    point = {
+        "f1_score": share_or_zero(2 * hits, selected + positives),
+        "threshold": F.col(score),
+        "selected": selected,
+        "precision_score": share_or_zero(hits, selected),
+        "recall_score": share_or_zero(hits, positives),
+    }
+    area = F.try_divide(F.sum(F.col("ones") * point["precision_score"]), F.sum("ones"))
+    best = curve.groupBy(*by).agg(F.max(F.struct(*named(point))).alias("_best"), area.alias("average_precision"))
+    return best.select(*by, *(f"_best.{name}" for name in ("threshold", "selected", *SCORES)), "average_precision")
+
+
+def calibration(df: DataFrame, label: str, probability: str, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
+    """For each equal-width ``bin`` of probabilities that has rows, their mean and the ``observed_rate`` of class 1.
+
+    Every row repeats its group's ``brier_score``, and its ``calibration_error``: the mean gap between the two.
+    """
+    if bins < 1:
+        raise ValueError("There must be at least one bin.")
+    position = F.least(F.floor(F.col(probability) * bins), F.lit(bins - 1)).cast("int").alias("bin")
+    binned = (
+        df.dropna(subset=[label, probability])
+        .groupBy(*by, position)
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(probability).alias("mean_probability"),
+            F.avg(label).alias("observed_rate"),
+            F.avg(F.pow(F.col(probability) - F.col(label), 2)).alias("brier_score"),
+        )
+    )
+
+    def over_all_bins(value: Column) -> Column:
+        group = Window.partitionBy(*by)
+        return F.sum(value * F.col("n")).over(group) / F.sum("n").over(group)
+
+    gap, brier = F.abs(F.col("mean_probability") - F.col("observed_rate")), F.col("brier_score")
+    return binned.withColumns({"brier_score": over_all_bins(brier), "calibration_error": over_all_bins(gap)})
+
+
 def with_fold_summary(folds: DataFrame, score: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``mean_<name>`` and the population ``std_<name>`` of a score to a table with a row per fold."""
     scheme = Window.partitionBy(*by)
     return folds.withColumns(
         {f"mean_{name}": F.avg(score).over(scheme), f"std_{name}": F.stddev_pop(score).over(scheme)}
     )
+
+
+def _tallies(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
+    classes = F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros")
+    return df.dropna(subset=[label, score]).groupBy(*by, score).agg(*classes)

@@ -15,6 +15,7 @@ from modelyard.plans.monitoring.drift import (
 from modelyard.plans.monitoring.live_error import (
     actuals_merge,
     live_error_by_day,
+    live_error_by_segment,
     live_error_by_version,
     live_residual_histogram,
     retrain_signal,
@@ -34,6 +35,7 @@ __all__ = [
     "drift_unseen_routes",
     "drift_zone_shift",
     "live_error_by_day",
+    "live_error_by_segment",
     "live_error_by_version",
     "live_residual_histogram",
     "prediction_drift_by_version",

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from modelyard.functions.numeric import percent, range_label
+from modelyard.functions.trips import ZONES
 from modelyard.operators.actuals import ACTUAL, latest_actuals, prediction_error, with_actuals
 from modelyard.operators.binning import histogram
 from modelyard.operators.drift import effective_rows, ks_test
 from modelyard.operators.metrics import regression_measures, regression_metrics
 from modelyard.operators.predictions import PREDICTED, VERSION, prediction_date
-from modelyard.operators.reshape import time_portions, value_counts
+from modelyard.operators.reshape import one_row_each, time_portions, value_counts
 from modelyard.operators.retraining import RetrainPolicy
 from modelyard.operators.trips import TRAIN_MONTH, of_month
 from modelyard.session import checkpoint, output_folder
@@ -18,6 +20,9 @@ from modelyard.sources.incremental import KeyedTable, by_id_block
 from modelyard.sources.schemas import TRIP_ACTUALS
 from modelyard.sources.tables import read_table
 
+_MILES = (1, 3, 10)
+_DISTANCE_RANGES = ("under 1", "1 to 3", "3 to 10", "10 and over")
+
 
 def actuals_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = 3
@@ -58,6 +63,26 @@ def live_error_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break each version's error down by zone and by distance, to find the trips on which it fails.
+
+    ``rmse_ratio`` compares a segment with the whole version, and ``error_share_pct`` is its part of the
+    version's squared error. Both are null for a version without any error.
+    """
+    segments = {zone: {"segment": F.col(zone).cast("string")} for zone in ZONES}
+    segments["trip_distance"] = {"segment": range_label(F.col("trip_distance"), _MILES, _DISTANCE_RANGES)}
+    rows = _labelled(spark, data_dir, "inner").select(*VERSION, ACTUAL, PREDICTED, one_row_each(segments, "feature"))
+    metrics = ("labelled", "mean_error", "mae", "rmse")
+    version, squared = Window.partitionBy(*VERSION, "feature"), F.col("labelled") * F.pow("rmse", 2)
+    all_squared = F.sum(squared).over(version)
+    return regression_metrics(rows, ACTUAL, PREDICTED, [*VERSION, "feature", "segment"], metrics).withColumns(
+        {
+            "rmse_ratio": F.try_divide("rmse", F.sqrt(all_squared / F.sum("labelled").over(version))),
+            "error_share_pct": percent(squared, all_squared),
+        }
+    )
+
+
 def live_residual_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Give the distribution of each model version's errors, to show bias and long tails."""
     counts = histogram(_labelled(spark, data_dir, "inner"), ["error"], bins, VERSION)

@@ -1,6 +1,12 @@
 """Classifiers of shop users: training and evaluation."""
 
-from modelyard.plans.promo.evaluation import promo_confusion_matrix, promo_roc_auc, promo_threshold_report
+from modelyard.plans.promo.evaluation import (
+    promo_best_threshold,
+    promo_calibration_report,
+    promo_confusion_matrix,
+    promo_roc_auc,
+    promo_threshold_report,
+)
 from modelyard.plans.promo.training import (
     device_classifier_runs,
     promo_classifier_training,
@@ -10,6 +16,8 @@ from modelyard.plans.promo.training import (
 
 __all__ = [
     "device_classifier_runs",
+    "promo_best_threshold",
+    "promo_calibration_report",
     "promo_classifier_training",
     "promo_confusion_matrix",
     "promo_cross_validation",

@@ -6,7 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.operators.metrics import THRESHOLDS, classification_report, confusion_matrices, roc_auc
+from modelyard.operators.metrics import (
+    THRESHOLDS,
+    best_threshold,
+    calibration,
+    classification_report,
+    confusion_matrices,
+    roc_auc,
+)
 from modelyard.sources.tables import read_table
 
 
@@ -31,6 +38,17 @@ def promo_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_auc(_offers(spark, data_dir), "outcome", "probability", ["model_version"])
 
 
+def promo_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each classifier version's best threshold by F1 among all its scores, and its average precision."""
+    return best_threshold(_offers(spark, data_dir), "outcome", "probability", ["model_version"])
+
+
+def promo_calibration_report(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Compare each version's probabilities with the take-up that followed, to see whether a budget can rest on them."""
+    report = calibration(_offers(spark, data_dir), "outcome", "probability", ["model_version"], bins)
+    return report.withColumnRenamed("n", "offer_count")
+
+
 def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer that has both a score and an outcome, once."""
     return read_table(spark, data_dir, "promo_scores").drop("user_id").dropna().distinct()
