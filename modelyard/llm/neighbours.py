@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.sampling import DEFAULT_SEED, uniform
 from modelyard.llm import ragged
 from modelyard.llm.hilbert import Curves
-from modelyard.llm.runtime import ship_package
+from modelyard.llm.runtime import checkpoint_and_free, ship_package
 from modelyard.operators.joins import Lookup
 from modelyard.operators.ordering import row_numbers, top_rows
 from modelyard.session import checkpoint
@@ -77,17 +78,19 @@ def nearest_neighbours(
     ship_package(spark)
     lengths = _usable(candidates).groupBy(F.size("embedding").alias("length")).count()
     length = lengths.agg(F.max_by("length", F.struct("count", "length"))).first()[0]
-    queries = checkpoint(_one_per_id(queries, length))
+    precision = _narrowest_type(_usable(candidates).union(_usable(queries)))
+    queries = checkpoint(_one_per_id(queries, length, precision))
     if queries.isEmpty():
         return small_frame(spark, [], _RESULT)
 
     # A query may find itself, so one more is fetched. Later copies of a vector can't be among those,
     # and queries with equal vectors are asked once, as a point without an id.
     fetched = k + 1
-    indexed = top_rows(_one_per_id(candidates, length), ["vec_id"], fetched, ["embedding"]).drop("rank")
-    points = indexed.unionByName(queries.select("embedding").distinct(), allowMissingColumns=True)
-    points = checkpoint(points.withColumn("point", F.monotonically_increasing_id()))
-    asked = points.where(F.col("vec_id").isNull())
+    both = _one_per_id(candidates, length, precision).unionByName(queries.drop("vec_id"), allowMissingColumns=True)
+    copies = top_rows(both.withColumn("is_query", _is_query()), ["vec_id"], fetched, ["embedding", "is_query"])
+    points = copies.where(~_is_query() | (F.col("rank") == 1)).select("vec_id", "embedding")
+    points = checkpoint_and_free(points.withColumn("point", F.monotonically_increasing_id()))
+    asked = points.where(_is_query())
 
     grid_sample = points.orderBy(uniform(seed, "grid", "vec_id", "embedding")).limit(GRID_SAMPLE_ROWS).toArrow()
     places = _places(points, Curves(_matrix(grid_sample["embedding"].combine_chunks()), curves, axes, seed))
@@ -95,7 +98,7 @@ def nearest_neighbours(
     gaps = _gaps_to_true_neighbours(sample, points, places, fetched)
     window = max(LEAST_WINDOW, 2 * fetched, int(np.quantile(gaps, recall, method="higher")))
 
-    found = _search_windows(points, places, window, fetched).dropDuplicates(["asked", "point"])
+    found = _search_windows(points, places, curves, window, fetched).dropDuplicates(["asked", "point"])
     best = top_rows(found, ["score", "vec_id"], fetched, ["asked"])
     nearest = F.sort_array(F.collect_list(F.struct("score", "vec_id"))).alias("nearest")
     lists = best.groupBy(F.col("asked").alias("point")).agg(nearest)
@@ -111,6 +114,10 @@ def nearest_neighbours(
     )
 
 
+def _is_query() -> Column:
+    return F.col("vec_id").isNull()
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
     embedding = F.transform("embedding", lambda value: value.cast("double") + 0.0).alias("embedding")
@@ -119,9 +126,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return kept.select(F.col("vec_id").cast("long").alias("vec_id"), embedding)
 
 
-def _one_per_id(vectors: DataFrame, length: int | None) -> DataFrame:
+def _narrowest_type(vectors: DataFrame) -> str:
+    """Single precision if it holds every component exactly. Vectors travel in it; distances are always double."""
+    needs_double = F.exists("embedding", lambda value: value.cast("float").cast("double") != value)
+    return "array<double>" if vectors.where(needs_double).count() else "array<float>"
+
+
+def _one_per_id(vectors: DataFrame, length: int | None, precision: str) -> DataFrame:
     fitting = _usable(vectors.where(F.size("embedding") == F.lit(length)))
-    return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return fitting.groupBy("vec_id").agg(F.min(F.col("embedding").cast(precision)).alias("embedding"))
 
 
 def _places(points: DataFrame, curves: Curves) -> DataFrame:
@@ -133,7 +146,7 @@ def _places(points: DataFrame, curves: Curves) -> DataFrame:
     on_curves = F.posexplode(F.arrow_udf(keys, "array<long>")("embedding")).alias("curve", "key")
     keyed = checkpoint(points.select("point", "vec_id", F.xxhash64("embedding").alias("digest"), on_curves))
     numbered = row_numbers(keyed, ["curve"], ["key", "digest", "vec_id"], "position")
-    return checkpoint(numbered.select("point", "curve", "position"))
+    return checkpoint_and_free(numbered.select("point", "curve", "position"))
 
 
 def _gaps_to_true_neighbours(sample: DataFrame, points: DataFrame, places: DataFrame, fetched: int) -> np.ndarray:
@@ -145,7 +158,7 @@ def _gaps_to_true_neighbours(sample: DataFrame, points: DataFrame, places: DataF
         for batch in batches:
             yield from _nearest(asked.value, _Points.of(batch), 0, fetched)
 
-    everything = points.where(F.col("vec_id").isNotNull()).withColumn("position", F.lit(0)).mapInArrow(scan, _FOUND)
+    everything = points.where(~_is_query()).withColumn("position", F.lit(0)).mapInArrow(scan, _FOUND)
     # A query's own vector is always next to it, and would flatter the recall.
     truth = checkpoint(top_rows(everything, ["score", "vec_id"], fetched, ["asked"]).where(F.col("score") > 0))
     starts = places.withColumnsRenamed({"point": "asked", "position": "start"}).join(F.broadcast(truth), "asked")
@@ -154,34 +167,40 @@ def _gaps_to_true_neighbours(sample: DataFrame, points: DataFrame, places: DataF
     return gaps.to_numpy() if len(gaps) else np.zeros(1)
 
 
-def _search_windows(points: DataFrame, places: DataFrame, window: int, fetched: int) -> DataFrame:
-    """Send every query to the blocks that its windows touch, and let the queries stream past each block."""
+def _search_windows(points: DataFrame, places: DataFrame, curves: int, window: int, fetched: int) -> DataFrame:
+    """Search one curve after the other, so that the executors' disks hold one shuffle of the vectors at a time."""
+    positions = F.map_from_entries(F.collect_list(F.struct("curve", "position"))).alias("positions")
+    placed = checkpoint_and_free(points.join(places.groupBy("point").agg(positions), "point"))
+    count = placed.count()
+    along = (placed.select(*points.columns, F.col("positions")[curve].alias("position")) for curve in range(curves))
+    return reduce(DataFrame.union, (checkpoint_and_free(_search_curve(rows, count, window, fetched)) for rows in along))
+
+
+def _search_curve(points: DataFrame, count: int, window: int, fetched: int) -> DataFrame:
+    """Send every query to the blocks that its window touches, and let the queries stream past each block."""
 
     def block_at(shift: int) -> Column:
         return F.floor((F.col("position") + shift) / BLOCK_ROWS)
 
-    last_block = F.lit(points.count() // BLOCK_ROWS)
-    touched = F.sequence(F.greatest(block_at(-window), F.lit(0)), F.least(block_at(window), last_block))
-    is_query = F.col("vec_id").isNull()
-    rows = points.join(places, "point").withColumn("is_query", is_query)
-    rows = rows.withColumn("block", F.explode(F.when(is_query, touched).otherwise(F.array(block_at(0)))))
+    touched = F.sequence(F.greatest(block_at(-window), F.lit(0)), F.least(block_at(window), F.lit(count // BLOCK_ROWS)))
+    blocks = F.explode(F.when(_is_query(), touched).otherwise(F.array(block_at(0))))
+    rows = points.select("*", _is_query().alias("is_query"), blocks.alias("block"))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = block = None
-        for (*cell, are_queries), parts in itertools.groupby(_runs(batches), lambda run: run[0]):
+        for (number, are_queries), parts in itertools.groupby(_runs(batches), lambda run: run[0]):
             if not are_queries:
-                loaded, block = cell, _Points.of(pa.concat_batches([part for _, part in parts]))
-            elif cell == loaded:
+                loaded, block = number, _Points.of(pa.concat_batches([part for _, part in parts]))
+            elif number == loaded:
                 for _, part in parts:
                     yield from _nearest(_Points.of(part), block, window, fetched)
 
-    in_order = rows.repartition("curve", "block").sortWithinPartitions("curve", "block", "is_query")
-    return in_order.mapInArrow(search, _FOUND)
+    return rows.repartition("block").sortWithinPartitions("block", "is_query").mapInArrow(search, _FOUND)
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in batches:
-        keys = [batch[name].to_numpy(zero_copy_only=False) for name in ("curve", "block", "is_query")]
+        keys = [batch[name].to_numpy(zero_copy_only=False) for name in ("block", "is_query")]
         for start, stop in itertools.pairwise(ragged.run_offsets(*keys)):
             yield tuple(key[start] for key in keys), batch[start:stop]
 
@@ -211,4 +230,4 @@ def _nearest(queries: _Points, block: _Points, window: int, fetched: int) -> Ite
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)

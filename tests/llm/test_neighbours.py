@@ -90,3 +90,9 @@ def test_outside_queries_get_all_of_a_few_candidates(spark):
     found = nearest_neighbours(queries, candidates).select("query_id", "rank", "vec_id", "score")
     assert sorted(map(tuple, found.collect())) == [(9, 1, 2, 1.0), (9, 2, 1, 5.0)]
     assert nearest_neighbours(queries, candidates.where(F.lit(False))).count() == 0
+
+
+def test_differences_below_single_precision_count(spark):
+    candidates, queries = table(spark, [(1, [1 + 2.0**-40]), (2, [1 + 2.0**-41])]), table(spark, [(9, [1.0])])
+    found = nearest_neighbours(queries, candidates, curves=2).select("rank", "vec_id", "score")
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 2.0**-41), (2, 1, 2.0**-40)]
