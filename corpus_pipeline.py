@@ -17,7 +17,8 @@ from modelyard.sources.files import publish
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling towards those labelled good selects."""
-    return quality.keep_resampled(docs, jobs.quality_ratios_of(spark, sf_dir, raw=docs))
+    log_ratios, cut_off = jobs.quality_filter_of(spark, sf_dir, raw=docs)
+    return quality.keep_resampled(docs, log_ratios, least_log_weight=cut_off)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -131,7 +131,8 @@ def document_sequences(
 
 def document_quality_sample(spark: SparkSession, data_dir: str, size: int | None = None) -> DataFrame:
     """Weigh every document by its likeness to those labelled good, and decide by sampling which to keep."""
-    return quality.resample(read_corpus_table(spark, data_dir, "documents"), quality_ratios_of(spark, data_dir), size)
+    log_ratios, cut_off = quality_filter_of(spark, data_dir)
+    return quality.resample(read_corpus_table(spark, data_dir, "documents"), log_ratios, size, cut_off)
 
 
 def toxicity_model_of(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -140,12 +141,16 @@ def toxicity_model_of(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return toxicity.fit_toxicity_model(read_corpus_table(spark, data_dir, "documents"), labels)
 
 
-def quality_ratios_of(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> np.ndarray:
-    """The importance ratios of the documents labelled good over ``raw``, by default all documents."""
-    documents = read_corpus_table(spark, data_dir, "documents")
-    good = read_corpus_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id").distinct()
-    target = matching_rows(documents.select("doc_id", "text"), {"doc_id": F.col("doc_id")}, Lookup(good), "left_semi")
-    return quality.fit_log_ratios(documents if raw is None else raw, target)
+def quality_filter_of(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> tuple[np.ndarray, float]:
+    """The importance ratios of the documents labelled good over ``raw``, by default all documents, and their cut-off.
+
+    The labelled texts always count as raw ones too, so that their weights compare with those of ``raw``.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_corpus_table(spark, data_dir, "labels").where(F.col("quality").isin(0, 1))
+    verdicts = Lookup(labels.select("doc_id", (F.col("quality") == 1).alias("good")).distinct())
+    labelled = verdicts.attach(documents, ["doc_id"], "inner")
+    return quality.fit_filter(documents if raw is None else raw.select("text").union(labelled.select("text")), labelled)
 
 
 def sql_statements() -> dict[str, str]:

@@ -7,11 +7,12 @@ taking the top k draws k documents without replacement, in proportion to their w
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.sampling import DEFAULT_SEED, uniform
@@ -31,7 +32,11 @@ PRIOR_COUNT = 20
 # A longer text is weighed like a passage of this many features with the same mix, so length doesn't decide.
 PASSAGE_FEATURES = 256
 
-LEAST_LOG_WEIGHT = -20.0
+# The edge of a group of weights lies inside this share of them, so that a few stray texts don't move it.
+STRAY_SHARE = 0.025
+
+# Labelled texts are counted by log weight in steps of this size, a tenth of the spread of the Gumbel noise.
+_WEIGHT_STEP = 0.125
 
 _REPEAT = np.uint64(1)
 
@@ -39,29 +44,43 @@ _REPEAT = np.uint64(1)
 def fit_log_ratios(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """For each feature bucket, the log of its probability in the ``target`` texts over that in the ``raw`` ones.
 
-    Features are the words, runs of symbols, and pairs of neighbours among them, in lower case. All texts are
-    counted. If either corpus has no words, all ratios are 1.
+    Features are the words, runs of symbols, and pairs of neighbours among them, in lower case. Each distinct
+    text of a corpus counts once, however many copies it has. If either corpus has no words, all ratios are 1.
     """
-    raw_counts, target_counts = _count_features(raw, buckets), _count_features(target, buckets)
-    if not raw_counts.any():
-        return np.zeros(buckets)
-    expected = raw_counts * (target_counts.sum() / raw_counts.sum())
-    return np.log((target_counts + PRIOR_COUNT) / (expected + PRIOR_COUNT))
+    return _log_ratios(_count_features(raw, buckets), _count_features(target, buckets))
+
+
+def fit_filter(raw: DataFrame, labelled: DataFrame, buckets: int = BUCKETS) -> tuple[np.ndarray, float]:
+    """The log ratios of the good texts over the ``raw`` ones, and the log weight that parts good texts from junk.
+
+    ``labelled`` has texts of ``raw`` and whether each is ``good``. A distinct text counts once per label. A good
+    one is weighed as if the target lacked it, or it would look better than the unlabelled texts of its kind.
+    Without good texts the cut-off is minus infinity.
+    """
+    raw_counts, target_counts = _count_features(raw, buckets), _count_features(labelled.where("good"), buckets)
+    log_ratios = _log_ratios(raw_counts, target_counts)
+    if not (raw_counts.any() and target_counts.any()):
+        return log_ratios, -math.inf
+    spark = labelled.sparkSession
+    good = _count_weights(labelled.where("good"), _left_out_log_weight(spark, raw_counts, target_counts))
+    junk = _count_weights(labelled.where("NOT good"), _log_weight(spark, log_ratios))
+    return log_ratios, _cut_off(good, junk)
 
 
 def resample(
     docs: DataFrame,
     log_ratios: np.ndarray,
     size: int | None = None,
-    least_log_weight: float = LEAST_LOG_WEIGHT,
+    least_log_weight: float = -math.inf,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``log_weight``, its noisy ``sampling_key``, and whether to ``keep`` it.
 
     The ``size`` greatest keys are kept. By default that is as many as there are documents with a log weight of
-    at least ``least_log_weight``, which makes this a filter of what is clearly unlike the target. The noise
-    depends only on the seed, the id and the text, so equal rows tie and are kept or dropped together. A null
-    or empty text has a log weight of 0, and no rows give no rows.
+    at least ``least_log_weight``. The cut-off of ``fit_filter`` makes this a filter of what is unlike the target;
+    with neither a size nor a cut-off all rows stay. The noise depends only on the seed, the id and the text, so
+    equal rows tie and are kept or dropped together. A null or empty text has a log weight of 0, and no rows give
+    no rows.
     """
     return _decisions(docs, log_ratios, size, least_log_weight, seed).drop("row_key")
 
@@ -70,7 +89,7 @@ def keep_resampled(
     docs: DataFrame,
     log_ratios: np.ndarray,
     size: int | None = None,
-    least_log_weight: float = LEAST_LOG_WEIGHT,
+    least_log_weight: float = -math.inf,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The rows, unchanged, that ``resample`` keeps."""
@@ -96,18 +115,91 @@ def hashed_features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _count_features(docs: DataFrame, buckets: int) -> np.ndarray:
+    """Occurrences by bucket in the distinct texts. Copies share one vote, so only hashes need to be grouped."""
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
+        counts = np.zeros(buckets)
         for batch in text_batches(batches):
-            counts += np.bincount(hashed_features(batch["text"], buckets)[0], minlength=buckets)
+            features, owners = hashed_features(batch["text"], buckets)
+            counts += np.bincount(features, batch["vote"].to_numpy()[owners], buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     ship_package(docs.sparkSession)
-    by_task = docs.select(whole_text("text").alias("text")).mapInArrow(count, "bucket long, count long")
-    totals = by_task.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
+    texts = docs.select(whole_text("text").alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    copied = Lookup(texts.groupBy("text_hash").count().where(F.col("count") > 1))
+    votes = copied.attach(texts, ["text_hash"]).select("text", (1 / F.coalesce("count", F.lit(1))).alias("vote"))
+    by_task = votes.mapInArrow(count, "bucket long, count double")
+    # The shares add up to whole numbers, so rounding removes any trace of the order of adding.
+    totals = by_task.groupBy("bucket").agg(F.rint(F.sum("count")).alias("count")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["count"].to_numpy(), buckets)
 
 
+def _log_ratios(raw_counts: np.ndarray, target_counts: np.ndarray) -> np.ndarray:
+    if not raw_counts.any():
+        return np.zeros(len(raw_counts))
+    return _smoothed_log_ratio(target_counts, raw_counts * (target_counts.sum() / raw_counts.sum()))
+
+
+def _smoothed_log_ratio(found: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    return np.log((found + PRIOR_COUNT) / (expected + PRIOR_COUNT))
+
+
+def _per_passage(sums: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.array(sums / np.maximum(lengths / PASSAGE_FEATURES, 1))
+
+
+def _log_weight(spark: SparkSession, log_ratios: np.ndarray) -> Column:
+    shared = spark.sparkContext.broadcast(log_ratios)
+
+    def log_weights(texts: pa.Array) -> pa.Array:
+        features, owners = hashed_features(texts, len(shared.value))
+        return _per_passage(*(np.bincount(owners, values, len(texts)) for values in (shared.value[features], None)))
+
+    return streaming_udf(log_weights, "double")("text")
+
+
+def _left_out_log_weight(spark: SparkSession, raw_counts: np.ndarray, target_counts: np.ndarray) -> Column:
+    """The log weight of a text of the target, under the model of the target's other texts."""
+    shared = spark.sparkContext.broadcast((raw_counts, target_counts))
+
+    def log_weights(texts: pa.Array) -> pa.Array:
+        raw, target = shared.value
+        features, owners = hashed_features(texts, len(raw))
+        lengths = np.bincount(owners, minlength=len(texts))
+        pairs, own = np.unique(owners.astype(np.int64) * len(raw) + features, return_counts=True)
+        owners, features = np.divmod(pairs, len(raw))
+        shares = (target.sum() - lengths) / raw.sum()
+        ratios = _smoothed_log_ratio(np.maximum(target[features] - own, 0), raw[features] * shares[owners])
+        return _per_passage(np.bincount(owners, own * ratios, len(texts)), lengths)
+
+    return streaming_udf(log_weights, "double")("text")
+
+
+def _count_weights(docs: DataFrame, log_weight: Column) -> dict[float, int]:
+    """Distinct texts by rounded log weight. A passage's weight is bounded, and with it the number of entries."""
+    rounded = (F.rint(log_weight / _WEIGHT_STEP) * _WEIGHT_STEP).alias("log_weight")
+    weighed = docs.select(whole_text("text").alias("text")).select(F.xxhash64("text"), rounded)
+    return dict(weighed.distinct().groupBy("log_weight").count().collect())
+
+
+def _cut_off(good: dict[float, int], junk: dict[float, int]) -> float:
+    """Midway between the edges of junk and good texts, leaving out those that the best split of the two misplaces.
+
+    Where no junk lies apart, it is twice the width of the good weights below their lower edge.
+    """
+    weights = sorted(good.keys() | junk.keys())
+    n_good, n_junk = (np.array([counts.get(weight, 0) for weight in weights]) for counts in (good, junk))
+
+    def edges(counts: np.ndarray) -> np.ndarray:
+        return np.take(weights, np.searchsorted(counts.cumsum() / counts.sum(), [STRAY_SHARE, 1 - STRAY_SHARE]))
+
+    below = np.arange(len(weights)) < np.append(0, np.cumsum(n_good - n_junk)).argmin()
+    if below.any() and not below.all():
+        return float(edges(n_junk * below)[1] + edges(n_good * ~below)[0]) / 2
+    low, high = edges(n_good)
+    return float(low - 2 * (high - low)) if low < high else -math.inf
+
+
 def _row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text("text")).alias("text_hash"))
 
@@ -117,14 +209,7 @@ def _decisions(
 ) -> DataFrame:
     if size is not None and size < 0:
         raise ValueError("The size of a sample can't be negative.")
-    shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
-
-    def log_weights(texts: pa.Array) -> pa.Array:
-        features, owners = hashed_features(texts, len(shared.value))
-        sums, counts = (np.bincount(owners, values, len(texts)) for values in (shared.value[features], None))
-        return pa.array(sums / np.maximum(counts / PASSAGE_FEATURES, 1))
-
-    log_weight = streaming_udf(log_weights, "double")("text").alias("log_weight")
+    log_weight = _log_weight(docs.sparkSession, log_ratios).alias("log_weight")
     gumbel = -F.log(-F.log(F.greatest(uniform(seed, "gumbel", "row_key"), F.lit(2.0**-54))))
     weighed = checkpoint(ids_and_texts(docs).select("doc_id", _row_key().alias("row_key"), log_weight))
     keyed = weighed.withColumn("sampling_key", F.col("log_weight") + gumbel)

@@ -8,8 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from modelyard.llm import quality
-from modelyard.llm.quality import fit_log_ratios, hashed_features, keep_resampled, resample
+import corpus_pipeline
+from modelyard.llm import jobs, quality
+from modelyard.llm.corpus import TABLES
+from modelyard.llm.quality import fit_filter, fit_log_ratios, hashed_features, keep_resampled, resample
+from modelyard.sources.tables import small_frame
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import records
 
@@ -25,10 +28,15 @@ def junk(seed):
     return ["### ".join(words), " | ".join(words), " ".join([words[0]] * 30 + [words[1]] * 30)][seed % 3]
 
 
+def labelled(spark, good, bad=()):
+    rows = [(text, True) for text in good] + [(text, False) for text in bad]
+    return small_frame(spark, rows, "text string, good boolean").coalesce(3)
+
+
 def test_weights_are_the_ratio_of_the_two_models(spark):
     raw = ["The cat sat.", "the cat ran, the dog ran", "Buy buy buy 4x4 now!!", "the dog sat. " * 100] * 30
     target = raw[:2] * 25
-    raw_counts, target_counts = (Counter(f for text in texts for f in features(text)) for texts in (raw, target))
+    raw_counts, target_counts = (Counter(f for text in set(texts) for f in features(text)) for texts in (raw, target))
     share, prior = target_counts.total() / raw_counts.total(), quality.PRIOR_COUNT
     ratio = {f: math.log((target_counts[f] + prior) / (share * raw_counts[f] + prior)) for f in raw_counts}
     ratios = [[ratio[f] for f in features(text)] for text in raw]
@@ -53,11 +61,55 @@ def test_by_default_junk_goes_and_clean_documents_stay(spark):
     kept = [*clean, clean[7], (None, prose(50, 999)), (700, None), (701, ""), (702, prose(200_000, 1))]
     dropped = [(800 + seed, junk(seed)) for seed in range(90)] + [(None, junk(0)), (7, junk(1))]
     docs = with_clashing_columns(documents(spark, kept + dropped), "row_key", "keep")
-    result = keep_resampled(docs, fit_log_ratios(docs, documents(spark, clean[::3])))
+    ratios, cut_off = fit_filter(docs, labelled(spark, [text for _, text in clean[::3]]))
+    result = keep_resampled(docs, ratios, least_log_weight=cut_off)
     assert result.dtypes == docs.dtypes
     assert Counter((row["doc_id"], row["text"]) for row in records(result)) == Counter(kept)
 
 
+@pytest.mark.parametrize(("is_clean", "is_labelled"), [(False, True), (True, True), (True, False)])
+def test_copies_that_hold_a_third_of_the_rows_change_no_decision(spark, tmp_path, is_clean, is_labelled):
+    # The prose and the corrupted texts are made up for the test.
+    rows = [(prose(40 + seed % 200, seed), 1) for seed in range(600)] + [(junk(seed), 0) for seed in range(90)]
+    known = list(range(0, len(rows), 2))
+    copied = (prose(150, 1000), 1) if is_clean else (" ".join(f"{n} %" for n in range(2000)), 0)
+    rows += [copied] * (len(rows) // 2)
+    known += range(690, len(rows), 2) if is_labelled else []
+    docs = documents(spark, [text for text, _ in rows])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = small_frame(spark, [(doc_id, rows[doc_id][1], 0) for doc_id in known], TABLES["labels"])
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    sampled = jobs.document_quality_sample(spark, str(tmp_path)).where("keep")
+    for kept in (sampled, corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path))):
+        assert {row.doc_id for row in kept.select("doc_id").collect()} == {n for n, row in enumerate(rows) if row[1]}
+
+
+def test_copies_move_neither_the_ratios_nor_the_cut_off(spark, as_if_large):
+    def fitted(good, bad):
+        return fit_filter(documents(spark, good + bad), labelled(spark, good, bad))
+
+    good, bad = [prose(100, seed) for seed in range(60)], [junk(seed) for seed in range(12)]
+    ratios, cut_off = fitted(good, bad)
+    ratios_with_copies, cut_off_with_copies = fitted(good + good[:1] * 72, bad + bad[:1] * 72)
+    assert np.array_equal(ratios, ratios_with_copies) and cut_off == cut_off_with_copies
+
+
+@pytest.mark.parametrize("shift", [-100, 0, 100])
+def test_the_cut_off_follows_the_labelled_weights_and_not_wrong_labels(shift):
+    good, bad = {-300: 5, 0: 50, 10: 50}, {-200: 20, -60: 20, 10: 5}
+    shifted = ({weight + shift: count for weight, count in counts.items()} for counts in (good, bad))
+    assert quality._cut_off(*shifted) == shift - 30
+
+
+def test_a_good_text_is_weighed_as_if_the_target_lacked_it(spark):
+    texts = [prose(200, seed) for seed in range(8)]
+    raw, first = documents(spark, texts), documents(spark, texts[:1])
+    counts = (quality._count_features(docs, quality.BUCKETS) for docs in (raw, documents(spark, texts[:4])))
+    expected = resample(first, fit_log_ratios(raw, documents(spark, texts[1:4]))).first().log_weight
+    assert first.select(quality._left_out_log_weight(spark, *counts)).first()[0] == pytest.approx(expected)
+
+
 def test_without_a_target_all_weigh_the_same(spark):
     docs = documents(spark, ODD_TEXTS)
     ratios = fit_log_ratios(docs, documents(spark, []))
