@@ -139,17 +139,29 @@ class Packer:
         return len(change) - 1 - int(change[::-1].argmin())
 
     def _close_all(self) -> Iterator[list[Piece]]:
-        """Pad the fullest windows while the allowance lasts, and cut the rest into sequences without gaps."""
-        rest: deque[Piece] = deque()
+        """Pad the fullest windows while the allowance lasts, and fill the gaps of the others from the emptiest.
+
+        Only as many windows are taken apart as the gaps need, so the others stay as the rule packed them.
+        """
+        unfilled: deque[tuple[int, list[Piece]]] = deque()
         for level in sorted(self._open, reverse=True):
             for pieces in self._open.pop(level):
                 if self._may_pad(level):
                     yield pieces
                 else:
-                    rest.extend(pieces)
+                    unfilled.append((level, pieces))
         self.level_counts[:] = 0
-        left = sum(piece.length for piece in rest)
-        while left:
+        rest: deque[Piece] = deque()
+        left = 0
+        while unfilled or left:
+            if unfilled:
+                level, pieces = unfilled.popleft()
+                rest.extendleft(reversed(pieces))
+                left += level
+            while unfilled and left < self._window:
+                level, pieces = unfilled.pop()
+                rest.extend(pieces)
+                left += level
             length = min(left, self._window)
             length = length if self._may_pad(length) else 1 << (length.bit_length() - 1)
             left -= length

@@ -63,6 +63,12 @@ def test_the_rule_alone_wastes_little_and_cuts_nothing():
     assert padding(sequences, 512) < 0.02 * sum(lengths)
 
 
+def test_closing_keeps_the_open_windows_and_cuts_only_what_fills_their_gaps():
+    sequences = Packer(100, 0).pack(counting_up([90, 85, 70, 55]))
+    placed = [[(piece.doc_id, piece.length) for piece in pieces] for pieces in sequences]
+    assert placed == [[(0, 90), (3, 10)], [(1, 85), (3, 15)], [(2, 70), (3, 30)]]
+
+
 def test_open_windows_stay_bounded_when_no_two_documents_fit_together(monkeypatch):
     monkeypatch.setattr(packing, "_OPEN_TOKENS", 64 * 10)
     packer, most_open = Packer(64, 0), []
