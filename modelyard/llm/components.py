@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.runtime import ship_package
 from modelyard.operators.joins import Lookup
 from modelyard.session import checkpoint
+from modelyard.shipping import ship_package
 
 LINKS_PER_TASK = 200_000
 

@@ -8,17 +8,34 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm import bpe, jaccard, neighbours, packing, quality, sharding, token_counts, toxicity, warc
-from modelyard.llm.corpus import matching_rows, read_corpus_table
+from modelyard.llm import (
+    bpe,
+    jaccard,
+    lexical,
+    merkle,
+    neighbours,
+    packing,
+    quality,
+    radix,
+    sharding,
+    token_counts,
+    toxicity,
+    warc,
+)
+from modelyard.llm.corpus import read_corpus_table
 from modelyard.llm.fingerprints import Syncmers
 from modelyard.llm.token_ids import id_count, tokenizer_file
 from modelyard.llm.toxicity_model import ToxicityModel
 from modelyard.operators.joins import Lookup
 from modelyard.session import output_folder
+from modelyard.sources.files import publish
 
 __all__ = [
+    "benchmark_search",
     "document_bpe_round_trip",
+    "document_exact_duplicates",
     "document_fingerprints",
+    "document_manifest",
     "document_near_duplicates",
     "document_quality_sample",
     "document_sequences",
@@ -135,6 +152,24 @@ def document_quality_sample(spark: SparkSession, data_dir: str, size: int | None
     return quality.resample(read_corpus_table(spark, data_dir, "documents"), log_ratios, size, cut_off)
 
 
+def document_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None, arity: int = 3) -> DataFrame:
+    """Store a Merkle manifest of the documents, by which any copy of any of them can be verified against one root."""
+    manifest = merkle.build_manifest(read_corpus_table(spark, data_dir, "documents"), shape=merkle.Shape(arity))
+    return publish(manifest, f"{output_folder(spark, output_dir)}/manifest")
+
+
+def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose texts are identical, and keep the one with the greatest id of each group."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return radix.duplicate_groups(read_corpus_table(spark, data_dir, "documents"), carry={"text_sha256": digest})
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, k: int = 50, k1: int = 200, b: int = 50) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, to find where the corpus may have leaked it."""
+    items, documents = (read_corpus_table(spark, data_dir, name) for name in ("benchmark", "documents"))
+    return lexical.search(items, documents, k, lexical.Scoring(k1, b))
+
+
 def toxicity_model_of(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model of the labelled documents that aren't held out."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out())

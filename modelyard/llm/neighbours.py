@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from modelyard.functions.sampling import DEFAULT_SEED, uniform
 from modelyard.llm import ragged
 from modelyard.llm.hilbert import Curves
-from modelyard.llm.runtime import checkpoint_and_free, ship_package
+from modelyard.llm.runtime import checkpoint_and_free
 from modelyard.operators.joins import Lookup
 from modelyard.operators.ordering import row_numbers, top_rows
 from modelyard.session import checkpoint
+from modelyard.shipping import ship_package
 from modelyard.sources.tables import small_frame
 
 # A task holds the vectors of this many consecutive positions of a curve at a time.

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from modelyard.llm.corpus import ids_and_texts
-from modelyard.llm.runtime import ship_package, text_batches
+from modelyard.llm.runtime import text_batches
 from modelyard.llm.token_counts import FileTokenizer
 from modelyard.llm.token_ids import ID_TYPE
+from modelyard.shipping import ship_package
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])

@@ -19,10 +19,11 @@ from modelyard.functions.sampling import DEFAULT_SEED, uniform
 from modelyard.llm import ragged
 from modelyard.llm.characters import split_words
 from modelyard.llm.corpus import ids_and_texts, matching_rows, whole_text
-from modelyard.llm.runtime import ship_package, streaming_udf, text_batches
+from modelyard.llm.runtime import streaming_udf, text_batches
 from modelyard.operators.joins import Lookup
 from modelyard.operators.ordering import row_numbers
 from modelyard.session import checkpoint
+from modelyard.shipping import ship_package
 
 BUCKETS = 2**14
 

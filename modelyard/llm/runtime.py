@@ -2,50 +2,19 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm import ragged
-from modelyard.session import checkpoint, shared_folder
+from modelyard.session import checkpoint
+from modelyard.shipping import ship_package
 
 # Array code works on this many bytes of text at a time, or on one longer text.
 BATCH_BYTES = 2 * 1024 * 1024
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_served_contexts = weakref.WeakSet()
-_shipping = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, also where it isn't installed. Only the first call does work."""
-    context = spark.sparkContext
-    with _shipping:
-        # A package that isn't a folder was imported from an archive that Spark distributes already.
-        if context in _served_contexts or not _PACKAGE.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in sorted(_PACKAGE.rglob("*.py")):
-                archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        path = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_folder(spark)}/modelyard-{uuid.uuid4().hex}.zip")
-        file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        stream = file_system.create(path, False)
-        try:
-            stream.write(content.getvalue())
-        finally:
-            stream.close()
-        context.addPyFile(file_system.makeQualified(path).toUri().toString())
-        _served_contexts.add(context)
-
 
 def checkpoint_and_free(df: DataFrame) -> DataFrame:
     """Checkpoint, and let Spark drop the shuffle files behind it now rather than at some garbage collection."""

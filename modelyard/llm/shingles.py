@@ -25,9 +25,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from modelyard.functions.sampling import DEFAULT_SEED, uniform
 from modelyard.llm import ragged
 from modelyard.llm.corpus import ids_and_texts
-from modelyard.llm.runtime import BATCH_BYTES, checkpoint_and_free, ship_package, text_batches
+from modelyard.llm.runtime import BATCH_BYTES, checkpoint_and_free, text_batches
 from modelyard.operators.joins import Lookup
 from modelyard.session import checkpoint
+from modelyard.shipping import ship_package
 
 # A bucket, which one task holds in memory, gets as many shingles as this much text has.
 TEXT_BYTES_PER_BUCKET = 8 * 1024 * 1024

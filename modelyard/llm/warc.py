@@ -18,9 +18,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from modelyard.llm import warc_format
 from modelyard.llm.corpus import whole_text
-from modelyard.llm.runtime import BATCH_BYTES, ship_package, text_batches
+from modelyard.llm.runtime import BATCH_BYTES, text_batches
 from modelyard.operators.joins import Lookup
 from modelyard.session import checkpoint
+from modelyard.shipping import ship_package
 from modelyard.sources.filesystem import escape_glob, exists, qualified_uri
 
 ARCHIVE_BYTES = 16 * 1024 * 1024

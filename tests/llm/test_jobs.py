@@ -37,9 +37,9 @@ def library_ids(name, data_dir):
     return {doc_id: tokenizer.encode(text, add_special_tokens=False).ids for doc_id, text in texts.items()}
 
 
-@pytest.mark.parametrize(("job", "table"), [("document_near_duplicates", "documents"), ("page_archives", "pages")])
-def test_job_agrees_with_its_sql(spark, small_dir, job, table):
-    expected = by_sql(job, **{table: arrow_table(small_dir, table)})
+@pytest.mark.parametrize("job", sorted(jobs.sql_statements()))
+def test_job_agrees_with_its_sql(spark, small_dir, job):
+    expected = by_sql(job, **{table: arrow_table(small_dir, table) for table in TABLES})
     assert_same_rows(records(getattr(jobs, job)(spark, small_dir)), expected)
 
 

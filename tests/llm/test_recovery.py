@@ -15,6 +15,9 @@ SHUFFLING_JOBS = [
     jobs.document_quality_sample,
     jobs.document_sequences,
     jobs.page_archives,
+    jobs.document_manifest,
+    jobs.document_exact_duplicates,
+    jobs.benchmark_search,
     partial(jobs.document_shards, max_bytes=50_000),
 ]
 
