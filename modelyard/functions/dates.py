@@ -20,6 +20,7 @@ DAILY_GROWTH = Decimal("0.15")
 WEEKDAY_EFFECTS = (-20, -10, 0, 10, 30, 40, 15)
 MONTH_EFFECTS = (-30, -15, 0, 5, 15, -10, -15, -5, 10, 15, 30, 50)
 
+EPOCH = "1970-01-01"
 MICROSECONDS_PER_MINUTE = 60_000_000
 
 # How batches and model folders spell a moment, for Spark and for Python.
@@ -103,3 +104,8 @@ def utc_now() -> datetime:
 def clock_value(moment: datetime | str) -> Column:
     """A literal time without a zone, which no session or machine zone shifts."""
     return F.lit(str(moment)).cast("timestamp_ntz")
+
+
+def as_clock_value(instant: Column) -> Column:
+    """The clock value of an instant in UTC, whatever the session's time zone."""
+    return clock_value(EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")

@@ -2,7 +2,7 @@
 
 ::
 
-    <path>/events/                                   the change log
+    <path>/events/                                   the change log: Parquet, one partition per change
     <path>/models/<name>/v<version>_<yyyyMMdd_HHmmss>/
         model/      preprocessing, vocabulary and model, as one Spark ML pipeline
         example/    a few input rows
@@ -29,9 +29,9 @@ from modelyard.operators.ordering import row_numbers
 from modelyard.operators.predictions import VERSION
 from modelyard.operators.registry import STAGES, created_versions, current_aliases, current_versions
 from modelyard.session import checkpoint
+from modelyard.sources.deliveries import Deliveries
 from modelyard.sources.files import save_model, write_dataset
 from modelyard.sources.filesystem import matching_paths
-from modelyard.sources.incremental import AppendTable, by_id_block
 from modelyard.sources.schemas import MODEL_METADATA, REGISTRY_EVENTS
 from modelyard.sources.tables import small_frame
 
@@ -52,9 +52,9 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
         self.spark = spark
         self.path = path
-        self._log = AppendTable(spark, f"{path}/events", REGISTRY_EVENTS, by_id_block("event_id"))
-        if history is not None and not self._log.portions():
-            self._log.append(history, "history")
+        self._log = Deliveries(spark, f"{path}/events", REGISTRY_EVENTS)
+        if history is not None and not self.events().inputFiles():
+            self._log.write(history, "history")
 
     def events(self) -> DataFrame:
         """The whole change log."""
@@ -87,7 +87,7 @@ class ModelRegistry:
         if alias is not None:
             events.append(_event("alias", alias_name=F.lit(alias)))
         self._append(numbered, events, change)
-        return created_versions(self._log.read_portion(change))
+        return created_versions(self._log.read(change))
 
     def register(
         self,
@@ -172,9 +172,13 @@ class ModelRegistry:
             raise LookupError(f"Model {name!r} has no version with {version=}, {alias=} and {stage=}.")
         return resolved
 
+    def models_of(self, name: str) -> str:
+        """The folder that holds the folders of a model's versions."""
+        return f"{self.path}/models/{quote(name, safe='')}"
+
     def folder(self, name: str, version: int) -> str:
         """The newest complete folder of a version."""
-        marks = matching_paths(self.spark, self._models_of(name), f"v{version}_*/metadata/_SUCCESS")
+        marks = matching_paths(self.spark, self.models_of(name), f"v{version}_*/metadata/_SUCCESS")
         if not marks:
             raise LookupError(f"Version {version} of model {name!r} has no saved files in {self.path}.")
         return dirname(dirname(marks[-1]))
@@ -186,9 +190,6 @@ class ModelRegistry:
     def _events_of(self, name: str) -> DataFrame:
         return self.events().where(F.col("model_name") == name)
 
-    def _models_of(self, name: str) -> str:
-        return f"{self.path}/models/{quote(name, safe='')}"
-
     def _one_version(self, name: str, version: int) -> DataFrame:
         row = (name, self.resolve(name, version))
         return small_frame(self.spark, [row], "model_name string, model_version int")
@@ -197,7 +198,7 @@ class ModelRegistry:
         self, name: str, version: int, model: PipelineModel, run_id: str, example: DataFrame, rmse: float | None
     ) -> None:
         stamp = utc_now().strftime(STAMP_FORMAT)
-        folder = f"{self._models_of(name)}/v{version}_{stamp}"
+        folder = f"{self.models_of(name)}/v{version}_{stamp}"
         save_model(self.spark, model, f"{folder}/model")
         write_dataset(example.limit(EXAMPLE_ROWS), f"{folder}/example")
         signature = example.schema.toDDL(), model.transform(example).select("prediction").schema.toDDL()
@@ -216,7 +217,7 @@ class ModelRegistry:
         )
         event_id = (last_id or 0) + (F.col("_place") - 1) * len(events) + F.col("_step") + 1
         stamps = event_id.alias("event_id"), clock_value(moment).alias("event_time")
-        self._log.append(rows.dropna(subset="_event").select(*stamps, *VERSION, "_event.*"), change)
+        self._log.write(rows.dropna(subset="_event").select(*stamps, *VERSION, "_event.*"), change)
 
 
 def _event(event_type: str, **values: Column) -> Column:

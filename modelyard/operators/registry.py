@@ -175,21 +175,16 @@ def alias_events(events: DataFrame) -> DataFrame:
     return pointing.select(*ALIAS, "model_version", F.col("event_time").alias("set_at"), "event_id")
 
 
-def merge_aliases(stored: DataFrame | None, new_events: DataFrame) -> DataFrame:
-    """The alias table after distinct ``alias_events`` that it hasn't counted yet. The newest one wins."""
-    rows = new_events.withColumn("times_set", F.lit(1).cast("long"))
+def summarize_aliases(pointings: DataFrame) -> DataFrame:
+    """The alias table that distinct ``alias_events`` lead to. The newest one wins."""
     winner = F.max(F.struct("set_at", "event_id", "model_version")).alias("winner")
-    return (
-        (rows if stored is None else rows.unionByName(stored))
-        .groupBy(*ALIAS)
-        .agg(winner, F.sum("times_set").alias("times_set"))
-        .select(*ALIAS, "winner.*", "times_set")
-    )
+    counted = pointings.groupBy(*ALIAS).agg(winner, F.count("*").alias("times_set"))
+    return counted.select(*ALIAS, "winner.*", "times_set")
 
 
 def current_aliases(events: DataFrame) -> DataFrame:
     """The version that each alias points at, since when, and how often it was set."""
-    return merge_aliases(None, alias_events(events).distinct())
+    return summarize_aliases(alias_events(events).distinct())
 
 
 def with_training_run(versions: DataFrame, runs: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from modelyard.plans.monitoring.drift import (
     drift_zone_shift,
     prediction_drift_by_version,
 )
+from modelyard.plans.monitoring.label_store import actuals_merge, labelled_trips
 from modelyard.plans.monitoring.live_error import (
-    actuals_merge,
     live_error_by_day,
     live_error_by_segment,
     live_error_by_version,
@@ -34,6 +34,7 @@ __all__ = [
     "drift_serving_report",
     "drift_unseen_routes",
     "drift_zone_shift",
+    "labelled_trips",
     "live_error_by_day",
     "live_error_by_segment",
     "live_error_by_version",

@@ -7,43 +7,21 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.numeric import percent, range_label
 from modelyard.functions.trips import ZONES
-from modelyard.operators.actuals import ACTUAL, latest_actuals, prediction_error, with_actuals
+from modelyard.operators.actuals import ACTUAL, with_actuals
 from modelyard.operators.binning import histogram
 from modelyard.operators.drift import effective_rows, ks_test
 from modelyard.operators.metrics import regression_measures, regression_metrics
 from modelyard.operators.predictions import PREDICTED, VERSION, prediction_date
-from modelyard.operators.reshape import one_row_each, time_portions, value_counts
+from modelyard.operators.reshape import one_row_each, value_counts
 from modelyard.operators.retraining import RetrainPolicy
 from modelyard.operators.trips import TRAIN_MONTH, of_month
-from modelyard.session import checkpoint, output_folder
-from modelyard.sources.incremental import KeyedTable, by_id_block
-from modelyard.sources.schemas import TRIP_ACTUALS
+from modelyard.session import checkpoint
 from modelyard.sources.tables import read_table
 
 _MILES = (1, 3, 10)
 _DISTANCE_RANGES = ("under 1", "1 to 3", "3 to 10", "10 and over")
 
 
-def actuals_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = 3
-) -> DataFrame:
-    """Merge late and corrected true durations into a stored table with one row per prediction.
-
-    Reports are applied period by period, and each portion writes only the durations that it changes. Their
-    order doesn't matter, and neither does applying some twice. A report whose prediction hasn't arrived is
-    kept, and counts once it has.
-    """
-    path = f"{output_folder(spark, output_dir)}/labelled_predictions"
-    key, blocks = ["prediction_id"], by_id_block("prediction_id")
-    arrived = read_table(spark, data_dir, "predictions").select(*key, "model_version", "batch_id", PREDICTED)
-    predictions = KeyedTable(spark, f"{path}/predictions", arrived.schema, key, blocks)
-    predictions.insert_missing(arrived)
-    actuals = KeyedTable(spark, f"{path}/actuals", TRIP_ACTUALS, key, blocks)
-    for portion in time_portions(read_table(spark, data_dir, "trip_actuals"), "reported_at", portions):
-        actuals.merge(latest_actuals(portion), lambda stored, new: latest_actuals(stored.unionByName(new)))
-    return predictions.read().join(actuals.read(), key, "left").withColumn("error", prediction_error())
-
-
 def live_error_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each served model version against the true durations."""
     metrics = ("labelled", "mae", "rmse", "r2", "mape", "zero_actuals", "within_5_pct", "within_10_pct")

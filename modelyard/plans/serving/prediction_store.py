@@ -13,8 +13,8 @@ from modelyard.operators.ordering import row_numbers
 from modelyard.operators.predictions import SAVED_AT
 from modelyard.operators.profiling import content_checksum
 from modelyard.operators.saved_models import TripScorer
+from modelyard.sources.deliveries import Deliveries
 from modelyard.sources.files import read_dataset, read_partitions, regrouped, replace_partitions
-from modelyard.sources.incremental import KeyedTable, by_hash
 from modelyard.sources.schemas import PREDICTIONS
 from modelyard.sources.tables import small_frame
 
@@ -32,13 +32,13 @@ class PredictionStore:
     def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
         self.spark = spark
         self.path = path
-        self._ledger = KeyedTable(spark, f"{path}_ledger", _LEDGER, ["batch_id"], by_hash("batch_id", slots=1))
-        if not self._ledger.portions():
+        self._ledger = Deliveries(spark, f"{path}_ledger", _LEDGER)
+        if not self._ledger.has(0):
             if history is not None:
                 replace_partitions(regrouped(history, "batch_id"), path, "batch_id")
             sizes = F.count("*").alias("stored_rows"), F.max("prediction_id").alias("last_id")
             batches = self.read().groupBy("batch_id").agg(*sizes)
-            self._ledger.upsert(self._ledger.read().unionByName(batches, allowMissingColumns=True), "history")
+            self._ledger.write(batches.unionByName(self._ledger.read(0), allowMissingColumns=True), 0)
 
     def read(self, batch_ids: Sequence[str] | None = None) -> DataFrame:
         """All predictions, or those of some batches."""
@@ -49,7 +49,7 @@ class PredictionStore:
 
     def totals(self) -> tuple[int, int]:
         """How many predictions there are, and in how many batches."""
-        rows, batches = self._ledger.read().agg(F.sum("stored_rows"), F.count_if(F.col("stored_rows") > 0)).first()
+        rows, batches = self._batches().agg(F.sum("stored_rows"), F.count_if(F.col("stored_rows") > 0)).first()
         return rows or 0, batches
 
     def save(self, trips: DataFrame, batch_ids: Sequence[str], model: TripScorer) -> None:
@@ -62,7 +62,7 @@ class PredictionStore:
         counted = trips.groupBy("batch_id").agg(F.count("*"), content_checksum(_TRIP)).collect()
         contents = dict.fromkeys(batch_ids, (0, "")) | {batch_id: (rows, sum_) for batch_id, rows, sum_ in counted}
         entries = self._reserve_ids(contents)
-        self._ledger.upsert(small_frame(self.spark, entries, _LEDGER).coalesce(1))
+        self._ledger.upsert(small_frame(self.spark, entries, _LEDGER).coalesce(1), ["batch_id"])
 
         stored = [{**entry, "stored_rows": entry["last_id"] - entry["ids_after"]} for entry in entries]
         confirmed = small_frame(self.spark, stored, _LEDGER).coalesce(1)
@@ -70,11 +70,14 @@ class PredictionStore:
         stamps = {"prediction_id": F.col("ids_after") + F.col("_place"), SAVED_AT: clock_value(utc_now())}
         rows = model.score(numbered).withColumns({**stamps, **model.stamp()})
         replace_partitions(rows.select(*self.read([]).columns), self.path, "batch_id", covering=batch_ids)
-        self._ledger.upsert(confirmed)
+        self._ledger.upsert(confirmed, ["batch_id"])
+
+    def _batches(self) -> DataFrame:
+        return self._ledger.latest(["batch_id"])
 
     def _reserve_ids(self, contents: dict[str, tuple[int, str]]) -> list[dict]:
         own = F.collect_list(F.when(F.col("batch_id").isin(list(contents)), F.struct("*")))
-        last_id, found = self._ledger.read().agg(F.coalesce(F.max("last_id"), F.lit(0)), own).first()
+        last_id, found = self._batches().agg(F.coalesce(F.max("last_id"), F.lit(0)), own).first()
         entries = {entry.batch_id: entry.asDict() for entry in found}
         for batch_id, (rows, checksum) in sorted(contents.items()):
             entry = entries.setdefault(batch_id, {"batch_id": batch_id, "stored_rows": 0})

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +13,15 @@ from modelyard.operators.registry import (
     alias_events,
     created_versions,
     current_versions,
-    merge_aliases,
     registered_models,
+    summarize_aliases,
     with_training_run,
 )
 from modelyard.operators.reshape import time_portions
 from modelyard.operators.runs import best_runs
 from modelyard.session import checkpoint, output_folder
-from modelyard.sources.incremental import AppendTable, KeyedTable, by_hash, by_id_block
+from modelyard.sources.deliveries import Deliveries
+from modelyard.sources.files import publish, read_dataset, write_dataset
 from modelyard.sources.tables import read_table
 
 _ALIAS_EVENT = """
@@ -34,22 +33,21 @@ class AliasTable:
     """A stored table of aliases, kept current from registry events in any order and any portions."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._seen = AppendTable(spark, f"{path}/events", _ALIAS_EVENT, by_id_block("event_id"))
-        schema = f"{_ALIAS_EVENT}, times_set bigint"
-        self._aliases = KeyedTable(spark, f"{path}/current", schema, ALIAS, by_hash("model_name"))
+        self._spark, self._current = spark, f"{path}/current"
+        self._seen = Deliveries(spark, f"{path}/events", _ALIAS_EVENT)
 
     def apply(self, events: DataFrame) -> None:
-        """Note the events not seen before, then merge all that are noted but not merged.
+        """Note the alias events not seen before, then write the table that all noted ones lead to.
 
-        The second step also completes an earlier call that was stopped between the two.
+        The second step also completes an earlier call that was stopped after the first.
         """
-        self._seen.append_new(alias_events(events), ["event_id"], uuid.uuid4().hex)
-        for portion in sorted(set(self._seen.portions()) - set(self._aliases.portions())):
-            self._aliases.merge(self._seen.read_portion(portion), merge_aliases, portion)
+        new = alias_events(events).distinct().join(self._seen.read(), "event_id", "left_anti")
+        self._seen.write(new, self._seen.next_number())
+        write_dataset(summarize_aliases(self._seen.read()), self._current)
 
     def read(self) -> DataFrame:
         """Each alias with its version, when it was last set, and how often."""
-        return self._aliases.read().drop("event_id")
+        return read_dataset(self._spark, self._current, f"{_ALIAS_EVENT}, times_set bigint").drop("event_id")
 
 
 def registry_model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +94,4 @@ def model_register_and_promote(
     new = registered.select(*VERSION).join(winners.drop("run_id"), "model_name")
     is_new = F.col("rmse").isNotNull().alias("is_new")
     versions = registry.versions().join(new, list(VERSION), "left")
-    current = versions.select(*VERSION, "run_id", "stage", is_new, "rmse")
-    table = KeyedTable(spark, f"{folder}/current_versions", current.schema, VERSION, by_hash("model_name"))
-    table.upsert(current)
-    return table.read()
+    return publish(versions.select(*VERSION, "run_id", "stage", is_new, "rmse"), f"{folder}/current_versions")

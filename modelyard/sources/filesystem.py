@@ -28,10 +28,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The absolute URI that Spark takes ``path`` to mean, with its scheme."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file, and neither a folder nor missing."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def qualified_uri(spark: SparkSession, path: str, escaped: bool = True) -> str:
+    """The absolute URI that Spark takes ``path`` to mean, with its scheme. Spark itself wants it not ``escaped``."""
+    file_system, location = _locate(spark, path)
+    qualified = file_system.makeQualified(location)
+    return qualified.toUri().toASCIIString() if escaped else qualified.toString()
 
 
 def ensure_replaceable(spark: SparkSession, path: str, own_entries: str) -> None:

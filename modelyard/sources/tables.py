@@ -19,15 +19,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None, subfolders: bool = False
 ) -> DataFrame:
-    """Read a table as a stream of the files that arrive in it."""
+    """Read a table as a stream of the files that arrive in it, or in its ``subfolders``."""
     # By default Spark skips a file that was written a week before the newest one it has seen.
     reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # A file stream takes a plain path only if it is a folder; a pattern also matches a single file.
-    return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
+    return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}{'/*' if subfolders else ''}")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str | StructType) -> DataFrame:

@@ -10,8 +10,8 @@ from modelyard.operators.actuals import ACTUAL, REPORT, prediction_error
 from modelyard.operators.joins import salted_join
 from modelyard.operators.predictions import PREDICTED, SAVED_AT
 from modelyard.session import output_folder
+from modelyard.sources.deliveries import DELIVERY, Deliveries
 from modelyard.sources.files import read_dataset
-from modelyard.sources.incremental import AppendTable, by_id_block
 from modelyard.sources.tables import stream_table
 from modelyard.streaming.runner import run_deliveries, run_stream, side, side_by_side, with_event_time
 
@@ -22,27 +22,26 @@ _PAIRS = """
 
 
 class ArrivalJoin:
-    """Joins predictions with reports as they arrive, however far apart, without streaming state.
+    """Joins predictions with reports as they arrive, however far apart. Equal reports count once.
 
-    Both sides are kept in Parquet tables by blocks of ids, and a delivery is joined only with the
-    blocks it has ids in. Spark's own stream join would have to hold every row in its state store for
-    ever, or drop the late ones. The reports of a much-corrected prediction are spread over many tasks.
+    Both sides are kept as Parquet, of which a delivery reads only the row groups within the range of its ids.
+    Spark's own stream join would hold every row in its state for ever, and all reports of a much-corrected
+    prediction in one task. Here those are spread over many.
     """
 
     def __init__(self, predictions: DataFrame, reports: DataFrame, folder: str):
-        spark, blocks = predictions.sparkSession, by_id_block("prediction_id")
-        self.stream = side_by_side(prediction=predictions, report=reports)
-        self._predictions = AppendTable(spark, f"{folder}/predictions", predictions.schema, blocks)
-        self._reports = AppendTable(spark, f"{folder}/reports", reports.schema, blocks)
+        spark = predictions.sparkSession
+        self.stream = side_by_side(prediction=predictions, report=reports.dropDuplicates(list(REPORT)))
+        self._predictions = Deliveries(spark, f"{folder}/predictions", predictions.schema.toDDL())
+        self._reports = Deliveries(spark, f"{folder}/reports", reports.schema.toDDL())
 
-    def new_pairs(self, rows: DataFrame, delivery: str) -> DataFrame:
+    def new_pairs(self, rows: DataFrame, delivery: int) -> DataFrame:
         """The pairs that a micro-batch of ``self.stream`` completes. Over all deliveries each comes once."""
-        self._predictions.append(side(rows, "prediction"), delivery)
-        predictions = self._predictions.read_portion(delivery)
-        reports = self._reports.append_new(side(rows, "report"), REPORT, delivery)
-        waiting = self._reports.read_near(predictions, "prediction_id", without=delivery)
-        answered = self._predictions.read_near(reports, "prediction_id")
-        key = ["prediction_id"]
+        key, predictions, reports = ["prediction_id"], side(rows, "prediction"), side(rows, "report")
+        self._predictions.write(predictions.sortWithinPartitions(key), delivery)
+        self._reports.write(reports.sortWithinPartitions(key), delivery)
+        earlier = self._reports.numbered().where(F.col(DELIVERY) < delivery).drop(DELIVERY)
+        waiting, answered = _in_id_range(earlier, predictions), _in_id_range(self._predictions.read(), reports)
         return salted_join(reports, answered, key, "inner").unionByName(salted_join(waiting, predictions, key, "inner"))
 
 
@@ -72,16 +71,21 @@ def stream_match_actuals(
         return read_dataset(spark, sink, _PAIRS)
 
     join = ArrivalJoin(predictions, reports, folder)
-    stored = AppendTable(spark, f"{folder}/pairs", _PAIRS, by_id_block("prediction_id"))
+    stored = Deliveries(spark, f"{folder}/pairs", _PAIRS)
 
-    def store(rows: DataFrame, delivery: str) -> None:
+    def store(rows: DataFrame, delivery: int) -> None:
         timely = join.new_pairs(rows, delivery).where(_within(within_hours, SAVED_AT, "reported_at"))
-        stored.append(timely.withColumn("error", prediction_error()), delivery)
+        stored.write(timely.withColumn("error", prediction_error()), delivery)
 
     run_deliveries(join.stream, store, folder, interval)
     return stored.read()
 
 
+def _in_id_range(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    least, greatest = arrived.agg(F.min("prediction_id"), F.max("prediction_id")).first()
+    return stored.where(F.col("prediction_id").between(least, greatest))
+
+
 def _watermarked_pairs(predictions: DataFrame, reports: DataFrame, hours: int, lateness: str) -> DataFrame:
     return (
         with_event_time(reports, "reported_at", lateness, "report_time")

@@ -1,7 +1,7 @@
 """Monitors that keep a stored table current as predictions, batch files and requests arrive.
 
-Their results equal the batch results whatever the order of arrival. State is kept per window, never
-per row: where rows may come twice, their ids are remembered in a Parquet table and not in memory.
+Their results equal the batch results whatever the order of arrival. Running counts are Spark's streaming
+state, and so are the ids of rows that may come twice. A ``lateness`` bounds both.
 """
 
 from __future__ import annotations
@@ -23,15 +23,9 @@ from modelyard.operators.trips import TRAIN_MONTH, kept_trips, of_month
 from modelyard.session import output_folder
 from modelyard.sources.files import read_dataset, write_dataset
 from modelyard.sources.filesystem import exists
-from modelyard.sources.incremental import AppendTable, KeyedTable, by_id_block, by_week
 from modelyard.sources.tables import read_table, stream_table
-from modelyard.streaming.runner import (
-    as_clock_value,
-    run_aggregation,
-    run_deliveries,
-    run_stream,
-    with_event_time,
-)
+from modelyard.streaming.runner import run_deliveries, run_stream, window_start, with_event_time, without_repeats
+from modelyard.streaming.sinks import WindowSink
 
 _BATCH_HOURS = "window_start timestamp_ntz, batch_id string, predictions bigint, minutes double"
 _VOLUME = """
@@ -40,7 +34,7 @@ _VOLUME = """
 """
 _DRIFT = "prediction_date date, row_count bigint, psi double"
 _QUALITY = """
-    window_start timestamp_ntz, feature string, row_count bigint, nulls bigint, out_of_range bigint,
+    window_start timestamp_ntz, feature string, row_count bigint,
     null_pct double, out_of_range_pct double, high_nulls boolean
 """
 _ERRORS = """
@@ -63,13 +57,12 @@ def stream_prediction_volume(
     that a delivery changes are summed again from those rows.
     """
     folder = f"{output_folder(spark, output_dir)}/stream_volume"
-    week = by_week("window_start")
-    batches = KeyedTable(spark, f"{folder}/batches", _BATCH_HOURS, ["window_start", "batch_id"], week)
-    hours = KeyedTable(spark, f"{folder}/hours", _VOLUME, ["window_start"], week)
+    batches = WindowSink(spark, f"{folder}/batches", _BATCH_HOURS, ["window_start", "batch_id"])
+    hours = WindowSink(spark, f"{folder}/hours", _VOLUME, ["window_start"])
 
-    def store(changed: DataFrame, delivery: str) -> None:
+    def store(changed: DataFrame, delivery: int) -> None:
         batches.upsert(changed, delivery)
-        of_changed_hours = batches.read(batches.slots_of(changed)).join(changed, "window_start", "left_semi")
+        of_changed_hours = batches.read().join(changed, "window_start", "left_semi")
         totals = of_changed_hours.groupBy("window_start").agg(
             (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
             F.sum("predictions").alias("total_predictions"),
@@ -83,9 +76,9 @@ def stream_prediction_volume(
         with_event_time(predictions, SAVED_AT, lateness)
         .groupBy(F.window("event_time", "1 hour"), "batch_id")
         .agg(F.count("*").alias("predictions"), F.sum(PREDICTED).alias("minutes"))
-        .select(_window_start(), "batch_id", "predictions", "minutes")
+        .select(window_start(), "batch_id", "predictions", "minutes")
     )
-    run_aggregation(running, store, folder, interval)
+    run_deliveries(running, store, folder, interval)
     return hours.read()
 
 
@@ -113,10 +106,10 @@ def stream_distance_drift(
         with_event_time(predictions, SAVED_AT, lateness)
         .groupBy(F.window("event_time", "1 day"))
         .agg(F.count("*").alias("row_count"), bin_counts(number, F.lit(1), PSI_BINS).alias("counts"))
-        .select(F.to_date(_window_start()).alias("prediction_date"), "row_count", psi.alias("psi"))
+        .select(F.to_date(window_start()).alias("prediction_date"), "row_count", psi.alias("psi"))
     )
-    days = KeyedTable(spark, f"{folder}/days", _DRIFT, ["prediction_date"], by_week("prediction_date"))
-    run_aggregation(running, days.upsert, folder, interval)
+    days = WindowSink(spark, f"{folder}/days", _DRIFT, ["prediction_date"])
+    run_deliveries(running, days.upsert, folder, interval)
     return days.read()
 
 
@@ -153,33 +146,28 @@ def stream_input_quality(
     output_dir: str | None = None,
     interval: str | None = None,
     files_per_trigger: int | None = None,
+    lateness: str | None = None,
 ) -> DataFrame:
     """Keep the hourly shares of missing and out-of-range values of each model input in arriving files."""
     folder = f"{output_folder(spark, output_dir)}/stream_quality"
-    arriving = stream_table(spark, data_dir, "batch_inputs", files_per_trigger).drop("batch_id")
-    seen = AppendTable(spark, f"{folder}/seen", arriving.schema, by_id_block("row_id"))
-    key = ["window_start", "feature"]
-    hours = KeyedTable(spark, f"{folder}/hours", _QUALITY, key, by_week("window_start"))
 
     def faults(name: str) -> dict[str, Column]:
-        value = F.col(name)
-        out_of_range = F.count_if(~INPUT_RULES[name](value))
-        return {"row_count": F.count("*"), "nulls": F.count_if(value.isNull()), "out_of_range": out_of_range}
-
-    null_pct = percent(F.col("nulls"), F.col("row_count"))
-    shares = {
-        "null_pct": null_pct,
-        "out_of_range_pct": percent(F.col("out_of_range"), F.col("row_count")),
-        "high_nulls": null_pct > MAX_NULL_PCT,
-    }
-
-    def store(trips: DataFrame, delivery: str) -> None:
-        new = seen.append_new(trips, ["row_id"], delivery)
-        timed = new.withColumn("window_start", F.window("modified_at", "1 hour").start)
-        hours.add(aggregate_columns(timed, MODEL_INPUTS, faults, ["window_start"]), delivery, shares)
+        value, rows = F.col(name), F.count("*")
+        null_pct = percent(F.count_if(value.isNull()), rows)
+        return {
+            "row_count": rows,
+            "null_pct": null_pct,
+            "out_of_range_pct": percent(F.count_if(~INPUT_RULES[name](value)), rows),
+            "high_nulls": null_pct > MAX_NULL_PCT,
+        }
 
-    run_deliveries(arriving, store, folder, interval)
-    return hours.read().drop("nulls", "out_of_range")
+    arriving = stream_table(spark, data_dir, "batch_inputs", files_per_trigger).drop("batch_id")
+    trips = without_repeats(arriving, "row_id", "modified_at", lateness)
+    timed = trips.withColumn("window", F.window("event_time", "1 hour"))
+    running = aggregate_columns(timed, MODEL_INPUTS, faults, ["window"]).select(window_start(), "*").drop("window")
+    hours = WindowSink(spark, f"{folder}/hours", _QUALITY, ["window_start", "feature"])
+    run_deliveries(running, hours.upsert, folder, interval)
+    return hours.read()
 
 
 def stream_service_errors(
@@ -190,28 +178,23 @@ def stream_service_errors(
     files_per_trigger: int | None = None,
     window_minutes: int = 15,
     slide_minutes: int = 5,
+    lateness: str | None = None,
 ) -> DataFrame:
     """Keep the service's request rate and HTTP error rate in sliding windows."""
     folder = f"{output_folder(spark, output_dir)}/stream_errors"
     log = stream_table(spark, data_dir, "api_requests", files_per_trigger)
-    arriving = log.select("request_id", "received_at", "status_code")
-    seen = AppendTable(spark, f"{folder}/seen", arriving.schema, by_id_block("request_id"))
-    windows = KeyedTable(spark, f"{folder}/windows", _ERRORS, ["window_start"], by_week("window_start"))
-
-    def store(requests: DataFrame, delivery: str) -> None:
-        window = F.window("received_at", f"{window_minutes} minutes", f"{slide_minutes} minutes")
-        new = seen.append_new(requests, ["request_id"], delivery)
-        counts = new.groupBy(window.start.alias("window_start")).agg(*status_counts())
-        windows.add(counts, delivery, service_rates(60 * window_minutes))
-
-    run_deliveries(arriving, store, folder, interval)
+    running = (
+        without_repeats(log.select("request_id", "received_at", "status_code"), "request_id", "received_at", lateness)
+        .groupBy(F.window("event_time", f"{window_minutes} minutes", f"{slide_minutes} minutes"))
+        .agg(*status_counts())
+        .withColumns({"window_start": window_start(), **service_rates(60 * window_minutes)})
+        .drop("window")
+    )
+    windows = WindowSink(spark, f"{folder}/windows", _ERRORS, ["window_start"])
+    run_deliveries(running, windows.upsert, folder, interval)
     return windows.read()
 
 
-def _window_start() -> Column:
-    return as_clock_value(F.col("window.start")).alias("window_start")
-
-
 def _fixed(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> Row:
     """One row of statistics, computed on a stream's first start and reread on every later one."""
     if not exists(spark, f"{path}/_SUCCESS"):

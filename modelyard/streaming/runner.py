@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from modelyard.functions.dates import clock_value, microseconds_between
+from modelyard.functions.dates import EPOCH, as_clock_value, clock_value, microseconds_between
+from modelyard.operators.reshape import time_portions
 from modelyard.session import checkpoint
+from modelyard.sources.files import write_dataset
+from modelyard.sources.filesystem import exists, is_file, matching_paths
+from modelyard.sources.tables import read_table, stream_table
 
 logger = logging.getLogger(__name__)
 
-Handler = Callable[[DataFrame, str], None]
+Handler = Callable[[DataFrame, int], None]
 
-_EPOCH = "1970-01-01"
 _REPORT_SECONDS = 10
 
 
@@ -49,19 +53,41 @@ def _warn_about_late_rows(query: StreamingQuery, reported: int) -> int:
 
 
 def run_deliveries(stream: DataFrame, handle: Handler, folder: str, interval: str | None) -> None:
-    """Call ``handle(rows, delivery)`` for each micro-batch.
+    """Call ``handle(rows, delivery)`` for each micro-batch. An aggregation's rows are the groups that changed.
 
-    A micro-batch that is replayed after a stop has the same rows and the same ``delivery`` name. Used
-    as the name of a table's portion, it makes every write happen exactly once.
+    A micro-batch that is replayed after a stop has the same rows and the same ``delivery`` number, so a handler
+    that overwrites the partition of that number writes exactly once.
     """
-    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"delivery-{number}"))
+    # Computing the rows is what commits the stream's state, so it must happen once, whatever the handler does.
+    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(checkpoint(rows), number))
     run_stream(writer.outputMode("update"), folder, interval)
 
 
-def run_aggregation(running: DataFrame, handle: Handler, folder: str, interval: str | None) -> None:
-    """Like ``run_deliveries`` for a streaming aggregation: the rows are the groups that changed."""
-    # Computing the rows is what commits the state, so it must happen even if the handler skips them.
-    run_deliveries(running, lambda changed, delivery: handle(checkpoint(changed), delivery), folder, interval)
+def stream_in_portions(
+    spark: SparkSession, data_dir: str, name: str, time: str, folder: str, portions: int, files_per_trigger: int | None
+) -> DataFrame:
+    """A table as a stream. A folder of files arrives as it is, and a single file in ``portions`` of its ``time``.
+
+    One file would be one micro-batch, with no result before its end and no progress to resume from. So the first
+    start copies it into ``folder``, period by period.
+    """
+    if portions == 1 or not is_file(spark, f"{data_dir}/{name}.parquet"):
+        return stream_table(spark, data_dir, name, files_per_trigger)
+    copy = f"{folder}/portions/{name}.parquet"
+    if not exists(spark, f"{copy}/1_to_go/_SUCCESS"):
+        periods = list(time_portions(read_table(spark, data_dir, name), time, portions))
+        for done, portion in enumerate(periods):
+            write_dataset(portion.hint("rebalance"), f"{copy}/{len(periods) - done}_to_go")
+    share = math.ceil(len(matching_paths(spark, copy, "*/*.parquet")) / portions)
+    return stream_table(spark, f"{folder}/portions", name, files_per_trigger or share, subfolders=True)
+
+
+def without_repeats(stream: DataFrame, key: str, time: str, lateness: str | None) -> DataFrame:
+    """The first row of each ``key``, with its ``event_time``. Rows with one key must be equal.
+
+    Spark's state remembers the keys: for ever without a ``lateness``, so that a repeat counts once however late.
+    """
+    return with_event_time(stream, time, lateness).dropDuplicates([key, "event_time"])
 
 
 def side_by_side(**streams: DataFrame) -> DataFrame:
@@ -83,11 +109,11 @@ def with_event_time(
     With a ``lateness``, such as '3 days', Spark forgets older state and drops rows that come later than
     that, with a warning that counts them. Without one every row counts, however late.
     """
-    micros = microseconds_between(clock_value(_EPOCH), F.col(column))
+    micros = microseconds_between(clock_value(EPOCH), F.col(column))
     timed = stream.withColumn(name, F.timestamp_micros(micros))
     return timed if lateness is None else timed.withWatermark(name, lateness)
 
 
-def as_clock_value(instant: Column) -> Column:
-    """The clock value of an instant in UTC: the inverse of ``with_event_time``."""
-    return clock_value(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+def window_start() -> Column:
+    """The clock value at which a ``window`` over ``event_time`` begins."""
+    return as_clock_value(F.col("window.start")).alias("window_start")

@@ -9,10 +9,10 @@ from modelyard.functions.trips import has_model_inputs
 from modelyard.ml.serving import serving_model
 from modelyard.operators.predictions import PREDICTED, duration_statistics
 from modelyard.session import output_folder
-from modelyard.sources.incremental import AppendTable, by_id_block
+from modelyard.sources.deliveries import Deliveries
 from modelyard.sources.schemas import BATCH_INPUTS
 from modelyard.sources.tables import stream_table
-from modelyard.streaming.runner import run_deliveries
+from modelyard.streaming.runner import run_deliveries, without_repeats
 
 _SCORED = f"""
     {BATCH_INPUTS}, predicted_duration_minutes double,
@@ -27,6 +27,7 @@ def stream_batch_scoring(
     interval: str | None = None,
     files_per_trigger: int | None = None,
     registry_dir: str | None = None,
+    lateness: str | None = None,
 ) -> DataFrame:
     """Score arriving trips into a stored table exactly once, and summarise each batch from that table.
 
@@ -34,16 +35,16 @@ def stream_batch_scoring(
     Each delivery is scored by the model that is deployed then, so a running stream follows a promotion.
     """
     folder = f"{output_folder(spark, output_dir)}/stream_scoring"
-    scored = AppendTable(spark, f"{folder}/scored", _SCORED, by_id_block("row_id"))
-    rejected = AppendTable(spark, f"{folder}/rejected", BATCH_INPUTS, by_id_block("row_id"))
+    scored = Deliveries(spark, f"{folder}/scored", _SCORED)
+    rejected = Deliveries(spark, f"{folder}/rejected", BATCH_INPUTS)
 
-    def store(trips: DataFrame, delivery: str) -> None:
+    def store(trips: DataFrame, delivery: int) -> None:
         model = serving_model(spark, data_dir, registry_dir)
-        predictions = model.score(trips.where(has_model_inputs())).withColumns(model.stamp())
-        scored.append_new(predictions, ["row_id"], delivery)
-        rejected.append_new(trips.where(~has_model_inputs()), ["row_id"], delivery)
+        scored.write(model.score(trips.where(has_model_inputs())).withColumns(model.stamp()), delivery)
+        rejected.write(trips.where(~has_model_inputs()), delivery)
 
-    run_deliveries(stream_table(spark, data_dir, "batch_inputs", files_per_trigger), store, folder, interval)
+    arriving = stream_table(spark, data_dir, "batch_inputs", files_per_trigger)
+    run_deliveries(without_repeats(arriving, "row_id", "modified_at", lateness), store, folder, interval)
     return (
         scored.read()
         .unionByName(rejected.read(), allowMissingColumns=True)

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.trips import MAX_DISTANCE, MAX_DURATION, MIN_DURATION, MODEL_INPUTS, ZONES
+from modelyard.functions.trips import MAX_DISTANCE, MAX_DURATION, MIN_DURATION, MODEL_INPUTS
 from modelyard.ml.learners import with_prediction
 from modelyard.ml.route_regression import MOMENTS, pool_moments, route_moments, solve, withdrawn
 from modelyard.operators.actuals import ACTUAL, REPORT, latest_actuals
@@ -18,8 +18,8 @@ from modelyard.operators.metrics import regression_measures
 from modelyard.operators.predictions import PREDICTED
 from modelyard.operators.reshape import time_portions
 from modelyard.session import checkpoint, output_folder
+from modelyard.sources.deliveries import DELIVERY, Deliveries
 from modelyard.sources.files import save_model
-from modelyard.sources.incremental import AppendTable, KeyedTable, by_hash, by_id_block
 from modelyard.sources.schemas import TRIP_ACTUALS
 from modelyard.sources.tables import small_frame, stream_table
 from modelyard.streaming.actuals import ArrivalJoin
@@ -48,10 +48,9 @@ class IncrementalTrainer:
         self.spark = spark
         self.folder = folder
         self._is_learned = F.coalesce(F.expr(learn_where or "true"), F.lit(False))
-        blocks = by_id_block("prediction_id")
-        self._labels = KeyedTable(spark, f"{folder}/labels", _LABELS, ["prediction_id"], blocks)
-        self._moments = KeyedTable(spark, f"{folder}/moments", MOMENTS, ZONES, by_hash(ZONES[0]))
-        self._versions = AppendTable(spark, f"{folder}/versions", _VERSIONS, by_id_block("model_version"))
+        self._labels = Deliveries(spark, f"{folder}/labels", _LABELS)
+        self._moments = Deliveries(spark, f"{folder}/moments", MOMENTS)
+        self._versions = Deliveries(spark, f"{folder}/versions", _VERSIONS)
 
     def versions(self) -> DataFrame:
         """One row per saved version."""
@@ -61,34 +60,33 @@ class IncrementalTrainer:
         """A saved version, which adds ``prediction`` to raw trips."""
         return PipelineModel.load(self._path_of(version))
 
-    def learn(self, pairs: DataFrame, step: str) -> None:
+    def learn(self, pairs: DataFrame) -> None:
         """Learn from reports that are joined with their trips, and save a version if they change a label.
 
-        The labels are written last. Until then a repeated step finds the same changes, and skips the
-        writes that it has already made.
+        The changed labels are written last. Until then a repeated call is the same step and writes the same
+        partitions again, and afterwards it finds nothing to change.
         """
-        if self._labels.has(step):
-            return
-        arrived = pairs.select(*self._labels.schema.names)
-        stored = self._labels.read(self._labels.slots_of(arrived))
+        stored = self._labels.read()
+        arrived = pairs.select(*stored.columns)
         reported = arrived.select("prediction_id").distinct()
-        before = checkpoint(stored.join(reported, "prediction_id", "left_semi"))
+        before = checkpoint(latest_actuals(stored.join(reported, "prediction_id", "left_semi"), _TRIP))
         after = latest_actuals(before.unionByName(arrived), _TRIP)
         changed = checkpoint(after.join(before, list(REPORT), "left_anti"))
-        if not changed.isEmpty():
-            learned = changed.where(self._is_learned)
-            outdated = before.join(changed, "prediction_id", "left_semi").where(self._is_learned)
-            changes = route_moments(learned, ACTUAL).unionByName(withdrawn(route_moments(outdated, ACTUAL)))
-            self._moments.merge(changes, pool_moments, step)
-            self._save_version(changed, step)
-        self._labels.upsert(changed, step)
-
-    def _save_version(self, changed: DataFrame, step: str) -> None:
-        moments = self._moments.read()
+        if changed.isEmpty():
+            return
+        step, learned = self._labels.next_number(), changed.where(self._is_learned)
+        outdated = before.join(changed, "prediction_id", "left_semi").where(self._is_learned)
+        changes = route_moments(learned, ACTUAL).unionByName(withdrawn(route_moments(outdated, ACTUAL)))
+        self._moments.write(pool_moments(self._moments.read(step - 1), changes), step)
+        self._save_version(changed, step)
+        self._labels.write(changed, step)
+
+    def _save_version(self, changed: DataFrame, step: int) -> None:
+        moments = self._moments.read(step)
         training_rows = moments.agg(F.sum("trips")).first()[0]
-        if self._versions.has(step) or not training_rows:
+        if not training_rows:
             return
-        version, model = len(self._versions.portions()) + 1, solve(moments)
+        version, model = self._versions.numbered().where(F.col(DELIVERY) < step).count() + 1, solve(moments)
         save_model(self.spark, model, self._path_of(version))
         scored = with_prediction(changed, model, "fitted").withColumnRenamed(PREDICTED, "served")
         if version > 1:
@@ -100,7 +98,7 @@ class IncrementalTrainer:
         counts = F.count("*").alias("new_labels"), F.count_if(~self._is_learned).alias("rejected_labels")
         measured = scored.agg(F.max("reported_at").alias("reported_until"), *counts, *errors)
         entry = {"model_version": version, "training_rows": training_rows, **measured.first().asDict()}
-        self._versions.append(small_frame(self.spark, [entry], _VERSIONS), step)
+        self._versions.write(small_frame(self.spark, [entry], _VERSIONS), step)
 
     def _path_of(self, version: int) -> str:
         return f"{self.folder}/models/v{version}"
@@ -128,10 +126,10 @@ def stream_incremental_training(
     join = ArrivalJoin(predictions.select("prediction_id", *_TRIP), reports, folder)
     trainer = IncrementalTrainer(spark, folder, learn_where)
 
-    def train(rows: DataFrame, delivery: str) -> None:
+    def train(rows: DataFrame, delivery: int) -> None:
         pairs = checkpoint(join.new_pairs(rows, delivery))
-        for number, portion in enumerate(time_portions(pairs, "reported_at", versions_per_delivery)):
-            trainer.learn(portion, f"{delivery}-{number}")
+        for portion in time_portions(pairs, "reported_at", versions_per_delivery):
+            trainer.learn(portion)
 
     run_deliveries(join.stream, train, folder, interval)
     return trainer.versions()

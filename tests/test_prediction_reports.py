@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.dates import clock_value, format_stamp, parse_stamp
 from modelyard.plans import monitoring, predictions
-from modelyard.sources.incremental import KeyedTable
+from modelyard.plans.monitoring.label_store import LabelStore
 from tests.support import add_file, arrow_table, assert_matches_sql, copy_tables, records, settings, stopped_at
 
 
@@ -60,7 +60,7 @@ def test_actuals_merge_alike_when_stopped_and_when_old_reports_come_last(spark,
     reports = arrow_table(odd_dir, "trip_actuals").sort_by("reported_at")
     add_file(data, "trip_actuals", reports.slice(300))
     add_file(late, "trip_actuals", reports.slice(0, 350))
-    with stopped_at(KeyedTable, "merge", call=3):
+    with stopped_at(LabelStore, "merge_reports", call=3):
         monitoring.actuals_merge(spark, data, out)
     monitoring.actuals_merge(spark, data, out, portions=2)
     assert_matches_sql(monitoring.actuals_merge(spark, late, out, portions=1), "actuals_merge", odd_dir)

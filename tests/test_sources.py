@@ -2,17 +2,17 @@ import hashlib
 import json
 import os
 import random
-import shutil
 from datetime import date, datetime
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from modelyard.session import shared_folder
-from modelyard.sources import files, incremental
-from modelyard.sources.incremental import AppendTable, KeyedTable
+from modelyard.sources import files
+from modelyard.sources.deliveries import Deliveries
 from modelyard.sources.tables import small_frame
 from tests.support import files_below, records, settings, stored_rows
 
@@ -84,80 +84,50 @@ def test_metadata_may_span_lines_and_hold_a_numeric_version(spark, tmp_path):
     assert (details.model_name, details.version, details.run_id) == ("eta", "3", None)
 
 
-def test_a_portion_is_appended_once_or_not_at_all(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), PAIR, F.col("id"))
-    rows = small_frame(spark, [(1, 10), (2, 20)], PAIR)
+def test_a_delivery_is_stored_once_or_not_at_all(spark, tmp_path):
+    dataset, rows = Deliveries(spark, str(tmp_path), PAIR), small_frame(spark, [(1, 10), (2, 20)], PAIR)
     with pytest.raises(Exception, match="task lost"):
-        table.append(failing_at(rows, 2), "monday")
-    assert not table.has("monday") and table.read().count() == 0
-    table.append(rows, "monday")
-    table.append(rows, "monday")
-    assert sorted(table.read().collect()) == [(1, 10), (2, 20)]
+        dataset.write(failing_at(rows, 2), "monday")
+    assert not dataset.has("monday") and dataset.read().count() == 0
+    dataset.write(rows, "monday")
+    dataset.write(rows, "monday")
+    assert sorted(dataset.read().collect()) == sorted(dataset.read("monday").collect()) == [(1, 10), (2, 20)]
+    dataset.write(rows.limit(0), "monday")
+    assert dataset.read().count() == 0
 
 
 def test_files_of_a_write_that_never_finished_are_ignored(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIR, ["id"], F.lit(0))
-    table.upsert(small_frame(spark, [(1, 10)], PAIR), "first")
-    small_frame(spark, [(1, 99)], PAIR).write.parquet(f"{tmp_path}/0000000002_second/slot=0")
-    table = KeyedTable(spark, str(tmp_path), PAIR, ["id"], F.lit(0))
-    assert table.read().collect() == [(1, 10)]
-    table.upsert(small_frame(spark, [(1, 11)], PAIR), "second")
-    assert table.read().collect() == [(1, 11)]
-
-
-def test_only_unseen_keys_are_appended_and_a_replay_returns_the_same(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), PAIR, F.col("id"))
-    table.append_new(small_frame(spark, [(1, 10), (1, 10)], PAIR), ["id"], "first")
-    for _ in range(2):
-        added = table.append_new(small_frame(spark, [(1, 10), (2, 20)], PAIR), ["id"], "second")
-        assert added.collect() == [(2, 20)]
-    assert sorted(table.read().collect()) == [(1, 10), (2, 20)]
-
-
-def test_a_keyed_table_writes_only_the_rows_that_change(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIR, ["id"], F.floor(F.col("id") / 10))
-    table.insert_missing(small_frame(spark, [(1, 1), (2, 2), (11, 11)], PAIR))
-    for _ in range(2):
-        table.add(small_frame(spark, [(1, 5), (3, 5)], PAIR), "bonus")
-    assert [slot.name for slot in tmp_path.glob("*_bonus/slot=*")] == ["slot=0"]
+    dataset = Deliveries(spark, str(tmp_path), PAIR)
+    dataset.upsert(small_frame(spark, [(1, 10)], PAIR), ["id"])
+    small_frame(spark, [(1, 99)], PAIR).write.parquet(f"{tmp_path}/.spark-staging-1/delivery=1")
+    assert dataset.latest(["id"]).collect() == [(1, 10)]
+    dataset.upsert(small_frame(spark, [(1, 11)], PAIR), ["id"])
+    assert dataset.latest(["id"]).collect() == [(1, 11)]
+
+
+def test_an_upsert_writes_only_the_rows_that_change(spark, tmp_path):
+    dataset = Deliveries(spark, str(tmp_path), PAIR)
+    dataset.upsert(small_frame(spark, [(1, 1), (2, None), (None, 11)], PAIR), ["id"])
+    dataset.upsert(small_frame(spark, [(1, 6), (2, None), (3, 5)], PAIR), ["id"])
     assert stored_rows(tmp_path) == 5
     before = files_below(tmp_path)
-    table.insert_missing(small_frame(spark, [(1, 0)], PAIR))
-    table.upsert(small_frame(spark, [(1, 6), (11, 11)], PAIR))
+    dataset.upsert(small_frame(spark, [(1, 6), (None, 11)], PAIR), ["id"])
     assert files_below(tmp_path) == before
-    assert sorted(table.read().collect()) == [(1, 6), (2, 2), (3, 5), (11, 11)]
-
-
-def test_thirty_deliveries_open_few_files_and_list_only_their_own_folders(spark, tmp_path, monkeypatch):
-    def tables():
-        sums = KeyedTable(spark, f"{tmp_path}/sums", PAIR, ["id"], F.lit(0))
-        return sums, AppendTable(spark, f"{tmp_path}/seen", PAIR, F.lit(0))
-
-    def counted(*arguments):
-        listed.append(matching_paths(*arguments))
-        return listed[-1]
-
-    listed, opened, matching_paths, (sums, seen) = [], [], incremental.matching_paths, tables()
-    monkeypatch.setattr(incremental, "matching_paths", counted)
-    monkeypatch.setattr(incremental, "FOLDERS_PER_LEVEL", 4)
-    for number in range(30):
-        rows = small_frame(spark, [(number % 7, number)], PAIR)
-        sums.add(rows, f"delivery-{number}")
-        seen.append(rows, f"delivery-{number}")
-        opened += [len(table.read().inputFiles()) for table in (sums, seen)]
-    assert max(opened) <= 8 and max(map(len, listed)) <= 2
-
-    sums, seen = tables()
-    for folder in sums.superseded_folders() + seen.superseded_folders():
-        shutil.rmtree(folder.removeprefix("file:"))
-    sums, seen = tables()
-    assert dict(sums.read().collect()) == {key: sum(range(key, 30, 7)) for key in range(7)}
-    assert sorted(row.amount for row in seen.read().collect()) == list(range(30)) and seen.has("delivery-0")
-
-
-def test_a_portion_name_cannot_be_a_path(spark, tmp_path):
-    with pytest.raises(ValueError, match="portion name"):
-        AppendTable(spark, str(tmp_path), PAIR, F.col("id")).append(small_frame(spark, [], PAIR), "../other")
+    dataset.upsert(small_frame(spark, [(1, 1)], PAIR), ["id"])
+    assert dict(dataset.latest(["id"]).collect()) == {1: 1, 2: None, 3: 5, None: 11}
+
+
+def test_deliveries_are_plain_parquet_and_ordered_as_numbers(spark, tmp_path):
+    dataset = Deliveries(spark, str(tmp_path), PAIR)
+    for number in (10, 9):
+        dataset.write(small_frame(spark, [(1, number)], PAIR), number)
+    assert dataset.latest(["id"]).collect() == [(1, 10)] and dataset.next_number() == 11
+    assert sorted(pq.read_table(tmp_path)["delivery"].to_pylist()) == [9, 10]
+
+
+def test_a_delivery_name_cannot_be_a_path(spark, tmp_path):
+    with pytest.raises(ValueError, match="only letters"):
+        Deliveries(spark, str(tmp_path), PAIR).write(small_frame(spark, [], PAIR), "../other")
 
 
 def test_the_shared_folder_is_the_one_the_session_names(spark, tmp_path):

@@ -12,9 +12,11 @@ from modelyard import catalog, streaming
 from modelyard.ml.route_regression import route_moments, solve
 from modelyard.operators.actuals import ACTUAL, with_actuals
 from modelyard.session import run_concurrently
-from modelyard.sources.incremental import AppendTable, KeyedTable
+from modelyard.sources.deliveries import Deliveries
 from modelyard.sources.tables import read_table
+from modelyard.streaming import sinks
 from modelyard.streaming.actuals import ArrivalJoin
+from modelyard.streaming.sinks import WindowSink
 from modelyard.streaming.training import IncrementalTrainer
 from tests.odd_tables import trip
 from tests.support import (
@@ -29,12 +31,12 @@ from tests.support import (
 
 # Each job's streamed tables, and a call at which it has written part of a delivery.
 STREAMS = {
-    "stream_batch_scoring": (["batch_inputs"], (AppendTable, "append_new", 2)),
-    "stream_prediction_volume": (["predictions"], (KeyedTable, "upsert", 2)),
-    "stream_input_quality": (["batch_inputs"], (KeyedTable, "add")),
-    "stream_distance_drift": (["predictions"], (KeyedTable, "upsert")),
-    "stream_service_errors": (["api_requests"], (KeyedTable, "add")),
-    "stream_match_actuals": (["predictions", "trip_actuals"], (AppendTable, "append", 2)),
+    "stream_batch_scoring": (["batch_inputs"], (Deliveries, "write", 2)),
+    "stream_prediction_volume": (["predictions"], (WindowSink, "upsert", 2)),
+    "stream_input_quality": (["batch_inputs"], (sinks, "replace_partitions")),
+    "stream_distance_drift": (["predictions"], (WindowSink, "upsert")),
+    "stream_service_errors": (["api_requests"], (sinks, "replace_partitions")),
+    "stream_match_actuals": (["predictions", "trip_actuals"], (Deliveries, "write", 3)),
     "stream_prediction_anomalies": (["predictions"], None),
 }
 
@@ -62,14 +64,14 @@ def test_late_rows_and_a_stop_change_nothing(spark, odd_dir, tmp_path, name):
 
 
 def test_a_delivery_that_was_written_but_not_acknowledged_counts_once(spark, odd_dir, tmp_path, monkeypatch):
-    upsert = KeyedTable.upsert
+    upsert = WindowSink.upsert
 
     def upsert_then_stop(*arguments):
         upsert(*arguments)
         raise RuntimeError("stopped on purpose")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(KeyedTable, "upsert", upsert_then_stop)
+        patch.setattr(WindowSink, "upsert", upsert_then_stop)
         streaming.stream_distance_drift(spark, odd_dir, str(tmp_path), files_per_trigger=1)
     result = streaming.stream_distance_drift(spark, odd_dir, str(tmp_path), files_per_trigger=1)
     assert_matches_sql(result, "stream_distance_drift", odd_dir)
@@ -116,7 +118,7 @@ def test_the_reports_of_one_prediction_are_paired_in_many_tasks(spark, tmp_path,
     add_file(tmp_path, "trip_actuals", [{"prediction_id": 1, ACTUAL: float(number)} for number in range(2000)])
     predictions, reports = (read_table(spark, str(tmp_path), table) for table in ("predictions", "trip_actuals"))
     join = ArrivalJoin(predictions, reports, f"{tmp_path}/out")
-    by_task = [row[1] for row in join.new_pairs(join.stream, "first").groupBy(F.spark_partition_id()).count().collect()]
+    by_task = [row[1] for row in join.new_pairs(join.stream, 0).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(by_task) == 2000 and max(by_task) < 800
 
 
@@ -141,7 +143,7 @@ def test_training_in_steps_ends_with_the_model_of_one_full_fit(spark, odd_dir, t
     deliver_half(odd_dir, data, tables, 0)
     streaming.stream_incremental_training(spark, data, out, versions_per_delivery=2)
     deliver_half(odd_dir, data, tables, 1)
-    with stopped_at(KeyedTable, "upsert"):
+    with stopped_at(Deliveries, "write", call=5):
         streaming.stream_incremental_training(spark, data, out, versions_per_delivery=1)
     versions = records(streaming.stream_incremental_training(spark, data, out, versions_per_delivery=1))
 

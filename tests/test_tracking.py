@@ -8,7 +8,6 @@ from modelyard.ml.run_log import RunLog
 from modelyard.operators.registry import annotations, current_aliases
 from modelyard.plans import predictions, tracking
 from modelyard.plans.tracking.registry import AliasTable
-from modelyard.sources.incremental import KeyedTable
 from modelyard.sources.tables import read_table, small_frame
 from tests.odd_tables import CLOCK_CHANGE
 from tests.support import (
@@ -76,7 +75,7 @@ def test_a_version_is_described_and_tagged_later(spark, tmp_path):
 
 
 def test_a_retried_promotion_registers_once(spark, odd_dir, tmp_path):
-    with stopped_at(KeyedTable, "upsert"):
+    with stopped_at(tracking.registry, "publish"):
         tracking.model_register_and_promote(spark, odd_dir, str(tmp_path))
     versions = tracking.model_register_and_promote(spark, odd_dir, str(tmp_path))
     assert_matches_sql(versions, "model_register_and_promote", odd_dir)
@@ -110,7 +109,7 @@ def test_versions_resolve_by_number_alias_and_stage(spark, tmp_path):
 
 def test_aliases_end_alike_when_events_come_late_twice_and_across_a_stop(spark, odd_dir, tmp_path):
     events, table = read_table(spark, odd_dir, "registry_events"), AliasTable(spark, str(tmp_path))
-    with stopped_at(KeyedTable, "merge"):
+    with stopped_at(tracking.registry, "write_dataset"):
         table.apply(events.where("minute(event_time) < 30"))
     table.apply(events.where("minute(event_time) >= 20"))
     expected = current_aliases(events).select(*table.read().columns)
