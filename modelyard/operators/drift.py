@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.distributions import chi_square_tail, kolmogorov_tail
+from modelyard.functions.lattice import exact_ks_tail
 from modelyard.functions.numeric import edges_below, percent
 from modelyard.operators.joins import Lookup, join_null_safe
 from modelyard.operators.ordering import running_totals
@@ -26,6 +27,7 @@ from modelyard.operators.reshape import aggregate_columns
 
 SIGNIFICANCE = 0.05
 PSI_BINS = 10
+KS_METHODS = ("limiting", "exact")
 
 # Smaller p-values are reported as 0, and smaller shares of a stability bin are raised to the floor.
 _LEAST_P_VALUE = 1e-9
@@ -35,13 +37,22 @@ _FEATURE = ("feature",)
 
 
 def ks_test(
-    baseline: DataFrame, current: DataFrame, by: Sequence[str] = (), on: Sequence[str] = _FEATURE
+    baseline: DataFrame,
+    current: DataFrame,
+    by: Sequence[str] = (),
+    on: Sequence[str] = _FEATURE,
+    method: str = "limiting",
 ) -> DataFrame:
-    """The exact two-sample Kolmogorov-Smirnov statistic, with its asymptotic p-value.
+    """The exact two-sample Kolmogorov-Smirnov statistic, with its 'limiting' or its 'exact' p-value.
 
     A sample is furthest above the baseline at one of its own values, and furthest below just before
     one. So the baseline's distribution function is needed only at the samples' values.
+
+    An exact p-value follows from the two sizes and the statistic alone. It costs some microseconds per value up
+    to samples of about a million, and beyond that grows with the power 1.5. Tests are worked out side by side.
     """
+    if method not in KS_METHODS:
+        raise ValueError(f"The method must be one of {', '.join(KS_METHODS)}: {method!r}")
     sample = [*by, *on]
     weight, zero = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0), F.lit(0)
     points = (
@@ -66,11 +77,11 @@ def ks_test(
     def before(name: str) -> Column:
         return F.try_divide(F.col(f"{name}_so_far") - F.col(name), f"{name}_total")
 
-    gaps = steps.groupBy(*sample).agg(
-        F.max("base_total").alias("reference_rows"),
-        F.max("n_total").alias("current_rows"),
-        F.max(F.greatest(at("n") - at("base"), before("base") - before("n"))).alias("statistic"),
-    )
+    sizes = F.max("base_total").alias("reference_rows"), F.max("n_total").alias("current_rows")
+    if method == "exact":
+        return _with_exact_verdict(steps.groupBy(*sample).agg(*sizes, F.max(_whole_gap()).alias("_gap")))
+    statistic = F.max(F.greatest(at("n") - at("base"), before("base") - before("n"))).alias("statistic")
+    gaps = steps.groupBy(*sample).agg(*sizes, statistic)
     scaled = gaps.withColumn("_scaled", F.col("statistic") * F.sqrt(effective_rows()))
     return _with_verdict(scaled, kolmogorov_tail(F.col("_scaled"))).drop("_scaled")
 
@@ -199,6 +210,21 @@ def _sum_over_categories(
     )
 
 
+def _whole_gap() -> Column:
+    """The gap between the distribution functions at or just before a value, times both sizes: a whole number."""
+    n, m = (F.col(name).cast("decimal(18, 0)") for name in ("base_total", "n_total"))
+    above = F.col("n_so_far") * n - F.col("base_so_far") * m
+    return F.greatest(above, F.col("n") * n - F.col("base") * m - above)
+
+
+def _with_exact_verdict(gaps: DataFrame) -> DataFrame:
+    spark, n, m, gap = gaps.sparkSession, F.col("reference_rows"), F.col("current_rows"), F.col("_gap")
+    # The rows are few but each is work, so Spark mustn't gather them in one task.
+    spread = gaps.repartition(spark.sparkContext.defaultParallelism)
+    measured = spread.withColumn("statistic", F.try_divide(gap.cast("double"), n.cast("double") * m))
+    return _with_verdict(measured, exact_ks_tail(spark, n, m, gap, _LEAST_P_VALUE)).drop("_gap")
+
+
 def _with_verdict(tested: DataFrame, tail: Column) -> DataFrame:
     p_value = F.col("p_value")
     return tested.withColumn("p_value", tail).withColumns(

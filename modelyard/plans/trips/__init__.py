@@ -14,6 +14,7 @@ from modelyard.plans.trips.quality import (
     trip_null_rates,
     trip_quality_report,
 )
+from modelyard.plans.trips.raw_files import trip_month_checks, trip_raw_files_load
 
 __all__ = [
     "approx_trip_quantiles",
@@ -23,9 +24,11 @@ __all__ = [
     "trip_distinct_codes",
     "trip_duration_histogram",
     "trip_feature_matrices",
+    "trip_month_checks",
     "trip_month_ingest",
     "trip_null_rates",
     "trip_period_pairs",
     "trip_quality_report",
+    "trip_raw_files_load",
     "trip_route_vocabulary",
 ]

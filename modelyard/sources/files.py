@@ -6,11 +6,14 @@ import re
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from modelyard.session import run_concurrently
 from modelyard.sources.filesystem import ensure_replaceable, escape_glob, exists
 from modelyard.sources.schemas import MODEL_METADATA
 from modelyard.sources.tables import small_frame
@@ -47,6 +50,10 @@ _READ_OPTIONS = {
 }
 
 
+class NotParquetError(ValueError):
+    """A path holds no data file, or one that isn't Parquet."""
+
+
 def write_dataset(
     df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:
@@ -103,6 +110,29 @@ def read_partitions(spark: SparkSession, path: str, schema: str, column: str, va
     return spark.read.schema(struct).option("basePath", path).parquet(*map(escape_glob, folders)).select(*struct.names)
 
 
+def stored_layouts(spark: SparkSession, path: str) -> dict[StructType, list[str]]:
+    """The schemas that a Parquet file or folder was written with, and the paths that have each.
+
+    Only footers are read, by one Spark job. Files are looked at one by one only if their types conflict.
+    """
+    try:
+        return {spark.read.parquet(escape_glob(path), mergeSchema=True).schema: [path]}
+    except (Py4JJavaError, PySparkException) as error:
+        if re.search("UNABLE_TO_INFER_SCHEMA|CANNOT_READ_FILE_FOOTER", str(error)):
+            raise NotParquetError(f"{path} holds no readable Parquet data.") from error
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    layouts, files = {}, [file.path for file in list_files(spark, path).collect()]
+    for [(schema, own)] in run_concurrently(spark, lambda file: stored_layouts(spark, file).items(), files):
+        layouts.setdefault(schema, []).extend(own)
+    return layouts
+
+
+def read_layout(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """Read the Parquet files or folders that share one of the ``stored_layouts``, in one scan."""
+    return spark.read.schema(schema).parquet(*map(escape_glob, paths))
+
+
 def publish(
     df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -3,10 +3,11 @@
 Each reads tables as streams of files and keeps its progress and results below ``output_dir``. Run again
 with the same folder, it resumes, losing nothing and counting nothing twice. Without an ``interval`` it
 catches up and returns its stored result; with one it keeps running. ``files_per_trigger`` bounds the
-size of a micro-batch.
+size of a micro-batch. Jobs with ``portions`` cut a table that is a single file into that many.
 """
 
 from modelyard.streaming.actuals import stream_match_actuals
+from modelyard.streaming.latency import stream_latency_rollup
 from modelyard.streaming.monitors import (
     stream_distance_drift,
     stream_input_quality,
@@ -16,14 +17,17 @@ from modelyard.streaming.monitors import (
 )
 from modelyard.streaming.scoring import stream_batch_scoring
 from modelyard.streaming.training import stream_incremental_training
+from modelyard.streaming.volume_alerts import stream_volume_alerts
 
 __all__ = [
     "stream_batch_scoring",
     "stream_distance_drift",
     "stream_incremental_training",
     "stream_input_quality",
+    "stream_latency_rollup",
     "stream_match_actuals",
     "stream_prediction_anomalies",
     "stream_prediction_volume",
     "stream_service_errors",
+    "stream_volume_alerts",
 ]

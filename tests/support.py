@@ -47,6 +47,20 @@ def large_input_paths(spark):
         yield
 
 
+@contextmanager
+def spark_jobs(spark):
+    """Gives a list that afterwards holds, for each Spark job that the block ran, its number of stages."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages += [len(tracker.getJobInfo(job).stageIds) for job in sorted(tracker.getJobIdsForGroup(group))]
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

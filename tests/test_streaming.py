@@ -37,6 +37,7 @@ STREAMS = {
     "stream_distance_drift": (["predictions"], (WindowSink, "upsert")),
     "stream_service_errors": (["api_requests"], (sinks, "replace_partitions")),
     "stream_match_actuals": (["predictions", "trip_actuals"], (Deliveries, "write", 3)),
+    "stream_volume_alerts": (["predictions"], (sinks, "replace_partitions")),
     "stream_prediction_anomalies": (["predictions"], None),
 }
 
