@@ -1,4 +1,4 @@
-"""Which model the scoring jobs use."""
+"""Models as folders that any scorer can load, and which of them the scoring jobs use."""
 
 from __future__ import annotations
 
@@ -7,23 +7,87 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from modelyard.functions.dates import STAMP_FORMAT, utc_now
 from modelyard.ml.duration import MODEL_NAME
 from modelyard.ml.learners import with_prediction
 from modelyard.ml.model_registry import ModelRegistry
+from modelyard.ml.signature import Signature
 from modelyard.operators.predictions import PREDICTED
-from modelyard.operators.saved_models import TripScorer, deployed_model
-from modelyard.sources.files import read_model_metadata
-from modelyard.sources.tables import read_table
+from modelyard.operators.saved_models import SavedModel, TripScorer, deployed_model
+from modelyard.sources.files import read_dataset, save_model, write_dataset
+from modelyard.sources.filesystem import exists
+from modelyard.sources.schemas import MODEL_METADATA, SAVED_MODELS
+from modelyard.sources.tables import read_table, small_frame
+
+TRIP_SIGNATURE = Signature("pu_location_id bigint, do_location_id bigint, trip_distance double")
+
+# An exported model has a ``kind``. A folder without one, such as a registry's, holds a Spark ML pipeline.
+_METADATA = f"{MODEL_METADATA}, input_schema string, kind string"
+_EXPORT = ("model_dir", "kind", "base_value", "weights", "nodes")
 
 
 @dataclass(frozen=True)
-class RegisteredModel(TripScorer):
-    """A version that one of the training jobs put into a registry."""
+class PackagedModel(TripScorer):
+    """A trained pipeline or an exported model with its signature. It scores only tables that fit that.
+
+    Its folder holds ``model/``, with all preprocessing, and ``metadata/``, which is written last.
+    """
+
+    timestamp: str | None
+    signature: Signature
+    model: PipelineModel | SavedModel
+
+    @classmethod
+    def of_export(cls, model: SavedModel, timestamp: str | None = None) -> PackagedModel:
+        """An exported model with the signature that all of them have. The ``timestamp`` is by default the present."""
+        details = model.model_name, model.model_version, model.run_id, model.rmse
+        return cls(*details, timestamp or utc_now().strftime(STAMP_FORMAT), TRIP_SIGNATURE, model)
 
-    pipeline: PipelineModel
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PackagedModel:
+        """The model in a folder that ``save`` or a registry wrote."""
+        if not is_model_folder(spark, folder):
+            raise FileNotFoundError(f"There is no complete model in {folder}.")
+        about = read_dataset(spark, f"{folder}/metadata", _METADATA, "json").first()
+        details = about.model_name, about.version, about.run_id, about.rmse
+        if about.kind is None:
+            model = PipelineModel.load(f"{folder}/model")
+        else:
+            model = SavedModel(*details, *read_dataset(spark, f"{folder}/model", SAVED_MODELS).select(*_EXPORT).first())
+        return cls(*details, about.timestamp, Signature(about.input_schema), model)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model and its metadata."""
+        path, kind = f"{folder}/model", None
+        if isinstance(self.model, SavedModel):
+            kind, row = self.model.kind, {name: getattr(self.model, name) for name in _EXPORT}
+            write_dataset(small_frame(spark, [row], SAVED_MODELS).select(*_EXPORT), path)
+        else:
+            save_model(spark, self.model, path)
+        details = self.model_name, self.model_version, self.run_id, self.rmse, self.timestamp
+        document = small_frame(spark, [(*details, path, self.signature.ddl, kind)], _METADATA)
+        write_dataset(document, f"{folder}/metadata", "json")
 
     def score(self, trips: DataFrame) -> DataFrame:
-        return with_prediction(trips, self.pipeline, PREDICTED)
+        fitting = self.signature.enforce(trips)
+        if isinstance(self.model, SavedModel):
+            return self.model.score(fitting)
+        return with_prediction(fitting, self.model, PREDICTED)
+
+
+def is_model_folder(spark: SparkSession, folder: str) -> bool:
+    """Whether a model was saved there to its end."""
+    return exists(spark, f"{folder}/metadata/_SUCCESS")
+
+
+def package_deployed_export(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Save the newest boosted model of the ``saved_models`` table as a model folder, unless one is there already."""
+    if not is_model_folder(spark, folder):
+        exports = read_table(spark, data_dir, "saved_models")
+        model = deployed_model(exports)
+        own = exports.where(exports.model_dir == model.model_dir)
+        trained_at = own.selectExpr("get_json_object(metadata_json, '$.timestamp')").first()[0]
+        PackagedModel.of_export(model, trained_at).save(spark, folder)
 
 
 def serving_model(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> TripScorer:
@@ -31,7 +95,4 @@ def serving_model(spark: SparkSession, data_dir: str, registry_dir: str | None =
     if registry_dir is None:
         return deployed_model(read_table(spark, data_dir, "saved_models"))
     registry = ModelRegistry(spark, registry_dir)
-    folder = registry.folder(MODEL_NAME, registry.resolve(MODEL_NAME, stage="Production"))
-    details = read_model_metadata(spark, f"{folder}/metadata").first()
-    pipeline = PipelineModel.load(f"{folder}/model")
-    return RegisteredModel(details.model_name, details.version, details.run_id, details.rmse, pipeline)
+    return PackagedModel.load(spark, registry.folder(MODEL_NAME, registry.resolve(MODEL_NAME, stage="Production")))

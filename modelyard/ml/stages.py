@@ -16,7 +16,7 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators.encoding import CategoryCodes, fit_categories, fit_numeric_statistics
+from modelyard.operators.encoding import CategoryCodes, Imputation, fit_categories, fit_categories_by_frequency
 from modelyard.operators.joins import Lookup
 from modelyard.sources.tables import small_frame
 
@@ -28,29 +28,27 @@ def add_columns(expressions: dict[str, str]) -> SQLTransformer:
 
 
 def filled(columns: Sequence[str]) -> list[str]:
-    """The names under which ``MedianImputer`` adds its columns."""
+    """The names under which ``NumericImputer`` adds its columns."""
     return [f"{name}_filled" for name in columns]
 
 
-class MedianImputer(Estimator):
-    """Fills nulls with the exact training median and, if asked, standardises the filled column.
+class NumericImputer(Estimator):
+    """Fills nulls as an ``Imputation`` says and, if asked, standardises the filled column.
 
     A column without any training value becomes a constant 0, from which no model learns.
     """
 
-    def __init__(self, columns: Sequence[str], standardize: bool = False):
+    def __init__(self, columns: Sequence[str], standardize: bool = False, imputation: Imputation = Imputation()):
         super().__init__()
-        self.columns = list(columns)
-        self.standardize = standardize
+        self.columns, self.standardize, self.imputation = list(columns), standardize, imputation
 
     def _fit(self, dataset: DataFrame) -> Transformer:
-        statistics = {row.feature: row for row in fit_numeric_statistics(dataset, self.columns).collect()}
+        statistics = {row.feature: row for row in self.imputation.fit(dataset, self.columns).collect()}
 
         def expression(name: str) -> str:
-            learned = statistics[name]
-            if learned.median is None:
+            if (learned := statistics.get(name)) is None:
                 return "0D"
-            value = f"coalesce(`{name}`, {learned.median!r}D)"
+            value = f"coalesce(`{name}`, {learned.fill!r}D)"
             return f"({value} - ({learned.center!r}D)) / {learned.scale!r}D" if self.standardize else value
 
         return add_columns(dict(zip(filled(self.columns), map(expression, self.columns), strict=True)))
@@ -127,22 +125,54 @@ class CategorySlots(TableModel):
         for name, size in self.codes.sizes.items():
             code = F.col(f"{name}_code")
             slot = F.when(code > 1, code - 2).otherwise(size - 1).cast("double")
-            slots.append(slot.alias(f"{name}_slot", metadata={"ml_attr": {"type": "nominal", "num_vals": size}}))
+            slots.append(slot.alias(f"{name}_slot", metadata=_nominal(size)))
         return self.codes.with_codes(dataset).select(*dataset.columns, *slots)
 
 
+class NominalCodes(CategorySlots):
+    """Adds ``<column>_nominal``: a category's number, marked so that trees split it by subsets and not by size.
+
+    One split can then part all slow zones from all quick ones, where a one-hot column singles out just one. An
+    unseen category counts as the most frequent one. With a number of its own it would go right at every split,
+    which is the side of the greater labels.
+    """
+
+    @classmethod
+    def of(cls, train: DataFrame, columns: Sequence[str]) -> NominalCodes:
+        """Learn the categories of some columns."""
+        return cls()._set(inputCols=list(columns)).use(fit_categories_by_frequency(train, columns))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        numbers = (
+            F.greatest(F.col(f"{name}_code") - 1.0, F.lit(0.0)).alias(f"{name}_nominal", metadata=_nominal(size))
+            for name, size in self.codes.sizes.items()
+        )
+        return self.codes.with_codes(dataset).select(*dataset.columns, *numbers)
+
+
+def _nominal(categories: int) -> dict:
+    return {"ml_attr": {"type": "nominal", "num_vals": categories}}
+
+
 class TabularEncoder(Estimator):
     """Builds ``features`` from raw rows: filled and scaled measures, then one-hot categories.
 
     Null categories become 'Unknown'. Each column's first category, and unseen ones, set nothing.
     """
 
-    def __init__(self, measures: Sequence[str], categories: Sequence[str] = (), standardize: bool = False):
+    def __init__(
+        self,
+        measures: Sequence[str],
+        categories: Sequence[str] = (),
+        standardize: bool = False,
+        imputation: Imputation = Imputation(),
+    ):
         super().__init__()
-        self.measures, self.categories, self.standardize = list(measures), list(categories), standardize
+        self.measures, self.categories = list(measures), list(categories)
+        self.standardize, self.imputation = standardize, imputation
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        stages = [MedianImputer(self.measures, self.standardize).fit(dataset)]
+        stages = [NumericImputer(self.measures, self.standardize, self.imputation).fit(dataset)]
         inputs = filled(self.measures)
         if self.categories:
             learned = fit_categories(dataset, self.categories)
@@ -156,6 +186,12 @@ class TabularEncoder(Estimator):
         return PipelineModel([*stages, VectorAssembler(inputCols=inputs, outputCol="features")])
 
 
+def fill_values(spark: SparkSession, model: PipelineModel, measures: Sequence[str]) -> dict[str, float]:
+    """What a model that begins with a ``TabularEncoder`` of these measures makes of a null in each."""
+    nulls = small_frame(spark, [{}], ", ".join(f"`{name}` double" for name in measures))
+    return dict(zip(measures, model.stages[0].transform(nulls).select(*filled(measures)).first(), strict=True))
+
+
 def feature_names(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """The ``feature_index`` and name of each feature of a model that begins with a ``TabularEncoder``."""
     inputs = next(stage for stage in model.stages if isinstance(stage, VectorAssembler)).getInputCols()

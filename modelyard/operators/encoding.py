@@ -6,6 +6,7 @@ Vocabularies are tables, so they may grow with the data. They are applied by joi
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,29 @@ from pyspark.sql import functions as F
 from modelyard.operators.joins import Lookup, join_null_safe
 from modelyard.operators.ordering import row_numbers
 from modelyard.operators.profiling import describe
-from modelyard.operators.reshape import one_row_each
+from modelyard.operators.reshape import named, one_row_each
 from modelyard.sources.tables import small_frame
 
 UNKNOWN = "Unknown"
+IMPUTATIONS = ("median", "mean", "constant")
+
+
+@dataclass(frozen=True)
+class Imputation:
+    """What stands in for a missing number: the training values' exact 'median', their 'mean', or a 'constant'."""
+
+    strategy: str = "median"
+    constant: float = 0.0
+
+    def __post_init__(self):
+        if self.strategy not in IMPUTATIONS:
+            raise ValueError(f"The strategy must be one of {', '.join(IMPUTATIONS)}: {self.strategy!r}")
+
+    def fit(self, train: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Per ``feature`` with training values: its ``fill``, and the ``center`` and ``scale`` of the filled column."""
+        fills = {"median": F.col("p50"), "mean": F.col("mean"), "constant": F.lit(float(self.constant))}
+        described = describe(train, columns, with_quartiles=self.strategy == "median").where("value_count > 0")
+        return described.select("feature", fills[self.strategy].alias("fill"), *_standard_scaler(fills[self.strategy]))
 
 
 def fit_numeric_statistics(train: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -26,23 +46,30 @@ def fit_numeric_statistics(train: DataFrame, columns: Sequence[str]) -> DataFram
     The standard scaler is ``center`` and the population deviation ``scale``; the min-max scaler is
     ``least`` and ``span``. A divisor of zero becomes 1. All are null for a feature without values.
     """
-    present, missing = F.col("value_count"), F.col("null_count")
-    filled_share = F.try_divide(missing, present + missing)
-    gap = F.col("p50") - F.col("mean")
-    # Filling adds a group of equal values, whose effect on the moments needs no second pass.
-    squares = F.coalesce(F.pow("std", 2), F.lit(0.0)) * (present - 1) + gap * gap * present * filled_share
     span = F.col("max_value") - F.col("min_value")
     return describe(train, columns).select(
         "feature",
         F.col("p50").alias("median"),
         "mean",
-        F.when(span == 0, F.col("p50")).otherwise(F.col("mean") + gap * filled_share).alias("center"),
-        F.when(span == 0, 1.0).otherwise(F.sqrt(F.try_divide(squares, present + missing))).alias("scale"),
+        *_standard_scaler(F.col("p50")),
         F.col("min_value").alias("least"),
         F.when(span == 0, 1.0).otherwise(span).alias("span"),
     )
 
 
+def _standard_scaler(fill: Column) -> list[Column]:
+    """The ``center`` and ``scale`` that a described column has once its nulls are filled."""
+    present, missing = F.col("value_count"), F.col("null_count")
+    filled_share = F.try_divide(missing, present + missing)
+    gap = fill - F.col("mean")
+    # Filling adds a group of equal values, whose effect on the moments needs no second pass.
+    squares = F.coalesce(F.pow("std", 2), F.lit(0.0)) * (present - 1) + gap * gap * present * filled_share
+    is_constant = (F.col("min_value") == F.col("max_value")) & ((fill == F.col("min_value")) | (gap * missing == 0))
+    center = F.when(is_constant, F.col("min_value")).otherwise(F.col("mean") + gap * filled_share)
+    scale = F.when(is_constant, 1.0).otherwise(F.sqrt(F.try_divide(squares, present + missing)))
+    return named({"center": center, "scale": scale})
+
+
 def impute_and_scale(
     df: DataFrame, statistics: DataFrame, columns: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
@@ -76,6 +103,14 @@ def fit_categories(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     return row_numbers(seen, ["column_name"], ["category"], "code").withColumn("code", F.col("code").cast("int"))
 
 
+def fit_categories_by_frequency(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """As ``fit_categories``, but code 1 is a column's most frequent category."""
+    values = {name: {"category": fill_unknown(name)} for name in columns}
+    counts = train.select(one_row_each(values, "column_name")).groupBy("column_name", "category").count()
+    ranked = row_numbers(counts, ["column_name"], [F.desc("count"), "category"], "code")
+    return ranked.select("column_name", "category", F.col("code").cast("int"))
+
+
 class CategoryCodes:
     """Encodes columns with a table from ``fit_categories``. Unseen categories get code 0."""
 

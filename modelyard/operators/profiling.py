@@ -44,9 +44,12 @@ def distinct_codes(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     )
 
 
-def describe(df: DataFrame, columns: Sequence[str], date_column: str | None = None) -> DataFrame:
+def describe(
+    df: DataFrame, columns: Sequence[str], date_column: str | None = None, with_quartiles: bool = True
+) -> DataFrame:
     """Counts, mean, sample standard deviation, range and exact quartiles per numeric ``feature``.
 
+    Without the quartiles it is one aggregation, and no value is shuffled.
     With a ``date_column``, also the first and last date on which the feature has a value.
     """
 
@@ -68,6 +71,8 @@ def describe(df: DataFrame, columns: Sequence[str], date_column: str | None = No
             **dates(name),
         }
 
+    if not with_quartiles:
+        return aggregate_columns(df, columns, measures)
     quartiles = exact_quantiles(value_counts(df, columns), ["feature"], QUARTILES)
     leading = ["feature", "value_count", "null_count", "mean", "std", "min_value"]
     return (

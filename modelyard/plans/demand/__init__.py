@@ -12,6 +12,7 @@ from modelyard.plans.demand.training import (
     demand_feature_importance,
     demand_forecast_training,
     demand_grid_search,
+    demand_imputation_choice,
     demand_model_comparison,
 )
 
@@ -24,6 +25,7 @@ __all__ = [
     "demand_feature_importance",
     "demand_forecast_training",
     "demand_grid_search",
+    "demand_imputation_choice",
     "demand_lag_correlation",
     "demand_model_comparison",
     "demand_seasonal_profile",

@@ -106,7 +106,8 @@ def duration_forest_search(
     """
     folder, started = output_folder(spark, output_dir), utc_now()
     trips, validation = _month_and_next(usable_trips(read_table(spark, data_dir, "trips")), train_month)
-    train, settings = TrainingSet.by_zone(trips, concurrent_fits=10), random_settings(FOREST_SPACE, trials, seed)
+    train = TrainingSet.by_zone_subsets(trips, concurrent_fits=10)
+    settings = random_settings(FOREST_SPACE, trials, seed)
     study_id = run_id_for("forest-search", fingerprint(trips), fingerprint(validation), seed)
     tags = {"model_family": "random_forest", "train_month": train_month}
     run = Run(study_id, MODEL_NAME, "search", started, tags=tags)
@@ -166,7 +167,7 @@ def duration_register_and_reload(
     Each validation trip is scored before saving, and after loading by version, by alias and by stage.
     """
     train, validation = _month_and_next(usable_trips(read_table(spark, data_dir, "trips")), train_month)
-    model = TrainingSet.by_zone(train).fit_forest(n_estimators, max_depth)
+    model = TrainingSet.by_zone_subsets(train).fit_forest(n_estimators, max_depth)
     history = read_table(spark, data_dir, "registry_events")
     registry = ModelRegistry(spark, f"{output_folder(spark, output_dir)}/registry", history)
     run_id, example = run_id_for("staged-forest", utc_now()), train.select(*MODEL_INPUTS)

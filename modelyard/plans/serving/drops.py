@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.trips import ZONES, has_model_inputs
@@ -86,6 +86,17 @@ def batch_of(path: str) -> str:
     return found[1]
 
 
+def batch_of_row() -> Column:
+    """The batch id in the name of the drop that a row is being read from."""
+    return F.regexp_extract("_metadata.file_path", _BATCH_IN_PATH, 1)
+
+
+def without_redeliveries(trips: DataFrame) -> DataFrame:
+    """One copy of each row. Only a ``row_id`` shows that a row came twice; equal trips without one all stay."""
+    has_id = F.col("row_id").isNotNull()
+    return trips.where(has_id).distinct().union(trips.where(~has_id))
+
+
 def drop_paths(spark: SparkSession, folder: str) -> list[str]:
     """The drops in a folder, by name."""
     return [path for path in matching_paths(spark, folder, "[^._]*") if re.match(_BATCH_IN_PATH, basename(path))]
@@ -107,10 +118,7 @@ def _score(
 ) -> DataFrame:
     spark = store.spark
     files = spark.read.schema(BATCH_INPUTS).parquet(*map(escape_glob, drops.values()))
-    named = files.withColumn("batch_id", F.regexp_extract("_metadata.file_path", _BATCH_IN_PATH, 1))
-    # Only an id shows that a row was delivered twice; equal trips without one are different trips.
-    has_id = F.col("row_id").isNotNull()
-    trips = checkpoint(named.where(has_id).distinct().union(named.where(~has_id)))
+    trips = checkpoint(without_redeliveries(files.withColumn("batch_id", batch_of_row())))
     replace_partitions(regrouped(trips.where(~has_model_inputs()), "batch_id"), rejected_path, "batch_id")
     store.save(trips.where(has_model_inputs()), list(drops), model)
 

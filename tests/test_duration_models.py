@@ -1,6 +1,7 @@
 import json
 import math
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from modelyard.plans import duration, serving
 from modelyard.plans.duration import training_flow
 from modelyard.plans.duration.experiments import FOREST_SPACE
 from modelyard.plans.trips import trip_feature_matrices
+from modelyard.session import checkpoint
 from modelyard.sources.tables import read_table, small_frame
 from tests.odd_tables import trip
 from tests.support import add_file, arrow_table, assert_same_rows, files_below, records, stopped_at
@@ -51,7 +53,7 @@ def predictions(model, trips):
 
 def test_every_trip_is_a_training_row_with_its_own_distance(spark, odd_dir):
     trips = month(spark, odd_dir, "2025-01")
-    for train in (TrainingSet.by_zone(trips), TrainingSet.by_route(trips)):
+    for train in (TrainingSet.by_zone(trips), TrainingSet.by_zone_subsets(trips), TrainingSet.by_route(trips)):
         place = train.feature_names.index("trip_distance")
         stored = sorted((row.features[place], row.duration) for row in train.rows.collect())
         assert stored == sorted(trips.select("trip_distance", "duration").collect())
@@ -82,6 +84,34 @@ def test_a_trial_boosts_as_the_final_fit_does(spark, learnable_dir):
     assert curve.validation_rmse[-1] == pytest.approx(rmse_of(train.fit_boosted(rounds=3, **settings).transform(later)))
 
 
+def test_caching_between_checkpoints_leaves_the_learning_curve_as_it_is(spark, learnable_dir):
+    train = TrainingSet.by_route(month(spark, learnable_dir, "2025-01"))
+    validation = encoded(PipelineModel(train.encoder), month(spark, learnable_dir, "2025-02"), "duration")
+
+    def boosted():
+        with mock.patch("modelyard.ml.duration.checkpoint", wraps=checkpoint) as stored:
+            curve = boost_until_stalled(train, validation, 12, 12, 2, 0.3, row_share=0.8)
+        return stored.call_count, curve.train_rmse, curve.validation_rmse
+
+    spark.catalog.clearCache()
+    copies, *curves = boosted()
+    assert copies == 1 and spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    with mock.patch("modelyard.ml.duration.ROUNDS_PER_CHECKPOINT", 1):
+        assert boosted() == (12, *curves)
+
+
+def test_one_split_parts_all_slow_zones_from_all_quick_ones(spark):
+    rows = [(zone, 1, 2.0, 30.0 if zone % 2 else 10.0) for zone in [*range(300), 4] for _ in range(25)]
+    forest = TrainingSet.by_zone_subsets(small_frame(spark, rows, TRIPS)).fit_forest(3, max_depth=1)
+    asked = small_frame(spark, [(zone, 77, 2.0, None) for zone in (None, 7, 8, 299, 5000)], TRIPS)
+    assert predictions(forest, asked) == pytest.approx([10, 30, 10, 30, 10]) and forest.stages[-1].totalNumNodes == 9
+
+
+def test_a_forest_of_zone_subsets_fits_as_few_trips_as_there_are_zones(spark):
+    trips = small_frame(spark, [(zone, zone, 2.0, 10.0) for zone in range(3)], TRIPS)
+    assert predictions(TrainingSet.by_zone_subsets(trips).fit_forest(1, 3), trips) == [10] * 3
+
+
 def test_a_forest_depends_neither_on_the_layout_of_its_trips_nor_on_the_cores(spark, learnable_dir, monkeypatch):
     trips, later = (month(spark, learnable_dir, name) for name in ("2025-01", "2025-02"))
     expected = predictions(TrainingSet.by_zone(trips).fit_forest(5, 6), later)
