@@ -27,7 +27,7 @@ from modelyard.llm.fingerprints import Syncmers
 from modelyard.llm.token_ids import id_count, tokenizer_file
 from modelyard.llm.toxicity_model import ToxicityModel
 from modelyard.operators.joins import Lookup
-from modelyard.session import output_folder
+from modelyard.session import checkpoint, output_folder
 from modelyard.sources.files import publish
 
 __all__ = [
@@ -184,7 +184,7 @@ def quality_filter_of(spark: SparkSession, data_dir: str, raw: DataFrame | None
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_corpus_table(spark, data_dir, "labels").where(F.col("quality").isin(0, 1))
     verdicts = Lookup(labels.select("doc_id", (F.col("quality") == 1).alias("good")).distinct())
-    labelled = verdicts.attach(documents, ["doc_id"], "inner")
+    labelled = checkpoint(verdicts.attach(documents, ["doc_id"], "inner").drop("doc_id"))
     return quality.fit_filter(documents if raw is None else raw.select("text").union(labelled.select("text")), labelled)
 
 

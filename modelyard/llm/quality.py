@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.sampling import DEFAULT_SEED, uniform
 from modelyard.llm import ragged
-from modelyard.llm.characters import split_words
 from modelyard.llm.corpus import ids_and_texts, matching_rows, whole_text
 from modelyard.llm.runtime import streaming_udf, text_batches
+from modelyard.llm.votes import BATCH_BYTES, Tokens, Votes
 from modelyard.operators.joins import Lookup
 from modelyard.operators.ordering import row_numbers
 from modelyard.session import checkpoint
@@ -30,7 +30,8 @@ BUCKETS = 2**14
 # Each model is smoothed towards the other by this many occurrences per bucket, so that rare features say little.
 PRIOR_COUNT = 20
 
-# A longer text is weighed like a passage of this many features with the same mix, so length doesn't decide.
+# A text's log weight is the log ratio of its n features divided by hypot(1, n / passage_features). So a long text
+# weighs like a passage of this many features with the same mix, and length doesn't decide. Infinity turns that off.
 PASSAGE_FEATURES = 256
 
 # The edge of a group of weights lies inside this share of them, so that a few stray texts don't move it.
@@ -40,32 +41,36 @@ STRAY_SHARE = 0.025
 _WEIGHT_STEP = 0.125
 
 _REPEAT = np.uint64(1)
+_RAW, _GOOD, _JUNK = range(3)
 
 
 def fit_log_ratios(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """For each feature bucket, the log of its probability in the ``target`` texts over that in the ``raw`` ones.
 
-    Features are the words, runs of symbols, and pairs of neighbours among them, in lower case. Each distinct
-    text of a corpus counts once, however many copies it has. If either corpus has no words, all ratios are 1.
+    Features are the words, runs of symbols, and pairs of neighbours among them, in lower case. Copies and near
+    copies share one vote (see ``votes``). If either corpus has no words, all ratios are 1.
     """
-    return _log_ratios(_count_features(raw, buckets), _count_features(target, buckets))
+    texts = _in_role(raw, F.lit(_RAW)).union(_in_role(target, F.lit(_GOOD)))
+    return _log_ratios(*_count_features(texts, Votes.count(texts), buckets))
 
 
-def fit_filter(raw: DataFrame, labelled: DataFrame, buckets: int = BUCKETS) -> tuple[np.ndarray, float]:
+def fit_filter(
+    raw: DataFrame, labelled: DataFrame, buckets: int = BUCKETS, passage_features: float = PASSAGE_FEATURES
+) -> tuple[np.ndarray, float]:
     """The log ratios of the good texts over the ``raw`` ones, and the log weight that parts good texts from junk.
 
-    ``labelled`` has texts of ``raw`` and whether each is ``good``. A distinct text counts once per label. A good
-    one is weighed as if the target lacked it, or it would look better than the unlabelled texts of its kind.
-    Without good texts the cut-off is minus infinity.
+    ``labelled`` has texts of ``raw`` and whether each is ``good``. Copies and near copies share one vote per label.
+    A good text is weighed as if the target lacked it, or it would look better than the unlabelled texts of its kind.
+    Without good texts the cut-off is minus infinity. ``raw`` is read twice, ``labelled`` three times, and no text
+    is shuffled.
     """
-    raw_counts, target_counts = _count_features(raw, buckets), _count_features(labelled.where("good"), buckets)
-    log_ratios = _log_ratios(raw_counts, target_counts)
-    if not (raw_counts.any() and target_counts.any()):
-        return log_ratios, -math.inf
-    spark = labelled.sparkSession
-    good = _count_weights(labelled.where("good"), _left_out_log_weight(spark, raw_counts, target_counts))
-    junk = _count_weights(labelled.where("NOT good"), _log_weight(spark, log_ratios))
-    return log_ratios, _cut_off(good, junk)
+    judged = _in_role(labelled.dropna(subset="good"), F.when(F.col("good"), _GOOD).otherwise(_JUNK))
+    texts = _in_role(raw, F.lit(_RAW)).union(judged)
+    votes = Votes.count(texts)
+    counts = _count_features(texts.where(F.col("role") != _JUNK), votes, buckets)
+    if not counts.any(axis=1).all():
+        return _log_ratios(*counts), -math.inf
+    return _log_ratios(*counts), _cut_off(*_count_weights(judged, votes, counts, passage_features))
 
 
 def resample(
@@ -74,16 +79,18 @@ def resample(
     size: int | None = None,
     least_log_weight: float = -math.inf,
     seed: int = DEFAULT_SEED,
+    passage_features: float = PASSAGE_FEATURES,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``log_weight``, its noisy ``sampling_key``, and whether to ``keep`` it.
 
     The ``size`` greatest keys are kept. By default that is as many as there are documents with a log weight of
     at least ``least_log_weight``. The cut-off of ``fit_filter`` makes this a filter of what is unlike the target;
     with neither a size nor a cut-off all rows stay. The noise depends only on the seed, the id and the text, so
-    equal rows tie and are kept or dropped together. A null or empty text has a log weight of 0, and no rows give
-    no rows.
+    equal rows tie and are kept or dropped together. A null or empty text has a log weight of 0, a long one is
+    read whole, other columns are ignored, and no rows give no rows.
     """
-    return _decisions(docs, log_ratios, size, least_log_weight, seed).drop("row_key")
+    log_weight = _log_weight(docs.sparkSession, log_ratios, passage_features)
+    return _decisions(docs, log_weight, size, least_log_weight, seed).drop("row_key")
 
 
 def keep_resampled(
@@ -92,20 +99,21 @@ def keep_resampled(
     size: int | None = None,
     least_log_weight: float = -math.inf,
     seed: int = DEFAULT_SEED,
+    passage_features: float = PASSAGE_FEATURES,
 ) -> DataFrame:
     """The rows, unchanged, that ``resample`` keeps."""
-    rejected = _decisions(docs, log_ratios, size, least_log_weight, seed).where(~F.col("keep"))
+    log_weight = _log_weight(docs.sparkSession, log_ratios, passage_features)
+    rejected = _decisions(docs, log_weight, size, least_log_weight, seed).where(~F.col("keep"))
     return matching_rows(docs, {"row_key": _row_key()}, Lookup(rejected.select("row_key").distinct()), "left_anti")
 
 
-def hashed_features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def hashed_features(texts: Tokens, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every feature of the texts, and the number of the text that it is in.
 
     A token that equals one of the two before it becomes a marker. Otherwise the pairs of a text that stutters
     would be scattered over the buckets of ordinary pairs, and a large corpus would hide them.
     """
-    words = split_words(texts, symbols=True)
-    tokens, owners = ragged.hashes(words.distinct)[words.index], ragged.owners(words.offsets)
+    tokens, owners = texts.hashes, ragged.owners(texts.offsets)
     marked = tokens.copy()
     for back in (1, 2):
         marked[back:][(tokens[back:] == tokens[:-back]) & (owners[back:] == owners[:-back])] = _REPEAT
@@ -115,24 +123,30 @@ def hashed_features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarr
     return ((hashes >> 32) * buckets >> 32).view(np.int64), np.append(owners, owners[1:][paired])
 
 
-def _count_features(docs: DataFrame, buckets: int) -> np.ndarray:
-    """Occurrences by bucket in the distinct texts. Copies share one vote, so only hashes need to be grouped."""
+def _in_role(docs: DataFrame, role: Column) -> DataFrame:
+    return docs.select(role.alias("role"), whole_text("text").alias("text"))
+
+
+def _all_votes(column: str) -> Column:
+    """An aggregate: the sum of shares of votes, rounded so that the order of adding leaves no trace."""
+    return F.round(F.sum(column), 6).alias(column)
+
+
+def _count_features(texts: DataFrame, votes: Votes, buckets: int) -> np.ndarray:
+    """The occurrences by bucket in the raw texts and in the good ones, each weighted by its text's vote."""
+    shared = texts.sparkSession.sparkContext.broadcast(votes)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets)
-        for batch in text_batches(batches):
-            features, owners = hashed_features(batch["text"], buckets)
-            counts += np.bincount(features, batch["vote"].to_numpy()[owners], buckets)
-        yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    ship_package(docs.sparkSession)
-    texts = docs.select(whole_text("text").alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    copied = Lookup(texts.groupBy("text_hash").count().where(F.col("count") > 1))
-    votes = copied.attach(texts, ["text_hash"]).select("text", (1 / F.coalesce("count", F.lit(1))).alias("vote"))
-    by_task = votes.mapInArrow(count, "bucket long, count double")
-    # The shares add up to whole numbers, so rounding removes any trace of the order of adding.
-    totals = by_task.groupBy("bucket").agg(F.rint(F.sum("count")).alias("count")).toArrow()
-    return np.bincount(totals["bucket"].to_numpy(), totals["count"].to_numpy(), buckets)
+        counts = np.zeros(2 * buckets)
+        for batch in text_batches(batches, limit=BATCH_BYTES):
+            tokens, roles = Tokens.of(batch["text"]), batch["role"].to_numpy()
+            features, owners = hashed_features(tokens, buckets)
+            features += buckets * roles[owners]
+            counts += np.bincount(features, shared.value.of(tokens, roles)[owners], len(counts))
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    totals = texts.mapInArrow(count, "cell long, count double").groupBy("cell").agg(_all_votes("count")).toArrow()
+    return np.bincount(totals["cell"].to_numpy(), totals["count"].to_numpy(), 2 * buckets).reshape(2, buckets)
 
 
 def _log_ratios(raw_counts: np.ndarray, target_counts: np.ndarray) -> np.ndarray:
@@ -145,45 +159,49 @@ def _smoothed_log_ratio(found: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return np.log((found + PRIOR_COUNT) / (expected + PRIOR_COUNT))
 
 
-def _per_passage(sums: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return pa.array(sums / np.maximum(lengths / PASSAGE_FEATURES, 1))
+def _per_passage(ratios: np.ndarray, owners: np.ndarray, texts: int, passage_features: float) -> np.ndarray:
+    return np.bincount(owners, ratios, texts) / np.hypot(1, np.bincount(owners, minlength=texts) / passage_features)
 
 
-def _log_weight(spark: SparkSession, log_ratios: np.ndarray) -> Column:
+def _log_weight(spark: SparkSession, log_ratios: np.ndarray, passage_features: float) -> Column:
     shared = spark.sparkContext.broadcast(log_ratios)
 
     def log_weights(texts: pa.Array) -> pa.Array:
-        features, owners = hashed_features(texts, len(shared.value))
-        return _per_passage(*(np.bincount(owners, values, len(texts)) for values in (shared.value[features], None)))
+        features, owners = hashed_features(Tokens.of(texts), len(shared.value))
+        return pa.array(_per_passage(shared.value[features], owners, len(texts), passage_features))
 
-    return streaming_udf(log_weights, "double")("text")
+    return streaming_udf(log_weights, "double", BATCH_BYTES)("text").alias("log_weight")
 
 
-def _left_out_log_weight(spark: SparkSession, raw_counts: np.ndarray, target_counts: np.ndarray) -> Column:
-    """The log weight of a text of the target, under the model of the target's other texts."""
-    shared = spark.sparkContext.broadcast((raw_counts, target_counts))
+def _left_out_log_ratios(features: np.ndarray, owners: np.ndarray, raw: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The log ratio of each feature of some texts of the target, under the model of the target's other texts."""
+    _, cells, repeats = np.unique(owners * len(raw) + features, return_inverse=True, return_counts=True)
+    shares = np.maximum(target.sum() - np.bincount(owners), 0) / raw.sum()
+    return _smoothed_log_ratio(np.maximum(target[features] - repeats[cells], 0), raw[features] * shares[owners])
 
-    def log_weights(texts: pa.Array) -> pa.Array:
-        raw, target = shared.value
-        features, owners = hashed_features(texts, len(raw))
-        lengths = np.bincount(owners, minlength=len(texts))
-        pairs, own = np.unique(owners.astype(np.int64) * len(raw) + features, return_counts=True)
-        owners, features = np.divmod(pairs, len(raw))
-        shares = (target.sum() - lengths) / raw.sum()
-        ratios = _smoothed_log_ratio(np.maximum(target[features] - own, 0), raw[features] * shares[owners])
-        return _per_passage(np.bincount(owners, own * ratios, len(texts)), lengths)
 
-    return streaming_udf(log_weights, "double")("text")
+def _count_weights(
+    judged: DataFrame, votes: Votes, counts: np.ndarray, passage_features: float
+) -> list[dict[float, float]]:
+    """The votes of the good texts and of the junk by rounded log weight. A passage's weights are few, being bounded."""
+    shared = judged.sparkSession.sparkContext.broadcast((votes, counts, _log_ratios(*counts)))
 
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        votes, counts, log_ratios = shared.value
+        for batch in text_batches(batches, limit=BATCH_BYTES):
+            tokens, roles = Tokens.of(batch["text"]), batch["role"].to_numpy()
+            features, owners = hashed_features(tokens, len(log_ratios))
+            ratios, good = log_ratios[features], roles[owners] == _GOOD
+            ratios[good] = _left_out_log_ratios(features[good], owners[good], *counts)
+            steps = np.rint(_per_passage(ratios, owners, len(roles), passage_features) / _WEIGHT_STEP)
+            yield pa.record_batch({"role": roles, "log_weight": steps * _WEIGHT_STEP, "vote": votes.of(tokens, roles)})
 
-def _count_weights(docs: DataFrame, log_weight: Column) -> dict[float, int]:
-    """Distinct texts by rounded log weight. A passage's weight is bounded, and with it the number of entries."""
-    rounded = (F.rint(log_weight / _WEIGHT_STEP) * _WEIGHT_STEP).alias("log_weight")
-    weighed = docs.select(whole_text("text").alias("text")).select(F.xxhash64("text"), rounded)
-    return dict(weighed.distinct().groupBy("log_weight").count().collect())
+    weighed = judged.mapInArrow(weigh, "role int, log_weight double, vote double")
+    rows = weighed.groupBy("role", "log_weight").agg(_all_votes("vote")).where(F.col("vote") > 0).collect()
+    return [{row.log_weight: row.vote for row in rows if row.role == role} for role in (_GOOD, _JUNK)]
 
 
-def _cut_off(good: dict[float, int], junk: dict[float, int]) -> float:
+def _cut_off(good: dict[float, float], junk: dict[float, float]) -> float:
     """Midway between the edges of junk and good texts, leaving out those that the best split of the two misplaces.
 
     Where no junk lies apart, it is twice the width of the good weights below their lower edge.
@@ -205,12 +223,9 @@ def _row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text("text")).alias("text_hash"))
 
 
-def _decisions(
-    docs: DataFrame, log_ratios: np.ndarray, size: int | None, least_log_weight: float, seed: int
-) -> DataFrame:
+def _decisions(docs: DataFrame, log_weight: Column, size: int | None, least_log_weight: float, seed: int) -> DataFrame:
     if size is not None and size < 0:
         raise ValueError("The size of a sample can't be negative.")
-    log_weight = _log_weight(docs.sparkSession, log_ratios).alias("log_weight")
     gumbel = -F.log(-F.log(F.greatest(uniform(seed, "gumbel", "row_key"), F.lit(2.0**-54))))
     weighed = checkpoint(ids_and_texts(docs).select("doc_id", _row_key().alias("row_key"), log_weight))
     keyed = weighed.withColumn("sampling_key", F.col("log_weight") + gumbel)

@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from modelyard.llm import jobs, quality
+from modelyard.llm import jobs, quality, votes
 from modelyard.llm.corpus import TABLES
 from modelyard.llm.quality import fit_filter, fit_log_ratios, hashed_features, keep_resampled, resample
+from modelyard.llm.votes import Tokens, Votes
 from modelyard.sources.tables import small_frame
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import records
@@ -43,12 +44,14 @@ def test_weights_are_the_ratio_of_the_two_models(spark):
 
     fitted = fit_log_ratios(documents(spark, raw), documents(spark, target), buckets=2**16)
     found = [row["log_weight"] for row in records(resample(documents(spark, raw), fitted), "doc_id")]
-    assert found == pytest.approx([np.mean(own) * min(len(own), quality.PASSAGE_FEATURES) for own in ratios])
+    assert found == pytest.approx([sum(own) / math.hypot(1, len(own) / quality.PASSAGE_FEATURES) for own in ratios])
+    unscaled = records(resample(documents(spark, raw), fitted, passage_features=math.inf), "doc_id")
+    assert [row["log_weight"] for row in unscaled] == pytest.approx(list(map(sum, ratios)))
 
 
 def test_the_top_k_draws_in_proportion_to_the_weights(spark, as_if_large):
     ratios = np.zeros(64)
-    ratios[hashed_features(pa.array(["heavy"]), 64)[0]] = math.log(3)
+    ratios[hashed_features(Tokens.of(pa.array(["heavy"])), 64)[0]] = math.log(3)
     docs = documents(spark, ["heavy", "light"] * 10_000)
     rows = records(resample(docs, ratios, size=1000), "sampling_key", "doc_id")
     assert [row["keep"] for row in rows] == [False] * 19_000 + [True] * 1000
@@ -67,13 +70,14 @@ def test_by_default_junk_goes_and_clean_documents_stay(spark):
     assert Counter((row["doc_id"], row["text"]) for row in records(result)) == Counter(kept)
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact", "near"])
 @pytest.mark.parametrize(("is_clean", "is_labelled"), [(False, True), (True, True), (True, False)])
-def test_copies_that_hold_a_third_of_the_rows_change_no_decision(spark, tmp_path, is_clean, is_labelled):
+def test_copies_that_hold_a_third_of_the_rows_change_no_decision(spark, tmp_path, is_clean, is_labelled, ending):
     # The prose and the corrupted texts are made up for the test.
     rows = [(prose(40 + seed % 200, seed), 1) for seed in range(600)] + [(junk(seed), 0) for seed in range(90)]
     known = list(range(0, len(rows), 2))
     copied = (prose(150, 1000), 1) if is_clean else (" ".join(f"{n} %" for n in range(2000)), 0)
-    rows += [copied] * (len(rows) // 2)
+    rows += [(copied[0] + ending.format(number), copied[1]) for number in range(len(rows) // 2)]
     known += range(690, len(rows), 2) if is_labelled else []
     docs = documents(spark, [text for text, _ in rows])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
@@ -105,9 +109,23 @@ def test_the_cut_off_follows_the_labelled_weights_and_not_wrong_labels(shift):
 def test_a_good_text_is_weighed_as_if_the_target_lacked_it(spark):
     texts = [prose(200, seed) for seed in range(8)]
     raw, first = documents(spark, texts), documents(spark, texts[:1])
-    counts = (quality._count_features(docs, quality.BUCKETS) for docs in (raw, documents(spark, texts[:4])))
-    expected = resample(first, fit_log_ratios(raw, documents(spark, texts[1:4]))).first().log_weight
-    assert first.select(quality._left_out_log_weight(spark, *counts)).first()[0] == pytest.approx(expected)
+    found = [hashed_features(Tokens.of(pa.array(own)), quality.BUCKETS) for own in (texts[:1], texts, texts[:4])]
+    counts = (np.bincount(buckets, minlength=quality.BUCKETS) for buckets, _ in found[1:])
+    without = fit_log_ratios(raw, documents(spark, texts[1:4]))
+    expected = resample(first, without, passage_features=math.inf).first().log_weight
+    assert quality._left_out_log_ratios(*found[0], *counts).sum() == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(("share", "allowance"), [(votes.GROUP_SHARE, 1), (0.01, 10)])
+def test_a_group_s_votes_add_up_to_its_allowance_within_one_role(spark, monkeypatch, share, allowance):
+    monkeypatch.setattr(votes, "GROUP_SHARE", share)
+    near = [f"{prose(2000, 1)} {number}" for number in range(500)]
+    texts = [*near, *[prose(50, 2)] * 400, *(prose(50, seed) for seed in range(2, 100)), "", "x"]
+    roles = np.array([0] * 900 + [1] * 100)
+    counted = Votes.count(small_frame(spark, zip(texts, roles.tolist()), "text string, role int").coalesce(3))
+    found = counted.of(Tokens.of(pa.array(texts)), roles)
+    assert found[:500].sum() == pytest.approx(allowance, abs=1) and found[500:900].sum() == pytest.approx(allowance)
+    assert set(found[900:]) == {1} and len(counted.keys) == 2 * votes.MIN_HASHES
 
 
 def test_without_a_target_all_weigh_the_same(spark):
