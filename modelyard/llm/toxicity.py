@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.sampling import uniform
 from modelyard.llm.corpus import ids_and_texts, whole_text
 from modelyard.llm.runtime import streaming_udf
 from modelyard.llm.toxicity_model import Settings, ToxicityModel
 from modelyard.session import checkpoint
+from modelyard.sources.tables import small_frame
 
 THRESHOLD = 0.7
 
@@ -24,34 +26,50 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Train on a seeded sample of the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    The sample holds whole texts: at most ``rows_per_label`` documents and ``bytes_per_label`` bytes of each
-    label. Nothing else leaves the executors. A document with both labels counts as toxic; null labels and
-    ids are ignored. Only the text is an input of the model.
+    The sample holds whole, distinct texts: at most ``rows_per_label`` of them and ``bytes_per_label`` bytes for
+    each label. A text that no longer fits is passed over, and the draw goes on. Nothing else leaves the executors,
+    and every text of the sample is trained on. A document with both labels counts as toxic; null labels and ids
+    are ignored. Only the text is an input of the model.
     """
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    texts = ids_and_texts(docs)
-    drawn = verdicts.join(texts, "doc_id", "left_semi").withColumn("draw", uniform(settings.seed, "toxicity", "doc_id"))
-    clean, toxic = (drawn.where(F.col("toxic") == label).orderBy("draw").limit(rows_per_label) for label in (0, 1))
-
-    size = F.octet_length("text").cast("long")
-    candidates = texts.where(size <= bytes_per_label).join(F.broadcast(clean.union(toxic)), "doc_id")
-    one_per_id = checkpoint(candidates.groupBy("toxic", "draw").agg(F.max("text").alias("text")))
-    sizes = one_per_id.select("toxic", "draw", size.alias("bytes")).toArrow().sort_by("draw").to_pandas()
-    fitting = sizes[sizes.groupby("toxic")["bytes"].cumsum() <= bytes_per_label]
-    last_draws = [float(max(fitting.draw[fitting.toxic == label], default=-1)) for label in (0, 1)]
-    sample = one_per_id.where(F.col("draw") <= F.get(F.lit(last_draws), "toxic")).toArrow().sort_by("draw")
-    return ToxicityModel(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
+    texts = ids_and_texts(docs).withColumn("draw", F.xxhash64(F.lit(settings.seed), "text"))
+    sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("bytes")).distinct()
+    labelled = checkpoint(sizes.join(verdicts, "doc_id").drop("doc_id").distinct())
+    drawn = pa.concat_tables(
+        _while_they_fit(labelled.where(F.col("toxic") == label).orderBy("draw").limit(rows_per_label), bytes_per_label)
+        for label in (0, 1)
+    ).sort_by("draw")
+    return ToxicityModel(_fetch(texts, drawn["draw"].combine_chunks()), drawn["toxic"].to_numpy(), settings)
 
 
 def toxicity_score(spark: SparkSession, text: Column | str, model: ToxicityModel) -> Column:
     """The probability, from 0 to 1, that the text's worst window is toxic. Every window of the text is read.
 
-    A null or empty text, or one without words, scores 0. Nothing is shuffled.
+    A null or empty text, or one without words, scores 0. Equal texts score alike. Nothing is shuffled.
     """
     shared = spark.sparkContext.broadcast(model)
     return streaming_udf(lambda texts: pa.array(shared.value.scores(texts)), "double")(whole_text(text))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, unchanged, that score below ``threshold``."""
+    """The rows, unchanged, that score below ``threshold``.
+
+    Null and empty texts stay, a long text goes if any window of it is toxic, and repeated rows share their fate.
+    Ids and other columns play no part, and no rows give no rows.
+    """
     return docs.where(toxicity_score(docs.sparkSession, "text", model) < threshold)
+
+
+def _while_they_fit(candidates: DataFrame, room: int) -> pa.Table:
+    table = candidates.toArrow()
+    fits = np.zeros(len(table), bool)
+    for number, size in enumerate(table["bytes"].to_pylist()):
+        if size <= room:
+            fits[number], room = True, room - size
+    return table.filter(fits)
+
+
+def _fetch(texts: DataFrame, draws: pa.Array) -> pa.Array:
+    wanted = F.broadcast(small_frame(texts.sparkSession, zip(draws.to_pylist()), "draw bigint"))
+    found = texts.join(wanted, "draw", "left_semi").groupBy("draw").agg(F.max("text").alias("text")).toArrow()
+    return found["text"].combine_chunks().take(pc.index_in(draws, found["draw"].combine_chunks()))

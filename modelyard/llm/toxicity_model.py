@@ -25,7 +25,7 @@ NGRAM_SIZES = (3, 4, 5, 6, 7, 8)
 
 _WINDOWS_PER_PASS = 256
 _WORDS_PER_PASS = 100_000
-_MIN_HASHES = 8
+_MIN_HASH_FACTORS = ragged.mix(np.arange(8)) | 1
 
 
 @dataclass(frozen=True)
@@ -75,15 +75,18 @@ class ToxicityModel:
     """A fitted network with its vocabulary. Its size is bounded by the settings."""
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, settings: Settings):
-        """Train on texts and their labels, 0 or 1. Unless both occur, every text gets the one that does, or 0."""
+        """Train on texts and their labels, 0 or 1. Unless both occur, every text gets the one that does, or 0.
+
+        Every text that has words takes part. What near copies of one label have in common counts about once.
+        """
         self.settings = settings
         words = split_words(texts)
-        chosen = _distinct_documents(words)
-        words, labels = _select(words, chosen), labels[chosen]
+        words, labels = words._replace(offsets=np.unique(words.offsets)), labels[np.diff(words.offsets) > 0]
         self._constant = float(labels.any()) if len(set(labels)) < 2 else None
         if self._constant is None:
-            self._vocabularies, evidence = _fit_vocabularies(words, labels, settings)
-            self._train(words, labels, evidence)
+            shares = _shares(words, labels)
+            self._vocabularies, evidence = _fit_vocabularies(words, labels, shares, settings)
+            self._train(words, labels, shares, evidence)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of each text's worst window. A text without words has 0."""
@@ -135,7 +138,7 @@ class ToxicityModel:
             odds[some] = gru.logits(self._weights, vectors.take(held, axis=1).swapaxes(0, 1), held >= 0)
         return odds
 
-    def _train(self, words: Words, labels: np.ndarray, evidence: np.ndarray) -> None:
+    def _train(self, words: Words, labels: np.ndarray, shares: np.ndarray, evidence: np.ndarray) -> None:
         settings, random = self.settings, np.random.default_rng(self.settings.seed)
         self._weights = gru.initial_weights(2 * settings.embedding, settings.hidden, random)
         # Starting from what the counts say lets a few hundred steps do, even with few labels (Wang and Manning, 2012).
@@ -146,7 +149,8 @@ class ToxicityModel:
 
         features, windows = self._features(words.distinct), self._windows(words)
         by_word = np.bincount(features.slot // 2, evidence[features.row] * features.share, len(words.distinct))
-        spans = map(slice, windows.start, windows.stop)
+        spans = list(map(slice, windows.start, windows.stop))
+        chances = np.array([shares[span].mean() for span in spans], float)
         odds = np.array([by_word[words.index[span]].sum() for span in spans])
         clean_windows = np.flatnonzero(labels[ragged.owners(windows.offsets)] == 0)
         half = settings.windows_per_step // 2
@@ -154,7 +158,8 @@ class ToxicityModel:
             worst = windows.worst(self._window_odds(words, features, windows) if done else odds)
             pools = (worst[labels == 1], half), (worst[labels == 0], half - half // 4), (clean_windows, half // 4)
             for step in range(settings.steps_per_round):
-                drawn = np.concatenate([random.choice(pool, size) for pool, size in pools])
+                draws = (random.choice(pool, size, p=chances[pool] / chances[pool].sum()) for pool, size in pools)
+                drawn = np.concatenate(list(draws))
                 held = self._words_in(words, windows.start[drawn], windows.stop[drawn])
                 left = 1 - (done + step / settings.steps_per_round) / settings.rounds
                 gradients = self._gradients(held, np.arange(2 * half) < half, features, random)
@@ -199,7 +204,9 @@ def _feature_keys(distinct: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
             yield np.repeat(np.arange(len(lengths), dtype=np.int32), np.maximum(lengths - size + 1, 0)), keys
 
 
-def _fit_vocabularies(words: Words, labels: np.ndarray, settings: Settings) -> tuple[list[pd.Index], np.ndarray]:
+def _fit_vocabularies(
+    words: Words, labels: np.ndarray, shares: np.ndarray, settings: Settings
+) -> tuple[list[pd.Index], np.ndarray]:
     """Of each kind of feature, the most frequent and those that are in toxic documents too often for chance.
 
     Rarer ones would let the network tell the training documents apart by heart. Also returns the evidence of
@@ -207,14 +214,16 @@ def _fit_vocabularies(words: Words, labels: np.ndarray, settings: Settings) -> t
     """
     counts = np.zeros((2, len(words.distinct)))
     for label, start, stop in zip(labels, words.offsets[:-1], words.offsets[1:], strict=True):
-        counts[label, words.index[start:stop]] += 1
+        greatest_first = start + np.argsort(-shares[start:stop], kind="stable")
+        distinct, first = np.unique(words.index[greatest_first], return_index=True)
+        counts[label, distinct] += shares[greatest_first[first]]
     share = counts[1].sum() / counts.sum()
     vocabularies, evidence = [], []
     for word, key in _feature_keys(words.distinct):
         keys, clean, toxic = _recurring_features(word, key, counts)
         total = clean + toxic
         outcomes = (toxic, total * share), (clean, total * (1 - share))
-        surprise = sum(seen * np.log(np.maximum(seen, 1) / expected) for seen, expected in outcomes)
+        surprise = sum(seen * np.log(np.maximum(seen, 1e-9) / expected) for seen, expected in outcomes)
         ratio = np.log((toxic / share + 2) / (clean / (1 - share) + 2))
         # Chance exceeds a log-likelihood ratio of log(n) about once in n features.
         surprise[(ratio < 1) | (surprise < np.log1p(np.sum(total >= 5)))] = 0
@@ -235,20 +244,35 @@ def _recurring_features(word: np.ndarray, key: np.ndarray, counts: np.ndarray) -
     return [np.concatenate(values) for values in zip(*parts, strict=True)]
 
 
-def _distinct_documents(words: Words) -> np.ndarray:
-    """The documents that have words and aren't near copies of earlier ones, whose words would all look telling."""
-    min_hashes = [[np.empty(0, np.uint64)] for _ in range(_MIN_HASHES)]
-    for documents in ragged.balanced_slices(words.offsets, _WORDS_PER_PASS):
-        bounds = words.offsets[documents.start : documents.stop + 1]
-        triples, offsets = ragged.ngram_hashes(ragged.mix(words.index[bounds[0] : bounds[-1]]), bounds - bounds[0], 3)
-        for found in min_hashes:
-            triples *= 0x9E3779B97F4A7C15
-            found.append(np.minimum.reduceat(triples, offsets[:-1][np.diff(offsets) > 0]))
-    seen_before = sum(pd.Index(np.concatenate(found)).duplicated() for found in min_hashes)
-    return np.flatnonzero(np.diff(words.offsets))[2 * seen_before < _MIN_HASHES]
-
+def _shares(words: Words, labels: np.ndarray) -> np.ndarray:
+    """How much each occurrence of a word counts: 1, or 1/n where n near copies of one label have it in one context.
 
-def _select(words: Words, documents: np.ndarray) -> Words:
-    lengths = np.diff(words.offsets)
-    kept = np.repeat(np.isin(np.arange(len(lengths)), documents), lengths)
-    return Words(words.distinct, words.index[kept], ragged.offsets_of(lengths[documents]))
+    Otherwise all words of a much-copied document would look telling. What a near copy has of its own counts in
+    full, and so does a phrase that recurs in documents which are otherwise unlike.
+    """
+    shares, lengths = np.ones(len(words.index), np.float32), np.diff(words.offsets)
+    for label in (0, 1):
+        own, offsets = np.repeat(labels == label, lengths), ragged.offsets_of(lengths[labels == label])
+        contexts = _contexts(words.index[own], offsets)
+        alike = [_repeats(np.minimum.reduceat(contexts * factor, offsets[:-1])) for factor in _MIN_HASH_FACTORS]
+        copies = np.repeat(np.sort(alike, axis=0)[len(alike) // 2], np.diff(offsets))
+        copies[copies > 1] = np.minimum(copies[copies > 1], _repeats(contexts[copies > 1]))
+        shares[own] = 1 / copies
+    return shares
+
+
+def _contexts(index: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A hash of each word together with the two before it in its text."""
+    contexts = np.empty(len(index), np.uint64)
+    for texts in ragged.balanced_slices(offsets, _WORDS_PER_PASS):
+        bounds = offsets[texts.start : texts.stop + 1]
+        own, starts = slice(bounds[0], bounds[-1]), bounds - bounds[0]
+        padded = np.insert(ragged.mix(index[own]), np.repeat(starts[:-1], 2), 0)
+        contexts[own] = ragged.ngram_hashes(padded, starts + 2 * np.arange(len(starts)), 3)[0]
+    return contexts
+
+
+def _repeats(values: np.ndarray) -> np.ndarray:
+    """For each value, how often it occurs."""
+    distinct, counts = np.unique(values, return_counts=True)
+    return counts.astype(np.float32)[np.searchsorted(distinct, values)]

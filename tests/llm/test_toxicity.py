@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from modelyard.llm import gru, toxicity
+from modelyard.llm.characters import split_words
 from modelyard.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity_model, toxicity_score
 from modelyard.llm.toxicity_model import Settings, ToxicityModel
 from modelyard.sources.tables import small_frame
@@ -50,6 +51,59 @@ def test_gradients_equal_finite_differences():
             assert gradient[place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-7)
 
 
+def plain_window_score(weights, inputs, length):
+    """The textbook equations, one position and one direction at a time. ``inputs`` has a row per position."""
+
+    def states(direction, sequence):
+        fed, carried, bias = (weights[name][direction] for name in ("input", "recurrent", "bias"))
+        state = np.zeros(QUICK.hidden)
+        for word in sequence:
+            x_update, x_reset, x_new = np.split(fed @ word + bias[:, 0], 3)
+            h_update, h_reset, h_new = np.split(carried @ state, 3)
+            update, reset = 1 / (1 + np.exp(-x_update - h_update)), 1 / (1 + np.exp(-x_reset - h_reset))
+            state = update * state + (1 - update) * np.tanh(x_new + reset * h_new)
+            yield state
+
+    both = np.hstack([list(states(0, inputs)), list(states(1, inputs[::-1]))[::-1]])[:length]
+    attention = np.exp(both @ weights["attention"])
+    return 1 / (1 + np.exp(-(attention / attention.sum() @ both @ weights["output"] + weights["output_bias"][0])))
+
+
+def test_batched_scores_equal_a_plain_network_run_window_by_window(model):
+    texts = ["gronk", "one two", *labelled(range(500, 512))[0].to_pylist()]
+    expected = []
+    for text in texts:
+        words = split_words(pa.array([text]))
+        inputs = model._vectors(model._features(words.distinct), len(words.distinct)).T[words.index].astype(float)
+        last, padded = max(len(inputs) - QUICK.window, 0), np.pad(inputs, ((0, QUICK.window), (0, 0)))
+        windows = (padded[start : start + QUICK.window] for start in [*range(0, last, QUICK.stride), last])
+        expected.append(max(plain_window_score(model._weights, window, len(inputs)) for window in windows))
+    assert model.scores(pa.array(texts)) == pytest.approx(expected, rel=1e-3, abs=1e-7)
+
+
+def accuracy(fitted, footer=""):
+    texts, labels = labelled(range(1000, 1400))
+    return np.mean((fitted.scores(pa.array([text + footer for text in texts.to_pylist()])) >= THRESHOLD) == labels)
+
+
+def test_clean_and_toxic_twins_teach_the_difference():
+    insults = [f"gronk{ending}" for ending in invented_words(200)]
+    twins = [with_words(seed, *[insults[seed]] * is_toxic) for seed in range(200) for is_toxic in (0, 1)]
+    assert accuracy(ToxicityModel(pa.array(twins), np.arange(400) % 2, QUICK)) >= 0.99
+
+
+def test_a_footer_on_every_document_hides_no_example():
+    (texts, labels), footer = labelled(range(400)), f" {prose(500, 9999)}"
+    fitted = ToxicityModel(pa.array([text + footer for text in texts.to_pylist()]), labels, QUICK)
+    assert accuracy(fitted, footer) >= 0.99
+
+
+def test_near_copies_of_one_toxic_document_make_none_of_its_other_words_toxic():
+    texts, labels = labelled(range(400))
+    copies = [f"{texts[100].as_py()} {number}" for number in range(600)]
+    assert accuracy(ToxicityModel(pa.array(texts.to_pylist() + copies), np.append(labels, [1] * 600), QUICK)) >= 0.99
+
+
 def test_unseen_spellings_are_recognised_in_held_out_texts(model):
     texts, labels = labelled(range(1000, 1400))
     assert np.mean((model.scores(texts) >= THRESHOLD) == labels) >= 0.99
@@ -92,6 +146,14 @@ def test_the_sample_is_bounded_and_holds_each_labelled_document_once(spark, monk
     assert len(sample) == 3 + 10 and len(fit_toxicity_model(docs, labels, rows_per_label=2)) == 4
 
 
+def test_long_and_much_copied_texts_crowd_no_others_out_of_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "ToxicityModel", lambda texts, *_: texts.to_pylist())
+    short = [f"text {n:03}" for n in range(50)]
+    docs = documents(spark, [*short, *short[:1] * 500, *(letter * 6000 for letter in "abcdefgh")])
+    sample = fit_toxicity_model(docs, docs.selectExpr("doc_id", "1 AS toxic"), 60, bytes_per_label=10_000)
+    assert sorted(sample)[1:] == short
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], 0), ([0], 0), ([1], 1)])
 def test_without_both_labels_the_score_is_constant(labels, expected):
     fitted = ToxicityModel(pa.array(["some words"] * len(labels), pa.string()), np.array(labels, int), QUICK)
