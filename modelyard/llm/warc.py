@@ -26,9 +26,6 @@ from modelyard.sources.filesystem import escape_glob, exists, qualified_uri
 
 ARCHIVE_BYTES = 16 * 1024 * 1024
 
-# Spark reads an archive up to this size whole, from any store that it knows. Arrow streams larger ones.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
 # The dictionary is fitted on the beginnings of about this many pages. It only affects the archives' size.
 DICTIONARY_BYTES = 64 * 1024
 SAMPLE_PAGES = 500
@@ -51,7 +48,11 @@ _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-paylo
 
 
 def read_warc(
-    spark: SparkSession, path: str, fail_fast: bool = True, max_record_bytes: int = 256 * 1024 * 1024
+    spark: SparkSession,
+    path: str,
+    fail_fast: bool = True,
+    max_record_bytes: int = 256 * 1024 * 1024,
+    streamed: bool = True,
 ) -> DataFrame:
     """One row per record of the ``.warc.zst`` file at ``path``, or of all such files below it.
 
@@ -59,16 +60,18 @@ def read_warc(
     or the whole block of another kind of record. Frame checksums, the version, mandatory fields, lengths and
     digests are verified. A fault fails the job or, without ``fail_fast``, gives a row that has only ``archive``,
     ``offset`` and ``error``. An empty file or folder gives no rows.
+
+    Archives of every size are ``streamed`` through Arrow's file systems, as they are written. For a store that only
+    Spark reaches, turn that off: Spark then loads each archive whole, so it must fit in a task's memory.
     """
     ship_package(spark)
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.zst", recursiveFileLookup="true")
     files = reader.load(escape_glob(path))
-    small = F.col("length") <= WHOLE_FILE_BYTES
-    archives = files.where(small).select("path", "content").unionByName(files.where(~small).select("path"), True)
+    archives = files.select("path", F.lit(b"").alias("content") if streamed else "content")
 
     def records_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for file in (row for batch in text_batches(batches, "content") for row in batch.to_pylist()):
-            with _open(file["path"]) if file["content"] is None else io.BytesIO(file["content"]) as stream:
+            with _open(file["path"]) if streamed else io.BytesIO(file["content"]) as stream:
                 for record in warc_format.read_records(stream, max_record_bytes):
                     if fail_fast and "error" in record:
                         raise warc_format.WarcError(f"{file['path']} at byte {record['offset']}: {record['error']}")
@@ -88,7 +91,8 @@ def write_warc(
 
     Of the pages with one payload of at least ``revisit_from_bytes``, the one with the least id is a response
     and the others revisit it. The fields ``Page-ID`` and ``Refers-To-Page-ID`` carry the ids. A null ``html`` is
-    empty, a null ``url`` is 'about:blank', a null id comes after all others, and a repeated row is written again.
+    empty, a null ``url`` is 'about:blank', and a null id comes after all others. Every row, also a repeated one,
+    is a record with an id of its own, and a shared payload has exactly one response.
 
     Tasks write through Arrow's file systems. An archive gets its name only when it is complete, and a retried
     task writes the same archives under the same names.
@@ -98,7 +102,9 @@ def write_warc(
         raise FileExistsError(f"{path} exists already; archives are written into a new folder.")
     ship_package(spark)
     rows = pages.select(F.col("page_id").cast("long"), whole_text("url").alias("url"), _payload().alias("payload"))
-    rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    # Only a stored number tells equal rows apart, in both passes below and in every retry.
+    numbered = rows.withColumn("row", F.monotonically_increasing_id())
+    rows = checkpoint(numbered.withColumn("digest", F.unhex(F.sha2("payload", 256))))
     dictionary = _fit_dictionary(rows)
     folder = qualified_uri(spark, path)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -109,7 +115,7 @@ def write_warc(
             yield pa.RecordBatch.from_pylist([entry], _MANIFEST)
 
     marked = _originals(rows, revisit_from_bytes).attach(rows, ["digest"])
-    ordered = marked.sortWithinPartitions("page_id", "url", "digest").withColumn("partition", F.spark_partition_id())
+    ordered = marked.sortWithinPartitions("page_id", "row").withColumn("partition", F.spark_partition_id())
     manifest = checkpoint(ordered.mapInArrow(write_partition, from_arrow_schema(_MANIFEST)))
     manifest.write.json(f"{path}/_manifest")
     return manifest
@@ -121,7 +127,7 @@ def _payload() -> Column:
 
 def _originals(rows: DataFrame, least_bytes: int) -> Lookup:
     """The first page of every payload that several pages have."""
-    first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
+    first = F.min(F.struct(F.col("page_id").isNull().alias("lacks_id"), "page_id", "url", "row"))
     groups = rows.groupBy("digest", F.length("payload").alias("bytes")).agg(
         first.alias("original"), F.count("*").alias("pages")
     )
@@ -160,14 +166,14 @@ def _write_archives(pages: Iterator[dict], folder: str, dictionary: bytes, date:
 
 def _record(page: dict, date: str) -> bytes:
     def record_id(of: dict) -> str:
-        name = f"{of['page_id']} {of['url']} {page['digest'].hex()} {date}"
+        name = f"{of['row']} {of['page_id']} {of['url']} {page['digest'].hex()} {date}"
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
     def target(of: dict) -> str:
         return quote(of["url"], safe="%:/?#[]@!$&'()*+,;=") or "about:blank"
 
     payload, original = page["payload"], page["original"]
-    revisits = original is not None and original["page_id"] != page["page_id"]
+    revisits = original is not None and original["row"] != page["row"]
     fields = {
         "WARC-Type": "revisit" if revisits else "response",
         "WARC-Record-ID": record_id(page),

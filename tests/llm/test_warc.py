@@ -8,7 +8,6 @@ from datetime import UTC, datetime
 import pytest
 import zstandard
 
-from modelyard.llm import warc
 from modelyard.llm.corpus import TABLES
 from modelyard.llm.warc import read_warc, write_warc
 from modelyard.llm.warc_format import DICTIONARY_FRAME, SKIPPABLE_FRAME, labelled_digest, read_records
@@ -88,21 +87,22 @@ def test_damage_fails_the_job_unless_error_rows_are_asked_for(spark, tmp_path):
 
 
 @pytest.mark.parametrize("streamed", [False, True])
-def test_odd_pages_make_the_round_trip(spark, tmp_path, monkeypatch, request, streamed):
+def test_odd_pages_make_the_round_trip(spark, tmp_path, request, streamed):
     if streamed:
-        monkeypatch.setattr(warc, "WHOLE_FILE_BYTES", 0)
         request.getfixturevalue("as_if_large")
     bodies = [*ODD_TEXTS, RECORD.decode(), prose(2000, 0) * 300, *(f"<p>{prose(80, n % 150)}</p>" for n in range(200))]
     urls = [None, "", "http://example.org/ä b\r\nWARC-Type: fake", "http://example.org/?q=1"]
     rows = [(number, urls[number % 4], body) for number, body in enumerate(bodies)]
-    rows += [rows[4], rows[-1], (None, None, "a"), (None, None, "only without an id")]
+    rows += [rows[4], rows[-1], (None, None, "a"), *[(None, None, "only without an id")] * 2]
     pages = with_clashing_columns(small_frame(spark, rows, TABLES["pages"]).coalesce(2), "payload", "original")
     folder = tmp_path / "web archive"
     manifest = records(write_warc(pages, str(folder), archive_bytes=20_000))
     assert len(manifest) == len(list(folder.glob("*.warc.zst"))) > 2
     assert {path.read_bytes()[:4] for path in folder.glob("*.warc.zst")} == {struct.pack("<I", DICTIONARY_FRAME)}
 
-    stored = [(dict(row["headers"]), row["payload"]) for row in records(read_warc(spark, str(folder)))]
+    found = records(read_warc(spark, str(folder), streamed=streamed))
+    stored = [(dict(row["headers"]), row["payload"]) for row in found]
+    assert len({fields["warc-record-id"] for fields, _ in stored}) == len(rows)
     responses = {fields["warc-record-id"]: body for fields, body in stored if fields["warc-type"] == "response"}
     restored = Counter(
         (fields.get("page-id"), responses[fields.get("warc-refers-to", fields["warc-record-id"])].decode())
