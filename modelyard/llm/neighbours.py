@@ -69,25 +69,32 @@ def nearest_neighbours(
     id, and a query's own id is left out. Every row repeats the ``window`` that was searched to either side, and
     the ``sample_recall`` that it gives for up to ``sample_queries`` queries.
 
-    A row takes no part if its id or vector is null, or if the vector is zero, has a null or non-finite component,
-    or has another length than most candidates. Of the vectors of one id the least counts. Without queries or
-    candidates there are no rows.
+    A row takes no part if its id or vector is null, or if the vector is zero or has a null or non-finite component.
+    Vectors of different lengths have no distance, so each length is searched apart. Of the vectors of one id and
+    length the least counts. Without queries or candidates there are no rows.
     """
     if min(k, curves, axes, sample_queries) < 1 or not 0 < recall <= 1:
         raise ValueError("Counts must be positive, and the recall above 0 and at most 1.")
     spark = candidates.sparkSession
     ship_package(spark)
-    lengths = _usable(candidates).groupBy(F.size("embedding").alias("length")).count()
-    length = lengths.agg(F.max_by("length", F.struct("count", "length"))).first()[0]
     precision = _narrowest_type(_usable(candidates).union(_usable(queries)))
-    queries = checkpoint(_one_per_id(queries, length, precision))
-    if queries.isEmpty():
-        return small_frame(spark, [], _RESULT)
+    asked, offered = (_usable(vectors).select(F.size("embedding")).distinct() for vectors in (queries, candidates))
 
+    def search(length: int) -> DataFrame:
+        seeking, sought = (_one_per_id(vectors, length, precision) for vectors in (queries, candidates))
+        return _search_one_length(checkpoint(seeking), sought, k, curves, axes, recall, sample_queries, seed)
+
+    found = (search(length) for (length,) in asked.intersect(offered).collect())
+    return reduce(DataFrame.union, found, small_frame(spark, [], _RESULT))
+
+
+def _search_one_length(
+    queries: DataFrame, candidates: DataFrame, k: int, curves: int, axes: int, recall: float, sampled: int, seed: int
+) -> DataFrame:
     # A query may find itself, so one more is fetched. Later copies of a vector can't be among those,
     # and queries with equal vectors are asked once, as a point without an id.
     fetched = k + 1
-    both = _one_per_id(candidates, length, precision).unionByName(queries.drop("vec_id"), allowMissingColumns=True)
+    both = candidates.unionByName(queries.drop("vec_id"), allowMissingColumns=True)
     copies = top_rows(both.withColumn("is_query", _is_query()), ["vec_id"], fetched, ["embedding", "is_query"])
     points = copies.where(~_is_query() | (F.col("rank") == 1)).select("vec_id", "embedding")
     points = checkpoint_and_free(points.withColumn("point", F.monotonically_increasing_id()))
@@ -95,7 +102,7 @@ def nearest_neighbours(
 
     grid_sample = points.orderBy(uniform(seed, "grid", "vec_id", "embedding")).limit(GRID_SAMPLE_ROWS).toArrow()
     places = _places(points, Curves(_matrix(grid_sample["embedding"].combine_chunks()), curves, axes, seed))
-    sample = asked.orderBy(uniform(seed, "recall", "embedding")).limit(sample_queries)
+    sample = asked.orderBy(uniform(seed, "recall", "embedding")).limit(sampled)
     gaps = _gaps_to_true_neighbours(sample, points, places, fetched)
     window = max(LEAST_WINDOW, 2 * fetched, int(np.quantile(gaps, recall, method="higher")))
 
@@ -133,7 +140,7 @@ def _narrowest_type(vectors: DataFrame) -> str:
     return "array<double>" if vectors.where(needs_double).count() else "array<float>"
 
 
-def _one_per_id(vectors: DataFrame, length: int | None, precision: str) -> DataFrame:
+def _one_per_id(vectors: DataFrame, length: int, precision: str) -> DataFrame:
     fitting = _usable(vectors.where(F.size("embedding") == F.lit(length)))
     return fitting.groupBy("vec_id").agg(F.min(F.col("embedding").cast(precision)).alias("embedding"))
 

@@ -96,3 +96,9 @@ def test_differences_below_single_precision_count(spark):
     candidates, queries = table(spark, [(1, [1 + 2.0**-40]), (2, [1 + 2.0**-41])]), table(spark, [(9, [1.0])])
     found = nearest_neighbours(queries, candidates, curves=2).select("rank", "vec_id", "score")
     assert sorted(map(tuple, found.collect())) == [(1, 2, 2.0**-41), (2, 1, 2.0**-40)]
+
+
+def test_vectors_of_each_length_find_their_own_kind(spark):
+    rows = [(1, [1.0]), (2, [3.0]), (3, [4.0]), (4, [0.0, 1.0]), (5, [3.0, 5.0])]
+    found = nearest_neighbours(table(spark, rows), table(spark, rows), k=1, curves=1)["query_id", "vec_id", "score"]
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 2), (2, 3, 1), (3, 2, 1), (4, 5, 5), (5, 4, 5)]
