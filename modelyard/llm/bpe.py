@@ -41,7 +41,8 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """A struct of the text's packed ``ids`` and the byte ``offsets`` at which its tokens start.
 
-        Null and empty texts have no tokens. There are no special tokens: their names are ordinary text.
+        Null and empty texts have no tokens. There are no special tokens: their names are ordinary text. A long
+        text is encoded whole. Each row gets its own value, so repeated rows agree and no rows give no rows.
         """
         vocabulary, fields = self._vocabulary, "ids binary, offsets array<int>"
         return streaming_udf(lambda texts: vocabulary.value.encode(texts), fields, _BATCH_BYTES)(whole_text(text))

@@ -51,7 +51,8 @@ class Syncmers:
         """The text's anchors in order, as base64. Equal texts have equal fingerprints.
 
         The first and the last k-mer are added to the syncmers, so that the anchors cover the whole text.
-        A text shorter than ``k`` is one anchor. A null or empty one has none, which gives ''.
+        A text shorter than ``k`` is one anchor. A null or empty one has none, which gives ''. A long one is
+        read whole. Each row gets its own value, so repeated rows agree and no rows give no rows.
         """
         return batched_udf(self.fingerprint_batch, "string", _BATCH_BYTES)(whole_text(text))
 

@@ -35,6 +35,7 @@ def count_tokens(spark: SparkSession, text: Column | str, tokenizer_path: Path |
     """The number of tokens in a text, without added special tokens, truncation or padding.
 
     ``tokenizer_path`` is a SentencePiece ``.model`` or a ``tokenizers`` ``.json`` file. Null counts as empty.
+    A long text is counted whole, repeated rows agree, and no rows give no rows.
     Only the lengths leave the Python workers, and nothing is shuffled.
     """
     tokenizer = spark.sparkContext.broadcast(FileTokenizer(tokenizer_path))

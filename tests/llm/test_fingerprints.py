@@ -81,3 +81,24 @@ def test_odd_repeated_and_very_long_texts_in_a_table(spark):
     for row, text in zip(records(compared, "doc_id"), texts, strict=True):
         assert row["print"] == fingerprints(text)[0].as_py() and row["likeness"] == 1
         assert row["spans"] == ([{"start": 0, "other_start": 0, "length": len(text)}] if text else [])
+
+
+@settings(deadline=None)
+@given(st.text("abc", max_size=80), st.text("abc", max_size=80), st.text("abc", max_size=80))
+def test_likeness_is_the_share_that_matched_anchors_cover(before, shared, after):
+    scheme, texts = Syncmers(6, 2), (before + shared, shared + after)
+
+    def occurrences(text):
+        found = {}
+        for end in anchor_ends_by_hand(text, scheme):
+            start = max(end - scheme.k, 0)
+            found.setdefault(text[start:end], []).append(range(start, end))
+        return found
+
+    def covered(own, other):
+        return {place for kmer, spans in own.items() for span in spans[: len(other.get(kmer, []))] for place in span}
+
+    these, those = map(occurrences, texts)
+    expected = (len(covered(these, those)) + len(covered(those, these))) / sum(map(len, texts)) if any(texts) else 1
+    found = scheme.likeness_batch(*(fingerprints(text, scheme=scheme) for text in texts))
+    assert found[0].as_py() == pytest.approx(expected)

@@ -1,5 +1,6 @@
 """The corpus jobs and the pipeline, on the sample tables and on empty ones."""
 
+import base64
 import hashlib
 import zlib
 from collections import Counter
@@ -7,8 +8,10 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -16,6 +19,8 @@ from modelyard.llm import jobs
 from modelyard.llm.corpus import TABLES
 from modelyard.llm.token_ids import ID_TYPE, tokenizer_file
 from modelyard.session import run_concurrently
+from modelyard.sources.files import publish
+from tests.llm.samples import with_clashing_columns
 from tests.support import arrow_table, assert_same_rows, records
 
 
@@ -58,6 +63,23 @@ def test_pieces_carry_the_checksums_of_their_ids(spark, tiny_dir):
         assert (piece.doc_tokens, piece.ids_crc32) == (len(own), zlib.crc32(own[piece.start :][: piece.length]))
 
 
+def test_token_counts_sizes_and_limits_are_the_library_s(spark, tiny_dir):
+    tokenizer = SentencePieceProcessor(model_file=str(tokenizer_file("piece_bpe_32k.model")))
+    texts = sorted(by_id(tiny_dir, "documents", "text").items())
+    counted = [(n, len(text.encode()), len(tokenizer.encode(text))) for n, text in texts]
+    found = sorted(map(tuple, jobs.document_token_counts(spark, tiny_dir).collect()))
+    assert found == [(*row, row[2] > 4096) for row in counted] and any(row[3] for row in found)
+
+
+def test_archived_pages_have_their_payload_s_digest_and_refer_to_its_first_page(spark, small_dir):
+    first, expected = {}, []
+    for page_id, html in sorted(by_id(small_dir, "pages", "html").items()):
+        payload = (html or "").encode()
+        original = ("response", None) if first.setdefault(payload, page_id) == page_id else ("revisit", first[payload])
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *original))
+    assert sorted(map(tuple, jobs.page_archives(spark, small_dir).collect())) == expected
+
+
 def test_the_sample_embeddings_reach_the_recall(spark, small_dir):
     vectors = np.array([vector for _, vector in sorted(by_id(small_dir, "embeddings", "embedding").items())])
     nearest = {n: np.argsort(np.linalg.norm(vectors - vectors[n], axis=1))[1:11] for n in range(0, len(vectors), 100)}
@@ -90,6 +112,21 @@ def test_each_stage_of_the_pipeline_works_on_what_the_one_before_kept(spark, sma
     assert {row.doc_id for row in pieces.select("doc_id").collect()} == distinct < harmless < good
 
 
+def test_odd_rows_pass_through_every_stage(spark, small_dir, tmp_path):
+    labels, given = arrow_table(small_dir, "labels").to_pylist(), arrow_table(small_dir, "documents")
+    texts = by_id(small_dir, "documents", "text")
+    clean = list(dict.fromkeys(texts[row["doc_id"]] for row in labels if (row["quality"], row["toxic"]) == (1, 0)))
+    rows = [(1, None), (2, ""), (3, clean[0]), (3, clean[0]), (None, clean[1]), (4, f"{clean[2]}\n" * 1000)]
+    table = pa.Table.from_pylist([{"doc_id": doc_id, "text": text} for doc_id, text in rows], given.schema)
+    docs = with_clashing_columns(spark.createDataFrame(table), "role", "keep", "draw", "component_id", "ids", "length")
+    columns = docs.dtypes
+    for name, stage in corpus_pipeline.STAGES:
+        assert docs.dtypes == columns
+        docs = publish(stage(spark, docs, small_dir), f"{tmp_path}/{name}")
+    pieces = dict(docs.where("start = 0").groupBy("doc_id").count().collect())
+    assert pieces == dict.fromkeys([1, 2, 3, None, 4], 1) and docs.where("doc_id = 4").count() > 10
+
+
 def test_empty_tables_give_empty_results(spark, tiny_dir, tmp_path):
     for table in TABLES:
         pq.write_table(arrow_table(tiny_dir, table).slice(0, 0), Path(tmp_path, f"{table}.parquet"))
