@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: quality, toxicity, near duplicates, packing.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the tables.
-The two classifiers learn from that folder's labelled documents.
+The two classifiers learn from that folder's labelled documents. All stages but the last return their rows unchanged,
+with any further columns, whatever their names. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -16,23 +17,37 @@ from modelyard.sources.files import publish
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling towards those labelled good selects."""
+    """Keep the documents that importance resampling towards those labelled good selects.
+
+    Null and empty texts have a neutral weight, long ones are weighed whole, and repeated rows share their fate.
+    Without good labels all documents stay.
+    """
     log_ratios, cut_off = jobs.quality_filter_of(spark, sf_dir, raw=docs)
     return quality.keep_resampled(docs, log_ratios, least_log_weight=cut_off)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which the recurrent network finds a toxic window."""
+    """Drop the documents in which the recurrent network finds a toxic window.
+
+    Null and empty texts stay, every window of a long one is read, and repeated rows share their fate.
+    Without toxic labels all documents stay.
+    """
     return toxicity.drop_toxic(docs, jobs.toxicity_model_of(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the first document of each group of copies and near copies.
+
+    Texts without words are near nothing and stay, as do rows without an id. Of rows with one id, one stays.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give their pieces with their ids and their places in the sequences."""
+    """Tokenize the documents, and give their pieces with their ids and their places in the sequences.
+
+    A null or empty text is the end marker alone, a long one is cut into pieces, and every row is packed.
+    """
     return packing.pack_documents(docs, tokenizer_file(jobs.SEQUENCE_TOKENIZER), jobs.END_OF_DOCUMENT)
 
 
