@@ -23,7 +23,6 @@ from modelyard.llm.votes import BATCH_BYTES, Tokens, Votes
 from modelyard.operators.joins import Lookup
 from modelyard.operators.ordering import row_numbers
 from modelyard.session import checkpoint
-from modelyard.shipping import ship_package
 
 BUCKETS = 2**14
 
