@@ -75,6 +75,5 @@ class Signature:
         """
         if faults := self.faults(df.schema):
             raise SignatureError(f"The rows don't fit the model: {'; '.join(map(str, faults))}.")
-        inputs = self.inputs
-        fields = (T.StructField(field.name, inputs[field.name]) if field.name in inputs else field for field in df.schema)
-        return df.to(T.StructType(list(fields)))
+        widened = {name: T.StructField(name, kind) for name, kind in self.inputs.items()}
+        return df.to(T.StructType([widened.get(field.name, field) for field in df.schema]))

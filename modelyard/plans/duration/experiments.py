@@ -15,7 +15,7 @@ from modelyard.ml.model_registry import CHAMPION, ModelRegistry
 from modelyard.ml.route_regression import route_moments, solve
 from modelyard.ml.run_log import Run, RunLog, run_id_for
 from modelyard.ml.studies import Study, ranked_trials
-from modelyard.ml.tuning import random_settings
+from modelyard.ml.tuning import Settings, random_settings
 from modelyard.operators.binning import histogram
 from modelyard.operators.metrics import regression_metrics
 from modelyard.operators.profiling import fingerprint
@@ -33,6 +33,10 @@ FOREST_SPACE = {
     "min_samples_leaf": (1, 4),
 }
 
+# Subset splits halve their nodes. In more levels than this they learn single trips by heart, and the forest outgrows
+# the driver's memory. Deeper forests get one-hot zones, which a split takes off one at a time.
+DEEPEST_SUBSET_TREE = 8
+
 TRACKED_MODELS = {
     "random_forest": {"n_estimators": 150, "max_depth": 7},
     "boosted_trees": {"rounds": 20, "max_depth": 5, "learning_rate": 0.3},
@@ -102,17 +106,24 @@ def duration_forest_search(
 ) -> DataFrame:
     """Search random forest settings as one logged study, and save its best trials and settings.
 
+    Zones are true categories, split by subsets, in trees of up to ``DEEPEST_SUBSET_TREE`` levels.
     A search of the same data and seed goes on from the trials that the log has.
     """
     folder, started = output_folder(spark, output_dir), utc_now()
     trips, validation = _month_and_next(usable_trips(read_table(spark, data_dir, "trips")), train_month)
-    train = TrainingSet.by_zone_subsets(trips, concurrent_fits=10)
     settings = random_settings(FOREST_SPACE, trials, seed)
+    train = TrainingSet.by_zone_subsets(trips, concurrent_fits=10)
+    deep = [tried for tried in settings if tried["max_depth"] > DEEPEST_SUBSET_TREE]
+    one_hot = TrainingSet.by_zone(trips, concurrent_fits=10) if deep else None
+
+    def rmse_with(tried: Settings) -> float:
+        return rmse_of((one_hot if tried in deep else train).fit_forest(**tried).transform(validation))
+
     study_id = run_id_for("forest-search", fingerprint(trips), fingerprint(validation), seed)
     tags = {"model_family": "random_forest", "train_month": train_month}
     run = Run(study_id, MODEL_NAME, "search", started, tags=tags)
     study = Study(RunLog(spark, f"{folder}/run_log"), run, settings)
-    ended = study.finish(lambda tried: rmse_of(train.fit_forest(**tried).transform(validation)))
+    ended = study.finish(rmse_with)
 
     ranking = ranked_trials(spark, settings, ended)
     best_settings = ranking.where("rank = 1").select(*FOREST_SPACE)

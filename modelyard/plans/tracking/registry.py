@@ -9,7 +9,6 @@ from modelyard.ml.model_registry import ModelRegistry, rmse_tag
 from modelyard.operators.predictions import VERSION
 from modelyard.operators.profiling import fingerprint
 from modelyard.operators.registry import (
-    ALIAS,
     alias_events,
     created_versions,
     current_versions,

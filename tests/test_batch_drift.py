@@ -65,7 +65,8 @@ def batches(folder, **samples):
 
 
 def test_batches_follow_their_earliest_time_and_ties_step_together(spark, tmp_path):
-    data = batches(tmp_path, z=(0, [1, 2, 3]), B=(1, [4, 5, 5, 6]), a=(1, [4, 5, 5, 6]), c=(2, [5]), d=(3, range(6, 45)))
+    data = batches(tmp_path, z=(0, [1, 2, 3]), B=(1, [4, 5, 5, 6]), a=(1, [4, 5, 5, 6]), c=(2, [5]))
+    batches(tmp_path, d=(3, range(6, 45)))
     found = [tuple(row.values()) for row in records(prediction_batch_drift(spark, data), "batch_id")]
 
     def psi(*shares):

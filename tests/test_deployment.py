@@ -27,7 +27,10 @@ from tests.support import arrow_table, files_below, records, run_sql, stopped_at
 
 # For each type, those whose values it all holds, and some whose values it doesn't.
 FITS = {
-    "bigint": (["tinyint", "int", "bigint", "decimal(18)", "void"], ["double", "decimal(19)", "decimal(3,1)", "string"]),
+    "bigint": (
+        ["tinyint", "int", "bigint", "decimal(18)", "void"],
+        ["double", "decimal(19)", "decimal(3,1)", "string"],
+    ),
     "double": (["float", "int", "decimal(15)"], ["bigint", "decimal(16)", "decimal(2,1)", "string", "boolean"]),
     "float": (["smallint", "float"], ["int", "double"]),
     "decimal(12,2)": (["int", "decimal(11,1)"], ["bigint", "decimal(12,1)", "decimal(5,3)", "float"]),

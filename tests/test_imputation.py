@@ -18,10 +18,8 @@ from tests.support import records, run_sql
 def test_the_encoder_fills_as_asked_and_scales_the_filled_column(spark, strategy, fills):
     rows = [(1, 7.0, None), (2, 7.0, None), (3, 7.0, None), (10, 7.0, None), (None, None, None)]
     table = small_frame(spark, rows, "varied int, alike double, absent double")
-    plain, scaled = (
-        TabularEncoder(table.columns, standardize=scales, imputation=Imputation(strategy, -1)).fit(table).transform(table)
-        for scales in (False, True)
-    )
+    encoders = (TabularEncoder(table.columns, [], scales, Imputation(strategy, -1)) for scales in (False, True))
+    plain, scaled = (encoder.fit(table).transform(table) for encoder in encoders)
     expected = np.array([[*row[:2], 0] for row in [*rows[:4], fills]])
     assert np.array([row.features.toArray() for row in plain.collect()]) == pytest.approx(expected)
     standardized = (expected - expected.mean(0)) / np.where(expected.std(0) > 0, expected.std(0), 1)

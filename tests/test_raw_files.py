@@ -76,8 +76,9 @@ def test_loading_again_replaces_only_those_months_and_a_fault_replaces_none(tmp_
 
 
 def converted(spark, value, source, target):
+    table = small_frame(spark, [[value]], f"V {source}")
     with refusals_as_errors():
-        return conform(small_frame(spark, [[value]], f"V {source}"), StructType.fromDDL(f"v {target}"), "Here").first().v
+        return conform(table, StructType.fromDDL(f"v {target}"), "Here").first().v
 
 
 @pytest.mark.parametrize(
@@ -112,8 +113,9 @@ def test_a_value_that_fits_takes_the_new_type(spark, value, source, target, expe
 )
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_a_value_that_would_change_is_refused(spark, value, source, target, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(ValueError, match=f"Here, column v: {target}"):
-        converted(spark, value, source, target)
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(ValueError, match=f"Here, column v: {target}"):
+            converted(spark, value, source, target)
 
 
 @pytest.mark.parametrize("template", ["trips.parquet", "{year}", "{year}-{month}-{day}", "{}-{}", "{year}-{month"])

@@ -56,7 +56,8 @@ def test_a_single_file_arrives_in_portions_and_raises_alerts_on_the_way(spark, t
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [(streaming.stream_volume_alerts, "predictions"), (streaming.stream_latency_rollup, "api_requests")]
+    ("job", "table"),
+    [(streaming.stream_volume_alerts, "predictions"), (streaming.stream_latency_rollup, "api_requests")],
 )
 def test_an_empty_table_gives_no_rows(spark, tiny_dir, tmp_path, job, table):
     pq.write_table(arrow_table(tiny_dir, table).slice(0, 0), tmp_path / f"{table}.parquet")

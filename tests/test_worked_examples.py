@@ -255,3 +255,115 @@ def test_run_baseline_comparison_run_study_summary_and_run_experiment_catalog(ru
     ]
     assert run("run_study_summary") == [("c", 3, 2, 5, 2, ["b=1", "depth=t2"], ["t2", "t1"])]
     assert run("run_experiment_catalog") == [("eta", 7, 5, 2, 3, 1, NOON, NOON + timedelta(hours=4))]
+
+
+def served(number, minutes, day=0, version="2", **others):
+    return {**prediction(number, minutes, version=version), "prediction_timestamp": NOON + timedelta(day), **others}
+
+
+def report(number, minutes, hours=0):
+    return {"prediction_id": number, "actual_duration_minutes": minutes, "reported_at": NOON + timedelta(hours=hours)}
+
+
+def limiting_tail(x):
+    return 2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * x * x) for k in range(1, 100))
+
+
+def test_daily_error_with_a_skipped_day_a_day_without_labels_and_tied_reports(run):
+    stored = [served(number, 10.0, day) for number, day in enumerate([0, 0, 0, 1, 3, 4, 5])]
+    tied, corrected = [report(0, 9.0), report(0, 17.0), report(0, None, 5)], [report(1, 50.0), report(1, 9.0, 200)]
+    reports = [*tied, *corrected, *[report(3, 12.0)] * 2, report(4, 7.0), report(6, 11.0), report(99, 1.0)]
+    assert run("live_error_by_day", predictions=stored, trip_actuals=reports) == [
+        (date(2025, 3, 3), 3, 2, 3, 4, 5, None),
+        (date(2025, 3, 4), 1, 1, 2, 2, 2, -3),
+        (date(2025, 3, 6), 1, 1, -3, 3, 3, None),
+        (date(2025, 3, 7), 1, 0, None, None, None, None),
+        (date(2025, 3, 8), 1, 1, 1, 1, 1, None),
+    ]
+
+
+def test_error_measures_and_residual_bins_of_a_version(run):
+    stored = [served(0, 10.0), served(1, 15.0), served(2, 0.0), served(3, 8.0, 0, "3"), served(4, 1.0, 0, "4")]
+    reports = [report(0, 0.0), report(1, 20.0), report(2, 40.0), report(3, 10.0)]
+    assert run("live_error_by_version", predictions=stored, trip_actuals=reports) == [
+        ("eta", "2", 3, 55 / 3, math.sqrt(575), 1 - 1725 / 800, 62.5, 1, 100 / 3, 200 / 3),
+        ("eta", "3", 1, 2, 2, None, 20, 0, 100, 100),
+    ]
+    assert [row[1:] for row in run("live_residual_histogram", "residual_count > 0")] == [
+        ("2", 0, -10, -9, 1), ("2", 15, 5, 6, 1), ("2", 49, 39, 40, 1), ("3", 25, 2, 2.02, 1)
+    ]
+
+
+def test_each_retraining_signal_fires_alone(run):
+    stored = [served(0, 10.0, 0, "aged", trip_distance=2.5), served(1, 10.0, 1, "fine", trip_distance=2.5)]
+    stored += [served(number, 10.0, day, "worse", trip_distance=2.5) for number, day in ((2, 5), (3, 6), (4, 7))]
+    stored += [served(number, 10.0, 30, "moved", trip_distance=9.0) for number in range(5, 9)]
+    tables = {"predictions": stored, "trip_actuals": [report(2, 12.0), report(3, 12.25)], "trips": [trip()] * 4}
+    assert [row[1:] for row in run("retrain_signal", **tables)] == [
+        ("aged", 30, 0, None, None, True, False, False, True),
+        ("fine", 29, 0, None, None, False, False, False, False),
+        ("moved", 0, 1, None, None, False, True, False, True),
+        ("worse", 25, 0, 2, 2.25, False, False, True, True),
+    ]
+
+
+def test_versions_are_compared_in_the_order_of_first_service_with_their_rollbacks(run):
+    stored = [served(0, 1.0, 0, "9"), served(1, 2.0, 9, "9"), served(2, 2.0, 1, "10"), served(3, 3.0, 1, "10")]
+    assert run("prediction_drift_by_version", predictions=stored) == [
+        ("eta", "10", "9", 2, 2, 0.5, limiting_tail(0.5), False)
+    ]
+
+
+def test_drift_of_a_month_and_of_the_served_trips(run):
+    trips = [trip(miles=1.0), trip(miles=2.0, pickup=5), trip(seconds=30, miles=99.0)]
+    trips += [trip("2025-02", 630, miles=3.0), trip("2025-02", 630, miles=None)]
+    assert [row[1:] for row in run("drift_ks_report", trips=trips)] == [
+        ("do_location_id", 2, 2, 0, 1, False),
+        ("duration", 2, 2, 1, limiting_tail(1), False),
+        ("pu_location_id", 2, 2, 0.5, limiting_tail(0.5), False),
+        ("trip_distance", 2, 1, 1, limiting_tail(math.sqrt(2 / 3)), False),
+    ]
+    half_gone = (math.log(2 / 3) / 2 + math.log(2) / 2 + math.log(4 / 3)) / 2
+    assert [row[1:] for row in run("drift_jensen_shannon")] == [
+        ("do_location_id", 1, 0), ("duration", 1, 0), ("pu_location_id", 2, half_gone), ("route", 2, half_gone)
+    ]
+    assert run("drift_serving_report", predictions=[served(n, 9.0, trip_distance=2.0) for n in range(8)]) == [
+        ("do_location_id", "chi_square", 2, 8, 0, 1, False),
+        ("pu_location_id", "chi_square", 2, 8, 40 / 9, math.erfc(math.sqrt(20 / 9)), True),
+        ("trip_distance", "ks", 2, 8, 0.5, limiting_tail(0.5 * math.sqrt(1.6)), False),
+    ]
+
+
+def test_the_profile_and_the_folds_of_a_short_series(run):
+    days = [date(2024, 1, 1) + timedelta(2 * number) for number in range(37)]
+    sales = [{"series_id": 1, "sale_date": day, "units_sold": number} for number, day in enumerate(days)]
+    for number, degrees in {3: 1.0, 4: 2.0, 9: 9.0}.items():
+        sales[number]["temperature"] = degrees
+    assert run("demand_describe", "column_name IN ('temperature', 'has_campaign')", daily_demand=sales + sales[:9]) == [
+        ("has_campaign", 0, 37, *[None] * 9),
+        ("temperature", 3, 34, 4, math.sqrt(19), 1, 1.5, 2, 5.5, 9, days[3], days[9]),
+    ]
+    first_fold = run("demand_expanding_folds", "fold = 1")
+    assert [row[3:] for row in first_fold] == [("train", 30), ("train", 31), ("test", 32)]
+    assert [row[4] for row in run("demand_expanding_folds", "role = 'test'")] == [32, 33, 34, 35, 36]
+
+
+def test_the_roc_area_and_the_report_of_five_offers(run):
+    offers = [(0.9, 1), (0.5, 1), (0.5, 0), (0.2, 0), (0.1, 0), (0.7, None), (None, 1)]
+    rows = [{"score_id": n, "model_version": "1", "probability": p, "outcome": y} for n, (p, y) in enumerate(offers)]
+    assert run("promo_roc_auc", promo_scores=rows + rows[:2]) == [("1", 2, 3, 5.5 / 6)]
+    assert [row[2:] for row in run("promo_threshold_report", "threshold = 0.5")] == [
+        ("0", 1, 2 / 3, 0.8, 3, 0.8),
+        ("1", 2 / 3, 1, 0.8, 2, 0.8),
+        ("macro", 5 / 6, 5 / 6, 0.8, 5, 0.8),
+        ("weighted", 13 / 15, 0.8, 0.8, 5, 0.8),
+    ]
+
+
+def test_only_the_first_temperature_of_a_whole_reply_counts(run):
+    # Made-up replies, some of them cut off or misspelled on purpose.
+    arrays = ["[21.5, 3]", '[7, "x"]', '["8.25"]', "[null, 4]", "[]", "5", '[1], "temperature_2m": [2]']
+    bodies = [f'{{"hourly": {{"temperature_2m": {array}}}}}' for array in arrays]
+    bodies += [bodies[0][:-1], bodies[0].title(), None]
+    found = run("weather_first_forecast", weather_responses=[{"fetch_id": n, "body": b} for n, b in enumerate(bodies)])
+    assert [row[3] for row in found] == [21.5, 7, 8.25, None, None, None, 2, None, None, None]
