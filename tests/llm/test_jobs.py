@@ -116,7 +116,9 @@ def test_odd_rows_pass_through_every_stage(spark, small_dir, tmp_path):
     labels, given = arrow_table(small_dir, "labels").to_pylist(), arrow_table(small_dir, "documents")
     texts = by_id(small_dir, "documents", "text")
     clean = list(dict.fromkeys(texts[row["doc_id"]] for row in labels if (row["quality"], row["toxic"]) == (1, 0)))
-    rows = [(1, None), (2, ""), (3, clean[0]), (3, clean[0]), (None, clean[1]), (4, f"{clean[2]}\n" * 1000)]
+    rows = [(1, None), (2, ""), (3, clean[0]), (3, clean[0]), (None, clean[1]), (4, "\n".join(clean[3:]))]
+    # Also very long, but one text over and over, which the quality stage drops.
+    rows.append((5, f"{clean[2]}\n" * 1000))
     table = pa.Table.from_pylist([{"doc_id": doc_id, "text": text} for doc_id, text in rows], given.schema)
     docs = with_clashing_columns(spark.createDataFrame(table), "role", "keep", "draw", "component_id", "ids", "length")
     columns = docs.dtypes
