@@ -18,6 +18,7 @@ import corpus_pipeline
 from modelyard.llm import jobs
 from modelyard.llm.corpus import TABLES
 from modelyard.llm.token_ids import ID_TYPE, tokenizer_file
+from modelyard.llm.toxicity import THRESHOLD
 from modelyard.session import run_concurrently
 from modelyard.sources.files import publish
 from tests.llm.samples import with_clashing_columns
@@ -121,12 +122,21 @@ def test_odd_rows_pass_through_every_stage(spark, small_dir, tmp_path):
     rows.append((5, f"{clean[2]}\n" * 1000))
     table = pa.Table.from_pylist([{"doc_id": doc_id, "text": text} for doc_id, text in rows], given.schema)
     docs = with_clashing_columns(spark.createDataFrame(table), "role", "keep", "draw", "component_id", "ids", "length")
-    columns = docs.dtypes
-    for name, stage in corpus_pipeline.STAGES:
-        assert docs.dtypes == columns
-        docs = publish(stage(spark, docs, small_dir), f"{tmp_path}/{name}")
-    pieces = dict(docs.where("start = 0").groupBy("doc_id").count().collect())
-    assert pieces == dict.fromkeys([1, 2, 3, None, 4], 1) and docs.where("doc_id = 4").count() > 10
+    # Any one window can condemn a text, so a very long one may go although its parts would stay.
+    scores = jobs.toxicity_model_of(spark, small_dir).scores(table["text"].combine_chunks())
+    harmless = [doc_id for (doc_id, _), score in zip(rows, scores, strict=True) if score < THRESHOLD]
+    assert harmless[:5] == [1, 2, 3, 3, None]
+    staying = map(Counter, ([1, 2, 3, 3, None, 4], harmless, [1, 2, 3, None, 4, 5], [1, 2, 3, 3, None, 4, 5]))
+
+    def ids_of(result):
+        firsts = result if result.dtypes == docs.dtypes else result.where("start = 0")
+        return Counter(row.doc_id for row in firsts.select("doc_id").collect())
+
+    chained, left = docs, ids_of(docs)
+    for (name, stage), expected in zip(corpus_pipeline.STAGES, staying, strict=True):
+        assert ids_of(stage(spark, docs, small_dir)) == expected
+        chained, left = publish(stage(spark, chained, small_dir), f"{tmp_path}/{name}"), left & expected
+        assert ids_of(chained) == left
 
 
 def test_empty_tables_give_empty_results(spark, tiny_dir, tmp_path):
