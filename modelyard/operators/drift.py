@@ -48,8 +48,8 @@ def ks_test(
     A sample is furthest above the baseline at one of its own values, and furthest below just before
     one. So the baseline's distribution function is needed only at the samples' values.
 
-    An exact p-value follows from the two sizes and the statistic alone. It costs some microseconds per value up
-    to samples of about a million, and beyond that grows with the power 1.5. Tests are worked out side by side.
+    An exact p-value follows from the two sizes and the statistic alone. It costs some tens of microseconds per
+    value of the smaller sample, however large the other one is. Tests are worked out side by side.
     """
     if method not in KS_METHODS:
         raise ValueError(f"The method must be one of {', '.join(KS_METHODS)}: {method!r}")

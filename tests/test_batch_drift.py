@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import pytest
 
+from modelyard.functions import lattice
 from modelyard.functions.lattice import share_leaving_band
 from modelyard.plans.monitoring import prediction_batch_drift
 from tests.odd_tables import CLOCK_CHANGE
@@ -54,6 +55,28 @@ def test_large_equal_samples_follow_the_reflection_formula():
     assert share_leaving_band(10**9, 10**9, 10**15, negligible=1e-9) == 0
 
 
+@pytest.mark.parametrize(("n", "m"), [(60, 60), (97, 211), (40, 1500)])
+def test_halving_to_the_shortest_stretches_changes_nothing(monkeypatch, n, m):
+    monkeypatch.setattr(lattice, "SHORT_STRETCH", 1)
+    for gap in range(1, n * m, n * m // 9):
+        assert share_leaving_band(n, m, gap) == pytest.approx(float(by_counting_paths(n, m, gap)), rel=1e-10, abs=0)
+
+
+@pytest.mark.parametrize("steps", [400, 1400])
+def test_leaping_over_the_middle_of_a_wide_band_keeps_the_result_exact(steps):
+    n = 100_000
+    reflected = (math.exp(math.fsum(math.log((n - j) / (n + j + 1)) for j in range(k * steps))) for k in range(1, 9))
+    expected = 2 * sum((-1) ** k * share for k, share in enumerate(reflected))
+    assert share_leaving_band(n, n, steps * n, negligible=1e-9) == pytest.approx(expected, rel=1e-9, abs=0)
+
+
+def test_a_small_sample_against_a_huge_one_follows_the_one_sample_formula():
+    """From a statistic of 1/2 on only one edge can be reached, and its tail is known (Birnbaum and Tingey, 1951)."""
+    n, m, d = 20, 10**13, 0.52
+    terms = (math.comb(n, j) * (1 - d - j / n) ** (n - j) * (d + j / n) ** (j - 1) for j in range(int(n * (1 - d)) + 1))
+    assert share_leaving_band(n, m, round(d * n * m), 1e-9) == pytest.approx(2 * d * sum(terms), rel=1e-9, abs=0)
+
+
 def batches(folder, **samples):
     rows = (
         {"batch_id": name, "predicted_duration_minutes": float(value)}
