@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -40,6 +40,18 @@ def differences(found: T.StructType, wanted: T.StructType) -> Differences:
     return Differences(absent, [field.name for field in sources.values()], retyped)
 
 
+def with_own_names(df: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """Rename the columns that ``aliases`` lists, in any case, to the names that it gives for them.
+
+    A column that already has such a name keeps it, and of several aliases of one name the first listed gets it.
+    """
+    names = {folded: field.name for folded, field in _by_folded_name(df.schema).items()}
+    for alias, name in aliases.items():
+        if alias.lower() in names and name.lower() not in map(str.lower, names.values()):
+            names[alias.lower()] = name
+    return df.toDF(*names.values())
+
+
 def conform(df: DataFrame, schema: T.StructType, origin: str) -> DataFrame:
     """The rows in the schema. Names match in any case and order, absent columns are null, and extra ones go.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from modelyard.functions.dates import month_name
 from modelyard.functions.trips import INPUT_RULES
 from modelyard.operators.conform import refusals_as_errors
 from modelyard.operators.profiling import MAX_NULL_PCT, MIN_ROWS
@@ -17,14 +19,35 @@ from modelyard.operators.validation import Watch
 from modelyard.session import output_folder
 from modelyard.sources.files import read_dataset, replace_partitions, write_dataset
 from modelyard.sources.filesystem import exists
-from modelyard.sources.monthly import read_months
+from modelyard.sources.monthly import month_editions, published_months, read_months, template_below
 from modelyard.sources.schemas import TRIPS
 from modelyard.sources.tables import read_table, small_frame
 
+logger = logging.getLogger(__name__)
+
+TEMPLATE = "trips_{year}-{month:02d}.parquet"
+
+# What the public green and yellow taxi trip records call the columns that have other names here.
+SUPPLIER_NAMES = {
+    "VendorID": "vendor_id",
+    "lpep_pickup_datetime": "pickup_datetime",
+    "lpep_dropoff_datetime": "dropoff_datetime",
+    "tpep_pickup_datetime": "pickup_datetime",
+    "tpep_dropoff_datetime": "dropoff_datetime",
+    "RatecodeID": "rate_code",
+    "PULocationID": "pu_location_id",
+    "DOLocationID": "do_location_id",
+}
+
 LOAD_REPORT = """
     file_month string, path string, row_count bigint, null_pct double, low_volume boolean, high_nulls boolean,
     absent array<string>, extra array<string>, retyped array<string>
 """
+_EDITIONS = "file_month string, edition string"
+_SYNCED = """
+    file_month string, status string, problem string,
+    row_count bigint, null_pct double, low_volume boolean, high_nulls boolean
+"""
 _CHECKS = """
     file_month string, raw_rows bigint, kept_rows bigint, avg_duration double, null_pct double,
     emptiest_column string, out_of_range_rows bigint, low_volume boolean, high_nulls boolean
@@ -35,16 +58,18 @@ def trip_raw_files_load(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    template: str = "trips_{year}-{month:02d}.parquet",
+    template: str = TEMPLATE,
     months: Sequence[Sequence[int]] = ((2025, 1), (2025, 2)),
     min_rows: int = MIN_ROWS,
     max_null_pct: float = MAX_NULL_PCT,
+    aliases: Mapping[str, str] = SUPPLIER_NAMES,
 ) -> DataFrame:
     """Load raw monthly files by a path template into the stacked table that the other trip jobs read.
 
     ``template`` lies below ``data_dir``, and ``months`` are pairs of year and month. Column names match in any case
-    and order, absent columns become null and extra ones are dropped. A missing month, or a value that its column
-    can't hold, fails the job before any month is stored. Every row is kept, and belongs to the month of its path.
+    and order, or through ``aliases``; absent columns become null and extra ones are dropped. A missing month, or a
+    value that its column can't hold, fails the job before any month is stored. Every row is kept, and belongs to
+    the month of its path.
 
     The files are read once. Meanwhile each month's rows and nulls are counted, warned about and, with its schema's
     departures, saved in ``trip_load_reports``. Loading a month again replaces only that month. Returns the whole
@@ -52,8 +77,7 @@ def trip_raw_files_load(
     """
     folder = output_folder(spark, output_dir)
     schema = StructType([field for field in StructType.fromDDL(TRIPS) if field.name != "file_month"])
-    base = data_dir.replace("{", "{{").replace("}", "}}")
-    raw = read_months(spark, f"{base}/{template}", months, schema)
+    raw = read_months(spark, template_below(data_dir, template), months, schema, aliases)
     watches = {month.name: Watch(month.rows, schema.names) for month in raw}
     with refusals_as_errors():
         _write_months(watches, f"{folder}/trips.parquet")
@@ -68,6 +92,61 @@ def trip_raw_files_load(
     return read_dataset(spark, f"{folder}/trips.parquet", TRIPS)
 
 
+def trip_raw_files_sync(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    template: str = TEMPLATE,
+    min_rows: int = MIN_ROWS,
+    max_null_pct: float = MAX_NULL_PCT,
+    aliases: Mapping[str, str] = SUPPLIER_NAMES,
+) -> DataFrame:
+    """Keep the stacked table in step with the supplier's folder, loading only months that are new or republished.
+
+    This is ``trip_raw_files_load`` for a schedule: it finds the months itself, and opens no file of a month whose
+    listing is the one that it loaded. Each month that has files, now or at an earlier run, gets a ``status``:
+
+    - 'new' or 'changed': it was loaded.
+    - 'unchanged': nothing was read or written.
+    - 'refused': it can't be loaded, for the reason in ``problem``. The others go on, and the next run tries again.
+    - 'withdrawn': its files are gone.
+
+    A refused or withdrawn month keeps its stored rows. The other columns describe what is stored, and are null if
+    nothing is. A listing is taken before its files are read and recorded after they are stored, so neither a stop
+    nor an upload during the run leaves a month outdated for good.
+    """
+    folder = output_folder(spark, output_dir)
+    months = {month_name(*month): month for month in published_months(spark, data_dir, template)}
+    offered = month_editions(spark, template_below(data_dir, template), months.values())
+    loaded = dict(read_dataset(spark, f"{folder}/trip_editions", _EDITIONS, "json").collect())
+
+    def load(names: Sequence[str]) -> dict[str, str]:
+        """Load the months in one job, or else in halves until each fault stands alone. Gives the faults."""
+        try:
+            asked = [months[name] for name in names]
+            trip_raw_files_load(spark, data_dir, folder, template, asked, min_rows, max_null_pct, aliases)
+        except ValueError as fault:
+            if half := len(names) // 2:
+                return load(names[:half]) | load(names[half:])
+            logger.warning("Month %s is refused: %s", names[0], fault)
+            return {names[0]: str(fault)}
+        editions = small_frame(spark, [(name, offered[name]) for name in names], _EDITIONS)
+        replace_partitions(editions, f"{folder}/trip_editions", "file_month", "json")
+        return {}
+
+    due = sorted(name for name, edition in offered.items() if edition != loaded.get(name))
+    problems = load(due) if due else {}
+    statuses = dict.fromkeys(loaded, "withdrawn") | dict.fromkeys(offered, "unchanged")
+    statuses |= {name: "changed" if name in loaded else "new" for name in due} | dict.fromkeys(problems, "refused")
+    reports = read_dataset(spark, f"{folder}/trip_load_reports", LOAD_REPORT, "json")
+    stored = {report.file_month: report.asDict() for report in reports.collect()}
+    rows = (
+        {**stored.get(name, {}), "file_month": name, "status": status, "problem": problems.get(name)}
+        for name, status in sorted(statuses.items())
+    )
+    return small_frame(spark, rows, _SYNCED)
+
+
 def trip_month_checks(
     spark: SparkSession,
     data_dir: str,

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.functions.dates import month_name
-from modelyard.operators.conform import Differences, conform, differences
+from modelyard.operators.conform import Differences, conform, differences, with_own_names
+from modelyard.operators.profiling import content_checksum
 from modelyard.session import run_concurrently
-from modelyard.sources.files import read_layout, stored_layouts
-from modelyard.sources.filesystem import exists
+from modelyard.sources.files import list_files, read_layout, stored_layouts
+from modelyard.sources.filesystem import escape_glob, exists, matching_paths
 
 
 @dataclass(frozen=True)
@@ -37,10 +41,51 @@ def month_paths(template: str, months: Iterable[Sequence[int]]) -> dict[str, str
     return {month_name(year, month): template.format(year=year, month=month) for year, month in months}
 
 
+def template_below(folder: str, template: str) -> str:
+    """The template as a whole path, in which braces in the folder's name are no fields."""
+    return f"{folder.replace('{', '{{').replace('}', '}}')}/{template}"
+
+
+def published_months(spark: SparkSession, folder: str, template: str) -> list[tuple[int, int]]:
+    """The ascending pairs of year and month for which the template names something below ``folder``.
+
+    It takes one listing. Paths that only resemble the template, such as a month 13 or an unfinished upload with a
+    suffix, are passed over.
+    """
+    month_paths(template, [])
+    glob, pattern, fields = "", "", []
+    for text, field, _, _ in Formatter().parse(template := template.strip("/")):
+        glob, pattern = glob + escape_glob(text), pattern + re.escape(text)
+        if field:
+            glob, pattern = f"{glob}?*", pattern + (r"(\d{4})" if field == "year" else r"(\d\d?)")
+            fields.append(field)
+    months = []
+    for path in matching_paths(spark, folder, glob):
+        if found := re.search(f"/{pattern}$", path):
+            year, month = (int(found[fields.index(field) + 1]) for field in ("year", "month"))
+            if year and 1 <= month <= 12 and found[0] == f"/{template.format(year=year, month=month)}":
+                months.append((year, month))
+    return sorted(months)
+
+
+def month_editions(spark: SparkSession, template: str, months: Iterable[Sequence[int]]) -> dict[str, str]:
+    """For each month that has data files, a checksum of their paths, sizes and times. No file is opened."""
+    paths = month_paths(template, months)
+    listings = run_concurrently(spark, lambda name: list_files(spark, paths[name]).withColumn("of", F.lit(name)), paths)
+    if not listings:
+        return {}
+    files = reduce(DataFrame.union, listings)
+    return dict(files.groupBy("of").agg(content_checksum(files.columns)).collect())
+
+
 def read_months(
-    spark: SparkSession, template: str, months: Iterable[Sequence[int]], schema: StructType
+    spark: SparkSession,
+    template: str,
+    months: Iterable[Sequence[int]],
+    schema: StructType,
+    aliases: Mapping[str, str] | None = None,
 ) -> list[RawMonth]:
-    """The asked months, each a file or a folder, as ``conform`` brings them into the schema.
+    """The asked months, each a file or a folder, as ``with_own_names`` and ``conform`` bring them into the schema.
 
     No other month is opened or listed. All missing months are reported at once, before any is read.
     """
@@ -49,9 +94,10 @@ def read_months(
         raise FileNotFoundError(f"There is no data for month {', '.join(missing)}.")
 
     def read(name: str) -> RawMonth:
-        layouts = stored_layouts(spark, paths[name])
-        parts = (conform(read_layout(spark, *layout), schema, f"Month {name}") for layout in layouts.items())
-        found = zip(*(differences(stored, schema) for stored in layouts), strict=True)
+        layouts = stored_layouts(spark, paths[name]).items()
+        tables = [with_own_names(read_layout(spark, *layout), aliases or {}) for layout in layouts]
+        parts = (conform(table, schema, f"Month {name}") for table in tables)
+        found = zip(*(differences(table.schema, schema) for table in tables), strict=True)
         departures = Differences(*(sorted(set().union(*lists)) for lists in found))
         return RawMonth(name, paths[name], reduce(DataFrame.union, parts), departures)
 

@@ -10,12 +10,13 @@ from pyspark.sql.types import StructType
 
 from modelyard.operators.conform import conform, refusals_as_errors
 from modelyard.plans import trips
+from modelyard.plans.trips import raw_files
 from modelyard.plans.trips.raw_files import LOAD_REPORT
 from modelyard.sources.files import NotParquetError, read_dataset
-from modelyard.sources.monthly import month_paths
+from modelyard.sources.monthly import month_paths, published_months
 from modelyard.sources.tables import small_frame
 from tests.odd_tables import CLOCK_CHANGE
-from tests.support import assert_same_rows, files_below, records, settings, spark_jobs, stored_rows
+from tests.support import assert_same_rows, files_below, records, settings, spark_jobs, stopped_at, stored_rows
 
 TEMPLATE = "{year}/green_{month:02d}"
 
@@ -75,6 +76,82 @@ def test_loading_again_replaces_only_those_months_and_a_fault_replaces_none(tmp_
     assert files_below(tmp_path / "out/trips.parquet/file_month=2025-01").items() <= before.items()
 
 
+def test_the_suppliers_names_are_understood_and_a_columns_own_name_comes_first(spark, tmp_path, load):
+    zones = {"pulocationid": [7], "DOLocationID": [8], "DO_location_id": [9]}
+    times = {"tpep_pickup_datetime": [datetime(2000, 1, 1)], "lpep_pickup_datetime": [CLOCK_CHANGE]}
+    publish_raw(tmp_path, "2025/green_01", RatecodeID=[1.0], **zones, **times)
+    [row] = load((2025, 1)).select("pu_location_id", "do_location_id", "rate_code", "pickup_datetime").collect()
+    assert row == (7, 9, 1, CLOCK_CHANGE)
+    report = read_dataset(spark, f"{tmp_path}/out/trip_load_reports", LOAD_REPORT, "json").first()
+    assert report.extra == ["DOLocationID", "tpep_pickup_datetime"] and "pu_location_id" not in report.absent
+
+
+@pytest.mark.parametrize(
+    ("template", "names"),
+    [
+        (TEMPLATE, ["2024/green_12", "2025/green_01", "2025/green_2", "2025/green_13", "2025/green_03.tmp", "x/green_04"]),
+        ("{year}{month}", ["202412", "20251", "202502", "20250"]),
+        ("[{year}]/t.{year}-{month}/", ["[2024]/t.2024-12/a", "[2025]/t.2025-1/a", "[2025]/t.2024-3/a", "2/t.2025-4/a"]),
+    ],
+)
+def test_only_paths_that_the_template_spells_are_months(spark, tmp_path, template, names):
+    assert published_months(spark, f"{tmp_path}/{{raw}}", template) == []
+    for name in names:
+        publish_raw(tmp_path / "{raw}", name, rate_code=[1])
+    assert published_months(spark, f"{tmp_path}/{{raw}}", template) == [(2024, 12), (2025, 1)]
+
+
+@pytest.fixture
+def sync(spark, tmp_path):
+    def run():
+        report = trips.trip_raw_files_sync(spark, str(tmp_path), f"{tmp_path}/out", TEMPLATE)
+        return [(row.file_month[5:], row.status, row.row_count, row.problem) for row in report.collect()]
+
+    return run
+
+
+def test_a_sync_loads_only_new_and_republished_months(spark, tmp_path, sync):
+    assert sync() == []
+    for month in (1, 2, 3):
+        publish_raw(tmp_path, f"2025/green_0{month}", passenger_count=[month, month])
+    assert sync() == [(month, "new", 2, None) for month in ("01", "02", "03")]
+    before = files_below(tmp_path / "out")
+    assert [row[1] for row in sync()] == ["unchanged"] * 3 and files_below(tmp_path / "out") == before
+
+    publish_raw(tmp_path, "2025/green_02", passenger_count=[20])
+    (tmp_path / "2025/green_03").unlink()
+    publish_raw(tmp_path, "2025/green_04/a.parquet", passenger_count=[4])
+    (tmp_path / "2025/green_05").mkdir()
+    assert [row[1:3] for row in sync()] == [("unchanged", 2), ("changed", 1), ("withdrawn", 2), ("new", 1)]
+    assert files_below(tmp_path / "out/trips.parquet/file_month=2025-01").items() <= before.items()
+    assert sorted(pq.read_table(tmp_path / "out/trips.parquet")["passenger_count"].to_pylist()) == [1, 1, 3, 3, 4, 20]
+
+
+def test_a_faulty_month_keeps_its_stored_rows_and_holds_up_no_other(tmp_path, sync):
+    publish_raw(tmp_path, "2025/green_01", passenger_count=[1, 1])
+    sync()
+    publish_raw(tmp_path, "2025/green_01", passenger_count=[1.5])
+    publish_raw(tmp_path, "2025/green_02", passenger_count=[2])
+    # Not Parquet, on purpose.
+    (tmp_path / "2025/green_03").write_text("corrupted")
+    assert sync() == [
+        ("01", "refused", 2, "Month 2025-01, column passenger_count: int can't hold 1.5"),
+        ("02", "new", 1, None),
+        ("03", "refused", None, f"{tmp_path}/2025/green_03 holds no readable Parquet data."),
+    ]
+    assert stored_rows(tmp_path / "out/trips.parquet") == 3
+    for month in (1, 3):
+        publish_raw(tmp_path, f"2025/green_0{month}", passenger_count=[month])
+    assert sync() == [("01", "changed", 1, None), ("02", "unchanged", 1, None), ("03", "new", 1, None)]
+
+
+def test_a_sync_that_stops_before_recording_a_month_loads_it_again(tmp_path, sync):
+    publish_raw(tmp_path, "2025/green_01", passenger_count=[1, 1])
+    with stopped_at(raw_files, "replace_partitions", call=3):
+        sync()
+    assert sync() == [("01", "new", 2, None)] and stored_rows(tmp_path / "out/trips.parquet") == 2
+
+
 def converted(spark, value, source, target):
     table = small_frame(spark, [[value]], f"V {source}")
     with refusals_as_errors():
