@@ -77,8 +77,11 @@ def batch_scoring_backlog(
     seen = read_dataset(spark, f"{folder}/finished_files", FILE_LISTING)
     files = checkpoint(list_files(spark, f"{data_dir}/batch_inputs.parquet").join(seen, seen.columns, "left_anti"))
     if paths := [escape_glob(file.path) for file in files.select("path").collect()]:
-        touched = spark.read.schema(waiting.schema).parquet(*paths).select("batch_id").distinct().collect()
-        trips = checkpoint(waiting.where(F.col("batch_id").isin([row.batch_id for row in touched])).distinct())
+        touched = Lookup(spark.read.schema(waiting.schema).parquet(*paths).select("batch_id").distinct())
+        # The range reaches the scan, which then skips the row groups of older batches.
+        first, last = touched.table.agg(F.min("batch_id"), F.max("batch_id")).first()
+        recent = waiting.where(F.col("batch_id").between(first, last))
+        trips = checkpoint(touched.attach(recent, ["batch_id"], "left_semi").select(*waiting.columns).distinct())
         contents = trips.groupBy("batch_id").agg(content_checksum(["row_id"]).alias("checksum"))
         finished = read_dataset(spark, f"{folder}/finished_batches", _FINISHED)
         pending = Lookup(contents.join(finished, contents.columns, "left_anti"))
