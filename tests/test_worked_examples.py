@@ -367,3 +367,13 @@ def test_only_the_first_temperature_of_a_whole_reply_counts(run):
     bodies += [bodies[0][:-1], bodies[0].title(), None]
     found = run("weather_first_forecast", weather_responses=[{"fetch_id": n, "body": b} for n, b in enumerate(bodies)])
     assert [row[3] for row in found] == [21.5, 7, 8.25, None, None, None, 2, None, None, None]
+
+
+def test_a_users_measure_is_profiled_without_its_nulls(run):
+    users = [(1.0, 0), (2.0, 0), (4.0, 1), (11.0, 1), (None, 1)]
+    rows = [{"user_id": str(n), "avg_order_value": value, "give_promotion": label} for n, (value, label) in enumerate(users)]
+    assert run("users_describe", "feature = 'avg_order_value'", promo_users=rows) == [
+        ("avg_order_value", 4, 1, 4.5, math.sqrt(61 / 3), 1, 1.75, 3, 5.75, 11, 6 / math.sqrt(61))
+    ]
+    counts = [1, 1, 0, 1, 0, 0, 0, 0, 0, 1]
+    assert run("users_measure_histograms") == [("avg_order_value", n, n + 1, n + 2, counts[n]) for n in range(10)]
