@@ -21,9 +21,10 @@ from modelyard.functions.distributions import chi_square_tail, kolmogorov_tail
 from modelyard.functions.lattice import exact_ks_tail
 from modelyard.functions.numeric import edges_below, percent
 from modelyard.operators.joins import Lookup, join_null_safe
-from modelyard.operators.ordering import running_totals
+from modelyard.operators.ordering import running_minimum, running_totals
 from modelyard.operators.quantiles import quantile_bins
 from modelyard.operators.reshape import aggregate_columns
+from modelyard.session import checkpoint
 
 SIGNIFICANCE = 0.05
 PSI_BINS = 10
@@ -92,6 +93,20 @@ def effective_rows() -> Column:
     return F.try_divide(n * m, n + m)
 
 
+def with_q_values(tests: DataFrame, family: Sequence[str] = ()) -> DataFrame:
+    """Add the ``q_value`` of each ``p_value`` among the tests of its family (Benjamini and Hochberg, 1995).
+
+    Of the tests whose q-value is at most some rate, no more than that share are expected to be false alarms, if
+    the tests are independent or positively dependent. Equal p-values have equal q-values, and a null one has none
+    and isn't counted as a test. No family is sorted in one task.
+    """
+    tests, key = checkpoint(tests), [*family, "p_value"]
+    ranked = running_totals(tests.dropna(subset="p_value").groupBy(*key).count(), family, ["p_value"], "count")
+    scaled = ranked.select(*key, (F.col("p_value") * (F.col("count_total") / F.col("count_so_far"))).alias("_scaled"))
+    adjusted = running_minimum(scaled, family, [F.desc("p_value")], "_scaled", "q_value")
+    return Lookup(adjusted.drop("_scaled")).attach(tests, key)
+
+
 def chi_square_test(
     baseline: DataFrame, current: DataFrame, by: Sequence[str] = (), on: Sequence[str] = _FEATURE
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Drift, live error and the health of the service."""
 
-from modelyard.plans.monitoring.batch_drift import prediction_batch_drift
+from modelyard.plans.monitoring.batch_drift import prediction_batch_drift, prediction_drift_alerts
 from modelyard.plans.monitoring.drift import (
     approx_daily_prediction_drift,
     drift_chi_square,
@@ -41,6 +41,7 @@ __all__ = [
     "live_error_by_version",
     "live_residual_histogram",
     "prediction_batch_drift",
+    "prediction_drift_alerts",
     "prediction_drift_by_version",
     "retrain_signal",
     "service_hourly_rates",

@@ -2,43 +2,93 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators.drift import PSI_BINS, ks_test, population_stability
+from modelyard.operators.drift import PSI_BINS, SIGNIFICANCE, ks_test, population_stability, with_q_values
 from modelyard.operators.joins import Lookup
 from modelyard.operators.ordering import row_numbers
 from modelyard.operators.predictions import PREDICTED, SAVED_AT
+from modelyard.operators.reshape import one_row_each
 from modelyard.session import checkpoint
 from modelyard.sources.tables import read_table
 
 
+class Succession:
+    """Samples that follow each other by their earliest ``time`` and then by name, from one read of their rows.
+
+    ``pairs`` has each sample but the first, with the one before it as ``previous_<sample>``. For each pair,
+    ``before`` and ``after`` have the value counts of every ``feature``, as the drift tests take them.
+    """
+
+    def __init__(self, rows: DataFrame, sample: str, time: str, features: Sequence[str]):
+        previous, measures = f"previous_{sample}", (F.count("*").alias("n"), F.min(time).alias("_since"))
+        values = one_row_each({name: {"value": F.col(name).cast("double")} for name in features}, "feature")
+        counts = checkpoint(rows.select(sample, time, values).groupBy(sample, "feature", "value").agg(*measures))
+        beginnings = counts.groupBy(sample).agg(F.min("_since").alias("_since"))
+        places = row_numbers(beginnings, [], ["_since", sample], "_place")
+        earlier = places.select(F.col(sample).alias(previous), (F.col("_place") + 1).alias("_place"))
+        pairs = Lookup(places.join(earlier, "_place").select(sample, previous))
+        self.pairs = pairs.table
+        self.before = pairs.attach(counts.withColumnRenamed(sample, previous), [previous], "inner")
+        self.after = pairs.attach(counts, [sample], "inner")
+
+
 def successive_drift(
     rows: DataFrame, sample: str, time: str, value: str, method: str = "exact", bins: int = PSI_BINS
 ) -> DataFrame:
     """Compare each ``sample``'s values with those of the one before it, by Kolmogorov-Smirnov and by stability index.
 
-    Samples follow each other by their earliest ``time``, then by name. The first has no row; the others name theirs
-    in ``previous_<sample>``, which sets the ``bins``. The rows are read once, and no sample is sorted in one task.
+    There is a row for each pair of the ``Succession``, whose earlier sample sets the ``bins``. No sample is sorted
+    in one task.
     """
-    previous, measures = f"previous_{sample}", (F.count("*").alias("n"), F.min(time).alias("_since"))
-    counts = checkpoint(rows.groupBy(sample, F.col(value).cast("double").alias("value")).agg(*measures))
-    places = row_numbers(counts.groupBy(sample).agg(F.min("_since").alias("_since")), [], ["_since", sample], "_place")
-    before = places.select(F.col(sample).alias(previous), (F.col("_place") + 1).alias("_place"))
-    pairs = Lookup(places.join(before, "_place").select(sample, previous))
-
-    sides = (
-        pairs.attach(counts.withColumnRenamed(sample, previous), [previous], "inner"),
-        pairs.attach(counts, [sample], "inner"),
-    )
-    tests = ks_test(*sides, on=[sample, previous], method=method).withColumnRenamed("reference_rows", "previous_rows")
-    return tests.join(population_stability(*sides, on=[sample], bins=bins).select(sample, "psi"), sample)
+    samples = Succession(rows, sample, time, [value])
+    tests = ks_test(samples.before, samples.after, on=samples.pairs.columns, method=method)
+    stability = population_stability(samples.before, samples.after, on=[sample], bins=bins)
+    return tests.withColumnRenamed("reference_rows", "previous_rows").join(stability.select(sample, "psi"), sample)
 
 
 def prediction_batch_drift(spark: SparkSession, data_dir: str, method: str = "exact") -> DataFrame:
     """Test each batch's predictions against the batch before, with a p-value that is exact for small batches too.
 
     The limiting distribution overstates the p-value of a few dozen rows, and so hides drift. It is the ``method``
-    to choose, as 'limiting', where batches hold many millions of rows.
+    to choose, as 'limiting', where two batches in a row both hold many millions of rows.
     """
     return successive_drift(read_table(spark, data_dir, "predictions"), "batch_id", SAVED_AT, PREDICTED, method)
+
+
+def prediction_drift_alerts(
+    spark: SparkSession, data_dir: str, false_discovery_rate: float = SIGNIFICANCE, method: str = "exact"
+) -> DataFrame:
+    """Tell which changes from batch to batch deserve an alert, given how many were tested, and what came with each.
+
+    Tested one by one at 5%, hourly batches raise about one false alarm a day. Here the p-values of all batches are
+    adjusted together, those of the predictions and those of the distances apart. Where the predictions' ``q_value``
+    is within the rate, ``alert`` is 'model' if the set of serving versions changed, else 'inputs' if the distances
+    drifted too, and else 'unexplained'. It is null for the other batches, and the first batch has no row.
+    """
+    if not 0 < false_discovery_rate < 1:
+        raise ValueError("The false discovery rate must lie between 0 and 1.")
+    predictions = read_table(spark, data_dir, "predictions")
+    batches = Succession(predictions, "batch_id", SAVED_AT, [PREDICTED, "trip_distance"])
+    pair = batches.pairs.columns
+    tests = with_q_values(ks_test(batches.before, batches.after, on=[*pair, "feature"], method=method), ["feature"])
+
+    def measure(feature: str, name: str) -> Column:
+        return F.max(F.when(F.col("feature") == feature, F.col(name)))
+
+    own = (measure(PREDICTED, name).alias(name) for name in ("statistic", "p_value", "q_value"))
+    tested = tests.groupBy(*pair).agg(*own, measure("trip_distance", "q_value").alias("distance_q_value"))
+    versions = F.sort_array(F.collect_set(F.struct("model_name", "model_version")))
+    served = predictions.groupBy("batch_id").agg(versions.alias("now"))
+    compared = tested.join(served, "batch_id").join(served.toDF("previous_batch_id", "before"), "previous_batch_id")
+    model_changed = F.col("now") != F.col("before")
+
+    def is_found(q_value: str) -> Column:
+        return F.round(q_value, 12) <= false_discovery_rate
+
+    cause = F.when(model_changed, "model").when(is_found("distance_q_value"), "inputs").otherwise("unexplained")
+    alert = F.when(is_found("q_value"), cause).alias("alert")
+    return compared.select(*tested.columns, model_changed.alias("model_changed"), alert)

@@ -7,7 +7,7 @@ size of a micro-batch. Jobs with ``portions`` cut a table that is a single file
 """
 
 from modelyard.streaming.actuals import stream_match_actuals
-from modelyard.streaming.latency import stream_latency_rollup
+from modelyard.streaming.latency import service_latency_alerts, stream_latency_rollup
 from modelyard.streaming.monitors import (
     stream_distance_drift,
     stream_input_quality,
@@ -20,6 +20,7 @@ from modelyard.streaming.training import stream_incremental_training
 from modelyard.streaming.volume_alerts import stream_volume_alerts
 
 __all__ = [
+    "service_latency_alerts",
     "stream_batch_scoring",
     "stream_distance_drift",
     "stream_incremental_training",

@@ -43,6 +43,23 @@ def roll_up(hours: DataFrame, grain: str, summary: QuantileSummary = QuantileSum
     )
 
 
+def with_usual_latency(hours: DataFrame, span: int, summary: QuantileSummary = QuantileSummary()) -> DataFrame:
+    """Each hour's ``request_count`` and ``p95_ms``, beside those of its endpoint's ``span`` clock hours before it.
+
+    The summaries of those hours are merged, as an average of their percentiles would be no percentile. Hours
+    without requests have no row but count towards the span. Where all are such, ``usual_count`` is 0.
+    """
+    if span < 1:
+        raise ValueError("The usual latency must span at least one hour.")
+    key, tail = ["window_start", "endpoint"], summary.quantiles(LATENCY_QUANTILES)["p95_ms"]
+    later = hours.withColumn("_by", F.explode(F.sequence(F.lit(1), F.lit(span))))
+    shifted = later.withColumn("window_start", F.col("window_start") + F.col("_by") * F.expr("INTERVAL 1 HOUR"))
+    before = shifted.groupBy(*key).agg(*summary.merged())
+    usual = before.select(*key, F.col("value_count").alias("usual_count"), tail.alias("usual_p95_ms"))
+    own = hours.select(*key, F.col("value_count").alias("request_count"), tail.alias("p95_ms"))
+    return own.join(usual, key, "left").fillna({"usual_count": 0})
+
+
 def stream_latency_rollup(
     spark: SparkSession,
     data_dir: str,
@@ -72,3 +89,25 @@ def stream_latency_rollup(
     )
     run_deliveries(running, hours.upsert, folder, interval)
     return reduce(DataFrame.union, (roll_up(hours.read(), grain, summary) for grain in grains))
+
+
+def service_latency_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rollup_dir: str | None = None,
+    usual_hours: int = 24,
+    slowdown: float = 1.5,
+    min_requests: int = 20,
+) -> DataFrame:
+    """Flag the hours in which an endpoint's tail latency lay far above that of the day before, from stored summaries.
+
+    ``rollup_dir`` is the output folder of ``stream_latency_rollup``; the log isn't read then. Without it that job
+    catches up first. An hour is ``slow`` if its 95th percentile exceeds ``slowdown`` times that of the
+    ``usual_hours`` before it. That is null, for unknown, where either side has under ``min_requests`` requests.
+    """
+    if rollup_dir is None:
+        stream_latency_rollup(spark, data_dir, rollup_dir := output_folder(spark, output_dir))
+    compared = with_usual_latency(latency_hours(spark, rollup_dir).read(), usual_hours)
+    is_known = F.least("request_count", "usual_count") >= min_requests
+    return compared.withColumn("slow", F.when(is_known, F.col("p95_ms") > slowdown * F.col("usual_p95_ms")))

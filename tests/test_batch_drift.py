@@ -10,7 +10,9 @@ import pytest
 
 from modelyard.functions import lattice
 from modelyard.functions.lattice import share_leaving_band
-from modelyard.plans.monitoring import prediction_batch_drift
+from modelyard.operators.drift import with_q_values
+from modelyard.plans.monitoring import prediction_batch_drift, prediction_drift_alerts
+from modelyard.sources.tables import small_frame
 from tests.odd_tables import CLOCK_CHANGE
 from tests.support import add_file, records
 
@@ -109,3 +111,28 @@ def test_the_exact_test_sees_a_drift_in_small_batches_that_the_limiting_one_miss
     batches(tmp_path, b=(1, range(3, 13)))
     exact, limiting = (prediction_batch_drift(spark, data, method).first() for method in ("exact", "limiting"))
     assert (exact.p_value, exact.drifted, limiting.drifted) == (pytest.approx(2 / 66), True, False)
+
+
+def test_q_values_are_worked_out_within_each_family_and_never_fall(spark, as_if_large):
+    rows = [("a", None, None), ("a", 0.01, 0.05), ("a", 0.03, 0.05), ("a", 0.04, 0.05), ("a", 0.04, 0.05)]
+    rows += [("a", 0.9, 0.9), ("b", 0.0, 0.0), ("b", 0.04, 0.06), ("b", 1.0, 1.0)]
+    tests = small_frame(spark, [row[:2] for row in rows], "family string, p_value double")
+    found = records(with_q_values(tests, ["family"]), "family", "p_value")
+    assert [row["q_value"] for row in found] == pytest.approx([row[2] for row in rows])
+
+
+def test_an_alert_names_what_changed_and_a_chance_finding_raises_none(spark, tmp_path):
+    # Each batch has 20 consecutive predictions and distances, from these on. A shift by 9 has a p-value of 0.034.
+    firsts = [(0, 0, "1"), (0, 0, "1"), (9, 0, "1"), (50, 50, "1"), (90, 90, "2"), (0, 90, "2"), (0, 0, "3"), (0, 0, "3")]
+    rows = [
+        {"batch_id": f"b{hour}", "prediction_timestamp": CLOCK_CHANGE + timedelta(hours=hour), "model_name": "eta"}
+        | {"model_version": version, "predicted_duration_minutes": minutes + step, "trip_distance": miles + step}
+        for hour, (minutes, miles, version) in enumerate(firsts)
+        for step in map(float, range(20))
+    ]
+    assert prediction_drift_alerts(spark, add_file(tmp_path, "predictions", rows[:20])).collect() == []
+    found = records(prediction_drift_alerts(spark, add_file(tmp_path, "predictions", rows[20:])), "batch_id")
+    assert [row["alert"] for row in found] == [None, None, "inputs", "model", "unexplained", None, None]
+    assert [row["batch_id"] for row in found if row["model_changed"]] == ["b4", "b6"]
+    chance = float(by_counting_paths(20, 20, 9 * 20))
+    assert chance < 0.05 and (found[1]["p_value"], found[1]["q_value"]) == pytest.approx((chance, chance * 7 / 4))

@@ -64,6 +64,12 @@ def test_an_empty_table_gives_no_rows(spark, tiny_dir, tmp_path, job, table):
     assert job(spark, str(tmp_path)).collect() == []
 
 
+def is_within_rank_error(estimate, values, share):
+    n = len(values)
+    low, high = np.clip([math.floor((share - 0.005) * n), math.ceil((share + 0.005) * n + 1)], 1, n)
+    return values[low - 1] <= estimate <= values[high - 1]
+
+
 def assert_within_rank_error(result, data_dir, grains):
     beginnings = {"hour": {}, "day": {"hour": 0}, "month": {"hour": 0, "day": 1}}
     latencies = defaultdict(list)
@@ -79,8 +85,7 @@ def assert_within_rank_error(result, data_dir, grains):
         assert (row["request_count"], row["max_ms"]) == (n, values[-1])
         assert row["p50_ms"] <= row["p95_ms"] <= row["p99_ms"] <= row["max_ms"]
         for name, share in {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}.items():
-            low, high = np.clip([math.floor((share - 0.005) * n), math.ceil((share + 0.005) * n + 1)], 1, n)
-            assert values[low - 1] <= row[name] <= values[high - 1]
+            assert is_within_rank_error(row[name], values, share)
 
 
 def test_stored_hours_stay_small_and_roll_up_within_the_rank_error_across_a_restart(spark, tmp_path):
@@ -107,3 +112,37 @@ def test_stored_hours_stay_small_and_roll_up_within_the_rank_error_across_a_rest
 
 def test_the_sample_log_rolls_up_within_the_rank_error(spark, small_dir):
     assert_within_rank_error(streaming.stream_latency_rollup(spark, small_dir), small_dir, ["hour", "day"])
+
+
+def test_an_hour_is_slow_against_the_merged_hours_before_it(spark, tmp_path):
+    start, out = datetime(2025, 3, 9, 1), f"{tmp_path}/out"
+    hours = {0: [10] * 100, 1: [15] * 20, 2: [90] * 2, 4: [200] * 20, 5: [300] * 20, 9: [999] * 20}
+    log = [(hour, "/predict", latency) for hour, own in hours.items() for latency in own] + [(1, "/other", 500)] * 20
+    rows = [
+        {"request_id": n, "received_at": start + timedelta(hours=hour), "endpoint": endpoint, "latency_ms": latency}
+        for n, (hour, endpoint, latency) in enumerate(log)
+    ]
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        streaming.stream_latency_rollup(spark, add_file(tmp_path, "api_requests", rows * 2), out)
+        alerts = streaming.service_latency_alerts(spark, f"{tmp_path}/no_log", rollup_dir=out, usual_hours=3)
+        found = [tuple(row.values()) for row in records(alerts, "endpoint", "window_start")]
+    assert [((hour - start) // timedelta(hours=1), *rest) for hour, _, *rest in found] == [
+        (1, 20, 500, 0, None, None),
+        (0, 100, 10, 0, None, None),
+        (1, 20, 15, 100, 10, False),
+        (2, 2, 90, 120, 15, None),
+        (4, 20, 200, 22, 90, True),
+        (5, 20, 300, 22, 200, False),
+        (9, 20, 999, 0, None, None),
+    ]
+
+
+def test_the_usual_latency_of_the_sample_log_lies_within_the_rank_error(spark, small_dir):
+    log = arrow_table(small_dir, "api_requests").to_pandas().drop_duplicates("request_id").dropna(subset="latency_ms")
+    alerts = records(streaming.service_latency_alerts(spark, small_dir))
+    assert sum(row["request_count"] for row in alerts) == len(log)
+    for row in alerts:
+        day_before = log.received_at.between(row["window_start"] - timedelta(days=1), row["window_start"], "left")
+        usual = sorted(log.latency_ms[day_before & (log.endpoint == row["endpoint"])])
+        assert row["usual_count"] == len(usual)
+        assert is_within_rank_error(row["usual_p95_ms"], usual, 0.95) if usual else row["usual_p95_ms"] is None
