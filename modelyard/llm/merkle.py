@@ -130,6 +130,24 @@ def verify_copy(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequenc
     return found.select("doc_id", "leaf", F.col("verified").isNotNull().alias("verified"))
 
 
+def manifest_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What happened between two manifests of the same fields, without any text: ``source``, ``doc_id``, ``change``.
+
+    A document is 'added' or 'removed' if only one manifest has its source and id, and 'changed' if both have them,
+    but not with the same leaves equally often. So one that moved to another source is removed and added. Others
+    have no row. Null sources and ids are values like any other, and either manifest may be empty.
+    """
+    key = ["source", "doc_id"]
+    entries = old.select(*key, "leaf", F.lit(False).alias("is_new")).union(new.select(*key, "leaf", F.lit(True)))
+    sides = F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after")
+    change = (
+        F.when(F.sum("before") == 0, "added")
+        .when(F.sum("after") == 0, "removed")
+        .when(F.some(F.col("before") != F.col("after")), "changed")
+    )
+    return entries.groupBy(*key, "leaf").agg(*sides).groupBy(*key).agg(change.alias("change")).dropna(subset="change")
+
+
 def _hash(text: Column) -> Column:
     return F.sha2(text, 256)
 

@@ -103,3 +103,20 @@ def test_an_audit_fails_exactly_the_rows_whose_edit_changed_them(spark):
     expected = sorted((leaf, text.strip(" ") == text) for leaf, text in texts)
     assert sorted(audited.select("leaf", "verified").collect()) == expected
     assert "Python" not in audited._jdf.queryExecution().executedPlan().toString()
+
+
+def test_two_manifests_tell_which_documents_came_went_or_changed(spark):
+    def manifest(rows):
+        named = ({"source": source, "doc_id": doc_id, "text": text} for source, doc_id, text in rows)
+        return merkle.build_manifest(small_frame(spark, named, TABLES["documents"]))
+
+    def changes(before, after):
+        return [tuple(row.values()) for row in records(merkle.manifest_changes(before, after), "source", "doc_id")]
+
+    same = [("a", 1, "kept"), ("a", 1, "kept"), (None, 7, None), ("a", 3, "repeated later")]
+    old = manifest([*same, ("a", 2, ""), ("a", 4, "moved"), (None, None, "x")])
+    new = manifest([*same, ("a", 2, None), ("b", 4, "moved"), (None, None, "y"), same[-1]])
+    assert changes(old, new) == [
+        (None, None, "changed"), ("a", 2, "changed"), ("a", 3, "changed"), ("a", 4, "removed"), ("b", 4, "added")
+    ]
+    assert changes(old, old) == [] and [row[2] for row in changes(old.limit(0), new)] == ["added"] * 6
