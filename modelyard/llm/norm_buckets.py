@@ -16,6 +16,9 @@ from modelyard.llm import ragged
 # Far above the rounding error of any bound, and far below a gap that pruning could use.
 _MARGIN = 1 + 1e-7
 
+# The share of the threshold that unread coordinates may account for. Near 1, almost any match would survive.
+WEAK_SHARE = 0.5
+
 
 class SparseVectors(NamedTuple):
     """Vector ``i`` has ``values`` at the distinct ``coordinates`` from ``offsets[i]`` to ``offsets[i + 1]``."""
@@ -49,14 +52,14 @@ class Bucket:
     def survivors(self, coordinates: np.ndarray, weights: np.ndarray, threshold: int) -> np.ndarray:
         """The vectors that no bound keeps below a positive ``threshold``.
 
-        The query's weakest coordinates are set aside for as long as together they can't reach the threshold. So a
-        survivor holds one of the others, and those must make up for the most that the weak ones could add.
+        The query's weakest coordinates are set aside for as long as together they can't reach ``WEAK_SHARE`` of
+        the threshold. So a survivor holds some of the others, which must add what the weak ones can't.
         """
         most = weights * self._peaks[coordinates]
         order = np.argsort(most)
         coordinates, weights = coordinates[order], weights[order].astype(float)
         by_peaks, weak_norms = np.append(0, most[order].cumsum()), np.sqrt(np.append(0, (weights**2).cumsum()))
-        weak = np.searchsorted(np.minimum(by_peaks, weak_norms * self.longest) * _MARGIN, threshold) - 1
+        weak = np.searchsorted(np.minimum(by_peaks, weak_norms * self.longest) * _MARGIN, WEAK_SHARE * threshold) - 1
 
         counts = self._counts[coordinates[weak:]]
         listed = ragged.ranges(self._starts[coordinates[weak:]], counts)
