@@ -106,7 +106,7 @@ def trip_raw_files_sync(
     This is ``trip_raw_files_load`` for a schedule: it finds the months itself, and opens no file of a month whose
     listing is the one that it loaded. Each month that has files, now or at an earlier run, gets a ``status``:
 
-    - 'new' or 'changed': it was loaded.
+    - 'new' or 'changed': it was loaded. One that has vanished from the table is new again.
     - 'unchanged': nothing was read or written.
     - 'refused': it can't be loaded, for the reason in ``problem``. The others go on, and the next run tries again.
     - 'withdrawn': its files are gone.
@@ -118,7 +118,9 @@ def trip_raw_files_sync(
     folder = output_folder(spark, output_dir)
     months = {month_name(*month): month for month in published_months(spark, data_dir, template)}
     offered = month_editions(spark, template_below(data_dir, template), months.values())
-    loaded = dict(read_dataset(spark, f"{folder}/trip_editions", _EDITIONS, "json").collect())
+    stored = _stored_months(spark, folder)
+    recorded = read_dataset(spark, f"{folder}/trip_editions", _EDITIONS, "json").collect()
+    loaded = {name: edition for name, edition in recorded if name in stored}
 
     def load(names: Sequence[str]) -> dict[str, str]:
         """Load the months in one job, or else in halves until each fault stands alone. Gives the faults."""
@@ -135,11 +137,12 @@ def trip_raw_files_sync(
         return {}
 
     due = sorted(name for name, edition in offered.items() if edition != loaded.get(name))
-    problems = load(due) if due else {}
+    problems = {}
+    if due:
+        problems = load(due)
+        stored = _stored_months(spark, folder)
     statuses = dict.fromkeys(loaded, "withdrawn") | dict.fromkeys(offered, "unchanged")
     statuses |= {name: "changed" if name in loaded else "new" for name in due} | dict.fromkeys(problems, "refused")
-    reports = read_dataset(spark, f"{folder}/trip_load_reports", LOAD_REPORT, "json")
-    stored = {report.file_month: report.asDict() for report in reports.collect()}
     rows = (
         {**stored.get(name, {}), "file_month": name, "status": status, "problem": problems.get(name)}
         for name, status in sorted(statuses.items())
@@ -177,6 +180,15 @@ def trip_month_checks(
     return small_frame(spark, map(report, kept), _CHECKS)
 
 
+def _stored_months(spark: SparkSession, folder: str) -> dict[str, dict]:
+    """The load report of each month that the table still holds. A month without rows needs no folder there."""
+    return {
+        report.file_month: report.asDict()
+        for report in read_dataset(spark, f"{folder}/trip_load_reports", LOAD_REPORT, "json").collect()
+        if not report.row_count or exists(spark, f"{folder}/trips.parquet/file_month={report.file_month}")
+    }
+
+
 def _write_months(watches: Mapping[str, Watch], path: str) -> None:
     """Replace these months in one Spark job without a shuffle, so that all are stored or none."""
     if parts := [watch.rows.withColumn("file_month", F.lit(name)) for name, watch in watches.items()]:

@@ -123,7 +123,7 @@ def test_q_values_are_worked_out_within_each_family_and_never_fall(spark, as_if_
 
 def test_an_alert_names_what_changed_and_a_chance_finding_raises_none(spark, tmp_path):
     # Each batch has 20 consecutive predictions and distances, from these on. A shift by 9 has a p-value of 0.034.
-    firsts = [(0, 0, "1"), (0, 0, "1"), (9, 0, "1"), (50, 50, "1"), (90, 90, "2"), (0, 90, "2"), (0, 0, "3"), (0, 0, "3")]
+    firsts = [(0, 0, "1"), (0, 0, "1"), (9, 0, "1"), (50, 50, "1"), (90, 90, "2"), (0, 90, "2"), *[(0, 0, "3")] * 2]
     rows = [
         {"batch_id": f"b{hour}", "prediction_timestamp": CLOCK_CHANGE + timedelta(hours=hour), "model_name": "eta"}
         | {"model_version": version, "predicted_duration_minutes": minutes + step, "trip_distance": miles + step}

@@ -1,5 +1,6 @@
 """Monthly files with differing schemas become one table, and are validated while they are written."""
 
+import shutil
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -89,9 +90,9 @@ def test_the_suppliers_names_are_understood_and_a_columns_own_name_comes_first(s
 @pytest.mark.parametrize(
     ("template", "names"),
     [
-        (TEMPLATE, ["2024/green_12", "2025/green_01", "2025/green_2", "2025/green_13", "2025/green_03.tmp", "x/green_04"]),
+        (TEMPLATE, ["2024/green_12", "x/green_04", *(f"2025/green_{end}" for end in ("01", "2", "13", "03.tmp"))]),
         ("{year}{month}", ["202412", "20251", "202502", "20250"]),
-        ("[{year}]/t.{year}-{month}/", ["[2024]/t.2024-12/a", "[2025]/t.2025-1/a", "[2025]/t.2024-3/a", "2/t.2025-4/a"]),
+        ("[{year}]/t.{year}-{month}/", ["[2024]/t.2024-12/a", "[2025]/t.2025-1/a", "[2025]/t.2024-3", "2/t.2025-4"]),
     ],
 )
 def test_only_paths_that_the_template_spells_are_months(spark, tmp_path, template, names):
@@ -145,11 +146,13 @@ def test_a_faulty_month_keeps_its_stored_rows_and_holds_up_no_other(tmp_path, sy
     assert sync() == [("01", "changed", 1, None), ("02", "unchanged", 1, None), ("03", "new", 1, None)]
 
 
-def test_a_sync_that_stops_before_recording_a_month_loads_it_again(tmp_path, sync):
+def test_a_month_is_loaded_again_after_a_stop_or_when_the_table_has_lost_it(tmp_path, sync):
     publish_raw(tmp_path, "2025/green_01", passenger_count=[1, 1])
     with stopped_at(raw_files, "replace_partitions", call=3):
         sync()
     assert sync() == [("01", "new", 2, None)] and stored_rows(tmp_path / "out/trips.parquet") == 2
+    shutil.rmtree(tmp_path / "out/trips.parquet/file_month=2025-01")
+    assert sync() == [("01", "new", 2, None)] and stored_rows(tmp_path / "out/trips.parquet") == 2
 
 
 def converted(spark, value, source, target):

@@ -371,7 +371,7 @@ def test_only_the_first_temperature_of_a_whole_reply_counts(run):
 
 def test_a_users_measure_is_profiled_without_its_nulls(run):
     users = [(1.0, 0), (2.0, 0), (4.0, 1), (11.0, 1), (None, 1)]
-    rows = [{"user_id": str(n), "avg_order_value": value, "give_promotion": label} for n, (value, label) in enumerate(users)]
+    rows = [{"user_id": str(value), "avg_order_value": value, "give_promotion": label} for value, label in users]
     assert run("users_describe", "feature = 'avg_order_value'", promo_users=rows) == [
         ("avg_order_value", 4, 1, 4.5, math.sqrt(61 / 3), 1, 1.75, 3, 5.75, 11, 6 / math.sqrt(61))
     ]
