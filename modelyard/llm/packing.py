@@ -42,7 +42,9 @@ def pack_documents(
     Repeated rows and rows without an id are packed like any other, and no rows give no pieces.
 
     A document is cut where it is longer than ``window``, and where padding would otherwise exceed the share
-    ``max_padding`` of a task's tokens. A sequence whose length is a power of two counts as not padded.
+    ``max_padding`` of a task's tokens. A sequence whose length is a power of two counts as not padded. A task
+    cuts its last tokens into such short sequences only if its whole allowance can't pad them to one window, which
+    never happens from ``window / max_padding`` tokens on.
     """
     if window < 1 or max_padding < 0:
         raise ValueError("The window must be positive, and the share of padding can't be negative.")
@@ -144,14 +146,20 @@ class Packer:
 
         Only as many windows are taken apart as the gaps need, so the others stay as the rule packed them.
         """
+        # Whole windows need this much padding, or whole windows more. If the allowance is first rounded down to such
+        # a sum, whatever the fullest windows leave of it covers the last sequence.
+        least = -sum(level * len(windows) for level, windows in self._open.items()) % self._window
+        held_back = max(int(self._padding_left) - least, 0) % self._window
+        self._padding_left -= held_back
         unfilled: deque[tuple[int, list[Piece]]] = deque()
         for level in sorted(self._open, reverse=True):
             for pieces in self._open.pop(level):
-                if self._may_pad(level):
+                if level.bit_count() > 1 and self._may_pad(level):
                     yield pieces
                 else:
                     unfilled.append((level, pieces))
         self.level_counts[:] = 0
+        self._padding_left += held_back
         rest: deque[Piece] = deque()
         left = 0
         while unfilled or left:

@@ -69,6 +69,15 @@ def test_closing_keeps_the_open_windows_and_cuts_only_what_fills_their_gaps():
     assert placed == [[(0, 90), (3, 10)], [(1, 85), (3, 15)], [(2, 70), (3, 30)]]
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 150), max_size=60), st.sampled_from([48, 64]), st.integers(0, 200))
+def test_an_allowance_that_can_complete_the_last_window_leaves_no_fragments(lengths, window, spare):
+    allowed = (-sum(lengths) % window + spare + 0.5) / max(sum(lengths), 1)
+    sequences = Packer(window, allowed).pack(counting_up(lengths))
+    sizes = [sum(piece.length for piece in pieces) for pieces in sequences]
+    assert not [size for size in sizes[:-1] if size < window and size.bit_count() == 1]
+
+
 def test_open_windows_stay_bounded_when_no_two_documents_fit_together(monkeypatch):
     monkeypatch.setattr(packing, "_OPEN_TOKENS", 64 * 10)
     packer, most_open = Packer(64, 0), []
