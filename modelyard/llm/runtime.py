@@ -19,7 +19,7 @@ BATCH_BYTES = 2 * 1024 * 1024
 def checkpoint_and_free(df: DataFrame) -> DataFrame:
     """Checkpoint, and let Spark drop the shuffle files behind it now rather than at some garbage collection."""
     stored = checkpoint(df)
-    df._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    df.rdd.cleanShuffleDependencies()
     return stored
 
 
