@@ -29,6 +29,7 @@ from modelyard.llm.toxicity_model import ToxicityModel
 from modelyard.operators.joins import Lookup
 from modelyard.session import checkpoint, output_folder
 from modelyard.sources.files import publish
+from modelyard.sources.filesystem import escape_glob, qualified_uri
 
 __all__ = [
     "benchmark_search",
@@ -152,10 +153,21 @@ def document_quality_sample(spark: SparkSession, data_dir: str, size: int | None
     return quality.resample(read_corpus_table(spark, data_dir, "documents"), log_ratios, size, cut_off)
 
 
-def document_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None, arity: int = 3) -> DataFrame:
-    """Store a Merkle manifest of the documents, by which any copy of any of them can be verified against one root."""
-    manifest = merkle.build_manifest(read_corpus_table(spark, data_dir, "documents"), shape=merkle.Shape(arity))
-    return publish(manifest, f"{output_folder(spark, output_dir)}/manifest")
+def document_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, arity: int = 3, previous_dir: str | None = None
+) -> DataFrame:
+    """Store a Merkle manifest of the documents, by which any copy of any of them can be verified against one root.
+
+    With ``previous_dir``, the output folder of an earlier run, the documents are a delivery to that run's corpus.
+    The new manifest covers both, and the earlier texts aren't needed.
+    """
+    documents, shape = read_corpus_table(spark, data_dir, "documents"), merkle.Shape(arity)
+    path = f"{output_folder(spark, output_dir)}/manifest"
+    if previous_dir is None:
+        return publish(merkle.build_manifest(documents, shape=shape), path)
+    if qualified_uri(spark, previous := f"{previous_dir}/manifest") == qualified_uri(spark, path):
+        raise ValueError("An update needs another output folder, so that a failure can't destroy the earlier manifest.")
+    return publish(merkle.update_manifest(spark.read.parquet(escape_glob(previous)), documents, shape=shape), path)
 
 
 def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.operators.joins import join_null_safe, salted_join
+from modelyard.llm.corpus import matching_rows
+from modelyard.operators.joins import Lookup, join_null_safe, salted_join
 from modelyard.operators.ordering import row_numbers
 from modelyard.operators.reshape import named
 from modelyard.session import checkpoint
@@ -71,9 +72,37 @@ def build_manifest(
     id are ordered by their leaves, and a repeated row is a leaf each time. Null and empty fields differ, a text
     is hashed whole however long it is, other columns are ignored, and no rows give no rows.
     """
+    return manifest_of_leaves(docs, leaf_digest(fields), shape, carry)
+
+
+def update_manifest(
+    manifest: DataFrame,
+    delivered: DataFrame,
+    withdrawn: DataFrame | None = None,
+    fields: Sequence[str] = FIELDS,
+    shape: Shape = Shape(),
+) -> DataFrame:
+    """What ``build_manifest`` would give for a corpus after a delivery, without reading any text but the new ones.
+
+    The ``delivered`` rows replace all entries with their source and id, or are added. Entries whose ``source`` and
+    ``doc_id`` are in ``withdrawn`` go, but a delivered row always stays. The other leaves are taken on trust, and
+    must be of the same ``fields``. Null sources and ids are values like any other, unknown withdrawals change
+    nothing, other columns are ignored, and any table may be empty. Applying an update twice changes nothing more.
+    """
+    columns = F.col("source").cast("string").alias("source"), F.col("doc_id").cast("long").alias("doc_id")
+    key, fresh = F.struct(*columns).alias("key"), checkpoint(delivered.select(*columns, leaf_digest(fields)))
+    outdated = fresh.select(key) if withdrawn is None else fresh.select(key).union(withdrawn.select(key))
+    kept = matching_rows(manifest.select(*columns, "leaf"), {"key": key}, Lookup(outdated.distinct()), "left_anti")
+    return manifest_of_leaves(kept.union(fresh), F.col("leaf"), shape)
+
+
+def manifest_of_leaves(
+    docs: DataFrame, leaf: Column, shape: Shape = Shape(), carry: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """``build_manifest`` for rows whose ``leaf`` is given, as 64 hex digits."""
     member = F.struct(F.col("doc_id").cast("long").alias("doc_id"), *named(carry or {})).alias("member")
     tree, copy = F.col("source").cast("string").alias("tree"), F.monotonically_increasing_id().alias("copy")
-    leaves = checkpoint(docs.select(tree, member, leaf_digest(fields).alias("node"), copy))
+    leaves = checkpoint(docs.select(tree, member, leaf.alias("node"), copy))
     tiers = _tiers(leaves, ["member.doc_id", "node", "copy"], shape)
 
     subroots = (

@@ -10,7 +10,7 @@ from modelyard.llm import jobs, merkle
 from modelyard.llm.corpus import TABLES
 from modelyard.sources.tables import small_frame
 from tests.llm.samples import ODD_TEXTS, prose, with_clashing_columns
-from tests.support import arrow_table, records
+from tests.support import add_file, arrow_table, records
 
 
 def digest(text):
@@ -105,6 +105,31 @@ def test_an_audit_fails_exactly_the_rows_whose_edit_changed_them(spark):
     assert "Python" not in audited._jdf.queryExecution().executedPlan().toString()
 
 
+def test_an_update_equals_the_manifest_of_the_changed_corpus(spark, as_if_large):
+    def table(rows):
+        return with_clashing_columns(small_frame(spark, rows, TABLES["documents"]).coalesce(2), "key", "leaf")
+
+    def key(row):
+        return row.get("source"), row.get("doc_id")
+
+    rows = odd_rows()
+    entries = small_frame(spark, [(*key(row), leaf_of(row)) for row in rows], "source string, doc_id long, leaf string")
+    delivered = [{**rows[60], "text": "mended"}, {"text": "no key"}, *[{"source": "new", "doc_id": 1}] * 2, rows[9]]
+    withdrawn = [rows[0], rows[4], rows[4], rows[9], {"source": "A"}, {"source": "unknown", "doc_id": 3}]
+    left = [row for row in rows if key(row) not in set(map(key, delivered + withdrawn))]
+    assert_plain(merkle.update_manifest(entries, table(delivered), table(withdrawn)), left + delivered)
+
+
+def test_a_corpus_in_two_deliveries_gets_the_manifest_of_the_whole(spark, tiny_dir, tmp_path):
+    whole, previous = arrow_table(tiny_dir, "documents"), None
+    for number, part in enumerate([whole[:0], whole[:120], whole[100:], whole[:0]]):
+        folder = add_file(tmp_path / str(number), "documents", part)
+        manifest, previous = jobs.document_manifest(spark, folder, folder, previous_dir=previous), folder
+    assert_plain(manifest, whole.to_pylist())
+    with pytest.raises(ValueError, match="another output folder"):
+        jobs.document_manifest(spark, folder, folder, previous_dir=f"{folder}/")
+
+
 def test_two_manifests_tell_which_documents_came_went_or_changed(spark):
     def manifest(rows):
         named = ({"source": source, "doc_id": doc_id, "text": text} for source, doc_id, text in rows)
