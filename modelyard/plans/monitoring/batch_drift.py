@@ -45,8 +45,13 @@ def successive_drift(
     in one task.
     """
     samples = Succession(rows, sample, time, [value])
-    tests = ks_test(samples.before, samples.after, on=samples.pairs.columns, method=method)
-    stability = population_stability(samples.before, samples.after, on=[sample], bins=bins)
+    return pair_drift(samples.before, samples.after, sample, method, bins)
+
+
+def pair_drift(before: DataFrame, after: DataFrame, sample: str, method: str, bins: int = PSI_BINS) -> DataFrame:
+    """Both measures for each pair of ``sample`` and ``previous_<sample>``, from the value counts of its two sides."""
+    tests = ks_test(before, after, on=[sample, f"previous_{sample}"], method=method)
+    stability = population_stability(before, after, on=[sample], bins=bins)
     return tests.withColumnRenamed("reference_rows", "previous_rows").join(stability.select(sample, "psi"), sample)
 
 

@@ -7,6 +7,7 @@ size of a micro-batch. Jobs with ``portions`` cut a table that is a single file
 """
 
 from modelyard.streaming.actuals import stream_match_actuals
+from modelyard.streaming.batch_drift import stream_batch_drift
 from modelyard.streaming.latency import service_latency_alerts, stream_latency_rollup
 from modelyard.streaming.monitors import (
     stream_distance_drift,
@@ -21,6 +22,7 @@ from modelyard.streaming.volume_alerts import stream_volume_alerts
 
 __all__ = [
     "service_latency_alerts",
+    "stream_batch_drift",
     "stream_batch_scoring",
     "stream_distance_drift",
     "stream_incremental_training",
