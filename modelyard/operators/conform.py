@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelyard.functions.dates import as_clock_value
+from modelyard.operators.reshape import aggregate_columns
+
+UNFIT = "unfit_values"
 
 _REFUSAL = "Refused value: "
 _GREATEST_LONG = 2**63 - 1
@@ -27,6 +30,19 @@ class Differences(NamedTuple):
     retyped: list[str]
 
 
+class _Conversion(NamedTuple):
+    """A column's ``stored`` value, and the same ``value`` in the wanted type, which is null if there is none."""
+
+    stored_type: str | None
+    stored: Column
+    value: Column
+
+    @property
+    def unfit(self) -> Column:
+        """The stored value as text if the wanted type can't hold it, else null."""
+        return F.when(self.value.isNull(), self.stored.cast("string"))
+
+
 def differences(found: T.StructType, wanted: T.StructType) -> Differences:
     """The columns that ``conform`` adds, drops and converts."""
     sources = _by_folded_name(found)
@@ -58,21 +74,53 @@ def conform(df: DataFrame, schema: T.StructType, origin: str) -> DataFrame:
     A cast would round 1.5 or wrap 2^40 without a word. Here a value that its new type can't hold fails the action
     that reads it, with a message that names the ``origin`` and the column; see ``refusals_as_errors``.
     """
-    sources = _by_folded_name(df.schema)
+    conversions = _conversions(df.schema, schema)
 
     def converted(field: T.StructField) -> Column:
-        if (source := sources.get(field.name.lower())) is None:
-            return F.lit(None).cast(field.dataType)
-        value = F.col(f"`{source.name.replace('`', '``')}`")
-        if source.dataType == field.dataType:
+        stored_type, stored, value = conversions[field.name]
+        if stored_type in (None, field.dataType.simpleString()):
             return value
         complaint = f"{_REFUSAL}{origin}, column {field.name}: {field.dataType.simpleString()} can't hold "
-        refusal = F.raise_error(F.concat(F.lit(complaint), F.left(value.cast("string"), F.lit(100)), F.lit("\n")))
-        return F.coalesce(_without_loss(value, source.dataType, field.dataType), F.when(value.isNotNull(), refusal))
+        refusal = F.raise_error(F.concat(F.lit(complaint), _shortened(stored.cast("string")), F.lit("\n")))
+        return F.coalesce(value, F.when(stored.isNotNull(), refusal))
 
     return df.select(*(converted(field).alias(field.name) for field in schema))
 
 
+def conform_leniently(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Like ``conform``, but a value that its new type can't hold moves, as text, into the map ``unfit_values``.
+
+    Its own column is then null. The map is empty for a row that fits.
+    """
+    conversions = _conversions(df.schema, schema)
+    unfit = {name: conversion.unfit for name, conversion in conversions.items()}
+    entries = F.map_from_arrays(F.lit(list(unfit)), F.array(*unfit.values()))
+    faults = F.map_filter(entries, lambda _, text: text.isNotNull())
+    found = F.when(F.coalesce(*unfit.values()).isNotNull(), faults).otherwise(F.create_map())
+    return df.select(*(conversion.value.alias(name) for name, conversion in conversions.items()), found.alias(UNFIT))
+
+
+def column_fit(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """How each column of the schema would fare in ``conform``, from one aggregation that refuses nothing.
+
+    ``stored_type`` is null for an absent column, all of whose rows count as ``null_rows``. ``unfit_example`` is the
+    beginning of the least of the values that ``conform`` refuses.
+    """
+    conversions = _conversions(df.schema, schema)
+
+    def measures(name: str) -> dict[str, Column]:
+        conversion = conversions[name]
+        return {
+            "stored_type": F.lit(conversion.stored_type).cast("string"),
+            "row_count": F.count("*"),
+            "null_rows": F.count_if(conversion.stored.isNull()),
+            "unfit_rows": F.count(conversion.unfit),
+            "unfit_example": F.min(_shortened(conversion.unfit)),
+        }
+
+    return aggregate_columns(df, schema.names, measures, label="column_name")
+
+
 @contextmanager
 def refusals_as_errors() -> Iterator[None]:
     """Turn the failure of a Spark job on a value that ``conform`` refused into a plain ``ValueError``."""
@@ -91,6 +139,25 @@ def _by_folded_name(schema: T.StructType) -> dict[str, T.StructField]:
     return fields
 
 
+def _conversions(found: T.StructType, wanted: T.StructType) -> dict[str, _Conversion]:
+    sources = _by_folded_name(found)
+
+    def conversion(field: T.StructField) -> _Conversion:
+        if (source := sources.get(field.name.lower())) is None:
+            nothing = F.lit(None).cast(field.dataType)
+            return _Conversion(None, nothing, nothing)
+        stored, stored_type = F.col(f"`{source.name.replace('`', '``')}`"), source.dataType.simpleString()
+        if stored_type == field.dataType.simpleString():
+            return _Conversion(stored_type, stored, stored)
+        return _Conversion(stored_type, stored, _without_loss(stored, source.dataType, field.dataType))
+
+    return {field.name: conversion(field) for field in wanted}
+
+
+def _shortened(text: Column) -> Column:
+    return F.left(text, F.lit(100))
+
+
 def _without_loss(value: Column, source: T.DataType, target: T.DataType) -> Column:
     """The same value in the target type, or null if there is none."""
     if isinstance(source, T.TimestampType) and isinstance(target, T.TimestampNTZType):

@@ -14,7 +14,12 @@ from modelyard.plans.trips.quality import (
     trip_null_rates,
     trip_quality_report,
 )
-from modelyard.plans.trips.raw_files import trip_month_checks, trip_raw_files_load, trip_raw_files_sync
+from modelyard.plans.trips.raw_files import (
+    trip_month_checks,
+    trip_raw_files_audit,
+    trip_raw_files_load,
+    trip_raw_files_sync,
+)
 
 __all__ = [
     "approx_trip_quantiles",
@@ -29,6 +34,7 @@ __all__ = [
     "trip_null_rates",
     "trip_period_pairs",
     "trip_quality_report",
+    "trip_raw_files_audit",
     "trip_raw_files_load",
     "trip_raw_files_sync",
     "trip_route_vocabulary",

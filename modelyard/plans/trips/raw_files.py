@@ -6,20 +6,20 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.functions.dates import month_name
 from modelyard.functions.trips import INPUT_RULES
-from modelyard.operators.conform import refusals_as_errors
+from modelyard.operators.conform import UNFIT, refusals_as_errors
 from modelyard.operators.profiling import MAX_NULL_PCT, MIN_ROWS
 from modelyard.operators.trips import kept_trips, months_of, of_month
 from modelyard.operators.validation import Watch
-from modelyard.session import output_folder
+from modelyard.session import output_folder, run_concurrently
 from modelyard.sources.files import read_dataset, replace_partitions, write_dataset
 from modelyard.sources.filesystem import exists
-from modelyard.sources.monthly import month_editions, published_months, read_months, template_below
+from modelyard.sources.monthly import RawMonth, month_editions, published_months, read_months, template_below
 from modelyard.sources.schemas import TRIPS
 from modelyard.sources.tables import read_table, small_frame
 
@@ -41,7 +41,11 @@ SUPPLIER_NAMES = {
 
 LOAD_REPORT = """
     file_month string, path string, row_count bigint, null_pct double, low_volume boolean, high_nulls boolean,
-    absent array<string>, extra array<string>, retyped array<string>
+    absent array<string>, extra array<string>, retyped array<string>, unfit_rows bigint
+"""
+_FIT = """
+    column_name string, stored_type string, row_count bigint, null_rows bigint, unfit_rows bigint,
+    unfit_example string, file_month string
 """
 _EDITIONS = "file_month string, edition string"
 _SYNCED = """
@@ -63,6 +67,7 @@ def trip_raw_files_load(
     min_rows: int = MIN_ROWS,
     max_null_pct: float = MAX_NULL_PCT,
     aliases: Mapping[str, str] = SUPPLIER_NAMES,
+    set_aside: bool = False,
 ) -> DataFrame:
     """Load raw monthly files by a path template into the stacked table that the other trip jobs read.
 
@@ -74,20 +79,29 @@ def trip_raw_files_load(
     The files are read once. Meanwhile each month's rows and nulls are counted, warned about and, with its schema's
     departures, saved in ``trip_load_reports``. Loading a month again replaces only that month. Returns the whole
     table; ``output_dir`` then serves as the ``data_dir`` of other jobs.
+
+    With ``set_aside``, a value that doesn't fit fails nothing. Its row goes to ``unfit_trips`` instead of the table,
+    with a warning, and only the months that have such rows are read a second time.
     """
-    folder = output_folder(spark, output_dir)
-    schema = StructType([field for field in StructType.fromDDL(TRIPS) if field.name != "file_month"])
+    folder, schema = output_folder(spark, output_dir), _supplied_columns()
     raw = read_months(spark, template_below(data_dir, template), months, schema, aliases)
-    watches = {month.name: Watch(month.rows, schema.names) for month in raw}
+    if set_aside:
+        offered = {month.name: Watch(month.lenient_rows()) for month in raw}
+        rows = {name: watch.rows.where(F.size(UNFIT) == 0).drop(UNFIT) for name, watch in offered.items()}
+        watches = {name: Watch(fitting, schema.names) for name, fitting in rows.items()}
+    else:
+        offered = watches = {month.name: Watch(month.rows(), schema.names) for month in raw}
     with refusals_as_errors():
         _write_months(watches, f"{folder}/trips.parquet")
+    unfit = {name: offered[name].findings().row_count - watch.findings().row_count for name, watch in watches.items()}
+    _write_unfit(spark, raw, unfit, folder)
 
     reports = []
     for month in raw:
         seen = watches[month.name].findings()
         verdict = seen.verdict(f"Month {month.name}", min_rows, max_null_pct)
-        source = {"file_month": month.name, "path": month.path, **month.differences._asdict()}
-        reports.append({**source, "row_count": seen.row_count, **verdict})
+        source = {"file_month": month.name, "path": month.path, **month.differences()._asdict()}
+        reports.append({**source, "row_count": seen.row_count, "unfit_rows": unfit[month.name], **verdict})
     replace_partitions(small_frame(spark, reports, LOAD_REPORT), f"{folder}/trip_load_reports", "file_month", "json")
     return read_dataset(spark, f"{folder}/trips.parquet", TRIPS)
 
@@ -100,6 +114,7 @@ def trip_raw_files_sync(
     min_rows: int = MIN_ROWS,
     max_null_pct: float = MAX_NULL_PCT,
     aliases: Mapping[str, str] = SUPPLIER_NAMES,
+    set_aside: bool = False,
 ) -> DataFrame:
     """Keep the stacked table in step with the supplier's folder, loading only months that are new or republished.
 
@@ -126,7 +141,7 @@ def trip_raw_files_sync(
         """Load the months in one job, or else in halves until each fault stands alone. Gives the faults."""
         try:
             asked = [months[name] for name in names]
-            trip_raw_files_load(spark, data_dir, folder, template, asked, min_rows, max_null_pct, aliases)
+            trip_raw_files_load(spark, data_dir, folder, template, asked, min_rows, max_null_pct, aliases, set_aside)
         except ValueError as fault:
             if half := len(names) // 2:
                 return load(names[:half]) | load(names[half:])
@@ -150,6 +165,52 @@ def trip_raw_files_sync(
     return small_frame(spark, rows, _SYNCED)
 
 
+def trip_raw_files_audit(
+    spark: SparkSession,
+    data_dir: str,
+    template: str = TEMPLATE,
+    months: Sequence[Sequence[int]] | None = None,
+    aliases: Mapping[str, str] = SUPPLIER_NAMES,
+) -> DataFrame:
+    """Find every column of the supplier's months that a load would refuse, and the months in which a layout changed.
+
+    A load stops at the first value that doesn't fit. This reads the ``months``, by default all that are published,
+    once, and writes nothing. Each month and column of ``trips`` gets its ``stored_types``, empty if it is absent, and
+    its counts of null and unfit values, with an example. A month loads exactly if it has no ``unfit_rows``.
+
+    ``change`` is 'added', 'dropped' or 'retyped' where the stored types aren't those of the readable month before.
+    A month that is missing or unreadable has a single row, which gives only its ``problem``.
+    """
+    found = published_months(spark, data_dir, template) if months is None else months
+    asked, schema = {month_name(*month): month for month in found}, _supplied_columns()
+    problems = {}
+
+    def fit_of(name: str) -> DataFrame:
+        try:
+            [month] = read_months(spark, template_below(data_dir, template), [asked[name]], schema, aliases)
+        except (FileNotFoundError, ValueError) as fault:
+            problems[name] = str(fault)
+            return small_frame(spark, [], _FIT)
+        return month.fit().withColumn("file_month", F.lit(name))
+
+    layouts = reduce(DataFrame.union, run_concurrently(spark, fit_of, asked), small_frame(spark, [], _FIT))
+    columns = layouts.groupBy("file_month", "column_name").agg(
+        F.sort_array(F.collect_set("stored_type")).alias("stored_types"),
+        *(F.sum(name).alias(name) for name in ("row_count", "null_rows", "unfit_rows")),
+        F.min("unfit_example").alias("unfit_example"),
+    )
+    now = F.col("stored_types")
+    before = F.lag(now).over(Window.partitionBy("column_name").orderBy("file_month"))
+    change = F.when(F.size(before) == 0, "added").when(F.size(now) == 0, "dropped").otherwise("retyped")
+    unread = small_frame(spark, problems.items(), "file_month string, problem string")
+    return columns.withColumn("change", F.when(now != before, change)).unionByName(unread, allowMissingColumns=True)
+
+
+def unfit_trips(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The rows that the latest load of each month set aside: what fits of them, and their ``unfit_values`` as text."""
+    return read_dataset(spark, f"{output_dir}/unfit_trips", f"{TRIPS}, {UNFIT} map<string, string>")
+
+
 def trip_month_checks(
     spark: SparkSession,
     data_dir: str,
@@ -180,6 +241,21 @@ def trip_month_checks(
     return small_frame(spark, map(report, kept), _CHECKS)
 
 
+def _supplied_columns() -> StructType:
+    return StructType([field for field in StructType.fromDDL(TRIPS) if field.name != "file_month"])
+
+
+def _write_unfit(spark: SparkSession, raw: Sequence[RawMonth], counts: Mapping[str, int], folder: str) -> None:
+    """Replace the rows that are set aside for these months, also where a month now has none."""
+    for month in raw:
+        if counts[month.name]:
+            logger.warning("Month %s has %d rows whose values don't fit.", month.name, counts[month.name])
+            rows = month.lenient_rows().where(F.size(UNFIT) > 0).withColumn("file_month", F.lit(month.name))
+            replace_partitions(rows, f"{folder}/unfit_trips", "file_month")
+        elif exists(spark, earlier := f"{folder}/unfit_trips/file_month={month.name}"):
+            write_dataset(month.lenient_rows().limit(0), earlier)
+
+
 def _stored_months(spark: SparkSession, folder: str) -> dict[str, dict]:
     """The load report of each month that the table still holds. A month without rows needs no folder there."""
     return {

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.functions.dates import month_name
-from modelyard.operators.conform import Differences, conform, differences, with_own_names
+from modelyard.operators.conform import Differences, column_fit, conform, conform_leniently, differences, with_own_names
 from modelyard.operators.profiling import content_checksum
 from modelyard.session import run_concurrently
 from modelyard.sources.files import list_files, read_layout, stored_layouts
@@ -22,12 +22,29 @@ from modelyard.sources.filesystem import escape_glob, exists, matching_paths
 
 @dataclass(frozen=True)
 class RawMonth:
-    """A month's ``rows`` in the wanted schema, and how its files depart from that."""
+    """A month as it is stored, one table for each layout among its files, and the ``schema`` that is wanted."""
 
     name: str
     path: str
-    rows: DataFrame
-    differences: Differences
+    tables: Sequence[DataFrame]
+    schema: StructType
+
+    def rows(self) -> DataFrame:
+        """The rows in the schema. Reading them fails on a value that doesn't fit."""
+        return reduce(DataFrame.union, (conform(table, self.schema, f"Month {self.name}") for table in self.tables))
+
+    def lenient_rows(self) -> DataFrame:
+        """The rows in the schema, each with its ``unfit_values``."""
+        return reduce(DataFrame.union, (conform_leniently(table, self.schema) for table in self.tables))
+
+    def fit(self) -> DataFrame:
+        """The ``column_fit`` of each layout."""
+        return reduce(DataFrame.union, (column_fit(table, self.schema) for table in self.tables))
+
+    def differences(self) -> Differences:
+        """How any of the files departs from the schema."""
+        found = zip(*(differences(table.schema, self.schema) for table in self.tables), strict=True)
+        return Differences(*(sorted(set().union(*lists)) for lists in found))
 
 
 def month_paths(template: str, months: Iterable[Sequence[int]]) -> dict[str, str]:
@@ -85,7 +102,7 @@ def read_months(
     schema: StructType,
     aliases: Mapping[str, str] | None = None,
 ) -> list[RawMonth]:
-    """The asked months, each a file or a folder, as ``with_own_names`` and ``conform`` bring them into the schema.
+    """The asked months, each a file or a folder, with their columns renamed as by ``with_own_names``.
 
     No other month is opened or listed. All missing months are reported at once, before any is read.
     """
@@ -96,9 +113,6 @@ def read_months(
     def read(name: str) -> RawMonth:
         layouts = stored_layouts(spark, paths[name]).items()
         tables = [with_own_names(read_layout(spark, *layout), aliases or {}) for layout in layouts]
-        parts = (conform(table, schema, f"Month {name}") for table in tables)
-        found = zip(*(differences(table.schema, schema) for table in tables), strict=True)
-        departures = Differences(*(sorted(set().union(*lists)) for lists in found))
-        return RawMonth(name, paths[name], reduce(DataFrame.union, parts), departures)
+        return RawMonth(name, paths[name], tables, schema)
 
     return run_concurrently(spark, read, sorted(paths))

@@ -155,6 +155,70 @@ def test_a_month_is_loaded_again_after_a_stop_or_when_the_table_has_lost_it(tmp_
     assert sync() == [("01", "new", 2, None)] and stored_rows(tmp_path / "out/trips.parquet") == 2
 
 
+def publish_faults(folder):
+    """Three months, of which the second has two layouts and four values that don't fit."""
+    publish_raw(folder, "2025/green_01", passenger_count=[1, None], trip_type=[1.0, 2.0])
+    publish_raw(folder, "2025/green_02/a.parquet", passenger_count=[2.0, 2.5, 2.5], RatecodeID=[1, 2**31, 3])
+    publish_raw(folder, "2025/green_02/b.parquet", passenger_count=["4", "x" * 300, None])
+    publish_raw(folder, "2025/green_04", passenger_count=pa.array([], pa.int32()))
+
+
+def test_rows_that_do_not_fit_are_set_aside_whole_until_their_month_is_mended(spark, tmp_path, load, caplog):
+    def lenient(*months):
+        return trips.trip_raw_files_load(spark, str(tmp_path), f"{tmp_path}/out", TEMPLATE, months, set_aside=True)
+
+    def unfit():
+        rows = raw_files.unfit_trips(spark, f"{tmp_path}/out").collect()
+        return sorted((sorted(row.unfit_values.items()), row.file_month, row.rate_code) for row in rows)
+
+    publish_faults(tmp_path)
+    publish_raw(tmp_path, "2025/green_05", passenger_count=[0.5])
+    loaded = lenient((2025, 1), (2025, 2), (2025, 4), (2025, 5))
+    assert [row["passenger_count"] for row in records(loaded, "passenger_count")] == [None, None, 1, 2, 4]
+    assert unfit() == [
+        ([("passenger_count", "0.5")], "2025-05", None),
+        ([("passenger_count", "2.5")], "2025-02", 3),
+        ([("passenger_count", "2.5"), ("rate_code", str(2**31))], "2025-02", None),
+        ([("passenger_count", "x" * 300)], "2025-02", None),
+    ]
+    reports = records(read_dataset(spark, f"{tmp_path}/out/trip_load_reports", LOAD_REPORT, "json"), "file_month")
+    assert [(report["row_count"], report["unfit_rows"]) for report in reports] == [(2, 0), (3, 3), (0, 0), (0, 1)]
+    assert "Month 2025-02 has 3 rows whose values don't fit" in caplog.text
+
+    for name in "ab":
+        publish_raw(tmp_path, f"2025/green_02/{name}.parquet", passenger_count=[2, 2, 3])
+    assert load((2025, 2)).count() == 8 and [month for _, month, _ in unfit()] == ["2025-05"]
+
+
+def test_a_sync_can_take_what_fits_of_a_month_that_it_refused(spark, tmp_path, sync):
+    publish_raw(tmp_path, "2025/green_01", passenger_count=[1, 1.5])
+    assert [row[1] for row in sync()] == ["refused"]
+    [month] = trips.trip_raw_files_sync(spark, str(tmp_path), f"{tmp_path}/out", TEMPLATE, set_aside=True).collect()
+    assert (month.status, month.row_count, stored_rows(tmp_path / "out/unfit_trips")) == ("new", 1, 1)
+
+
+def test_an_audit_counts_all_faults_and_follows_the_layouts_past_an_unreadable_month(spark, tmp_path):
+    assert trips.trip_raw_files_audit(spark, str(tmp_path), TEMPLATE).collect() == []
+    publish_faults(tmp_path)
+    # Not Parquet, on purpose.
+    (tmp_path / "2025/green_03").write_text("corrupted")
+    before = files_below(tmp_path)
+    rows = records(trips.trip_raw_files_audit(spark, str(tmp_path), TEMPLATE), "file_month", "column_name")
+    assert len(rows) == 3 * 13 + 1 and files_below(tmp_path) == before
+    assert [tuple(row.values())[:-1] for row in rows if row["stored_types"] or row["change"]] == [
+        ("2025-01", "passenger_count", ["bigint"], 2, 1, 0, None, None),
+        ("2025-01", "trip_type", ["double"], 2, 0, 0, None, None),
+        ("2025-02", "passenger_count", ["double", "string"], 6, 1, 3, "2.5", "retyped"),
+        ("2025-02", "rate_code", ["bigint"], 6, 3, 1, str(2**31), "added"),
+        ("2025-02", "trip_type", [], 6, 6, 0, None, "dropped"),
+        ("2025-04", "passenger_count", ["int"], 0, 0, 0, None, "retyped"),
+        ("2025-04", "rate_code", [], 0, 0, 0, None, "dropped"),
+    ]
+    assert [row["file_month"] for row in rows if row["problem"]] == ["2025-03"]
+    [missing] = trips.trip_raw_files_audit(spark, str(tmp_path), TEMPLATE, [(2026, 1)]).collect()
+    assert missing.problem.startswith("There is no data for month 2026-01")
+
+
 def converted(spark, value, source, target):
     table = small_frame(spark, [[value]], f"V {source}")
     with refusals_as_errors():
