@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Callable, Iterator
@@ -78,14 +79,37 @@ class FileTokenizer:
         return ways[ids.index(ids[-1])]
 
     def _batches(self, segments: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        encode = self._encode_words_together if len(self._word_ends) else self._encode
         for rows in ragged.balanced_slices(ragged.unpack(segments)[1], BATCH_BYTES):
-            yield ragged.unpack(self._cache.ids_of(segments[rows], self._encode))
+            yield ragged.unpack(self._cache.ids_of(segments[rows], encode))
+
+    @cached_property
+    def _word_ends(self) -> np.ndarray:
+        """The ids that end a word, if the vocabulary marks them and texts may be cut at every word."""
+        model = json.loads(self._content)["model"] if self._kind == ".json" and self.safe_cuts == AT_WORDS else {}
+        suffix = model.get("end_of_word_suffix")
+        return np.array([n for token, n in model["vocab"].items() if token.endswith(suffix)] if suffix else [], int)
+
+    def _encode_words_together(self, segments: list[bytes]) -> list[bytes]:
+        """Like ``_encode``, but single words go to the library as one text, as half of its cost is per input.
+
+        Their ids are parted again at the word ends. If the tokenizer split a word further, they go one by one.
+        """
+        words = [segment for segment in segments if segment[:1] in b" \n" and segment[1:].decode().isalpha()]
+        known = {}
+        for rows in _library_batches(words):
+            ids = np.array(self._library([b"".join(some := words[rows]).decode()])[0], ID_TYPE)
+            ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+            if len(ends) == len(some):
+                known.update(zip(some, ragged.as_list(ragged.pack(ids, np.append(0, ends))), strict=True))
+        others = [segment for segment in segments if segment not in known]
+        known.update(zip(others, self._encode(others), strict=True))
+        return list(map(known.get, segments))
 
     def _encode(self, segments: list[bytes]) -> list[bytes]:
-        offsets = ragged.offsets_of(np.fromiter(map(len, segments), np.int64))
         return [
             array("I", ids).tobytes()
-            for rows in ragged.balanced_slices(offsets, _LIBRARY_BATCH_BYTES)
+            for rows in _library_batches(segments)
             for ids in self._library(list(map(bytes.decode, segments[rows])))
         ]
 
@@ -107,6 +131,10 @@ class FileTokenizer:
         return lambda texts: [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _library_batches(segments: list[bytes]) -> Iterator[slice]:
+    return ragged.balanced_slices(ragged.offsets_of(np.fromiter(map(len, segments), np.int64)), _LIBRARY_BATCH_BYTES)
+
+
 def _cut(texts: pa.Array, way: int) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     """The segments of all texts, and the offsets of each text's segments.
 

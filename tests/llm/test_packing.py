@@ -4,12 +4,15 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from modelyard.llm import packing
 from modelyard.llm.packing import Packer, Piece, assemble_sequences, pack_documents
+from modelyard.llm.token_counts import FileTokenizer
 from modelyard.llm.token_ids import ID_TYPE, tokenizer_file
 from modelyard.session import checkpoint
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -91,6 +94,15 @@ def test_open_windows_stay_bounded_when_no_two_documents_fit_together(monkeypatc
     assert max(most_open) == 10
 
 
+@pytest.mark.parametrize("word", ["plain", "ΟΔΟΣ", "東京", "İstanbul", "\u0958a"])
+def test_words_that_are_encoded_together_keep_their_own_ids(word):
+    """Normalising splits each of the last two words in three."""
+    texts = [f"{prose(50, 1)} {word} {prose(50, 2)}\n{word}", f" {word}", prose(50, 2), ""]
+    library = Tokenizer.from_file(str(tokenizer_file(TOKENIZER)))
+    found = [np.frombuffer(ids, ID_TYPE) for ids in FileTokenizer(tokenizer_file(TOKENIZER)).ids(pa.array(texts))]
+    assert [ids.tolist() for ids in found] == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_odd_documents_come_back_from_their_sequences(spark):
     texts = [*ODD_TEXTS, prose(3000, 0), *(prose(length, length) for length in range(5, 90))]
     docs = with_clashing_columns(documents(spark, texts), "ids", "partition", "length", "offset")
