@@ -6,14 +6,14 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.sampling import DEFAULT_SEED
-from modelyard.session import checkpoint
+from modelyard.session import checkpoint, output_folder
 from modelyard.sources.tables import small_frame
 
 # A fit runs hundreds of short jobs, so a task should neither be nearly empty nor outgrow memory.
@@ -49,9 +49,23 @@ def encoded(encoder: PipelineModel, rows: DataFrame, label: str, concurrent_fits
     return lay_out(encoder.transform(rows).select("features", label), concurrent_fits)
 
 
+def fit_for_scoring(learner: Estimator, rows: DataFrame) -> Model:
+    """Fit a learner, and leave its training summary behind.
+
+    A summary holds the session, which can't be sent to the executors once it has observed any query's metrics.
+    A model is saved without its summary.
+    """
+    model = learner.fit(rows)
+    if not getattr(model, "hasSummary", False):
+        return model
+    path = output_folder(rows.sparkSession, None)
+    model.save(path)
+    return type(model).load(path)
+
+
 def fit_after(encoder: PipelineModel, learner: Estimator, train: DataFrame) -> PipelineModel:
     """Fit a learner on what a fitted encoder makes of the rows, and join both into one unit."""
-    return PipelineModel([*encoder.stages, learner.fit(encoded(encoder, train, learner.getLabelCol()))])
+    return PipelineModel([*encoder.stages, fit_for_scoring(learner, encoded(encoder, train, learner.getLabelCol()))])
 
 
 def with_prediction(df: DataFrame, model: PipelineModel, name: str) -> DataFrame:

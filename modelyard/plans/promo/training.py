@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.dates import utc_now
 from modelyard.functions.sampling import holdout_split
 from modelyard.functions.users import CATEGORIES, LABEL, MEASURES
-from modelyard.ml.learners import classification_forest, encoded, fit_after, logistic_regression
+from modelyard.ml.learners import classification_forest, encoded, fit_after, fit_for_scoring, logistic_regression
 from modelyard.ml.model_registry import ModelRegistry
 from modelyard.ml.run_log import Run, RunLog, run_id_for
 from modelyard.ml.stages import TabularEncoder, feature_names
@@ -136,7 +136,7 @@ def device_classifier_runs(
     dataset, rows = fingerprint(users), encoded(encoder, classes.transform(train), "class")
 
     def fit_and_score(family: str) -> tuple[Run, PipelineModel, DataFrame]:
-        model = PipelineModel([*encoder.stages, learners[family].fit(rows), namer])
+        model = PipelineModel([*encoder.stages, fit_for_scoring(learners[family], rows), namer])
         save_model(spark, model, f"{folder}/device_classifiers/{family}")
         scored = model.transform(test).withColumn("model_family", F.lit(family))
         scored = checkpoint(scored.select("model_family", "user_id", "device_type", "predicted"))

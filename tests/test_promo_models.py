@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from modelyard.functions.users import CATEGORIES, LABEL, MEASURES
 from modelyard.ml.model_registry import ModelRegistry
 from modelyard.ml.run_log import RunLog
+from modelyard.operators.validation import Watch
 from modelyard.plans import promo
 from modelyard.plans.promo.training import DEVICE_MEASURES, DEVICE_MODEL
 from modelyard.sources.files import read_dataset
@@ -96,3 +97,16 @@ def test_device_metrics_follow_from_the_rows_and_beat_guessing(spark, learnable_
     predicted = dict(registered.transform(users).select("user_id", "predicted").collect())
     logistic = result[result.model_family == "logistic"]
     assert [predicted[user] for user in logistic.user_id] == list(logistic.predicted)
+
+
+@pytest.fixture
+def after_validation(spark):
+    """The session has observed a query's metrics, as it does when a month is loaded."""
+    watch = Watch(spark.range(3))
+    watch.rows.collect()
+    assert watch.findings().row_count == 3
+
+
+def test_the_classifier_scores_in_a_session_that_has_validated_rows(spark, after_validation, learnable_dir):
+    rows = promo.promo_classifier_training(spark, learnable_dir).collect()
+    assert rows and all(0 < row.probability < 1 for row in rows)
