@@ -110,3 +110,8 @@ def after_validation(spark):
 def test_the_classifier_scores_in_a_session_that_has_validated_rows(spark, after_validation, learnable_dir):
     rows = promo.promo_classifier_training(spark, learnable_dir).collect()
     assert rows and all(0 < row.probability < 1 for row in rows)
+
+
+def test_folds_are_scored_in_a_session_that_has_validated_rows(spark, after_validation, learnable_dir):
+    [row] = records(promo.promo_forest_grid_search(spark, learnable_dir, None, [3], [2], folds=2))
+    assert row["is_best"] and len(row["fold_auc"]) == 2
