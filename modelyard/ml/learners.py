@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.sampling import DEFAULT_SEED
+from modelyard.ml.tree_models import BoostedTrees
 from modelyard.session import checkpoint, output_folder
 from modelyard.sources.tables import small_frame
 
@@ -88,7 +89,7 @@ def boosted_trees(
     Spark fits each tree to twice the residual, so its step size is half the learning rate. It starts
     from the first tree's own fit rather than from the mean.
     """
-    return GBTRegressor(
+    return BoostedTrees(
         labelCol=label,
         maxIter=rounds,
         maxDepth=max_depth,
