@@ -9,7 +9,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from modelyard.ml import tree_models
-from modelyard.ml.learners import boosted_trees
+from modelyard.ml.duration import rmse_of
+from modelyard.ml.learners import boosted_trees, regression_forest
 from modelyard.session import checkpoint
 from modelyard.sources.tables import small_frame
 
@@ -65,3 +66,10 @@ def test_a_deep_boosted_tree_is_that_of_spark_ml(rows):
     learner = boosted_trees("duration", 1, 10, 0.3, maxBins=300)
     expected, model = learner.fit(rows), as_if_many(lambda: learner.fit(rows))
     assert model.totalNumNodes > 500 and predictions(model, rows) == pytest.approx(predictions(expected, rows))
+
+
+def test_a_forest_of_many_rows_is_as_large_and_as_good_as_that_of_spark_ml(rows, later):
+    learner = regression_forest("duration", 60, 7)
+    expected, model = learner.fit(rows), as_if_many(lambda: learner.fit(rows))
+    assert [tree.depth for tree in model.trees] == [7] * 60 and len({tree.numNodes for tree in model.trees}) > 1
+    assert rmse_of(model.transform(later)) == pytest.approx(rmse_of(expected.transform(later)), rel=0.1)
