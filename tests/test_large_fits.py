@@ -8,7 +8,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from modelyard.ml import tree_models
+from modelyard.ml import boosting, tree_models
 from modelyard.ml.duration import rmse_of
 from modelyard.ml.learners import boosted_trees, regression_forest
 from modelyard.session import checkpoint
@@ -73,3 +73,10 @@ def test_a_forest_of_many_rows_is_as_large_and_as_good_as_that_of_spark_ml(rows,
     expected, model = learner.fit(rows), as_if_many(lambda: learner.fit(rows))
     assert [tree.depth for tree in model.trees] == [7] * 60 and len({tree.numNodes for tree in model.trees}) > 1
     assert rmse_of(model.transform(later)) == pytest.approx(rmse_of(expected.transform(later)), rel=0.1)
+
+
+def test_boosting_is_the_same_in_any_number_of_tasks(rows):
+    learner = boosted_trees("duration", 2, 3, 0.3, row_share=0.7, column_share=0.6)
+    with mock.patch.object(boosting, "_LEAST_ROWS_PER_TASK", 1000), mock.patch.object(boosting, "_MOST_HISTOGRAMS", 2):
+        spread = as_if_many(lambda: learner.fit(rows))
+    assert list(predictions(spread, rows)) == list(predictions(as_if_many(lambda: learner.fit(rows)), rows))
