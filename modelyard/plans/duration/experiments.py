@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.dates import next_month, utc_now
 from modelyard.functions.sampling import DEFAULT_SEED
 from modelyard.functions.trips import MODEL_INPUTS
-from modelyard.ml.duration import MODEL_NAME, TrainingSet, boost_until_stalled, rmse_of
+from modelyard.ml.duration import MODEL_NAME, TrainingSet, boost_until_stalled
 from modelyard.ml.learners import encoded, ranked_importances, with_prediction
 from modelyard.ml.model_registry import CHAMPION, ModelRegistry
 from modelyard.ml.route_regression import route_moments, solve
@@ -117,7 +117,7 @@ def duration_forest_search(
     one_hot = TrainingSet.by_zone(trips, concurrent_fits=10) if deep else None
 
     def rmse_with(tried: Settings) -> float:
-        return rmse_of((one_hot if tried in deep else train).fit_forest(**tried).transform(validation))
+        return (one_hot if tried in deep else train).try_forest(validation, **tried)
 
     study_id = run_id_for("forest-search", fingerprint(trips), fingerprint(validation), seed)
     tags = {"model_family": "random_forest", "train_month": train_month}

@@ -4,12 +4,13 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from modelyard.ml import boosting, tree_models
-from modelyard.ml.duration import rmse_of
+from modelyard.ml import boosting, forests, tree_models
+from modelyard.ml.duration import TrainingSet, rmse_of
 from modelyard.ml.learners import boosted_trees, regression_forest
 from modelyard.session import checkpoint
 from modelyard.sources.tables import small_frame
@@ -80,3 +81,19 @@ def test_boosting_is_the_same_in_any_number_of_tasks(rows):
     with mock.patch.object(boosting, "_LEAST_ROWS_PER_TASK", 1000), mock.patch.object(boosting, "_MOST_HISTOGRAMS", 2):
         spread = as_if_many(lambda: learner.fit(rows))
     assert list(predictions(spread, rows)) == list(predictions(as_if_many(lambda: learner.fit(rows)), rows))
+
+
+def test_a_deep_forest_is_the_same_however_its_histograms_are_divided(rows, monkeypatch):
+    learner = regression_forest("duration", 2, 9, featureSubsetStrategy="all", minInstancesPerNode=4)
+    whole = as_if_many(lambda: learner.fit(rows))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    with mock.patch.multiple(forests, ENTRIES_PER_RUN=3000, ENTRIES_PER_JOB=9000, _LEAST_ROWS_PER_TASK=1000):
+        divided = as_if_many(lambda: learner.fit(rows))
+    assert list(predictions(divided, rows)) == list(predictions(whole, rows))
+
+
+def test_a_forest_trial_has_the_error_of_the_model_without_building_it(rows, later):
+    train, settings = TrainingSet(rows, NAMES), {"n_estimators": 3, "max_depth": 9, "min_samples_leaf": 2}
+    with mock.patch.object(tree_models, "spark_model", side_effect=AssertionError):
+        tried = as_if_many(lambda: train.try_forest(later, **settings))
+    assert tried == pytest.approx(rmse_of(as_if_many(lambda: train.fit_forest(**settings)).transform(later)))
