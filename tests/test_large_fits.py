@@ -10,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from modelyard.ml import boosting, forests, tree_models
+from modelyard.ml.binned import binned_blocks, fit_bins
 from modelyard.ml.duration import TrainingSet, rmse_of
 from modelyard.ml.learners import boosted_trees, regression_forest
 from modelyard.session import checkpoint
@@ -92,6 +93,17 @@ def test_a_deep_forest_is_the_same_however_its_histograms_are_divided(rows, monk
     assert list(predictions(divided, rows)) == list(predictions(whole, rows))
 
 
+def test_one_hot_columns_share_a_slot_and_keep_their_own_importance(rows):
+    blocks = binned_blocks(rows, "duration", fit_bins(rows, "duration", 32), 2).collect()
+    assert sum(len(block.labels) for block in blocks) == 3000 and {len(block.codes) for block in blocks} == {3}
+    train = TrainingSet(rows, NAMES)
+    expected, shares = (
+        model.stages[-1].featureImportances.toArray()
+        for model in (train.fit_forest(20, 8), as_if_many(lambda: train.fit_forest(20, 8)))
+    )
+    assert shares == pytest.approx(expected, abs=0.01) and shares[2] == 0 and all(shares[3:] > 0)
+
+
 def test_a_forest_trial_has_the_error_of_the_model_without_building_it(rows, later):
     train, settings = TrainingSet(rows, NAMES), {"n_estimators": 3, "max_depth": 9, "min_samples_leaf": 2}
     with mock.patch.object(tree_models, "spark_model", side_effect=AssertionError):
