@@ -5,6 +5,7 @@ from unittest import mock
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -104,6 +105,13 @@ def test_one_hot_columns_share_a_slot_and_keep_their_own_importance(rows):
     assert shares == pytest.approx(expected, abs=0.01) and shares[2] == 0 and all(shares[3:] > 0)
 
 
+def test_models_of_many_rows_are_saved_and_loaded_as_any_pipeline(rows, tmp_path):
+    train, settings = TrainingSet(rows, NAMES), {"rounds": 2, "max_depth": 2, "learning_rate": 0.3}
+    for number, model in enumerate(as_if_many(lambda: [train.fit_forest(3, 3), train.fit_boosted(**settings)])):
+        model.save(f"{tmp_path}/{number}")
+        assert list(predictions(PipelineModel.load(f"{tmp_path}/{number}"), rows)) == list(predictions(model, rows))
+
+
 def test_a_forest_trial_has_the_error_of_the_model_without_building_it(rows, later):
     train, settings = TrainingSet(rows, NAMES), {"n_estimators": 3, "max_depth": 9, "min_samples_leaf": 2}
     with mock.patch.object(tree_models, "spark_model", side_effect=AssertionError):
