@@ -12,7 +12,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from modelyard.ml import boosting, forests, tree_models
 from modelyard.ml.binned import binned_blocks, fit_bins
-from modelyard.ml.duration import TrainingSet, rmse_of
+from modelyard.ml.duration import TrainingSet, boost_until_stalled, rmse_of
 from modelyard.ml.learners import boosted_trees, regression_forest
 from modelyard.session import checkpoint
 from modelyard.sources.tables import small_frame
@@ -112,6 +112,15 @@ def test_models_of_many_rows_are_saved_and_loaded_as_any_pipeline(rows, tmp_path
         assert list(predictions(PipelineModel.load(f"{tmp_path}/{number}"), rows)) == list(predictions(model, rows))
 
 
+def test_the_learning_curve_of_many_rows_is_that_of_few(rows, later):
+    def boosted():
+        return boost_until_stalled(TrainingSet(rows, NAMES), later, 4, 2, max_depth=3, learning_rate=0.3)
+
+    expected, curve = boosted(), as_if_many(boosted)
+    assert curve.train_rmse == pytest.approx(expected.train_rmse) and curve.best_round == expected.best_round
+    assert curve.validation_rmse == pytest.approx(expected.validation_rmse)
+
+
 def test_a_forest_trial_has_the_error_of_the_model_without_building_it(rows, later):
     train, settings = TrainingSet(rows, NAMES), {"n_estimators": 3, "max_depth": 9, "min_samples_leaf": 2}
     with mock.patch.object(tree_models, "spark_model", side_effect=AssertionError):
