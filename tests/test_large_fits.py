@@ -121,6 +121,17 @@ def test_the_learning_curve_of_many_rows_is_that_of_few(rows, later):
     assert curve.validation_rmse == pytest.approx(expected.validation_rmse)
 
 
+def test_a_trial_on_many_rows_draws_and_boosts_as_the_final_fit_does(rows, later):
+    train, settings = TrainingSet(rows, NAMES), {"max_depth": 2, "learning_rate": 0.3}
+    errors = set()
+    for share in ({}, {"row_share": 0.6}, {"column_share": 0.3}):
+        curve = as_if_many(lambda: boost_until_stalled(train, later, 2, 9, first_rate=1.0, **settings, **share))
+        final = as_if_many(lambda: train.fit_boosted(rounds=2, **settings, **share))
+        assert curve.validation_rmse[-1] == pytest.approx(rmse_of(final.transform(later)))
+        errors.add(curve.validation_rmse[-1])
+    assert len(errors) == 3
+
+
 def test_a_forest_trial_has_the_error_of_the_model_without_building_it(rows, later):
     train, settings = TrainingSet(rows, NAMES), {"n_estimators": 3, "max_depth": 9, "min_samples_leaf": 2}
     with mock.patch.object(tree_models, "spark_model", side_effect=AssertionError):
