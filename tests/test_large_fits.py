@@ -5,15 +5,17 @@ from unittest import mock
 import numpy as np
 import pytest
 from pyspark import SparkContext
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import functions as F
 
 from modelyard.ml import boosting, forests, tree_models
 from modelyard.ml.binned import binned_blocks, fit_bins
 from modelyard.ml.duration import TrainingSet, boost_until_stalled, rmse_of
 from modelyard.ml.learners import boosted_trees, regression_forest
+from modelyard.ml.tuning import cross_predict
 from modelyard.session import checkpoint
 from modelyard.sources.tables import small_frame
 
@@ -132,6 +134,21 @@ def test_a_trial_on_many_rows_draws_and_boosts_as_the_final_fit_does(rows, later
     assert len(errors) == 3
 
 
+def held_out_predictions(rows, label, learners):
+    """Each learner's sorted predictions for a quarter of the rows, after training on the others as if on many."""
+    role = F.when(F.pmod(F.hash("duration"), F.lit(4)) == 0, "test").otherwise("train")
+    scored = as_if_many(lambda: cross_predict(rows, [role], Pipeline(stages=[]), label, learners, ["prediction"]))
+    return [sorted(own.prediction) for _, own in scored.toPandas().groupby("candidate")]
+
+
+def test_a_grid_of_forests_grows_only_its_largest(rows):
+    learners = [regression_forest("duration", trees, depth) for trees, depth in ((2, 4), (3, 2))]
+    with mock.patch.object(tree_models, "grow_forest", wraps=forests.grow_forest) as grown:
+        together = held_out_predictions(rows, "duration", learners)
+    assert grown.call_count == 1
+    assert together == [held_out_predictions(rows, "duration", [learner])[0] for learner in learners]
+
+
 def test_a_forest_trial_has_the_error_of_the_model_without_building_it(rows, later):
     train, settings = TrainingSet(rows, NAMES), {"n_estimators": 3, "max_depth": 9, "min_samples_leaf": 2}
     with mock.patch.object(tree_models, "spark_model", side_effect=AssertionError):
