@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+import threading
+import weakref
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +58,23 @@ class Block:
     labels: np.ndarray
 
 
+def _shared_by_fits(build: Callable) -> Callable:
+    """Run a step once for the same stored rows and arguments, however many trials or candidates ask for it."""
+    results, lock = weakref.WeakKeyDictionary(), threading.Lock()
+
+    @wraps(build)
+    def shared(rows: DataFrame, *arguments):
+        with lock:
+            turn, known = results.setdefault(rows, (threading.Lock(), {}))
+        with turn:
+            if arguments not in known:
+                known[arguments] = build(rows, *arguments)
+            return known[arguments]
+
+    return shared
+
+
+@_shared_by_fits
 def fit_bins(rows: DataFrame, label: str, max_bins: int) -> Bins:
     """Cut each of the ``features`` into equally full bins, by the value counts of all rows."""
     ship_package(rows.sparkSession)
@@ -79,6 +99,7 @@ def fit_bins(rows: DataFrame, label: str, max_bins: int) -> Bins:
     return Bins([np.array(found[feature], float) for feature in range(width)])
 
 
+@_shared_by_fits
 def binned_blocks(rows: DataFrame, label: str, bins: Bins, tasks: int) -> RDD[Block]:
     """All rows in blocks, dealt evenly to ``tasks``. What a block holds follows from the rows' layout alone."""
 
@@ -100,6 +121,7 @@ def task_count(spark: SparkSession, row_count: int, least_rows: int) -> int:
     return min(math.ceil(row_count / least_rows), cores * math.ceil(row_count / (cores * _MOST_ROWS_PER_TASK)))
 
 
+@_shared_by_fits
 def label_grid(rows: DataFrame, label: str) -> tuple[int, float]:
     """The number of rows, and a power of two about 2^-48 times their summed absolute labels.
 

@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from modelyard.ml import boosting, forests, tree_models
+from modelyard.ml import binned, boosting, forests, tree_models
 from modelyard.ml.binned import binned_blocks, fit_bins
 from modelyard.ml.duration import TrainingSet, boost_until_stalled, rmse_of
 from modelyard.ml.learners import boosted_trees, regression_forest
@@ -149,6 +149,14 @@ def test_a_grid_of_forests_grows_only_its_largest(rows):
     assert together == [held_out_predictions(rows, "duration", [learner])[0] for learner in learners]
 
 
+def test_the_candidates_of_a_fold_share_its_binned_rows(rows):
+    learners = [boosted_trees("duration", 2, depth, 0.3) for depth in (1, 2)]
+    with mock.patch.object(binned, "_unwrapped", wraps=binned._unwrapped) as read:
+        shallow, deep = held_out_predictions(rows, "duration", learners)
+    # The vectors are read once for the thresholds, and once for the blocks.
+    assert read.call_count == 2 and shallow != deep
+
+
 def test_a_forest_trial_has_the_error_of_the_model_without_building_it(rows, later):
     train, settings = TrainingSet(rows, NAMES), {"n_estimators": 3, "max_depth": 9, "min_samples_leaf": 2}
     with mock.patch.object(tree_models, "spark_model", side_effect=AssertionError):
