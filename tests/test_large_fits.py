@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from modelyard.ml import binned, boosting, forests, tree_models
 from modelyard.ml.binned import binned_blocks, fit_bins
 from modelyard.ml.duration import TrainingSet, boost_until_stalled, rmse_of
-from modelyard.ml.learners import boosted_trees, regression_forest
+from modelyard.ml.learners import boosted_trees, error_reduction_shares, regression_forest
 from modelyard.ml.tuning import cross_predict
 from modelyard.session import checkpoint
 from modelyard.sources.tables import small_frame
@@ -134,6 +134,12 @@ def test_a_trial_on_many_rows_draws_and_boosts_as_the_final_fit_does(rows, later
     assert len(errors) == 3
 
 
+def test_importances_of_many_rows_are_those_of_few(rows):
+    learner = boosted_trees("duration", 3, 3, 0.3)
+    shares = error_reduction_shares(as_if_many(lambda: learner.fit(rows)), rows)
+    assert shares == pytest.approx(error_reduction_shares(learner.fit(rows), rows))
+
+
 def held_out_predictions(rows, label, learners):
     """Each learner's sorted predictions for a quarter of the rows, after training on the others as if on many."""
     role = F.when(F.pmod(F.hash("duration"), F.lit(4)) == 0, "test").otherwise("train")
