@@ -17,6 +17,7 @@ from modelyard.ml.duration import TrainingSet, boost_until_stalled, rmse_of
 from modelyard.ml.learners import boosted_trees, error_reduction_shares, regression_forest
 from modelyard.ml.tuning import cross_predict
 from modelyard.session import checkpoint
+from modelyard.sources.filesystem import matching_paths
 from modelyard.sources.tables import small_frame
 
 NAMES = ["miles", "offset", "constant", *(f"zone_{zone}" for zone in range(12))]
@@ -140,6 +141,16 @@ def test_importances_of_many_rows_are_those_of_few(rows):
     assert shares == pytest.approx(error_reduction_shares(learner.fit(rows), rows))
 
 
+def test_long_boosting_leaves_neither_caches_nor_checkpoints(spark, rows):
+    def held():
+        context = spark.sparkContext
+        return {*matching_paths(spark, context.getCheckpointDir(), "rdd-*"), *context._jsc.getPersistentRDDs()}
+
+    learner, before = boosted_trees("duration", 2 * boosting.ROUNDS_PER_CHECKPOINT + 2, 1, 0.3), held()
+    model = as_if_many(lambda: learner.fit(rows))
+    assert held() <= before and predictions(model, rows) == pytest.approx(predictions(learner.fit(rows), rows))
+
+
 def held_out_predictions(rows, label, learners):
     """Each learner's sorted predictions for a quarter of the rows, after training on the others as if on many."""
     role = F.when(F.pmod(F.hash("duration"), F.lit(4)) == 0, "test").otherwise("train")
