@@ -151,6 +151,15 @@ def test_long_boosting_leaves_neither_caches_nor_checkpoints(spark, rows):
     assert held() <= before and predictions(model, rows) == pytest.approx(predictions(learner.fit(rows), rows))
 
 
+def test_stalled_boosting_of_many_rows_keeps_the_best_round(rows, later):
+    train = TrainingSet(rows, NAMES)
+    # These trips differ from the mean only half as much, so later rounds overshoot.
+    damped = later.withColumn("duration", (later.duration + train.mean) / 2)
+    curve = as_if_many(lambda: boost_until_stalled(train, damped, 50, 2, max_depth=2, learning_rate=0.3))
+    assert len(curve.validation_rmse) == curve.best_round + 2 < 50
+    assert rmse_of(curve.best_model.transform(damped)) == pytest.approx(min(curve.validation_rmse))
+
+
 def held_out_predictions(rows, label, learners):
     """Each learner's sorted predictions for a quarter of the rows, after training on the others as if on many."""
     role = F.when(F.pmod(F.hash("duration"), F.lit(4)) == 0, "test").otherwise("train")
