@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from modelyard.ml import binned, boosting, forests, tree_models
 from modelyard.ml.binned import binned_blocks, fit_bins
 from modelyard.ml.duration import TrainingSet, boost_until_stalled, rmse_of
-from modelyard.ml.learners import boosted_trees, error_reduction_shares, regression_forest
+from modelyard.ml.learners import (
+    boosted_trees,
+    classification_forest,
+    error_reduction_shares,
+    fit_for_scoring,
+    regression_forest,
+)
 from modelyard.ml.tuning import cross_predict
 from modelyard.session import checkpoint
 from modelyard.sources.filesystem import matching_paths
@@ -160,6 +166,15 @@ def test_stalled_boosting_of_many_rows_keeps_the_best_round(rows, later):
     assert rmse_of(curve.best_model.transform(damped)) == pytest.approx(min(curve.validation_rmse))
 
 
+def test_a_classifier_of_many_rows_gives_about_the_probabilities_of_spark_ml(rows, later):
+    learner = classification_forest("pace", 200, 6)
+    expected, found = (
+        np.array([row.probability.toArray() for row in model.transform(later).collect()])
+        for model in (fit_for_scoring(learner, rows), as_if_many(lambda: learner.fit(rows)))
+    )
+    assert found.shape == (3000, 3) and np.abs(found - expected).mean() < 0.03
+
+
 def held_out_predictions(rows, label, learners):
     """Each learner's sorted predictions for a quarter of the rows, after training on the others as if on many."""
     role = F.when(F.pmod(F.hash("duration"), F.lit(4)) == 0, "test").otherwise("train")
