@@ -17,7 +17,7 @@ from functools import wraps
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.shipping import ship_package
@@ -115,6 +115,16 @@ def binned_blocks(rows: DataFrame, label: str, bins: Bins, tasks: int) -> RDD[Bl
     return dealt.rdd.map(lambda row: pickle.loads(row.block))
 
 
+def map_binned(bins: Bins, work: Callable[[Block], np.ndarray]) -> Column:
+    """The number that ``work`` gives each row, from blocks of the binned ``features`` whose labels are 0."""
+
+    @F.arrow_udf("double")
+    def mapped(vectors: pa.Array) -> pa.Array:
+        return pa.array(work(Block((0, 0), *_slots(pa.table({"vector": vectors}), bins), np.zeros(len(vectors)))))
+
+    return mapped(F.unwrap_udt("features"))
+
+
 def task_count(spark: SparkSession, row_count: int, least_rows: int) -> int:
     """A task per core if each then has about ``least_rows``, and further waves of tasks where memory asks for them."""
     cores = spark.sparkContext.defaultParallelism
@@ -190,13 +200,15 @@ def _slots(table: pa.Table, bins: Bins) -> tuple[np.ndarray, np.ndarray]:
     bases, slots = [], []
     columns = _columns(table, len(bins.thresholds))
     for start, thresholds, (rows, values) in zip(bins.starts[:-1], bins.thresholds, columns, strict=True):
-        numbers = np.full(len(table), np.searchsorted(thresholds, 0.0), np.int32)
-        numbers[rows] = np.searchsorted(thresholds, values)
-        above_lowest = np.flatnonzero(numbers > 0)
-        if not slots or slots[-1][above_lowest].any():
+        numbers = np.searchsorted(thresholds, values)
+        if bin_of_zero := np.searchsorted(thresholds, 0.0):
+            every = np.full(len(table), bin_of_zero)
+            every[rows] = numbers
+            rows, numbers = np.arange(len(table)), every
+        rows, numbers = rows[numbers > 0], numbers[numbers > 0]
+        if not slots or slots[-1][rows].any():
             bases.append(start - 1)
-            slots.append(numbers)
-        else:
-            slots[-1][above_lowest] = numbers[above_lowest] + (start - 1 - bases[-1])
+            slots.append(np.zeros(len(table), np.int32))
+        slots[-1][rows] = numbers + (start - 1 - bases[-1])
     bases = np.array([*bases, bins.cells - 2])
     return bases, np.array(slots, np.min_scalar_type(np.diff(bases).max() + 1))

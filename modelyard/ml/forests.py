@@ -16,7 +16,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from modelyard.ml.binned import Bins, Block, binned_blocks, label_grid, task_count
-from modelyard.ml.trees import Growth, Splits, Tree, histogram
+from modelyard.ml.trees import Ensemble, Growth, Splits, Tree, histogram
 
 _LEAST_ROWS_PER_TASK = 100_000
 
@@ -30,7 +30,7 @@ def grow_forest(rows: DataFrame, label: str, bins: Bins, growth: Growth, tree_co
     row_count, grid = label_grid(rows, label)
     blocks = binned_blocks(rows, label, bins, task_count(rows.sparkSession, row_count, _LEAST_ROWS_PER_TASK))
     blocks = blocks.map(lambda block: replace(block, labels=np.rint(block.labels / grid) * grid))
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     trees, entries_per_node = [Tree(growth) for _ in range(tree_count)], bins.cells * (growth.classes or 2)
     try:
         while growing := [number for number, tree in enumerate(trees) if len(tree.open)]:
@@ -49,11 +49,10 @@ def forest_rmse(trees: list[Tree], rows: DataFrame, label: str, bins: Bins) -> f
     """The root mean squared error of the trees' mean prediction over all rows; None without rows."""
     if not (row_count := rows.count()):
         return None
-    members = [(tree.routes, tree.means) for tree in trees]
+    predict = Ensemble(bins, trees, [1.0] * len(trees), len(trees)).predictor()
 
     def squared_error(block: Block) -> float:
-        total = sum(means.take(routes.leaves(block)) for routes, means in members)
-        return float(np.square(block.labels - total / len(members)).sum())
+        return float(np.square(block.labels - predict(block)).sum())
 
     blocks = binned_blocks(rows, label, bins, task_count(rows.sparkSession, row_count, _LEAST_ROWS_PER_TASK))
     return math.sqrt(math.fsum(blocks.map(squared_error).collect()) / row_count)

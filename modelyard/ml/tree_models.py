@@ -10,21 +10,22 @@ import json
 import math
 import re
 import time
+import weakref
 from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.ml.binned import Bins, fit_bins
+from modelyard.ml.binned import Bins, fit_bins, map_binned
 from modelyard.ml.boosting import Residuals
 from modelyard.ml.forests import grow_forest
-from modelyard.ml.trees import Growth, Tree
+from modelyard.ml.trees import Ensemble, Growth, Tree
 from modelyard.session import output_folder
 from modelyard.sources.tables import small_frame
 
@@ -43,6 +44,9 @@ _NODE_DATA = """
     ) AS nodeData
 """
 
+# The arrays behind each regression model that was grown over blocks, for as long as that model is in use.
+_grown: weakref.WeakKeyDictionary[Model, Ensemble] = weakref.WeakKeyDictionary()
+
 
 class BoostedTrees(GBTRegressor):
     """A ``GBTRegressor`` that bins many rows once and then passes only over their bins."""
@@ -116,7 +120,24 @@ def spark_model(
     listed.coalesce(1).write.parquet(f"{folder}/treesMetadata")
     nodes = pa.concat_tables(_node_table(number, tree, bins) for number, tree in enumerate(trees))
     spark.createDataFrame(nodes).selectExpr("treeID", _NODE_DATA).write.parquet(f"{folder}/data")
-    return kind.load(folder)
+    model = kind.load(folder)
+    if not trees[0].growth.classes:
+        _grown[model] = Ensemble(bins, trees, weights, 1 if kind is GBTRegressionModel else len(trees))
+    return model
+
+
+def apply_model(model: Model, rows: DataFrame) -> DataFrame:
+    """What ``model.transform`` gives. Trees that were grown over blocks also score a block at a time.
+
+    Spark ML takes one row at a time through all trees, and searches a sparse vector again at every node.
+    """
+    if isinstance(model, PipelineModel):
+        for stage in model.stages:
+            rows = apply_model(stage, rows)
+        return rows
+    if (grown := _grown.get(model)) is None or model.getLeafCol() or model.getFeaturesCol() != "features":
+        return model.transform(rows)
+    return rows.withColumn(model.getPredictionCol(), map_binned(grown.bins, grown.predictor()))
 
 
 def are_nested_forests(learners: Sequence[Estimator], rows: DataFrame) -> bool:

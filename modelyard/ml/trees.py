@@ -6,17 +6,23 @@ or, where there are ``classes``, the weight of each class.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from modelyard.ml.binned import Block
+from modelyard.ml.binned import Bins, Block
 
 # Up to so many nodes, testing every row at every node is quicker than looking up each row's own test.
 _TOP_NODES = 128
 
+# A table of combined codes with so many entries stays in a processor's cache, and 16 bits number them.
+_JOINT_ENTRIES = 2**15 + 2**12
+
 
 class Splits(NamedTuple):
     """For each of some nodes: its best split's ``cell`` and ``gain``, and the statistics of all its rows and of
@@ -143,29 +149,74 @@ class Tree:
         return self.stats[:, 1] / np.maximum(self.stats[:, 0], 1)
 
 
+class Ensemble(NamedTuple):
+    """Regression trees over ``bins``. They predict the weighted sum of their leaves' means, over ``divisor``."""
+
+    bins: Bins
+    trees: list[Tree]
+    weights: list[float]
+    divisor: int
+
+    def predictor(self) -> Callable[[Block], np.ndarray]:
+        """A function for tasks, which holds only what a prediction needs."""
+        members = [(tree.routes, weight * tree.means) for tree, weight in zip(self.trees, self.weights, strict=True)]
+        divisor = self.divisor
+        return lambda block: sum(values.take(routes.leaves(block)) for routes, values in members) / divisor
+
+
 def histogram(
     placed: Iterable[tuple[Block, np.ndarray, np.ndarray | None]], nodes: range, cells: int, classes: int = 0
 ) -> np.ndarray:
     """The histogram of some ``nodes``, from blocks with the node of each row and, unless all are 1, its weight."""
     stride = classes or 1
     # As the two parts of a complex number, a weight and a label are added in one step.
-    counted = np.zeros(len(nodes) * cells * stride, float if classes else complex)
+    counted, joint, layout = np.zeros((len(nodes) * stride, cells), float if classes else complex), [], None
     for block, places, weights in placed:
+        if layout != block.bases.tolist():
+            _add_margins(counted, joint, layout)
+            layout = block.bases.tolist()
+            joint = [np.zeros((len(counted), *sizes), counted.dtype) for sizes in _slot_groups(layout, len(counted))]
         wanted = (places >= nodes.start) & (places < nodes.stop)
         rows = np.flatnonzero(wanted if weights is None else wanted & (weights > 0))
-        offsets, labels = (places.take(rows) - nodes.start) * (cells * stride), block.labels.take(rows)
+        chosen = np.asarray if len(rows) == len(places) else partial(np.take, indices=rows, mode="clip")
+        lines, labels = chosen(places).astype(np.intp) - nodes.start, chosen(block.labels)
         terms = np.empty(len(rows), counted.dtype)
-        terms.real = 1 if weights is None else weights.take(rows)
+        terms.real = 1 if weights is None else chosen(weights)
         if classes:
-            offsets += labels.astype(np.intp)
+            lines = lines * classes + labels.astype(np.intp)
+        else:
+            terms.imag = labels if weights is None else terms.real * labels
+        slots = iter(block.codes)
+        lines = lines.astype(np.min_scalar_type(max(table.size for table in joint)))
+        for table in joint:
+            codes = next(slots)
+            for size in table.shape[2:]:
+                codes = codes * np.uint16(size) + next(slots)
+            np.add.at(table.reshape(-1), (lines * table[0].size + chosen(codes)).astype(np.intp), terms)
+    _add_margins(counted, joint, layout)
+    by_cell = np.ascontiguousarray(counted.reshape(len(nodes), stride, cells).swapaxes(1, 2))
+    return by_cell.view(float).reshape(len(nodes), cells, -1)
+
+
+def _slot_groups(bases: list[int], lines: int) -> list[list[int]]:
+    """The sizes of the slots, in runs that are counted as one: a row is added once for the combination of its codes."""
+    groups = []
+    for base, last in pairwise(bases):
+        size = last - base + 1
+        if groups and lines * math.prod(groups[-1]) * size <= _JOINT_ENTRIES:
+            groups[-1].append(size)
         else:
-            terms.imag = terms.real * labels
-        np.add.at(counted, offsets, terms)
-        for base, last, codes in zip(block.bases[:-1], block.bases[1:], block.codes, strict=True):
-            cell_of_code = np.arange(base, last + 1) * stride
-            cell_of_code[0] = (cells - 1) * stride
-            own = cell_of_code.take(codes if len(rows) == len(codes) else codes.take(rows))
-            np.add.at(counted, np.add(own, offsets, out=own), terms)
-    counted = counted.view(float).reshape(len(nodes), cells, -1)
-    counted[:, -1] = 0
-    return counted
+            groups.append([size])
+    return groups
+
+
+def _add_margins(counted: np.ndarray, joint: list[np.ndarray], bases: list[int] | None) -> None:
+    """Add what the tables of combined codes hold for each single slot, and for all rows."""
+    spans = pairwise(bases or ())
+    for table in joint:
+        for size in table.shape[1:]:
+            (base, last), table = next(spans), table.reshape(len(counted), size, -1)
+            counted[:, base + 1 : last + 1] += table[:, 1:, 0] if table.shape[2] == 1 else table[:, 1:].sum(axis=2)
+            table = table.sum(axis=1)
+    if joint:
+        counted[:, 0] += table[:, 0]

@@ -12,6 +12,7 @@ from modelyard.ml.duration import MODEL_NAME, TrainingSet, rmse_of
 from modelyard.ml.learners import encoded, ranked_importances
 from modelyard.ml.run_log import Run, RunLog, run_id_for
 from modelyard.ml.stages import add_columns
+from modelyard.ml.tree_models import apply_model
 from modelyard.plans.trips.features import MATRIX, VOCABULARY, trip_feature_matrices
 from modelyard.session import output_folder
 from modelyard.sources.files import read_dataset
@@ -44,7 +45,7 @@ def duration_matrix_training(
     train = TrainingSet(encoded(encoder, train_rows, "duration"), names, encoder.stages)
     settings = {"n_estimators": n_estimators, "max_depth": max_depth}
     model = train.fit_forest(**settings)
-    rmse, ranking = rmse_of(model.transform(validation_rows)), ranked_importances(spark, model, names)
+    rmse, ranking = rmse_of(apply_model(model, validation_rows)), ranked_importances(spark, model, names)
 
     log, run_id = RunLog(spark, f"{folder}/run_log"), run_id_for("matrix-forest", started)
     tags = {"model_family": "random_forest", **log.save_artifacts(run_id, top_features=ranking.where("rank <= 20"))}

@@ -8,11 +8,11 @@ from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from modelyard.ml import binned, boosting, forests, tree_models
-from modelyard.ml.binned import binned_blocks, fit_bins
+from modelyard.ml.binned import Bins, Block, binned_blocks, fit_bins
 from modelyard.ml.duration import TrainingSet, boost_until_stalled, rmse_of
 from modelyard.ml.learners import (
     boosted_trees,
@@ -21,7 +21,9 @@ from modelyard.ml.learners import (
     fit_for_scoring,
     regression_forest,
 )
+from modelyard.ml.trees import histogram
 from modelyard.ml.tuning import cross_predict
+from modelyard.plans.duration import duration_matrix_training
 from modelyard.session import checkpoint
 from modelyard.sources.filesystem import matching_paths
 from modelyard.sources.tables import small_frame
@@ -203,3 +205,35 @@ def test_a_forest_trial_has_the_error_of_the_model_without_building_it(rows, lat
     with mock.patch.object(tree_models, "spark_model", side_effect=AssertionError):
         tried = as_if_many(lambda: train.try_forest(later, **settings))
     assert tried == pytest.approx(rmse_of(as_if_many(lambda: train.fit_forest(**settings)).transform(later)))
+
+
+def test_trees_score_blocks_as_their_spark_ml_model_scores_rows(rows, later):
+    train, settings = TrainingSet(rows, NAMES), {"rounds": 3, "max_depth": 3, "learning_rate": 0.3}
+    for model in as_if_many(lambda: [train.fit_forest(3, 9), train.fit_boosted(**settings)]):
+        scored = tree_models.apply_model(model, later)
+        assert scored.dtypes == model.transform(later).dtypes
+        assert [row.prediction for row in scored.collect()] == pytest.approx(predictions(model, later), rel=1e-12)
+
+
+def test_the_matrix_forest_of_many_trips_is_not_scored_row_by_row(spark, tiny_dir):
+    with mock.patch.object(RandomForestRegressionModel, "_transform", side_effect=AssertionError):
+        ranked = as_if_many(lambda: duration_matrix_training(spark, tiny_dir, n_estimators=2, max_depth=3))
+    best = ranked.where("rank = 1").first()
+    assert best.feature == "trip_distance" and best.rmse < 0.85 * best.baseline_rmse
+
+
+@pytest.mark.parametrize("classes", [0, 3])
+def test_narrow_features_are_counted_in_one_step(classes):
+    random, sizes = np.random.default_rng(3), (7, 2, 12, 32)
+    bins = Bins([np.arange(size - 1.0) for size in sizes])
+    codes = np.array([random.integers(size, size=500) for size in sizes], np.uint8)
+    labels, places, weights = random.integers(3, size=(3, 500))
+    expected = np.zeros((2, bins.cells, classes or 2))
+    for own, label, place, weight in zip(codes.T, labels, places, weights, strict=True):
+        if place > 0:
+            cells = [0, *(bins.starts[:-1] - 1 + own)[own > 0]]
+            expected[place - 1, cells] += weight * (np.eye(classes)[label] if classes else np.array([1, label]))
+    block = Block((0, 0), bins.starts - 1, codes, labels.astype(float))
+    with mock.patch.object(np, "add", wraps=np.add) as add:
+        counted = histogram([(block, places, weights)], range(1, 3), bins.cells, classes)
+    assert add.at.call_count == 1 and np.array_equal(counted, expected)
