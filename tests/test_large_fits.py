@@ -237,3 +237,16 @@ def test_narrow_features_are_counted_in_one_step(classes):
     with mock.patch.object(np, "add", wraps=np.add) as add:
         counted = histogram([(block, places, weights)], range(1, 3), bins.cells, classes)
     assert add.at.call_count == 1 and np.array_equal(counted, expected)
+
+
+def test_trials_that_run_side_by_side_share_the_cores(rows, later, monkeypatch):
+    def tasks_and_errors(fits):
+        with mock.patch.object(boosting, "binned_blocks", wraps=binned_blocks) as dealt:
+            curve = as_if_many(lambda: boost_until_stalled(train, later, 2, 9, 2, 0.3, concurrent_fits=fits))
+        return {call.args[-1] for call in dealt.call_args_list}, curve.validation_rmse
+
+    train = TrainingSet(rows, NAMES)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    monkeypatch.setattr(boosting, "_LEAST_ROWS_PER_TASK", 100)
+    (alone, expected), (shared, errors) = tasks_and_errors(1), tasks_and_errors(10)
+    assert (alone, shared) == ({12}, {3}) and errors == expected
