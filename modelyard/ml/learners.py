@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.sampling import DEFAULT_SEED
-from modelyard.ml.tree_models import BoostedTrees, ClassificationForest, RegressionForest
+from modelyard.ml.tree_models import BoostedTrees, ClassificationForest, RegressionForest, apply_model
 from modelyard.session import checkpoint, output_folder
 from modelyard.sources.tables import small_frame
 
@@ -71,7 +71,7 @@ def fit_after(encoder: PipelineModel, learner: Estimator, train: DataFrame) -> P
 
 def with_prediction(df: DataFrame, model: PipelineModel, name: str) -> DataFrame:
     """Add a model's prediction under ``name``, and none of the columns it needs on the way."""
-    return model.transform(df).select(*df.columns, F.col("prediction").alias(name))
+    return apply_model(model, df).select(*df.columns, F.col("prediction").alias(name))
 
 
 def boosted_trees(

@@ -8,7 +8,7 @@ from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from modelyard.ml import binned, boosting, forests, tree_models
@@ -21,9 +21,10 @@ from modelyard.ml.learners import (
     fit_for_scoring,
     regression_forest,
 )
+from modelyard.ml.run_log import RunLog
 from modelyard.ml.trees import histogram
 from modelyard.ml.tuning import cross_predict
-from modelyard.plans.duration import duration_matrix_training
+from modelyard.plans.duration import duration_matrix_training, duration_tracked_runs
 from modelyard.session import checkpoint
 from modelyard.sources.filesystem import matching_paths
 from modelyard.sources.tables import small_frame
@@ -250,3 +251,16 @@ def test_trials_that_run_side_by_side_share_the_cores(rows, later, monkeypatch):
     monkeypatch.setattr(boosting, "_LEAST_ROWS_PER_TASK", 100)
     (alone, expected), (shared, errors) = tasks_and_errors(1), tasks_and_errors(10)
     assert (alone, shared) == ({12}, {3}) and errors == expected
+
+
+def test_tracked_models_of_many_trips_are_not_scored_row_by_row(spark, tiny_dir, tmp_path):
+    with (
+        mock.patch.object(RandomForestRegressionModel, "_transform", side_effect=AssertionError),
+        mock.patch.object(GBTRegressionModel, "_transform", side_effect=AssertionError),
+    ):
+        errors = as_if_many(lambda: duration_tracked_runs(spark, tiny_dir, str(tmp_path)))
+    log = RunLog(spark, f"{tmp_path}/run_log")
+    runs = {run.tags["model_family"]: run.run_id for run in log.read().collect()}
+    for family in ("random_forest", "boosted_trees"):
+        scored = log.load_model(runs[family]).transform(errors.where(F.col("model_family") == family))
+        assert scored.agg(F.max(F.abs(scored.prediction - scored.y_pred))).first()[0] < 1e-10
