@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.sampling import DEFAULT_SEED
-from modelyard.ml.tree_models import BoostedTrees, ClassificationForest, RegressionForest, apply_model
+from modelyard.ml.tree_models import (
+    BoostedTrees,
+    ClassificationForest,
+    RegressionForest,
+    apply_model,
+    squared_error_by_round,
+)
 from modelyard.session import checkpoint, output_folder
 from modelyard.sources.tables import small_frame
 
@@ -152,6 +158,6 @@ def error_reduction_shares(model: GBTRegressionModel, encoded_train: DataFrame)
     tree's split gains are weighted by how much that tree really lowered the error.
     """
     variance = encoded_train.agg(F.var_pop(model.getLabelCol())).first()[0]
-    drops = -np.diff([variance, *model.evaluateEachIteration(encoded_train, "squared")])
+    drops = -np.diff([variance, *squared_error_by_round(model, encoded_train)])
     reductions = drops.clip(min=0) @ np.array([tree.featureImportances.toArray() for tree in model.trees])
     return reductions / (reductions.sum() or 1.0)

@@ -43,7 +43,8 @@ class NumericImputer(Estimator):
         self.columns, self.standardize, self.imputation = list(columns), standardize, imputation
 
     def _fit(self, dataset: DataFrame) -> Transformer:
-        statistics = {row.feature: row for row in self.imputation.fit(dataset, self.columns).collect()}
+        learn = self.imputation.fit if self.standardize else self.imputation.fills
+        statistics = {row.feature: row for row in learn(dataset, self.columns).collect()}
 
         def expression(name: str) -> str:
             if (learned := statistics.get(name)) is None:

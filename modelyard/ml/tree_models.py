@@ -140,6 +140,15 @@ def apply_model(model: Model, rows: DataFrame) -> DataFrame:
     return rows.withColumn(model.getPredictionCol(), map_binned(grown.bins, grown.predictor()))
 
 
+def squared_error_by_round(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
+    """The mean squared error on ``rows`` after each tree, over blocks if the model was grown over blocks."""
+    if (grown := _grown.get(model)) is None:
+        return model.evaluateEachIteration(rows, "squared")
+    with Residuals(rows, model.getLabelCol(), grown.bins) as residuals:
+        residuals.correct(grown.trees, grown.weights)
+        return [rmse**2 for rmse in residuals.rmse_by_round()]
+
+
 def are_nested_forests(learners: Sequence[Estimator], rows: DataFrame) -> bool:
     """Whether all are forests over blocks that differ only in the number and the depth of their trees."""
     if {type(learner) for learner in learners} not in ({RegressionForest}, {ClassificationForest}):

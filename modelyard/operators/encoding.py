@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from modelyard.operators.joins import Lookup, join_null_safe
 from modelyard.operators.ordering import row_numbers
 from modelyard.operators.profiling import describe
-from modelyard.operators.reshape import named, one_row_each
+from modelyard.operators.quantiles import exact_quantiles
+from modelyard.operators.reshape import named, one_row_each, value_counts
 from modelyard.sources.tables import small_frame
 
 UNKNOWN = "Unknown"
@@ -39,6 +40,12 @@ class Imputation:
         described = describe(train, columns, with_quartiles=self.strategy == "median").where("value_count > 0")
         return described.select("feature", fills[self.strategy].alias("fill"), *_standard_scaler(fills[self.strategy]))
 
+    def fills(self, train: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Only the ``feature`` and ``fill`` of ``fit``. A median needs no pass over the rows for their moments."""
+        if self.strategy == "median":
+            return exact_quantiles(value_counts(train, columns), ["feature"], {"fill": 0.5})
+        return self.fit(train, columns).select("feature", "fill")
+
 
 def fit_numeric_statistics(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``feature``: its exact ``median`` and ``mean``, and the scalers of the median-filled column.

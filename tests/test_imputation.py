@@ -1,5 +1,7 @@
 """Missing numbers are filled by the median, the mean or a constant, learned from training rows alone."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -26,6 +28,13 @@ def test_the_encoder_fills_as_asked_and_scales_the_filled_column(spark, strategy
     assert np.array([row.features.toArray() for row in scaled.collect()]) == pytest.approx(standardized)
 
 
+def test_filling_with_medians_takes_no_pass_for_moments(spark):
+    table = small_frame(spark, [(1, None), (2, None), (None, None)], "varied int, absent double")
+    with mock.patch("modelyard.operators.encoding.describe", side_effect=AssertionError):
+        encoder = TabularEncoder(table.columns).fit(table)
+    assert [row.features.toArray().tolist() for row in encoder.transform(table).collect()] == [[1, 0], [2, 0], [1.5, 0]]
+
+
 def test_an_unknown_strategy_is_refused():
     with pytest.raises(ValueError, match="one of median, mean, constant"):
         Imputation("mode")

@@ -264,3 +264,14 @@ def test_tracked_models_of_many_trips_are_not_scored_row_by_row(spark, tiny_dir,
     for family in ("random_forest", "boosted_trees"):
         scored = log.load_model(runs[family]).transform(errors.where(F.col("model_family") == family))
         assert scored.agg(F.max(F.abs(scored.prediction - scored.y_pred))).first()[0] < 1e-10
+
+
+def test_importances_of_many_rows_reuse_the_blocks_of_the_fit(rows):
+    learner = boosted_trees("duration", 3, 3, 0.3, row_share=0.7)
+    model = as_if_many(lambda: learner.fit(rows))
+    expected = error_reduction_shares(model.copy(), rows)
+    with (
+        mock.patch.object(GBTRegressionModel, "evaluateEachIteration", side_effect=AssertionError),
+        mock.patch.object(binned, "_unwrapped", side_effect=AssertionError),
+    ):
+        assert error_reduction_shares(model, rows) == pytest.approx(expected)
