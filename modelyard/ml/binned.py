@@ -122,7 +122,7 @@ def map_binned(bins: Bins, work: Callable[[Block], np.ndarray]) -> Column:
     def mapped(vectors: pa.Array) -> pa.Array:
         return pa.array(work(Block((0, 0), *_slots(pa.table({"vector": vectors}), bins), np.zeros(len(vectors)))))
 
-    return mapped(F.unwrap_udt("features"))
+    return mapped(_vector())
 
 
 def task_count(spark: SparkSession, row_count: int, least_rows: int, concurrent_fits: int = 1) -> int:
@@ -147,7 +147,17 @@ def label_grid(rows: DataFrame, label: str) -> tuple[int, float]:
 
 
 def _unwrapped(rows: DataFrame, label: str) -> DataFrame:
-    return rows.select(F.unwrap_udt("features").alias("vector"), F.col(label).cast("double").alias("label"))
+    return rows.select(_vector().alias("vector"), F.col(label).cast("double").alias("label"))
+
+
+def _vector() -> Column:
+    """The ``indices`` and ``values`` of ``features``. A dense vector has an empty list of indices.
+
+    Null lists would take time by the square of a batch's rows to convert to Arrow.
+    """
+    vector = F.unwrap_udt("features")
+    indices = F.coalesce(vector["indices"], F.array().cast("array<int>"))
+    return F.struct(indices.alias("indices"), vector["values"].alias("values"))
 
 
 def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -167,7 +177,7 @@ def _columns(table: pa.Table, width: int) -> Iterator[tuple[np.ndarray, np.ndarr
     values, lengths = vectors.field("values").flatten().to_numpy(), vectors.field("values").value_lengths().to_numpy()
     rows = np.repeat(np.arange(len(table)), lengths)
     features = np.arange(len(rows)) - (np.cumsum(lengths) - lengths)[rows]
-    is_sparse = vectors.field("indices").is_valid().to_numpy(zero_copy_only=False)
+    is_sparse = vectors.field("indices").value_lengths().to_numpy() > 0
     features[is_sparse[rows]] = vectors.field("indices").flatten().to_numpy()
     order = np.argsort(features.astype(np.min_scalar_type(width)), kind="stable")
     ends = np.cumsum(np.bincount(features, minlength=width))

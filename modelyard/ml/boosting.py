@@ -100,7 +100,7 @@ class Residuals:
 
     def _histogram(self, tree: Tree, nodes: np.ndarray) -> np.ndarray:
         routes, growth, cells, number = tree.routes, tree.growth, self.bins.cells, self.rounds
-        places = np.full(len(routes.left), -1)
+        places = np.full(len(routes.left), len(nodes), np.min_scalar_type(len(nodes)))
         places[nodes] = np.arange(len(nodes))
 
         def drawn(block: Block) -> np.ndarray | None:

@@ -93,13 +93,10 @@ class Routes(NamedTuple):
         first, span = (self.cell - block.bases[slot]).astype(codes.dtype), self.span.astype(codes.dtype)
         top_levels = sum(end <= _TOP_NODES for end in (*self.level_starts[1:], len(self.left))) - 1
 
-        def below(node: int) -> np.ndarray:
-            if node >= self.level_starts[top_levels] or self.left[node] == node:
-                return np.uint8(node)
-            left, right = below(self.left[node]), below(self.left[node] + 1)
-            return left ^ ((codes[slot[node]] - first[node] < span[node]).view(np.uint8) * (left ^ right))
+        def goes_right(node: int) -> np.ndarray:
+            return (codes[slot[node]] - first[node] < span[node]).view(np.uint8)
 
-        nodes = np.broadcast_to(below(0), size).astype(np.intp)
+        nodes = np.broadcast_to(self._below(0, self.level_starts[top_levels], goes_right), size).astype(np.intp)
         if deeper := len(self.level_starts) - 1 - top_levels:
             rows, offset, left = np.arange(size), slot * size, self.left.astype(np.intp)
             for _ in range(deeper):
@@ -107,6 +104,16 @@ class Routes(NamedTuple):
                 nodes = left.take(nodes) + (tested - first.take(nodes) < span.take(nodes))
         return nodes
 
+    def _below(self, node: int, end: int, goes_right: Callable[[int], np.ndarray]) -> np.ndarray:
+        """Where the nodes before ``end`` take each row from ``node``.
+
+        A nested function that calls itself is a reference cycle, and would keep all of a task's blocks in memory.
+        """
+        if node >= end or self.left[node] == node:
+            return np.uint8(node)
+        left, right = (self._below(self.left[node] + side, end, goes_right) for side in (0, 1))
+        return left ^ (goes_right(node) * (left ^ right))
+
 
 class Tree:
     """Nodes numbered level by level, of which the ``open`` ones may still be split."""
@@ -179,15 +186,15 @@ def histogram(
         wanted = (places >= nodes.start) & (places < nodes.stop)
         rows = np.flatnonzero(wanted if weights is None else wanted & (weights > 0))
         chosen = np.asarray if len(rows) == len(places) else partial(np.take, indices=rows, mode="clip")
-        lines, labels = chosen(places).astype(np.intp) - nodes.start, chosen(block.labels)
+        narrowest = np.min_scalar_type(max(table.size for table in joint))
+        lines, labels = (chosen(places) - nodes.start).astype(narrowest), chosen(block.labels)
         terms = np.empty(len(rows), counted.dtype)
         terms.real = 1 if weights is None else chosen(weights)
         if classes:
-            lines = lines * classes + labels.astype(np.intp)
+            lines = lines * classes + labels.astype(narrowest)
         else:
             terms.imag = labels if weights is None else terms.real * labels
         slots = iter(block.codes)
-        lines = lines.astype(np.min_scalar_type(max(table.size for table in joint)))
         for table in joint:
             codes = next(slots)
             for size in table.shape[2:]:

@@ -1,5 +1,7 @@
 """Trees that are grown over binned blocks, as they are for many rows, against those of Spark ML."""
 
+import gc
+import weakref
 from unittest import mock
 
 import numpy as np
@@ -8,6 +10,7 @@ from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -22,7 +25,7 @@ from modelyard.ml.learners import (
     regression_forest,
 )
 from modelyard.ml.run_log import RunLog
-from modelyard.ml.trees import histogram
+from modelyard.ml.trees import Routes, histogram
 from modelyard.ml.tuning import cross_predict
 from modelyard.plans.duration import duration_matrix_training, duration_tracked_runs
 from modelyard.session import checkpoint
@@ -275,3 +278,24 @@ def test_importances_of_many_rows_reuse_the_blocks_of_the_fit(rows):
         mock.patch.object(binned, "_unwrapped", side_effect=AssertionError),
     ):
         assert error_reduction_shares(model, rows) == pytest.approx(expected)
+
+
+def test_a_block_is_freed_as_soon_as_its_leaves_are_known():
+    stump = Routes(np.array([1, 1, 2]), np.array([2, 0, 0]), np.array([1, 0, 0]), (0, 1))
+    block = Block((0, 0), np.array([0, 2]), np.array([[0, 1, 2]], np.uint8), np.zeros(3))
+    codes = weakref.ref(block.codes)
+    gc.disable()
+    try:
+        assert stump.leaves(block).tolist() == [1, 1, 2]
+        del block
+        assert codes() is None
+    finally:
+        gc.enable()
+
+
+def test_dense_vectors_reach_python_without_null_lists_and_are_binned_as_sparse_ones(spark):
+    vectors = [Vectors.dense(0, 2), Vectors.sparse(2, {1: 2}), Vectors.sparse(2, {}), Vectors.dense(-1, 0)]
+    mixed = spark.createDataFrame([(vector, 1.0) for vector in vectors], ["features", "duration"]).coalesce(1)
+    assert [row.vector.indices for row in binned._unwrapped(mixed, "duration").collect()] == [[], [1], [], []]
+    (block,) = binned_blocks(mixed, "duration", fit_bins(mixed, "duration", 32), 1).collect()
+    assert block.codes.tolist() == [[1, 1, 1, 0], [1, 1, 0, 0]]
