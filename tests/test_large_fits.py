@@ -299,3 +299,14 @@ def test_dense_vectors_reach_python_without_null_lists_and_are_binned_as_sparse_
     assert [row.vector.indices for row in binned._unwrapped(mixed, "duration").collect()] == [[], [1], [], []]
     (block,) = binned_blocks(mixed, "duration", fit_bins(mixed, "duration", 32), 1).collect()
     assert block.codes.tolist() == [[1, 1, 1, 0], [1, 1, 0, 0]]
+
+
+def test_rounds_within_the_patience_are_validated_in_one_pass(rows, later):
+    train, measure = TrainingSet(rows, NAMES), boosting.Residuals.rmse_by_round
+    with mock.patch.object(boosting.Residuals, "rmse_by_round", autospec=True, side_effect=measure) as measured:
+        curve = as_if_many(lambda: boost_until_stalled(train, later, 12, 10, max_depth=1, learning_rate=0.3))
+    # The validation trips are read after rounds 11 and 12, and the training errors at the end.
+    assert measured.call_count == 3 and len(curve.train_rmse) == len(curve.validation_rmse) == curve.best_round == 12
+    model = curve.best_model
+    assert curve.train_rmse[-1] == pytest.approx(rmse_of(model.transform(rows)))
+    assert curve.validation_rmse[-1] == pytest.approx(rmse_of(model.transform(later)))
