@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from modelyard.llm.corpus import ids_and_texts
-from modelyard.llm.runtime import text_batches
+from modelyard.llm.runtime import prepare_text_workers, text_batches
 from modelyard.llm.token_counts import FileTokenizer
 from modelyard.llm.token_ids import ID_TYPE
-from modelyard.shipping import ship_package
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
@@ -48,7 +47,7 @@ def pack_documents(
     """
     if window < 1 or max_padding < 0:
         raise ValueError("The window must be positive, and the share of padding can't be negative.")
-    ship_package(docs.sparkSession)
+    prepare_text_workers(docs.sparkSession)
     tokenizer = docs.sparkSession.sparkContext.broadcast(FileTokenizer(tokenizer_path))
     end = np.array([end_id], ID_TYPE).tobytes()
 
@@ -62,6 +61,8 @@ def pack_documents(
             sequences = enumerate(Packer(window, max_padding).pack(documents), partition << 32)
             while some := list(itertools.islice(sequences, _TOKENS_PER_BATCH // window + 1)):
                 yield _as_batch(some)
+                # Arrow's allocator otherwise keeps the pages that it freed between the cache's chunks.
+                pa.default_memory_pool().release_unused()
 
     # The sort makes the result independent of the order in which a shuffle delivers a partition's rows.
     ordered = ids_and_texts(docs).sortWithinPartitions("doc_id", "text").withColumn("partition", F.spark_partition_id())

@@ -25,10 +25,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from modelyard.functions.sampling import DEFAULT_SEED, uniform
 from modelyard.llm import ragged
 from modelyard.llm.corpus import ids_and_texts
-from modelyard.llm.runtime import BATCH_BYTES, checkpoint_and_free, text_batches
+from modelyard.llm.runtime import BATCH_BYTES, checkpoint_and_free, joined_batches, prepare_text_workers, text_batches
 from modelyard.operators.joins import Lookup
 from modelyard.session import checkpoint
-from modelyard.shipping import ship_package
 
 # A bucket, which one task holds in memory, gets as many shingles as this much text has.
 TEXT_BYTES_PER_BUCKET = 8 * 1024 * 1024
@@ -109,14 +108,14 @@ def _ordered_sets(documents: DataFrame, shares: DataFrame, percent: int) -> Data
 
 def _resolve_all(texts: DataFrame, words: int) -> DataFrame:
     spark = texts.sparkSession
-    ship_package(spark)
+    prepare_text_workers(spark)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), spark.sparkContext.defaultParallelism)
     block_bytes = min(max(text_bytes // _WANTED_BLOCKS, BATCH_BYTES), _MOST_BLOCK_BYTES)
     tasks = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_batches(batches, limit=block_bytes):
+        for block in text_batches(joined_batches(batches, block_bytes), limit=block_bytes):
             yield from _scan_block(block, words, buckets)
 
     # The sort makes a retried task form the same blocks, whatever order a shuffle delivers its rows in.

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +22,13 @@ from modelyard.llm.runtime import streaming_udf
 ID_TYPE = np.dtype("<u4")
 
 CACHE_BYTES = 96 * 1024 * 1024
+
+# An entry counts as its content and so many bytes more, which also bounds how many entries a batch goes through.
 _BYTES_PER_ENTRY = 120
+_ENTRIES = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
+
+# Each batch adds a chunk to the cache. So many are merged, or tiny batches would slow down every later one.
+_MOST_CHUNKS = 256
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
@@ -50,23 +57,34 @@ def id_array(ids: Column | str) -> Column:
 class PieceCache:
     """Remembers the ids of pieces of text, as a few words make up most of any corpus.
 
-    When it holds ``capacity`` bytes it starts again; the frequent pieces are back within one batch.
+    The entries are an Arrow table, in a fraction of the memory that they would take as Python objects.
+    When they count as ``capacity`` bytes it starts again; the frequent pieces are back within one batch.
     """
 
     def __init__(self, capacity: int = CACHE_BYTES):
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._known = _ENTRIES.empty_table()
         self._bytes = 0
 
     def ids_of(self, pieces: pa.Array, encode: Callable[[list[bytes]], list[bytes]]) -> pa.LargeBinaryArray:
         """The ids of each piece. ``encode`` is called once, with the distinct pieces that aren't known yet."""
         coded = pieces.dictionary_encode()
-        distinct = ragged.as_list(coded.dictionary)
-        missing = [piece for piece in distinct if piece not in self._known]
-        encoded = encode(missing) if missing else []
-        self._known.update(zip(missing, encoded, strict=True))
-        ids = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
-        self._bytes += sum(map(len, missing)) + sum(map(len, encoded)) + _BYTES_PER_ENTRY * len(missing)
+        distinct = coded.dictionary.cast(pa.large_binary())
+        # The entries are looked up among the batch's pieces, which makes the smaller hash table.
+        places = pc.index_in(self._known["piece"], distinct)
+        found, known_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        unknown = np.delete(np.arange(len(distinct)), found)
+        missing = distinct.take(unknown)
+        encoded = pa.array(encode(ragged.as_list(missing)) if len(missing) else [], pa.large_binary())
+        self._remember(missing, encoded)
+        rows = np.empty(len(distinct), np.int32)
+        rows[np.append(found, unknown)] = np.arange(len(distinct))
+        return pa.concat_arrays([*known_ids.chunks, encoded]).take(pa.array(rows).take(coded.indices))
+
+    def _remember(self, pieces: pa.LargeBinaryArray, ids: pa.LargeBinaryArray) -> None:
+        self._known = pa.concat_tables([self._known, pa.table([pieces, ids], schema=_ENTRIES)])
+        self._bytes += pieces.total_values_length + ids.total_values_length + _BYTES_PER_ENTRY * len(pieces)
         if self._bytes > self._capacity:
-            self._known, self._bytes = {}, 0
-        return ids.take(coded.indices)
+            self._known, self._bytes = _ENTRIES.empty_table(), 0
+        elif self._known["piece"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from modelyard.llm import ragged
 from modelyard.llm.characters import split_words
-from modelyard.llm.runtime import text_batches
+from modelyard.llm.runtime import prepare_text_workers, text_batches
 from modelyard.session import checkpoint
-from modelyard.shipping import ship_package
 
 MIN_HASHES, SHINGLE_TOKENS = 4, 5
 
@@ -57,7 +56,7 @@ class Votes(NamedTuple):
             for batch in text_batches(batches, limit=BATCH_BYTES):
                 yield pa.record_batch({"key": _group_keys(Tokens.of(batch["text"]), batch["role"].to_numpy()).ravel()})
 
-        ship_package(texts.sparkSession)
+        prepare_text_workers(texts.sparkSession)
         sizes = checkpoint(texts.mapInArrow(keys_of, "key long").groupBy("key").count())
         allowance = max(1.0, GROUP_SHARE * (sizes.agg(F.sum("count")).first()[0] or 0) / MIN_HASHES)
         large = sizes.where(F.col("count") > allowance).toArrow().sort_by("key")

@@ -1,10 +1,14 @@
-"""A stored result frees the shuffle files behind it."""
+"""A stored result frees the shuffle files behind it, and workers get texts in batches of bounded size."""
 
 import time
 from pathlib import Path
 
-from modelyard.llm.runtime import checkpoint_and_free
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from modelyard.llm.runtime import TRANSFER_SETTING, checkpoint_and_free, joined_batches, streaming_udf
 from modelyard.session import checkpoint
+from tests.support import settings
 
 
 def shuffle_files(spark):
@@ -21,3 +25,29 @@ def test_the_shuffle_goes_at_once_and_the_rows_stay(spark):
     while shuffle_files(spark) - before != kept and time.monotonic() < deadline:
         time.sleep(0.05)
     assert kept and shuffle_files(spark) - before == kept and stored.count() == 1000
+
+
+def bytes_held_at_once(spark):
+    texts = spark.range(3000, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 10_000, "x").alias("text"))
+    held = streaming_udf(lambda some: pa.array([some.get_total_buffer_size()] * len(some)), "long")("text")
+    sizes = [size for (size,) in texts.select(held).collect()]
+    assert len(sizes) == 3000
+    return max(sizes)
+
+
+def test_a_worker_holds_a_few_megabytes_of_a_large_partition(spark):
+    spark.conf.unset(TRANSFER_SETTING)
+    assert bytes_held_at_once(spark) < 4 * 2**20
+
+
+def test_a_session_keeps_its_own_bound_on_batches(spark):
+    with settings(spark, {TRANSFER_SETTING: "10m"}):
+        assert 9 * 2**20 < bytes_held_at_once(spark) < 11 * 2**20
+
+
+def test_small_batches_are_joined_in_order_and_a_large_one_stays_alone():
+    sizes = [2, 2, 2, 50, 1, 1]
+    batches = [pa.record_batch({"number": [number] * size}) for number, size in enumerate(sizes)]
+    joined = list(joined_batches(batches, limit=40))
+    assert list(map(len, joined)) == [4, 2, 50, 2]
+    assert pa.concat_batches(joined) == pa.concat_batches(batches) and not list(joined_batches([], limit=40))
