@@ -10,7 +10,7 @@ from modelyard.functions.dates import next_month, utc_now
 from modelyard.functions.sampling import DEFAULT_SEED
 from modelyard.functions.trips import MODEL_INPUTS
 from modelyard.ml.duration import MODEL_NAME, TrainingSet, boost_until_stalled
-from modelyard.ml.learners import encoded, ranked_importances, with_prediction
+from modelyard.ml.learners import encoded_for_validation, ranked_importances, with_prediction
 from modelyard.ml.model_registry import CHAMPION, ModelRegistry
 from modelyard.ml.route_regression import route_moments, solve
 from modelyard.ml.run_log import Run, RunLog, run_id_for
@@ -153,7 +153,7 @@ def duration_early_stopping(
     """Boost until the validation error stalls, give the learning curve, and save the best round's model."""
     trips, later = _month_and_next(usable_trips(read_table(spark, data_dir, "trips")), train_month)
     train = TrainingSet.by_route(trips)
-    validation = encoded(PipelineModel(train.encoder), later, "duration")
+    validation = encoded_for_validation(PipelineModel(train.encoder), later, "duration")
     curve = boost_until_stalled(train, validation, max_rounds, patience, max_depth, learning_rate)
     save_model(spark, curve.best_model, f"{output_folder(spark, output_dir)}/duration_early_stopping/model")
     baseline = train.baseline_rmse(validation)
