prediction_batch_drift: sort a pair's values in one shuffle

Symptom: Comparing each batch with the one before shuffled every prediction nine times, 90 MB for 12 MB of input.
Evidence: On 900,000 predictions the KS test wrote three 22 MB shuffles (merge, range, window) and the PSI bins two of 8 MB.
Fix: Equal values step together in the window, so the sides need no merge, and small pairs are sorted whole in one shuffle. Large pairs are still sliced; their broadcast list has under four ids per shuffle partition.
Effect: at 1 GB of input CPU 992 -> 952 s, shuffle 1.07 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 4143 -> 3192 s, shuffle 4.24 -> 1.96 GB, spill 3.51 -> 0.37 GB, read 0.35 -> 0.35 GB, longest task 98 -> 99 s, peak JVM execution memory of a task 940 -> 806 MB; with hot keys, at 1 GB of input CPU 1004 -> 974 s, shuffle 1.06 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -6,7 +6,8 @@ and month, and each current sample gets one row. Null values are left out; a mea
 empties either side.
 
 A baseline is never copied for each sample, so the cost is linear in the input however many samples
-share one baseline.
+share one baseline. Where a test takes ``large``, that lists the baselines with too many values for one
+task, which saves all others a shuffle (see ``ordering.running_totals``).
 """
 
 from __future__ import annotations
@@ -43,11 +44,12 @@ def ks_test(
     by: Sequence[str] = (),
     on: Sequence[str] = _FEATURE,
     method: str = "limiting",
+    large: DataFrame | None = None,
 ) -> DataFrame:
     """The exact two-sample Kolmogorov-Smirnov statistic, with its 'limiting' or its 'exact' p-value.
 
     A sample is furthest above the baseline at one of its own values, and furthest below just before
-    one. So the baseline's distribution function is needed only at the samples' values.
+    one. So a shared baseline's distribution function is needed only at the samples' values.
 
     An exact p-value follows from the two sizes and the statistic alone. It costs some tens of microseconds per
     value of the smaller sample, however large the other one is. Tests are worked out side by side.
@@ -56,21 +58,9 @@ def ks_test(
         raise ValueError(f"The method must be one of {', '.join(KS_METHODS)}: {method!r}")
     sample = [*by, *on]
     weight, zero = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0), F.lit(0)
-    points = (
-        baseline.select(*on, "value", weight.alias("base"), zero.alias("n"), F.lit(False).alias("own"))
-        .union(current.select(*on, "value", zero, weight, F.lit(True)))
-        .groupBy(*on, "value")
-        .agg(F.sum("base").alias("base"), F.sum("n").alias("n"), F.bool_or("own").alias("own"))
-    )
-    if by:
-        steps = join_null_safe(
-            running_totals(current.select(*sample, "value", weight.alias("n")), sample, ["value"], "n"),
-            running_totals(points.drop("n"), on, ["value"], "base").where("own"),
-            [*on, "value"],
-        )
-    else:
-        # With one sample per baseline, one pass over their values accumulates both.
-        steps = running_totals(points, on, ["value"], "base", "n").where("own")
+    reference = baseline.select(*on, "value", weight.alias("base"), zero.alias("n"), F.lit(False).alias("own"))
+    both = reference.union(current.select(*on, "value", zero, weight, F.lit(True)))
+    any_own = F.bool_or("own").alias("own")
 
     def at(name: str) -> Column:
         return F.try_divide(f"{name}_so_far", f"{name}_total")
@@ -78,12 +68,27 @@ def ks_test(
     def before(name: str) -> Column:
         return F.try_divide(F.col(f"{name}_so_far") - F.col(name), f"{name}_total")
 
-    sizes = F.max("base_total").alias("reference_rows"), F.max("n_total").alias("current_rows")
+    if by:
+        points = both.groupBy(*on, "value").agg(F.sum("base").alias("base"), any_own)
+        steps = join_null_safe(
+            running_totals(current.select(*sample, "value", weight.alias("n")), sample, ["value"], "n", large=large),
+            running_totals(points, on, ["value"], "base", large=large).where("own"),
+            [*on, "value"],
+        )
+        gap = F.greatest(at("n") - at("base"), before("base") - before("n"))
+    else:
+        # With one sample per baseline, one pass over their values accumulates both. Equal values step together,
+        # so the two sides needn't be merged first.
+        steps = running_totals(both, on, ["value"], "base", "n", with_ties=True, large=large)
+        gap = F.abs(at("n") - at("base"))
+
+    def widest(measure: Column, name: str) -> DataFrame:
+        sizes = F.max("base_total").alias("reference_rows"), F.max("n_total").alias("current_rows")
+        return steps.groupBy(*sample).agg(*sizes, F.max(measure).alias(name), any_own).where("own").drop("own")
+
     if method == "exact":
-        return _with_exact_verdict(steps.groupBy(*sample).agg(*sizes, F.max(_whole_gap()).alias("_gap")))
-    statistic = F.max(F.greatest(at("n") - at("base"), before("base") - before("n"))).alias("statistic")
-    gaps = steps.groupBy(*sample).agg(*sizes, statistic)
-    scaled = gaps.withColumn("_scaled", F.col("statistic") * F.sqrt(effective_rows()))
+        return _with_exact_verdict(widest(_whole_gap(just_before=bool(by)), "_gap"))
+    scaled = widest(gap, "statistic").withColumn("_scaled", F.col("statistic") * F.sqrt(effective_rows()))
     return _with_verdict(scaled, kolmogorov_tail(F.col("_scaled"))).drop("_scaled")
 
 
@@ -140,9 +145,10 @@ def population_stability(
     by: Sequence[str] = (),
     on: Sequence[str] = _FEATURE,
     bins: int = PSI_BINS,
+    large: DataFrame | None = None,
 ) -> DataFrame:
     """The population stability index ``psi`` over the baseline's quantile bins, with the bin counts."""
-    expected = Lookup(quantile_bins(baseline, on, bins).withColumnRenamed("counts", "reference_counts"))
+    expected = Lookup(quantile_bins(baseline, on, bins, large).withColumnRenamed("counts", "reference_counts"))
     number = edges_below(F.col("value"), (F.col("edges")[k] for k in range(bins - 1)))
     both = (
         expected.attach(current, on)
@@ -225,11 +231,14 @@ def _sum_over_categories(
     )
 
 
-def _whole_gap() -> Column:
-    """The gap between the distribution functions at or just before a value, times both sizes: a whole number."""
+def _whole_gap(just_before: bool) -> Column:
+    """The gap between the distribution functions at a value, times both sizes: a whole number.
+
+    With ``just_before``, how far the sample lies below the baseline is taken just before the value instead.
+    """
     n, m = (F.col(name).cast("decimal(18, 0)") for name in ("base_total", "n_total"))
     above = F.col("n_so_far") * n - F.col("base_so_far") * m
-    return F.greatest(above, F.col("n") * n - F.col("base") * m - above)
+    return F.greatest(above, F.col("n") * n - F.col("base") * m - above) if just_before else F.abs(above)
 
 
 def _with_exact_verdict(gaps: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from modelyard.operators.joins import join_null_safe
@@ -18,6 +18,9 @@ from modelyard.session import checkpoint
 
 Order = Sequence[Column | str]
 
+# A group is large above this share of the rows that each shuffle partition gets. Smaller ones fill tasks evenly.
+LARGE_SHARE = 0.25
+
 _SLICE = "_slice"
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -28,13 +31,46 @@ class _Measure(NamedTuple):
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     whole_group: bool = False
+    with_ties: bool = False
+
 
+def running_totals(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    *columns: str,
+    with_ties: bool = False,
+    large: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``<column>_so_far``, the sum up to and including each row, and ``<column>_total``.
 
-def running_totals(df: DataFrame, by: Sequence[str], order: Order, *columns: str) -> DataFrame:
-    """Add ``<column>_so_far``, the sum up to and including each row, and ``<column>_total``."""
-    so_far = [_so_far(f"{name}_so_far", F.col(name)) for name in columns]
-    totals = [_total(f"{name}_total", F.col(name)) for name in columns]
-    return _accumulate(df, by, order, [*so_far, *totals])
+    ``with_ties`` includes the rows that are equal to a row in the order, which then needn't be unique.
+
+    Slicing shuffles a row twice. If the ``large`` groups are listed, by some or all of the columns ``by``, only
+    they are sliced and the others are shuffled once. ``df`` is then read for each of the two kinds, and must give
+    the same rows both times. What the list holds (see ``large_groups``) doesn't change the result.
+    """
+    so_far = [_so_far(f"{name}_so_far", F.col(name))._replace(with_ties=with_ties) for name in columns]
+    measures = [*so_far, *(_total(f"{name}_total", F.col(name)) for name in columns)]
+    if large is None:
+        return _accumulate(df, by, order, measures)
+    to_slice, small = (join_null_safe(df, F.broadcast(large), large.columns, how) for how in ("semi", "anti"))
+    # Ranges give each task about as many rows, which hashing whole groups wouldn't.
+    whole = small.repartitionByRange(*by).withColumns(_over(Window.partitionBy(*by).orderBy(*order), measures))
+    return whole.unionByName(_accumulate(to_slice, by, order, measures))
+
+
+def large_groups(sizes: DataFrame, by: Sequence[str], size: str) -> DataFrame:
+    """The groups that should be sliced, from a row with the ``size`` of each group.
+
+    However many groups there are, fewer than ``1 / LARGE_SHARE`` for each shuffle partition are large.
+    A group that fits the row buffer of Spark's windows never is.
+    """
+    conf = sizes.sparkSession.conf
+    share = F.sum(size) * LARGE_SHARE / int(conf.get("spark.sql.shuffle.partitions"))
+    buffered = F.lit(int(conf.get("spark.sql.windowExec.buffer.in.memory.threshold")))
+    limit = sizes.agg(F.greatest(share, buffered)).scalar()
+    return checkpoint(sizes.where(F.col(size) > limit).select(*by))
 
 
 def row_numbers(
@@ -71,17 +107,20 @@ def _total(name: str, value: Column) -> _Measure:
     return _Measure(name, value, F.sum, lambda here, everywhere: F.coalesce(everywhere, here), True)
 
 
+def _over(window: WindowSpec, measures: Sequence[_Measure]) -> dict[str, Column]:
+    def frame(measure: _Measure) -> WindowSpec:
+        between = window.rangeBetween if measure.with_ties else window.rowsBetween
+        return between(_FIRST, _LAST if measure.whole_group else Window.currentRow)
+
+    return {m.name: m.aggregate(m.value).over(frame(m)) for m in measures}
+
+
 def _accumulate(df: DataFrame, by: Sequence[str], order: Order, measures: Sequence[_Measure]) -> DataFrame:
     # Range bounds come from a sample. The checkpoint fixes them for both readers below and for retries.
     sliced = checkpoint(df.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
     slices = max(sliced.rdd.getNumPartitions(), 1)
     within = Window.partitionBy(_SLICE, *by).orderBy(*order)
-    result = sliced.repartitionById(slices, F.col(_SLICE)).withColumns(
-        {
-            m.name: m.aggregate(m.value).over(within.rowsBetween(_FIRST, _LAST if m.whole_group else 0))
-            for m in measures
-        }
-    )
+    result = sliced.repartitionById(slices, F.col(_SLICE)).withColumns(_over(within, measures))
     if slices > 1:
         carried = F.broadcast(_carried_over(sliced, by, measures))
         result = join_null_safe(result, carried, [_SLICE, *by], "left").withColumns(

@@ -29,16 +29,17 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], quantiles: Mapping[str
     return _ranked(counts, by).groupBy(*by).agg(*(quantile(p).alias(name) for name, p in quantiles.items()))
 
 
-def quantile_bins(counts: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
+def quantile_bins(counts: DataFrame, by: Sequence[str], bins: int, large: DataFrame | None = None) -> DataFrame:
     """Bins that are as equally full as ties allow: their inner ``edges`` and their ``counts``.
 
     Edge k is the least value that covers k/bins of all values, and belongs to the bin below it.
+    Listing the ``large`` groups saves the others a shuffle, as in ``running_totals``.
     """
     covers = [F.col("n_so_far") * bins >= F.col("n_total") * k for k in range(1, bins)]
     covered = [F.lit(0), *(F.min(F.when(enough, F.col("n_so_far"))) for enough in covers), F.max("n_total")]
     edges = F.array(*map(_least_value_where, covers))
     sizes = F.array(*(upper - lower for lower, upper in pairwise(covered)))
-    return _ranked(counts, by).groupBy(*by).agg(edges.alias("edges"), sizes.alias("counts"))
+    return _ranked(counts, by, large).groupBy(*by).agg(edges.alias("edges"), sizes.alias("counts"))
 
 
 def approximate_quantiles(
@@ -49,9 +50,9 @@ def approximate_quantiles(
     return {name: estimates[index] for index, name in enumerate(quantiles)}
 
 
-def _ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def _ranked(counts: DataFrame, by: Sequence[str], large: DataFrame | None = None) -> DataFrame:
     present = counts.where(F.col("value").isNotNull()).select(*by, "value", "n")
-    return running_totals(present, by, ["value"], "n")
+    return running_totals(present, by, ["value"], "n", large=large)
 
 
 def _least_value_where(condition: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.drift import PSI_BINS, SIGNIFICANCE, ks_test, population_stability, with_q_values
 from modelyard.operators.joins import Lookup
-from modelyard.operators.ordering import row_numbers
+from modelyard.operators.ordering import large_groups, row_numbers
 from modelyard.operators.predictions import PREDICTED, SAVED_AT
 from modelyard.operators.reshape import one_row_each
 from modelyard.session import checkpoint
@@ -21,16 +21,19 @@ class Succession:
 
     ``pairs`` has each sample but the first, with the one before it as ``previous_<sample>``. For each pair,
     ``before`` and ``after`` have the value counts of every ``feature``, as the drift tests take them.
+    ``sizes`` has the pairs with their ``size``, which is how many rows they have in those two together.
     """
 
     def __init__(self, rows: DataFrame, sample: str, time: str, features: Sequence[str]):
         previous, measures = f"previous_{sample}", (F.count("*").alias("n"), F.min(time).alias("_since"))
         values = one_row_each({name: {"value": F.col(name).cast("double")} for name in features}, "feature")
         counts = checkpoint(rows.select(sample, time, values).groupBy(sample, "feature", "value").agg(*measures))
-        beginnings = counts.groupBy(sample).agg(F.min("_since").alias("_since"))
+        beginnings = counts.groupBy(sample).agg(F.min("_since").alias("_since"), F.count("*").alias("_size"))
         places = row_numbers(beginnings, [], ["_since", sample], "_place")
-        earlier = places.select(F.col(sample).alias(previous), (F.col("_place") + 1).alias("_place"))
-        pairs = Lookup(places.join(earlier, "_place").select(sample, previous))
+        earlier = places.select(sample, "_size", F.col("_place") + 1).toDF(previous, "_previous_size", "_place")
+        size = (F.col("_size") + F.col("_previous_size")).alias("size")
+        self.sizes = checkpoint(places.join(earlier, "_place").select(sample, previous, size))
+        pairs = Lookup(self.sizes.drop("size"))
         self.pairs = pairs.table
         self.before = pairs.attach(counts.withColumnRenamed(sample, previous), [previous], "inner")
         self.after = pairs.attach(counts, [sample], "inner")
@@ -41,18 +44,26 @@ def successive_drift(
 ) -> DataFrame:
     """Compare each ``sample``'s values with those of the one before it, by Kolmogorov-Smirnov and by stability index.
 
-    There is a row for each pair of the ``Succession``, whose earlier sample sets the ``bins``. No sample is sorted
-    in one task.
+    There is a row for each pair of the ``Succession``, whose earlier sample sets the ``bins``. No large sample is
+    sorted in one task.
     """
     samples = Succession(rows, sample, time, [value])
-    return pair_drift(samples.before, samples.after, sample, method, bins)
+    large = large_groups(samples.sizes, [sample], "size")
+    return pair_drift(samples.before, samples.after, sample, method, bins, large)
 
 
-def pair_drift(before: DataFrame, after: DataFrame, sample: str, method: str, bins: int = PSI_BINS) -> DataFrame:
-    """Both measures for each pair of ``sample`` and ``previous_<sample>``, from the value counts of its two sides."""
-    tests = ks_test(before, after, on=[sample, f"previous_{sample}"], method=method)
-    stability = population_stability(before, after, on=[sample], bins=bins)
-    return tests.withColumnRenamed("reference_rows", "previous_rows").join(stability.select(sample, "psi"), sample)
+def pair_drift(
+    before: DataFrame, after: DataFrame, sample: str, method: str, bins: int = PSI_BINS, large: DataFrame | None = None
+) -> DataFrame:
+    """Both measures for each pair of ``sample`` and ``previous_<sample>``, from the value counts of its two sides.
+
+    A sample has one predecessor, so ``sample`` alone names a pair, in the sorted rows and among the ``large`` ones.
+    """
+    previous = f"previous_{sample}"
+    tests = ks_test(before, after, on=[sample], method=method, large=large)
+    stability = population_stability(before, after, by=[previous], on=[sample], bins=bins, large=large)
+    both = tests.join(stability, sample).select(sample, previous, *tests.drop(sample).columns, "psi")
+    return both.withColumnRenamed("reference_rows", "previous_rows")
 
 
 def prediction_batch_drift(spark: SparkSession, data_dir: str, method: str = "exact") -> DataFrame:

@@ -61,6 +61,25 @@ def spark_jobs(spark):
     stages += [len(tracker.getJobInfo(job).stageIds) for job in sorted(tracker.getJobIdsForGroup(group))]
 
 
+def shuffled_rows(spark, job, *arguments):
+    """How many rows a job writes to shuffles, in the plans of its checkpoints and of its result."""
+
+    def written(step):
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return written(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return written(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(written(step.children().apply(k)) for k in range(step.children().size()))
+
+    frame = type(spark.range(0))
+    with mock.patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as checkpoint:
+        result = job(spark, *arguments)
+    result.collect()
+    computed = [result, *(call.args[0] for call in checkpoint.call_args_list)]
+    return sum(written(df._jdf.queryExecution().executedPlan()) for df in computed)
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -14,7 +14,7 @@ from modelyard.operators.drift import with_q_values
 from modelyard.plans.monitoring import prediction_batch_drift, prediction_drift_alerts
 from modelyard.sources.tables import small_frame
 from tests.odd_tables import CLOCK_CHANGE
-from tests.support import add_file, records
+from tests.support import add_file, assert_matches_sql, records, settings, shuffled_rows
 
 
 def gaps_of_all_splits(n, m):
@@ -113,6 +113,43 @@ def test_the_exact_test_sees_a_drift_in_small_batches_that_the_limiting_one_miss
     assert (exact.p_value, exact.drifted, limiting.drifted) == (pytest.approx(2 / 66), True, False)
 
 
+@pytest.mark.parametrize("hot_rows", [0, 5000])
+def test_small_batches_are_shuffled_once_for_each_sort(spark, tmp_path, hot_rows):
+    samples = {f"b{hour}": (hour, range(hour, hour + 300)) for hour in range(40)} | {"hot": (20, range(hot_rows))}
+    data = batches(tmp_path, **samples)
+    several_slices = {"spark.sql.shuffle.partitions": "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, several_slices):
+        # A value is counted, sorted in two pairs and sorted for the bins. Large pairs take two shuffles for each sort.
+        assert shuffled_rows(spark, prediction_batch_drift, data) < 4.5 * 40 * 300 + 7 * hot_rows
+        assert_matches_sql(prediction_batch_drift(spark, data), "prediction_batch_drift", data)
+
+
+@pytest.mark.parametrize("method", ["exact", "limiting"])
+@pytest.mark.parametrize("buffered_rows", ["4096", "1"], ids=["whole", "sliced"])
+def test_batches_with_null_repeated_and_odd_values(spark, as_if_large, tmp_path, buffered_rows, method):
+    # Made up for the test: a batch without a name, one without predictions, and values that no model gives.
+    odd = [-0.0, 0.0, math.inf, math.nan]
+    samples = {"a": [1.0], None: [2.0], "b": [1.0, None], "c": [None], "d": odd, "e": odd * 2, "f": [0.0, math.nan]}
+    rows = [
+        {"batch_id": name, "predicted_duration_minutes": value, "prediction_timestamp": CLOCK_CHANGE + timedelta(day)}
+        for day, (name, values) in enumerate(samples.items())
+        for value in values
+    ]
+    rows.append({"batch_id": "timeless", "predicted_duration_minutes": 5.0})
+    with settings(spark, {"spark.sql.windowExec.buffer.in.memory.threshold": buffered_rows}):
+        assert prediction_batch_drift(spark, add_file(tmp_path, "predictions", []), method).collect() == []
+        result = prediction_batch_drift(spark, add_file(tmp_path, "predictions", rows), method)
+        found = [tuple(row.values()) for row in records(result.drop("p_value"), "batch_id")]
+    assert found == [
+        ("a", "timeless", 1, 1, 1.0, False, 0.0),
+        ("b", None, 0, 1, None, None, None),
+        ("c", "b", 1, 0, None, None, None),
+        ("d", "c", 0, 4, None, None, None),
+        ("e", "d", 4, 8, 0.0, False, 0.0),
+        ("f", "e", 8, 2, 0.25, False, pytest.approx(0.25 * math.log(2) + (0.25 - 1e-4) * math.log(2500))),
+    ]
+
+
 def test_q_values_are_worked_out_within_each_family_and_never_fall(spark, as_if_large):
     rows = [("a", None, None), ("a", 0.01, 0.05), ("a", 0.03, 0.05), ("a", 0.04, 0.05), ("a", 0.04, 0.05)]
     rows += [("a", 0.9, 0.9), ("b", 0.0, 0.0), ("b", 0.04, 0.06), ("b", 1.0, 1.0)]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelyard.operators.joins import Lookup, join_null_safe
-from modelyard.operators.ordering import row_numbers, running_minimum, running_totals, top_rows
+from modelyard.operators.ordering import large_groups, row_numbers, running_minimum, running_totals, top_rows
 from modelyard.sources.tables import small_frame
 from tests.support import records, settings
 
@@ -42,6 +42,29 @@ def test_running_totals_carry_over_slices(as_if_large, frame, rows):
     assert {row.place: (row.score_so_far, row.score_total) for row in result} == expected
 
 
+@pytest.mark.parametrize("listed", [None, [], ["hot"], ["hot", None, "hot", "absent"]])
+def test_ties_step_together_whichever_groups_are_sliced(spark, as_if_large, frame, rows, listed):
+    expected = [
+        (*row, sum(other[1] for other in team if other[2] <= row[2]), sum(other[1] for other in team))
+        for team in by_team(rows)
+        for row in team
+    ]
+    large = None if listed is None else small_frame(spark, [[team] for team in listed], "team string")
+    result = running_totals(frame, ["team"], ["score"], "place", with_ties=True, large=large).collect()
+    assert Counter(map(tuple, result)) == Counter(expected)
+
+
+def test_only_large_groups_are_spread_over_several_tasks(spark, as_if_large, frame):
+    sizes = frame.groupBy("team").count()
+    assert large_groups(sizes, ["team"], "count").isEmpty()
+    small_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.windowExec.buffer.in.memory.threshold": "50"}
+    with settings(spark, small_tasks):
+        large = large_groups(sizes, ["team"], "count")
+        summed = running_totals(frame, ["team"], ["place"], "score", large=large).checkpoint()
+    assert {row.team for row in large.collect()} == {"hot", None}
+    assert largest_share(summed) < 0.2
+
+
 def test_running_minimum_follows_a_descending_order(as_if_large, frame, rows):
     expected = {
         row[1]: min(other[2] for other in team if other[1] >= row[1]) for team in by_team(rows) for row in team
