demand_describe: merge repeated demand rows only once

Symptom: Profiling the demand table shuffled 62 MB for 7 MB of input.
Evidence: Moments and quartiles ran as separate jobs, and each scanned the 1,002,723 rows and deduplicated them in a 29 MB shuffle.
Fix: Checkpoint the deduplicated rows in the shared folder and take both from there. Nothing new is broadcast or held in memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 375 -> 290 s, shuffle 0.62 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.07 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 206 -> 168 MB; at 6 GB of input CPU 823 -> 691 s, shuffle 3.63 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.40 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 370 -> 314 s, shuffle 0.62 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.07 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 206 -> 168 MB.

@@ -11,12 +11,14 @@ from modelyard.functions.dates import expected_demand, normal_temperature
 from modelyard.operators.profiling import correlations, describe
 from modelyard.operators.reshape import named, one_row_each
 from modelyard.plans.demand.dataset import KEY, SERIES, TARGET, WARM_UP_ROWS, read_demand
+from modelyard.session import checkpoint
 
 
 def demand_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the numeric columns: counts, moments, exact quartiles and the dates they cover."""
     demand = read_demand(spark, data_dir)
-    profile = describe(demand, demand.drop(*KEY).columns, "sale_date")
+    # Moments and quartiles each read the rows. Stored, they are shuffled to merge their copies only once.
+    profile = describe(checkpoint(demand), demand.drop(*KEY).columns, "sale_date")
     return profile.withColumnRenamed("feature", "column_name")
 
 
